@@ -1,0 +1,114 @@
+"""Joins and other building blocks that stay balanced when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+# At most this many keys are salted. Any further key holds less than 1/256 of the rows and goes
+# through the same join unsalted.
+MAX_HOT_KEYS = 256
+SAMPLE_BYTES = 8 << 20
+MIN_SAMPLE_FRACTION = 0.001
+# Spark doesn't split files into pieces below this size, however costly their rows are.
+SMALLEST_FILE_SPLIT = 4 << 20
+SPREAD_BYTES_PER_TASK = 128 << 10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: file sizes for scans, and a generous guess above joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack one or more frames by column name, pairwise so that long lists analyse quickly."""
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Spread a small scan over the cores ahead of costly per-row work; leave a large one alone."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_FILE_SPLIT else rows
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that alone would fill a shuffle partition, judged from a sample."""
+    fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(rows))))
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    if not counts:
+        return []
+    fair_share = counts[0]["count"] / shuffle_partitions(rows.sparkSession)
+    return [key for key, count in counts if key is not None and count > max(fair_share, 1)]
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts that may have hot keys to a lookup that has few rows per key.
+
+    A lookup within the broadcast threshold is broadcast, so the facts don't move. Beyond it, the
+    facts of a hot key (null included) are salted and its lookup rows copied to every salt. The
+    salt is the input partition's number, so a retried task sends its rows to the same place.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    hot = [] if fits_broadcast(facts) else hot_key_hashes(facts, keys)
+    if not hot:
+        return facts.join(lookup, keys, how)
+    salts = shuffle_partitions(facts.sparkSession)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted_facts = facts.withColumn("_salt", own_salt)
+    salted_lookup = lookup.withColumn("_salt", every_salt)
+    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Keep each key's first row; Spark picks one per input partition before it shuffles."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    # Structs are equal where their fields are both null, unlike the fields themselves.
+    key = F.struct(*keys).alias("_key")
+    return lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how).drop(
+        "_key"
+    )
+
+
+def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``; null equals null."""
+    return _filter_by_keys(rows, wanted, keys, "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``unwanted``; null equals null."""
+    return _filter_by_keys(rows, unwanted, keys, "left_anti")

@@ -1,0 +1,38 @@
+"""Turning JSON records into table rows by column name."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from axleyard.functions.strict_json import json_fields, json_kind
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Decode ``record_text`` into the map ``fields``, which is null unless it is a JSON object."""
+    return records.withColumn("fields", json_fields("record_text"))
+
+
+def is_object() -> Column:
+    """Whether a decoded record can be loaded."""
+    return F.col("fields").isNotNull()
+
+
+def matched_columns(column_names: Sequence[str]) -> list[Column]:
+    """One column per name from ``fields``, ignoring case; missing keys give null, others drop."""
+    fields = F.col("fields")
+    return [fields[name.upper()].alias(name) for name in column_names]
+
+
+def matched_cells() -> Column:
+    """Like ``matched_columns``, as an array, for rows that carry upper-case ``column_names``."""
+    return F.transform("column_names", lambda name: F.col("fields")[name])
+
+
+def rejects(decoded: DataFrame) -> DataFrame:
+    """The decoded records that a load skips, with ``reason``: missing, malformed or not_object."""
+    kinds = decoded.where(~is_object()).withColumn("reason", json_kind("record_text"))
+    reason = F.when(F.col("reason").isin("missing", "malformed"), F.col("reason"))
+    return kinds.withColumn("reason", reason.otherwise("not_object")).drop("fields")

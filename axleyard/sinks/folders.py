@@ -1,0 +1,55 @@
+"""The little file-system access that Spark's readers and writers don't offer."""
+
+from __future__ import annotations
+
+import re
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below a folder that match a glob, on any file system Spark can read."""
+    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, glob = _file_system(spark, f"{literal_folder}/{pattern}")
+    return sorted(found.getPath().toString() for found in file_system.globStatus(glob) or ())
+
+
+def last_part(path: str) -> str:
+    """The name of the file or folder that a path ends in."""
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+class OwnFolders:
+    """Hands out fresh folder paths, and can remove those and no others.
+
+    This is the only place where the library deletes files.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: dict[str, str] = {}
+
+    def new(self, parent: str) -> str:
+        """A path below ``parent`` with a random name."""
+        name = uuid4().hex
+        self._paths[name] = f"{parent}/{name}"
+        return self._paths[name]
+
+    def remove(self, name: str) -> bool:
+        """Remove the folder of that random name if it is one of ours, and say whether it was."""
+        if name not in self._paths:
+            return False
+        file_system, path = _file_system(self._spark, self._paths.pop(name))
+        file_system.delete(path, True)
+        return True
+
+    def remove_all(self) -> None:
+        """Remove every folder handed out so far."""
+        for name in list(self._paths):
+            self.remove(name)

@@ -1,0 +1,60 @@
+"""Working folders on the cluster's shared storage, where results outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from axleyard.sinks.folders import OwnFolders
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="axleyard-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/axleyard-{purpose}-{uuid4().hex}"
+
+
+def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    """Write rows as Parquet to a folder that must not exist yet, and read them back."""
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and cut their lineage; the files stay for the caller's lazy result.
+
+    Unlike a checkpoint, the copy tells the optimizer its true size and supports pruning.
+    """
+    return store(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Intermediate tables of one job, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folders = OwnFolders(spark)
+        self._parent = f"{shared_folder(spark)}/axleyard-staging"
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._folders.remove_all()
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Like ``materialize``, for rows that nothing reads after the block."""
+        return store(rows, self._folders.new(self._parent), *partition_by)
