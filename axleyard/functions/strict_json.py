@@ -1,214 +1,107 @@
-"""Strict (RFC 8259) JSON decoding of text columns, in Arrow batches.
+"""Strict (RFC 8259) JSON decoding of text columns with Spark's built-in functions.
 
-Spark's own JSON functions can't be used for a faithful load: they ignore text after the value,
-take a string that holds an object for that object, and pass numbers through a double, so that
-``12345678.25`` is stored as ``1.234567825E7``. These functions use the standard library's C
-decoder instead. They only decode; matching, grouping and de-duplication stay in Spark.
+``from_json`` has three habits that would spoil a load, and this module corrects them:
+
+* It ignores text after the first value. So the text is parsed between two copies of its own
+  hash, and counts only if the parser finds exactly one value between them.
+* It passes fractions through a double, which turns 12345678.25 into 1.234567825E7.
+* It drops the quotes of a string in an array, so ``"12"`` and ``12`` look alike.
+
+Such fractions and strings cross the parser in a marked box and are unboxed afterwards.
 """
 
-import io
-import json
-import re
-import sys
-from collections.abc import Callable, Iterator
-from typing import Any, TextIO
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WHITE_SPACE = " \t\n\r"
-READ_WINDOW = 1 << 20
-ARRAY_SUMMARY = [
-    ("status", pa.string()),
-    ("elements", pa.int64()),
-    ("objects", pa.int64()),
-    ("column_names", pa.list_(pa.string())),
-]
+from axleyard.functions.evaluation import let
 
-_SKIP_SPACE = re.compile(r"[ \t\n\r]*").match
-_SEPARATOR = re.compile(r"[ \t\n\r]*([,\]])").match
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-# An error this close to the end of a window may only mean that the window cut a token.
-_LONGEST_TOKEN = 16
+_WHITE_SPACE = " \t\n\r"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+# The kind of a JSON value by its first character; any other value is a number.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_MARK = "axleyard-verbatim"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_MAY_HOLD_FRACTION = r"\d[.eE]"
+# Each pattern skips whole tokens from the end of its last match, so it never starts in a string.
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})'
+_NEXT_STRING_IN_ARRAY = rf'\G((?:[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?+)*+)({_STRING})'
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
 
-    __slots__ = ()
+def _box_fractions(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1["{_MARK}$2{_MARK}"]')
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _decoder() -> json.JSONDecoder:
-    """Objects decode to tuples of pairs, which keeps repeated keys in written order."""
-    return json.JSONDecoder(
-        object_pairs_hook=tuple,
-        parse_int=_Number,
-        parse_float=_Number,
-        parse_constant=_refuse_constant,
-    )
+def _box_strings_in_arrays(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_STRING_IN_ARRAY, f'$1["{_MARK}",$2,"{_MARK}"]')
 
 
-_KINDS = {tuple: "object", list: "array", str: "string", _Number: "number", bool: "boolean"}
+def _unbox(text: Column) -> Column:
+    unboxed = F.regexp_replace(text, rf'\["{_MARK}(?:",)?|(?:,")?{_MARK}"\]', "")
+    return F.when(text.contains(_MARK), unboxed).otherwise(text)
 
 
-def _decode(text: str | None, decoder: json.JSONDecoder) -> tuple[str, Any]:
-    """The kind of the text's value, or 'missing' or 'malformed', and the value itself."""
-    text = text and text.strip(WHITE_SPACE)
-    if not text:
-        return "missing", None
-    try:
-        value, end = decoder.raw_decode(text)
-    except (ValueError, RecursionError):
-        return "malformed", None
-    return (_KINDS.get(type(value), "null"), value) if end == len(text) else ("malformed", None)
+def _parse(text: Column, data_type: str, boxed: Column | None = None) -> Column:
+    """The text, or its boxed form, as ``data_type``; null unless it is one strict value."""
+    seal = F.xxhash64(text).cast("string")
+    content = text if boxed is None else boxed
+    opening = (F.lit('{"parts":{"'), seal, F.lit('":'))
+    closing = (F.lit(',"'), seal, F.lit('":null}}'))
+    schema = f"parts map<string, {data_type}>, corrupt string"
+    parsed = F.from_json(F.concat(*opening, content, *closing), schema, _STRICT)
 
+    def if_whole(result: Column) -> Column:
+        is_sealed = F.map_keys(result["parts"]) == F.array_repeat(seal, 2)
+        return F.when(result["corrupt"].isNull() & is_sealed, F.map_values(result["parts"])[0])
 
-def _compact(value: Any) -> str:
-    """A decoded value as JSON text without white space."""
-    if type(value) is tuple:
-        return "{" + ",".join([f"{_compact(key)}:{_compact(item)}" for key, item in value]) + "}"
-    if type(value) is list:
-        return "[" + ",".join([_compact(item) for item in value]) + "]"
-    if type(value) is bool:
-        return "true" if value else "false"
-    return value if type(value) is _Number else json.dumps(value, ensure_ascii=False)
+    return let(parsed, if_whole)
 
 
-def _fields(text: str | None, decoder: json.JSONDecoder) -> dict[str, str | None] | None:
-    kind, pairs = _decode(text, decoder)
-    if kind != "object":
-        return None
-    return {
-        key.upper(): value if value is None or isinstance(value, str) else _compact(value)
-        for key, value in pairs
-    }
+def is_json_object(text: Column) -> Column:
+    """Whether the text is a JSON object; cheaper than decoding it, and never null."""
+    return _parse(text, "struct<unused: string>").isNotNull()
 
 
-def _next_content(stream: TextIO, text: str, window: int) -> str:
-    """The text from its first character that isn't white space, reading on as needed."""
-    while not (text := text.lstrip(WHITE_SPACE)) and (text := stream.read(window)):
-        continue
-    return text
+def kind_of_element(element: Column) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null', for trimmed and valid JSON."""
+    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
+    return F.coalesce(kinds[F.substring(element, 1, 1)], F.lit("number"))
 
 
-def split_array(stream: TextIO, window: int = READ_WINDOW) -> Iterator[str]:
-    """Yield each element of a JSON array as written, holding only a window of it in memory.
-
-    Raises ``ValueError``, possibly after some elements, if the text isn't one strict array.
-    """
-    text = _next_content(stream, "", window)
-    if not text.startswith("["):
-        raise ValueError("not an array")
-    text = _next_content(stream, text[1:], window)
-    closed = text.startswith("]")
-    position = 1 if closed else 0
-    decode = _decoder().raw_decode
-    while not closed:
-        start = _SKIP_SPACE(text, position).end()
-        try:
-            end = decode(text, start)[1]
-            if separator := _SEPARATOR(text, end):
-                yield text[start:end]
-                position, closed = separator.end(), separator[1] == "]"
-                continue
-            stopped_at = _SKIP_SPACE(text, end).end()
-        except json.JSONDecodeError as error:
-            stopped_at = len(text) if error.msg.startswith("Unterminated") else error.pos
-        may_be_cut = stopped_at >= len(text) - _LONGEST_TOKEN
-        if not (may_be_cut and (more := stream.read(max(window, len(text) - start)))):
-            raise ValueError("malformed array")
-        text, position = text[start:] + more, 0
-    if _next_content(stream, text[position:], window):
-        raise ValueError("text after the array")
-
-
-def scan_array(stream: TextIO, summary: dict) -> Iterator[str]:
-    """Yield a file's array elements, then fill ``summary`` with the ``ARRAY_SUMMARY`` fields.
-
-    If the status turns out to be 'malformed', the elements yielded so far must be discarded.
-    """
-    elements = objects = 0
-    columns = None
-    try:
-        for element in split_array(stream):
-            elements += 1
-            if element[0] == "{":
-                objects += 1
-                if columns is None:
-                    columns = list(_fields(element, _decoder()))
-            yield element
-    except (ValueError, RecursionError):
-        summary["status"] = "malformed"
-        return
-    status = "loadable" if columns else "no_columns" if elements else "empty"
-    summary.update(status=status, elements=elements, objects=objects, column_names=columns or None)
-
-
-def _array_file(body: str | None, decoder: json.JSONDecoder) -> dict:
-    if body is None:
-        return {"status": "missing"}
-    if not body.startswith("[", _SKIP_SPACE(body).end()):
-        is_json = _decode(body, decoder)[0] not in ("missing", "malformed")
-        return {"status": "not_array" if is_json else "malformed"}
-    summary: dict = {}
-    texts = list(scan_array(io.StringIO(body, newline=""), summary))
-    return summary if summary["status"] == "malformed" else {**summary, "element_texts": texts}
-
-
-def _encodable(value: Any) -> Any:
-    if isinstance(value, dict):
-        return {_encodable(key): _encodable(item) for key, item in value.items()}
-    if isinstance(value, list):
-        return [_encodable(item) for item in value]
-    return _LONE_SURROGATE.sub("�", value) if isinstance(value, str) else value
-
-
-def to_arrow(values: list, data_type: pa.DataType) -> pa.Array:
-    """Build an Arrow array; an escaped lone surrogate has no UTF-8 form and becomes U+FFFD."""
-    try:
-        return pa.array(values, data_type)
-    except UnicodeEncodeError:
-        return pa.array(_encodable(values), data_type)
-
-
-def _decoded(text: Column | str, convert: Callable, data_type: pa.DataType) -> Column:
-    def decode_json(texts: pa.Array) -> pa.Array:
-        decoder = _decoder()
-        items = texts.to_numpy(zero_copy_only=False)
-        return to_arrow([convert(item, decoder) for item in items], data_type)
-
-    # The flag keeps the optimizer from decoding a second time for a filter on the result.
-    return F.arrow_udf(decode_json, from_arrow_type(data_type)).asNondeterministic()(text)
-
-
-def json_kind(text: Column | str) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; else 'missing' or 'malformed'."""
-    return _decoded(text, lambda item, decoder: _decode(item, decoder)[0], pa.string())
-
-
-def json_fields(text: Column | str) -> Column:
-    """A JSON object as a map from upper-cased key to text; null for anything else.
-
-    Keys stand in order of first appearance, and the last value of a repeated key wins. Strings
-    are decoded, JSON null is null, and other values become their JSON text without white space.
-    """
-    return _decoded(text, _fields, pa.map_(pa.string(), pa.string()))
+def json_kind(text: Column) -> Column:
+    """Like ``kind_of_element``, for any text: 'missing' if null or blank, else 'malformed'."""
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    is_value = (trimmed == "null") | _parse(text, "string").isNotNull()
+    return (
+        F.when(text.isNull() | (trimmed == ""), "missing")
+        .when(is_value, kind_of_element(trimmed))
+        .otherwise("malformed")
+    )
 
 
-def json_array_file(body: Column | str, with_elements: bool = False) -> Column:
-    """A struct of the ``ARRAY_SUMMARY`` fields for a whole file, and its ``element_texts``.
+def json_entries(text: Column) -> Column:
+    """A JSON object as a map of text, with repeated keys kept in written order; else null.
 
-    The status is 'missing', 'malformed', 'not_array', 'empty', 'no_columns' or 'loadable'.
+    Strings are decoded and JSON null is null. Other values become their JSON text, without white
+    space between tokens and with every digit as it was written.
     """
-    texts = [("element_texts", pa.list_(pa.string()))] if with_elements else []
-    return _decoded(body, _array_file, pa.struct(ARRAY_SUMMARY + texts))
+    entries = "map<string, string>"
+    boxed = _parse(text, entries, _box_fractions(text))
+    exact = F.transform_values(boxed, lambda _key, value: _unbox(value))
+    return F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(_parse(text, entries))
+
+
+def json_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as JSON text; null for anything but an array."""
+    strings = _box_strings_in_arrays(text)
+    boxed = F.when(text.rlike(_MAY_HOLD_FRACTION), _box_fractions(strings)).otherwise(strings)
+    parsed = _parse(text, "array<string>", boxed)
+    elements = F.transform(parsed, lambda element: F.coalesce(_unbox(element), F.lit("null")))
+    return F.when(text.rlike(r"\A\s*+\["), elements)

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import DATASETS, HISTORY, LIVE, Namespace, Table
 from axleyard.functions.paths import base_name, table_name_of
-from axleyard.operators.partitioning import lookup_join
-from axleyard.operators.records import is_object, matched_columns, with_fields
-from axleyard.sinks.audit import quarantine, save_report
-from axleyard.sinks.scratch import Scratch
+from axleyard.functions.records import decode_objects, matched_columns
+from axleyard.scaling.jobs import side_by_side
+from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.scratch import Scratch
+from axleyard.sinks.audit import SHARED, quarantine, save_report
 from axleyard.sinks.table_jobs import Outcome, Progress, collect_table_list, for_each_table
 from axleyard.sinks.warehouse import Warehouse
-from axleyard.sources.archives import MEMBER_KEY, UnpackedArchives, inspect_members, list_archives
+from axleyard.sources.archives import (
+    MEMBER_KEY,
+    UnpackedArchives,
+    in_table,
+    inspect_members,
+    list_archives,
+)
 from axleyard.sources.landing import current_archives
 from axleyard.sources.stacked import TABLE_KEY, StackedTables
 
@@ -48,6 +55,7 @@ def load_archives(
     landing: DataFrame,
     datasets: Sequence[str] = DATASETS,
     progress: Progress | None = None,
+    audit: Namespace = SHARED,
 ) -> list[Outcome]:
     """Create or replace one history table for each table in the datasets' current archives.
 
@@ -63,21 +71,24 @@ def load_archives(
         unpacked = UnpackedArchives.stage(current_archives(landing, datasets), scratch)
         members = scratch.store(_with_verdicts(unpacked.members()))
         skipped = members.where(~F.col("status").isin("loadable", "folder"))
-        skipped_keys = skipped.select(*MEMBER_KEY)
         columns = _table_columns(members)
+        records = decode_objects(unpacked.records())
 
         def counted(elements: DataFrame) -> DataFrame:
-            return lookup_join(elements, skipped_keys, MEMBER_KEY, "left_anti")
+            return lookup_join(elements, skipped.select(*MEMBER_KEY), MEMBER_KEY, "left_anti")
 
         def load(table: Table) -> None:
-            records = with_fields(counted(unpacked.records_of(table.dataset, table.name)))
-            rows = records.where(is_object()).select(*matched_columns(columns[table]))
+            own_records = counted(records.where(in_table(table.dataset, table.name)))
+            rows = own_records.select(*matched_columns(columns[table]))
             warehouse.replace(table, rows.distinct())
 
-        report = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")
-        quarantine(warehouse, "SKIPPED_FILES", report)
-        quarantine(warehouse, "SKIPPED_ELEMENTS", counted(unpacked.strays()))
-        return for_each_table(warehouse, "load", columns, load, progress)
+        files = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")
+        jobs = [
+            lambda: quarantine(warehouse, "SKIPPED_FILES", files, audit),
+            lambda: quarantine(warehouse, "SKIPPED_ELEMENTS", counted(unpacked.strays()), audit),
+            lambda: for_each_table(warehouse, "load", columns, load, progress),
+        ]
+        return side_by_side(warehouse.spark, jobs)[-1]
 
 
 def _quarantine_bad_archives(warehouse: Warehouse, statuses: DataFrame) -> None:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.operators.partitioning import lookup_join
+from axleyard.scaling.joins import lookup_join
 from axleyard.vehicle_model import BRANCH_NAMES, VehicleTables
 
 LARGEST_COUNT = 2**63 - 1

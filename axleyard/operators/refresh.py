@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from axleyard.operators.archive_load import load_archives
 from axleyard.operators.publishing import publish_history
 from axleyard.operators.snapshots import take_snapshots
 from axleyard.operators.wide_table import rebuild_wide_table
+from axleyard.scaling.jobs import side_by_side
 from axleyard.sinks.audit import metadata_frame, quarantine
 from axleyard.sinks.table_jobs import Outcome, Progress
 from axleyard.sinks.warehouse import Warehouse
@@ -46,12 +48,12 @@ def refresh(
     A run that was stopped can be started again with the same arguments. It skips a finished
     load, and the day's snapshot always holds what was live before that day's first publish.
     """
-    history = Namespace.history(require_dataset(dataset))
+    history, audit = Namespace.history(require_dataset(dataset)), Namespace.audit(dataset)
     warehouse.ensure(history)
     loaded_note = f"loaded for {run_date}"
     outcomes = []
     if warehouse.state(history) != loaded_note:
-        outcomes += load_archives(warehouse, landing, [dataset], progress)
+        outcomes += load_archives(warehouse, landing, [dataset], progress, audit)
         warehouse.set_state(history, "" if _failed(outcomes) else loaded_note)
     copies = take_snapshots(warehouse, [dataset], run_date, resume=True, progress=progress)
     outcomes += copies
@@ -62,7 +64,7 @@ def refresh(
             outcomes += _refresh_wide_table(warehouse, progress)
     warehouse.set_state(history, "")
     log = _outcome_rows(warehouse, outcomes).withColumn("run_date", F.lit(run_date))
-    quarantine(warehouse, "RUN_LOG", log, Namespace.audit(dataset))
+    quarantine(warehouse, "RUN_LOG", log, audit)
     return outcomes
 
 
@@ -82,15 +84,17 @@ def refresh_several(
     run_date: date,
     progress: Progress | None = None,
 ) -> list[Outcome]:
-    """Refresh each dataset in turn; one that fails is reported and the others go on."""
-    outcomes = []
-    for dataset in [require_dataset(dataset) for dataset in datasets]:
+    """Refresh the datasets side by side; one that fails is reported and the others go on."""
+
+    def attempt(dataset: str) -> list[Outcome]:
         try:
-            outcomes += refresh(warehouse, landing, dataset, run_date, progress)
+            return refresh(warehouse, landing, dataset, run_date, progress)
         except Exception as error:
             _log.exception("refresh failed for %s", dataset)
-            outcomes.append(Outcome(dataset, "refresh", None, f"{type(error).__name__}: {error}"))
-    return outcomes
+            return [Outcome(dataset, "refresh", None, f"{type(error).__name__}: {error}")]
+
+    jobs = [partial(attempt, require_dataset(dataset)) for dataset in dict.fromkeys(datasets)]
+    return [outcome for outcomes in side_by_side(warehouse.spark, jobs) for outcome in outcomes]
 
 
 def _outcome_rows(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:

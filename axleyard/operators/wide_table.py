@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.functions.cells import pack_cells
 from axleyard.operators.fanout import match_counts
-from axleyard.operators.partitioning import lookup_join, shuffle_partitions
 from axleyard.operators.publishing import publish_tables
+from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.sizing import shuffle_partitions
 from axleyard.sinks.audit import metadata_frame
 from axleyard.sinks.table_jobs import Outcome, Progress, for_each_table
 from axleyard.sinks.warehouse import Warehouse

@@ -1,36 +1,19 @@
-"""Joins and other building blocks that stay balanced when one key holds much of the data."""
+"""Joins that broadcast a side only after checking its size, and salt hot keys otherwise."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from axleyard.scaling.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+
 # At most this many keys are salted. Any further key holds less than 1/256 of the rows and goes
 # through the same join unsalted.
 MAX_HOT_KEYS = 256
-SAMPLE_BYTES = 8 << 20
+SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_FRACTION = 0.001
-# Spark doesn't split files into pieces below this size, however costly their rows are.
-SMALLEST_FILE_SPLIT = 4 << 20
-SPREAD_BYTES_PER_TASK = 128 << 10
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for scans, and a generous guess above joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,16 +25,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread a small scan over the cores ahead of costly per-row work; leave a large one alone."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_FILE_SPLIT else rows
-
-
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that alone would fill a shuffle partition, judged from a sample."""
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(rows))))
@@ -88,20 +61,17 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Keep each key's first row; Spark picks one per input partition before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+def flag_matches(facts: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row of ``distinct_keys`` matches in all its columns."""
+    marked = distinct_keys.withColumn(flag, F.lit(True))
+    return lookup_join(facts, marked, distinct_keys.columns, "left").fillna(False, [flag])
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Structs are equal where their fields are both null, unlike the fields themselves.
     key = F.struct(*keys).alias("_key")
-    return lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how).drop(
-        "_key"
-    )
+    kept = lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how)
+    return kept.drop("_key")
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,9 +6,9 @@ import re
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from axleyard.sinks.folders import OwnFolders
+from axleyard.scaling.folders import OwnFolders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,3 +58,10 @@ class Scratch:
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Like ``materialize``, for rows that nothing reads after the block."""
         return store(rows, self._folders.new(self._parent), *partition_by)
+
+    def store_counting(
+        self, rows: DataFrame, condition: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """Like ``store``, and also count the stored rows, or those that meet a condition."""
+        stored = self.store(rows)
+        return stored, (stored if condition is None else stored.where(condition)).count()

@@ -7,15 +7,16 @@ afresh, and nothing is overwritten.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axleyard.operators.partitioning import keep_keys, lookup_join, union_all, without_keys
-from axleyard.sinks.folders import find_paths, last_part
+from axleyard.scaling.folders import find_paths, last_part
+from axleyard.scaling.joins import keep_keys, lookup_join, union_all, without_keys
+from axleyard.scaling.scratch import Scratch
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -36,9 +37,9 @@ class _Batches:
                 folders.setdefault(batch_id, marker.removesuffix("/_SUCCESS"))
         return dict(sorted(folders.items()))
 
-    def last_batch(self) -> int | None:
-        """The number of the latest finished batch."""
-        return max(self._finished(), default=None)
+    def next_batch(self) -> int:
+        """The number after that of the latest finished batch; 0 for a table without any."""
+        return max(self._finished(), default=-1) + 1
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch is finished."""
@@ -68,6 +69,10 @@ class BatchLog(_Batches):
         """The rows of all finished batches."""
         return self._read(list(self._finished().values()))
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of one finished batch."""
+        return self._read([self._finished()[batch_id]])
+
 
 class KeyedTable(_Batches):
     """A table in which a batch replaces all rows of the keys that it names.
@@ -96,20 +101,51 @@ class KeyedTable(_Batches):
             self._write(batch_id, _FULL, changes)
             return
         if cleared is not None:
-            markers = cleared.select(*self._keys, F.lit(True).alias("_cleared"))
+            markers = cleared.select(*self._keys, F.lit(True).alias("_cleared")).distinct()
             changes = changes.unionByName(markers, allowMissingColumns=True)
         if len(layers) > self._max_layers:
             self._write(batch_id, _FULL, self._overlay([*layers, changes]))
         else:
             self._write(batch_id, _CHANGES, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._overlay(self._layers(before) or [self._read([])]).drop("_cleared")
-
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a batch wrote: its own, or all if it made a full copy."""
-        return self._read([self._finished()[batch_id]]).where("NOT _cleared").drop("_cleared")
+    def accumulate(
+        self, batch_id: int, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]
+    ) -> None:
+        """Fold rows into their key's one stored row, each column by its aggregate function."""
+
+        def merged(parts: DataFrame) -> DataFrame:
+            totals = (merge(name).alias(name) for name, merge in merges.items())
+            return parts.groupBy(*self._keys).agg(*totals)
+
+        if not self.next_batch():
+            self.upsert(batch_id, merged(rows))
+        elif not self.holds(batch_id):
+            with Scratch(self._spark) as scratch:
+                news = scratch.store(merged(rows))
+                earlier = self.rows_of(news.select(*self._keys))
+                self.upsert(batch_id, merged(news.unionByName(earlier)))
+
+    def read(self, before: int | None = None, key_filter: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch.
+
+        ``key_filter`` is a condition on key columns, and is applied to each batch's scan.
+        """
+        layers = self._layers(before) or [self._read([])]
+        if key_filter is not None:
+            layers = [layer.where(key_filter) for layer in layers]
+        return self._overlay(layers).drop("_cleared")
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``, whose columns are some of the table's keys."""
+        layers = [keep_keys(layer, keys, keys.columns) for layer in self._layers()]
+        return self._overlay(layers).drop("_cleared")
+
+    def groups_changed_by(self, batch_id: int, group_keys: Sequence[str]) -> DataFrame:
+        """All rows of the groups in which a batch wrote a row; a full copy counts as all."""
+        folder = self._finished()[batch_id]
+        if last_part(folder).startswith(_FULL):
+            return self.read()
+        return self.rows_of(self._read([folder]).select(*group_keys))
 
     def _layers(self, before: int | None = None) -> list[DataFrame]:
         """The last full copy, then the batches after it."""
@@ -132,7 +168,3 @@ class KeyedTable(_Batches):
         return without_keys(base, changes, self._keys).unionByName(
             current.drop("_layer", "_row_key")
         )
-
-    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns."""
-        return keep_keys(self.read(before), keys, keys.columns)

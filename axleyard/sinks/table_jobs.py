@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from threading import Event
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from axleyard.datasets import Table
+from axleyard.scaling.jobs import side_by_side
 from axleyard.sinks.warehouse import Warehouse
 
 # More tables than this in one job means that file names are being mistaken for table names.
@@ -37,6 +36,20 @@ class TablesFailed(RuntimeError):
     """Some tables failed; the others were processed."""
 
 
+class Paused(Exception):
+    """A job was stopped between two tables, and can be started again."""
+
+
+def pause_after(step: str) -> Progress:
+    """A progress callback that raises ``Paused`` once one table has been through the step."""
+
+    def progress(outcome: Outcome) -> None:
+        if outcome.step == step:
+            raise Paused(f"paused after the {step} of {outcome.dataset}.{outcome.table_name}")
+
+    return progress
+
+
 def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
     """Raise ``TablesFailed`` naming every failed outcome, if there is one."""
     failed = [outcome for outcome in outcomes if outcome.error]
@@ -64,31 +77,17 @@ def for_each_table(
     ``progress`` hears of each outcome. If it raises, no further table starts and the error is
     passed on, which is how a caller stops a job between tables.
     """
-    stopped = Event()
 
-    def attempt(table: Table) -> Outcome | None:
-        if stopped.is_set():
-            return None
+    def attempt(table: Table) -> Outcome:
         try:
             work(table)
             outcome = Outcome(table.dataset, step, table.name)
         except Exception as error:
             _log.exception("%s failed for %s.%s", step, table.dataset, table.name)
             outcome = Outcome(table.dataset, step, table.name, f"{type(error).__name__}: {error}")
-        try:
-            if progress:
-                progress(outcome)
-        except BaseException:
-            stopped.set()
-            raise
+        if progress:
+            progress(outcome)
         return outcome
 
-    with ThreadPoolExecutor(warehouse.parallel_tables) as pool:
-        try:
-            futures = [
-                pool.submit(inheritable_thread_target(warehouse.spark)(attempt), table)
-                for table in tables
-            ]
-            return [future.result() for future in futures]
-        finally:
-            stopped.set()
+    jobs = [partial(attempt, table) for table in tables]
+    return side_by_side(warehouse.spark, jobs, warehouse.parallel_tables)

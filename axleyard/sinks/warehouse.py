@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from axleyard.datasets import AUDIT, HISTORY, LIVE, SNAPSHOT, Namespace, Table
 from axleyard.functions.text import quoted
-from axleyard.sinks.folders import OwnFolders, find_paths, last_part
-from axleyard.sinks.scratch import new_folder
+from axleyard.scaling.folders import OwnFolders, find_paths, last_part
+from axleyard.scaling.scratch import new_folder
 
 _VERSIONED = "axleyard.versioned"
 _STATE = "axleyard.state"
@@ -135,13 +135,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create the table or replace its columns and rows; ``rows`` may read the old version."""
-        self._switch(table, rows.schema, self.write_version(table, rows))
+        self._switch(table, rows.schema, self._write_version(table, rows))
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Create the table, and refuse if it exists."""
         if self.exists(table):
             raise FileExistsError(f"{self.sql_name(table)} already exists")
-        folder = self.write_version(table, rows)
+        folder = self._write_version(table, rows)
         self.ensure(table.namespace)
         self._register(self.sql_name(table), rows.schema, folder)
 
@@ -161,24 +161,21 @@ class Warehouse:
     def mirror(self, source: Table, target: Table) -> None:
         """Give ``target`` the columns and rows of ``source``, sharing its files where possible."""
         rows = self.read(source)
-        folder = self._version_folder(source) or self.write_version(target, rows)
+        folder = self._version_folder(source) or self._write_version(target, rows)
         self._switch(target, rows.schema, folder)
 
     def replace_view(self, view: Table, rows: DataFrame) -> None:
         """Store rows behind a view: readable like a table, but never snapshotted or published."""
-        folder = self.write_version(view, rows)
+        folder = self._write_version(view, rows)
         self.ensure(view.namespace)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name(view)} "
             f"AS SELECT * FROM parquet.{quoted(folder)}"
         )
 
-    def write_version(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new folder of the table, which no reader knows yet, and return it."""
-        parent = f"{self.root}/tables/{self.database(table.namespace)}/{to_identifier(table.name)}"
-        folder = self._folders.new(parent)
-        rows.write.parquet(folder)
-        return folder
+    def folder(self, name: str) -> str:
+        """A place for data that isn't a catalog table, such as a stream's state or chunk files."""
+        return f"{self.root}/files/{name}"
 
     def drop(self, table: Table) -> None:
         """Remove a table or view from the catalog, if it exists."""
@@ -212,6 +209,13 @@ class Warehouse:
         folders = find_paths(self.spark, f"{self.root}/tables", f"{self.prefix}_*/*/*")
         return [folder for folder in folders if last_part(folder) not in used]
 
+    def _write_version(self, table: Table, rows: DataFrame) -> str:
+        """Write rows to a new folder of the table, which no reader knows yet, and return it."""
+        parent = f"{self.root}/tables/{self.database(table.namespace)}/{to_identifier(table.name)}"
+        folder = self._folders.new(parent)
+        rows.write.parquet(folder)
+        return folder
+
     def _find(self, table: Table) -> str | None:
         """The table's catalog entry; after an interrupted switch, that is its successor."""
         candidates = (self.sql_name(table), self.sql_name(table, _SUCCESSOR))

@@ -1,128 +1,29 @@
-"""Zip archives, opened on the executors and streamed, so that a member may exceed their memory."""
+"""Zip archives of JSON array files.
+
+Members leave their archive as blocks of about a megabyte, which are shuffled before they are
+parsed. So a member may exceed an executor's memory, and a huge archive occupies the whole cluster.
+"""
+
+from __future__ import annotations
 
-import hashlib
-import io
-import sys
-import zipfile
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
 
 from axleyard.functions.paths import table_name_of
-from axleyard.functions.strict_json import ARRAY_SUMMARY, READ_WINDOW, scan_array, to_arrow
-from axleyard.operators.partitioning import spread
-from axleyard.sinks.scratch import Scratch
-
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from axleyard.scaling.scratch import Scratch
+from axleyard.scaling.sizing import ROW_GROUP_BYTES, spread, task_count
+from axleyard.sources.json_files import array_status, is_object_element, split_arrays
+from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
 
 MEMBER_KEY = ("file_id", "member_no")
-_ROWS_PER_BATCH = 2_000
-_CHARACTERS_PER_BATCH = 4 << 20
-
-_MEMBER = [("member_no", pa.int32()), ("member_name", pa.string())]
-_LISTING = pa.struct(
-    [*_MEMBER, ("status", pa.string()), ("size_bytes", pa.int64()), ("sha256", pa.string())]
-)
-_CONTENTS = pa.struct(
-    [*_MEMBER, *ARRAY_SUMMARY, ("block_start", pa.int64()), ("block", pa.list_(pa.string()))]
-)
-
-
-def _open_checked(content: bytes | None) -> tuple[str, zipfile.ZipFile | None]:
-    """'ok' and the archive if every member unpacks and passes its checksum."""
-    if content is None:
-        return "missing", None
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(READ_WINDOW):
-                    continue
-    except MemoryError:
-        raise
-    except Exception:
-        # Each compression method has error types of its own, and a bad header can cause any.
-        return "damaged", None
-    return "ok", archive
-
-
-def _listing(content: bytes | None) -> Iterator[dict]:
-    status, archive = _open_checked(content)
-    yield {"status": status}
-    for number, member in enumerate(archive.infolist() if archive else ()):
-        with archive.open(member) as stream:
-            digest = hashlib.file_digest(stream, "sha256").hexdigest()
-        yield {
-            "member_no": number,
-            "member_name": member.orig_filename,
-            "size_bytes": member.file_size,
-            "sha256": digest,
-        }
-
-
-def _blocks(elements: Iterator[str]) -> Iterator[dict]:
-    start, block, characters = 0, [], 0
-    for element in elements:
-        block.append(element)
-        characters += len(element)
-        if characters >= READ_WINDOW:
-            yield {"block_start": start, "block": block}
-            start, block, characters = start + len(block), [], 0
-    if block:
-        yield {"block_start": start, "block": block}
-
-
-def _contents(content: bytes | None, with_elements: bool) -> Iterator[dict]:
-    status, archive = _open_checked(content)
-    if archive is None:
-        yield {"status": status}
-        return
-    for number, member in enumerate(archive.infolist()):
-        identity = {"member_no": number, "member_name": member.orig_filename}
-        summary = {"status": "folder"}
-        if not member.is_dir():
-            with io.TextIOWrapper(archive.open(member), "utf-8", newline="") as text:
-                for block in _blocks(scan_array(text, summary)):
-                    if with_elements:
-                        yield identity | block
-        yield identity | summary
-
-
-def _expand(
-    archives: DataFrame, read: Callable[[bytes | None], Iterator[dict]], fields: pa.StructType
-) -> DataFrame:
-    """Give each archive the rows that ``read`` makes of its content, keeping its other columns."""
-    kept = archives.drop("content").schema
-    kept_names = kept.names
-
-    def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
-        columns = batch.select(kept_names).take(origins).columns + to_arrow(rows, fields).flatten()
-        return pa.RecordBatch.from_arrays(columns, kept_names + [field.name for field in fields])
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            origins, rows, characters = [], [], 0
-            for origin, content in enumerate(batch.column("content")):
-                for row in read(content.as_py()):
-                    origins.append(origin)
-                    rows.append(row)
-                    characters += sum(map(len, row.get("block", ())))
-                    if len(rows) >= _ROWS_PER_BATCH or characters >= _CHARACTERS_PER_BATCH:
-                        yield assemble(batch, origins, rows)
-                        origins, rows, characters = [], [], 0
-            if rows:
-                yield assemble(batch, origins, rows)
-
-    schema = StructType(kept.fields + from_arrow_type(fields).fields)
-    return spread(archives).mapInArrow(unpack, schema)
+
+_MEMBER_FIELDS = "status string, member_no int, member_name string"
+_ELEMENT_ORIGIN = ("dataset", "table_name", *MEMBER_KEY)
+_MEMBER_DETAILS = ("file_name", "modified_at", "member_name", "status")
+_BLOCK_SUMMARY = ("first_element", "elements", "objects", "column_names")
 
 
 def list_archives(archives: DataFrame) -> DataFrame:
@@ -131,27 +32,56 @@ def list_archives(archives: DataFrame) -> DataFrame:
     The status is 'ok', 'missing' or 'damaged'. Member rows have none; they have ``member_no``,
     ``member_name``, ``size_bytes`` and ``sha256`` instead.
     """
-    return _expand(archives, _listing, _LISTING)
-
-
-def _read_members(archives: DataFrame, with_elements: bool) -> DataFrame:
-    rows = _expand(archives, partial(_contents, with_elements=with_elements), _CONTENTS)
-    return rows.withColumn("table_name", table_name_of("member_name"))
+    fields = f"{_MEMBER_FIELDS}, size_bytes bigint, sha256 string"
+    return expand(spread(archives, ROW_GROUP_BYTES), member_digests, fields)
+
+
+def _split_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
+    read = partial(member_blocks, block_bytes=block_bytes)
+    fields = f"{_MEMBER_FIELDS}, first_element bigint, block binary"
+    blocks = expand(spread(archives, ROW_GROUP_BYTES), read, fields)
+    balanced = blocks.repartition(task_count(archives), *MEMBER_KEY, "first_element")
+    body = F.try_validate_utf8(F.col("block").cast("string"))
+    named = balanced.withColumns({"body": body, "table_name": table_name_of("member_name")})
+    return split_arrays(named)
+
+
+def _members_of(blocks: DataFrame) -> DataFrame:
+    with_objects = F.when(F.col("objects") > 0, F.col("first_element"))
+    only_block = F.count("*") == 1
+    is_sound = F.every(F.col("elements").isNotNull()) & (only_block | (F.min("elements") > 0))
+    members = blocks.groupBy(*_ELEMENT_ORIGIN, *_MEMBER_DETAILS).agg(
+        is_sound.alias("is_sound"),
+        F.sum("elements").alias("elements"),
+        F.sum("objects").alias("objects"),
+        F.min_by("column_names", with_objects).alias("column_names"),
+    )
+    own_status = (
+        F.when(F.col("member_name").endswith("/"), "folder")
+        .when(F.col("is_sound"), array_status())
+        .otherwise("malformed")
+    )
+    return members.withColumn("status", F.coalesce("status", own_status)).drop("is_sound")
 
 
 def inspect_members(archives: DataFrame) -> DataFrame:
-    """One row per member with its ``table_name`` and the summary of its JSON array.
+    """One row per member with ``table_name``, ``elements``, ``objects`` and ``column_names``.
 
     A member's ``status`` is 'folder', 'malformed' (not a strict UTF-8 JSON array), 'empty',
     'no_columns' or 'loadable'. A 'missing' or 'damaged' archive gives one row without a member.
     """
-    return _read_members(archives, with_elements=False).drop("block_start", "block")
+    return _members_of(_split_blocks(archives, BLOCK_BYTES))
 
 
 def _records_section(dataset: Column, table_name: Column) -> Column:
     return F.md5(F.concat_ws("/", dataset, table_name))
 
 
+def in_table(dataset: str, table_name: str) -> Column:
+    """A filter on unpacked records that reads one table's files and no others."""
+    return F.col("section") == _records_section(F.lit(dataset), F.lit(table_name))
+
+
 @dataclass(frozen=True)
 class UnpackedArchives:
     """Archives unpacked once into a staging table, in sections that can be read on their own.
@@ -163,46 +93,39 @@ class UnpackedArchives:
     staged: DataFrame
 
     @classmethod
-    def stage(cls, archives: DataFrame, scratch: Scratch) -> "UnpackedArchives":
-        """Unpack the archives into the scratch area."""
-        is_summary = F.col("block").isNull()
-        section = _records_section(F.col("dataset"), F.col("table_name"))
-        blocks = _read_members(archives, with_elements=True).withColumns(
-            {
-                "section": F.when(is_summary, "members").otherwise(section),
-                "file_name": F.when(is_summary, F.col("file_name")),
-                "member_name": F.when(is_summary, F.col("member_name")),
-            }
+    def stage(
+        cls, archives: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES
+    ) -> UnpackedArchives:
+        """Unpack the archives into the scratch area: a row per block, then one per element."""
+        texts = F.array_prepend(F.coalesce("texts", F.array()), F.lit(None).cast("string"))
+        blocks = _split_blocks(archives, block_bytes)
+        rows = blocks.select("*", F.posexplode(texts).alias("place", "record_text"))
+        is_summary = F.col("place") == 0
+        section = (
+            F.when(is_summary, "blocks")
+            .when(~is_object_element(F.col("record_text")), "strays")
+            .otherwise(_records_section(F.col("dataset"), F.col("table_name")))
         )
-        elements = blocks.select("*", F.posexplode_outer("block").alias("place", "record_text"))
-        is_stray = ~F.col("record_text").startswith("{")
-        sectioned = elements.withColumns(
-            {
-                "element_no": F.col("block_start") + F.col("place"),
-                "section": F.when(is_stray, "strays").otherwise(F.col("section")),
-            }
+        summary = (*_MEMBER_DETAILS, *_BLOCK_SUMMARY)
+        sectioned = rows.select(
+            *_ELEMENT_ORIGIN,
+            *(F.when(is_summary, F.col(name)).alias(name) for name in summary),
+            (F.col("first_element") + F.col("place") - 1).alias("element_no"),
+            "record_text",
+            section.alias("section"),
         )
-        return cls(scratch.store(sectioned.drop("block", "block_start", "place"), "section"))
+        return cls(scratch.store(sectioned, "section"))
 
     def members(self) -> DataFrame:
         """What ``inspect_members`` gives."""
-        summaries = self.staged.where(F.col("section") == "members")
-        return summaries.drop("section", "element_no", "record_text")
+        return _members_of(self.staged.where(F.col("section") == "blocks"))
 
     def strays(self) -> DataFrame:
         """The elements that aren't objects."""
-        return self._elements(F.col("section") == "strays")
+        strays = self.staged.where(F.col("section") == "strays")
+        return strays.select(*_ELEMENT_ORIGIN, "element_no", "record_text")
 
     def records(self) -> DataFrame:
-        """The elements that are objects."""
-        return self._elements(~F.col("section").isin("members", "strays"))
-
-    def records_of(self, dataset: str, table_name: str) -> DataFrame:
-        """The object elements of one table, read without touching those of other tables."""
-        section = _records_section(F.lit(dataset), F.lit(table_name))
-        return self._elements(F.col("section") == section)
-
-    def _elements(self, chosen: Column) -> DataFrame:
-        return self.staged.where(chosen).selectExpr(
-            "dataset", "table_name", *MEMBER_KEY, "element_no", "record_text"
-        )
+        """The elements that are objects; ``in_table`` picks those of one table."""
+        records = self.staged.where(~F.col("section").isin("blocks", "strays"))
+        return records.select(*_ELEMENT_ORIGIN, "element_no", "record_text", "section")

@@ -20,19 +20,21 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def scan_landing_folders(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the zip files that lie directly in ``<root>/<keyword>/``, for every dataset.
 
-    Files are ordered by modification time, then name. Spark reads each in one task, and refuses
-    a file above 2 GB; the size of the unpacked members isn't limited.
+    Files are ordered by modification time, then name. Filters on dataset and name are applied
+    to the listing, so other files are never opened. Spark reads each file in one task and refuses
+    one above 2 GB; the size of the unpacked members isn't limited.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema(_BINARY_FILE).load(
         f"{root.rstrip('/')}/{{{','.join(DATASETS)}}}", pathGlobFilter="*.zip"
     )
-    dataset = F.element_at(F.split("path", "/"), -2)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    dataset = F.element_at(F.split(path, "/"), -2)
     moment = F.lpad(F.unix_micros("modificationTime").cast("string"), 19, "0")
     return files.select(
-        F.concat_ws("/", moment, dataset, base_name("path")).alias("file_id"),
+        F.concat_ws("/", moment, dataset, base_name(path)).alias("file_id"),
         dataset.alias("dataset"),
-        base_name("path").alias("file_name"),
+        base_name(path).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from axleyard.datasets import HISTORY, LIVE, SNAPSHOT, Namespace
-from axleyard.functions.cells import pack_cells, positions_of, unpack_cells
+from axleyard.datasets import HISTORY, LIVE, SNAPSHOT, Namespace, Table
+from axleyard.functions.cells import cells_at, pack_cells, positions_of, unpack_cells
 from axleyard.functions.paths import date_stamp
-from axleyard.operators.partitioning import fits_broadcast, lookup_join, union_all
+from axleyard.scaling.joins import lookup_join, union_all
+from axleyard.scaling.scratch import Scratch
+from axleyard.scaling.sizing import fits_broadcast
 from axleyard.sinks.audit import metadata_frame
-from axleyard.sinks.scratch import Scratch
 from axleyard.sinks.table_jobs import collect_table_list, for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import SCHEMAS, read_table
 
 TABLE_KEY = ("dataset", "table_name")
+COLUMN_KEY = ("table_id", "position")
 
 
 def _has_place() -> Column:
@@ -55,8 +57,13 @@ class StackedTables:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, namespaces: Iterable[Namespace]) -> StackedTables:
         """Read the stored tables of some namespaces; views are left out."""
-        entries, rows = [], []
         tables = [table for namespace in namespaces for table in warehouse.tables(namespace)]
+        return cls.from_tables(warehouse, tables)
+
+    @classmethod
+    def from_tables(cls, warehouse: Warehouse, tables: Iterable[Table]) -> StackedTables:
+        """Read the named tables of a warehouse."""
+        entries, rows = [], []
         for table_id, table in enumerate(tables):
             stored = warehouse.read(table)
             layer, day = table.namespace.layer, table.namespace.snapshot_date
@@ -105,6 +112,16 @@ class StackedTables:
         tables = self.catalog.where(F.col("kind") == "TABLE")
         return tables.where(F.col("layer").isin(*layers)) if layers else tables
 
+    def columns(self, *layers: str) -> DataFrame:
+        """What ``tables`` gives, once per column, with its ``position`` and ``column_name``."""
+        names = F.posexplode("column_names").alias("position", "column_name")
+        return self.tables(*layers).select("*", names)
+
+    def cells(self, *layers: str) -> DataFrame:
+        """Each cell of those tables as ``table_id``, ``position`` and ``value``."""
+        rows = self.rows_of(self.tables(*layers).select("table_id"))
+        return rows.select("table_id", F.posexplode("cells").alias("position", "value"))
+
     def annotate(self, rows: DataFrame, facts: DataFrame, key: str = "table_id") -> DataFrame:
         """Inner-join rows to facts that were derived from the catalog alone."""
         if self.small_catalog:
@@ -115,6 +132,17 @@ class StackedTables:
         """The rows of some catalog entries, each with its entry's columns."""
         return self.annotate(self.rows, entries)
 
+    def select(self, table: Table, column_names: Sequence[str]) -> DataFrame:
+        """One table's rows by column name; an absent column gives null, an absent table no rows."""
+        entry = self.tables(table.namespace.layer).where(
+            (F.col("dataset") == table.dataset)
+            & (F.col("table_name") == table.name)
+            & F.col("snapshot_date").eqNullSafe(table.namespace.snapshot_date)
+        )
+        positions = positions_of(F.lit([name.upper() for name in column_names]), "column_names")
+        rows = self.rows_of(entry.withColumn("positions", positions))
+        return unpack_cells(rows.withColumn("cells", cells_at("cells", "positions")), column_names)
+
     def with_row_counts(self, entries: DataFrame) -> DataFrame:
         """Add ``row_count`` to catalog entries."""
         counts = self.rows.groupBy("table_id").agg(F.count("*").alias("row_count"))
@@ -152,7 +180,8 @@ class StackedTables:
 def with_common_columns(entries: DataFrame, order: str) -> DataFrame:
     """Add the ``common_columns`` of all of a table's entries and their ``positions`` in each.
 
-    The columns stand in the order of the last entry, whose id becomes ``lineage_id``.
+    The columns stand in the order of the last entry, whose id becomes ``lineage_id``. A table
+    without any common column is left out.
     """
     lineage = Window.partitionBy(*TABLE_KEY).orderBy(order)
     lineage = lineage.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -165,6 +194,7 @@ def with_common_columns(entries: DataFrame, order: str) -> DataFrame:
     common = F.aggregate("layouts", F.element_at("layouts", -1), F.array_intersect)
     return (
         gathered.withColumn("common_columns", common)
+        .where(F.size("common_columns") > 0)
         .withColumn("positions", positions_of("common_columns", "column_names"))
         .drop("layouts")
     )

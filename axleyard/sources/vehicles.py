@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.functions.cells import select_by_name
-from axleyard.operators.partitioning import union_all
+from axleyard.scaling.joins import union_all
 from axleyard.sinks.audit import metadata_frame
 from axleyard.sinks.table_jobs import for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
@@ -67,30 +67,18 @@ def read_live_vehicle_tables(warehouse: Warehouse) -> VehicleTables:
     return VehicleTables(view(HUB_VIEW, HUB_COLUMNS), read_bridges(warehouse, _LIVE), configs)
 
 
-def store_live_bridges(warehouse: Warehouse, links: DataFrame) -> None:
-    """Replace the ten live bridge tables by the stacked links."""
-    branches = {_LIVE.table(branch.bridge): branch for branch in BRANCHES}
-
-    def store(bridge: Table) -> None:
-        branch = branches[bridge]
+def store_vehicle_tables(warehouse: Warehouse, tables: VehicleTables) -> None:
+    """Set up the live layer from stacked tables: ten bridge tables and eleven views."""
+    views, bridges = tables.views(), {}
+    for branch in BRANCHES:
         renamed = [f"{name} AS {stored}" for name, stored in _bridge_columns(branch).items()]
-        warehouse.replace(bridge, links.where(F.col("branch") == branch.name).selectExpr(*renamed))
-
-    raise_on_failure(for_each_table(warehouse, "store", branches, store))
-
+        bridges[branch.bridge] = tables.links_of(branch.name).selectExpr(*renamed)
 
-def store_live_views(warehouse: Warehouse, views: dict[str, DataFrame]) -> None:
-    """Replace live views of the vehicle dataset, given by name."""
+    def store(table: Table) -> None:
+        if table.name in views:
+            warehouse.replace_view(table, views[table.name])
+        else:
+            warehouse.replace(table, bridges[table.name])
 
-    def store(view: Table) -> None:
-        warehouse.replace_view(view, views[view.name])
-
-    raise_on_failure(for_each_table(warehouse, "store", map(_LIVE.table, views), store))
-
-
-def store_vehicle_tables(warehouse: Warehouse, tables: VehicleTables) -> None:
-    """Set up the live layer from stacked tables: ten bridge tables and eleven views."""
     warehouse.ensure(_LIVE)
-    store_live_bridges(warehouse, tables.links)
-    views = {branch.view: tables.view_of(branch) for branch in BRANCHES}
-    store_live_views(warehouse, {HUB_VIEW: tables.hub, **views})
+    raise_on_failure(for_each_table(warehouse, "import", map(_LIVE.table, bridges | views), store))

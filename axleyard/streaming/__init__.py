@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as input arrives."""
+"""Continuous jobs that keep stored tables up to date and can be stopped and resumed at any time."""

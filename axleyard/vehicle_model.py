@@ -173,6 +173,10 @@ class VehicleTables:
         """One branch's configuration view: ``id`` and the branch's own columns."""
         return self.configs.where(f"branch = '{branch.name}'").selectExpr("id", *branch.columns)
 
+    def views(self) -> dict[str, DataFrame]:
+        """The hub and the ten configuration views, by their names in the live layer."""
+        return {HUB_VIEW: self.hub} | {branch.view: self.view_of(branch) for branch in BRANCHES}
+
     def vehicles(self, *columns: str) -> DataFrame:
         """The distinct non-null hub ids, as ``vehicle_id``, together with the given columns."""
         identified = self.hub.where(F.col("id").isNotNull())
