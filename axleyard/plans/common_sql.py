@@ -84,7 +84,8 @@ history AS (SELECT * FROM entries WHERE layer = 'history')"""
 LINKS = f"""
 links AS (SELECT * FROM vehicle_links WHERE {IN_BRANCHES}),
 configs AS (
-    SELECT branch, id AS config_id, to_json(c) AS whole FROM chassis_configs c WHERE {IN_BRANCHES}
+    SELECT branch, id AS config_id, to_json(c) AS whole FROM chassis_configs c
+    WHERE {IN_BRANCHES} AND branch NOT IN ('engine', 'transmission')
     UNION ALL SELECT 'engine', id, to_json(e) FROM engine_configs e
     UNION ALL SELECT 'transmission', id, to_json(t) FROM transmissions t
 )"""

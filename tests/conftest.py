@@ -1,12 +1,22 @@
 """Fixtures that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
 from axleyard.session import build_session
 from axleyard.sinks.warehouse import Warehouse
+from tests.awkward_tables import write_awkward_tables
+from tests.helpers import write_tables
+
+# Takes the paths meant for large data: nothing is broadcast, and partitions aren't merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -47,10 +57,36 @@ def _settings(spark, values):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: nothing is broadcast, and partitions aren't merged."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with _settings(spark, values):
+    with _settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "awkward_as_if_large", "empty"])
+def folder(request, spark, data_root, awkward_folder, tmp_path_factory):
+    """Each kind of input that every plan has to handle."""
+    if request.param == "sample":
+        yield f"{data_root}/sf0.01"
+    elif request.param == "empty":
+        yield write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        with _settings(spark, AS_IF_LARGE if request.param == "awkward_as_if_large" else {}):
+            yield awkward_folder
+
+
+@pytest.fixture(scope="module")
+def run(request, spark, folder):
+    """Gives the rows and columns of any of the module's ``PLANS``, which run side by side."""
+
+    def execute(plan):
+        result = plan(spark, folder)
+        return SimpleNamespace(columns=result.columns, rows=result.collect())
+
+    with ThreadPoolExecutor(6) as pool:
+        futures = {plan: pool.submit(execute, plan) for plan in request.module.PLANS}
+        yield lambda plan: futures[plan].result()
+        pool.shutdown(cancel_futures=True)
