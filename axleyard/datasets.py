@@ -13,7 +13,9 @@ VEHICLE_DATASET = "VCDB"
 LIVE = "live"
 HISTORY = "history"
 SNAPSHOT = "snapshot"
+TYPED = "typed"
 AUDIT = "audit"
+LAYERS = (LIVE, HISTORY, SNAPSHOT, TYPED, AUDIT)
 
 
 def require_dataset(keyword: str) -> str:
@@ -46,6 +48,11 @@ class Namespace:
         """What was live just before the publish of the given day."""
         return cls(dataset, SNAPSHOT, day)
 
+    @classmethod
+    def typed(cls, dataset: str) -> Namespace:
+        """Copies of all-string tables with typed columns."""
+        return cls(dataset, TYPED)
+
     @classmethod
     def audit(cls, dataset: str = "ALL") -> Namespace:
         """Quarantines and reports of one dataset or, by default, those that span datasets."""

@@ -2,8 +2,8 @@
 
 ``from_json`` has three habits that would spoil a load, and this module corrects them:
 
-* It ignores text after the first value. So the text is parsed between two copies of its own
-  hash, and counts only if the parser finds exactly one value between them.
+* It ignores text after the first value. So the text is parsed between two marks, and counts
+  only if the parser finds exactly one value between them.
 * It passes fractions through a double, which turns 12345678.25 into 1.234567825E7.
 * It drops the quotes of a string in an array, so ``"12"`` and ``12`` look alike.
 
@@ -48,18 +48,14 @@ def _unbox(text: Column) -> Column:
     return F.when(text.contains(_MARK), unboxed).otherwise(text)
 
 
-def _parse(text: Column, data_type: str, boxed: Column | None = None) -> Column:
-    """The text, or its boxed form, as ``data_type``; null unless it is one strict value."""
-    seal = F.xxhash64(text).cast("string")
-    content = text if boxed is None else boxed
-    opening = (F.lit('{"parts":{"'), seal, F.lit('":'))
-    closing = (F.lit(',"'), seal, F.lit('":null}}'))
-    schema = f"parts map<string, {data_type}>, corrupt string"
-    parsed = F.from_json(F.concat(*opening, content, *closing), schema, _STRICT)
+def _parse(text: Column, data_type: str) -> Column:
+    """The text as ``data_type``; null unless it is exactly one strict value of that type."""
+    envelope = F.concat(F.lit(f'{{"parts":{{"{_MARK}":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    parsed = F.from_json(envelope, f"parts map<string, {data_type}>, corrupt string", _STRICT)
 
     def if_whole(result: Column) -> Column:
-        is_sealed = F.map_keys(result["parts"]) == F.array_repeat(seal, 2)
-        return F.when(result["corrupt"].isNull() & is_sealed, F.map_values(result["parts"])[0])
+        is_alone = F.map_keys(result["parts"]) == F.lit([_MARK, _MARK])
+        return F.when(result["corrupt"].isNull() & is_alone, F.map_values(result["parts"])[0])
 
     return let(parsed, if_whole)
 
@@ -93,7 +89,7 @@ def json_entries(text: Column) -> Column:
     space between tokens and with every digit as it was written.
     """
     entries = "map<string, string>"
-    boxed = _parse(text, entries, _box_fractions(text))
+    boxed = _parse(_box_fractions(text), entries)
     exact = F.transform_values(boxed, lambda _key, value: _unbox(value))
     return F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(_parse(text, entries))
 
@@ -102,6 +98,6 @@ def json_elements(text: Column) -> Column:
     """The elements of a JSON array, each as JSON text; null for anything but an array."""
     strings = _box_strings_in_arrays(text)
     boxed = F.when(text.rlike(_MAY_HOLD_FRACTION), _box_fractions(strings)).otherwise(strings)
-    parsed = _parse(text, "array<string>", boxed)
+    parsed = _parse(boxed, "array<string>")
     elements = F.transform(parsed, lambda element: F.coalesce(_unbox(element), F.lit("null")))
     return F.when(text.rlike(r"\A\s*+\["), elements)

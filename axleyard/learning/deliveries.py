@@ -76,8 +76,11 @@ def _is_main_key(usage: Column) -> Column:
     return usage["records"] * 2 > F.col("objects")
 
 
-def _baselines(profiles: DataFrame) -> DataFrame:
-    """Per table and day: ``size_norm``, and ``key_norms`` for the null share of each main key."""
+def _baselines(profiles: DataFrame, limits: Sensitivity) -> DataFrame:
+    """Per table and day: ``size_norm``, and ``key_norms`` for the null share of each main key.
+
+    Rare keys get no norm, which bounds the map however many odd keys a table has ever had.
+    """
     log_size = F.when(F.col("status") == "loadable", F.log("size_bytes"))
     sizes = _history(profiles, log_size).withColumnRenamed("norm", "size_norm")
     samples = profiles.select("*", F.explode("keys").alias("key", "usage"))
@@ -87,22 +90,25 @@ def _baselines(profiles: DataFrame) -> DataFrame:
     known_keys = lookup_join(samples.select(*TABLE_KEY, "key").distinct(), days, TABLE_KEY)
     blanks = known_keys.select(*TABLE_KEY, "key", F.explode("days").alias("day"))
     samples = samples.unionByName(blanks, allowMissingColumns=True)
-    norms = _history(samples, F.col("usage.null_share"), "key").where("norm.files > 0")
+    norms = _history(samples, F.col("usage.null_share"), "key")
+    norms = lookup_join(norms, sizes, _TABLE_DAY).where(
+        F.col("norm.files") > limits.rare_key_share * F.col("size_norm.files")
+    )
     by_key = F.map_from_entries(F.collect_list(F.struct("key", "norm"))).alias("key_norms")
     return sizes.join(norms.groupBy(*_TABLE_DAY).agg(by_key), _TABLE_DAY, "left")
 
 
 def _key_findings(limits: Sensitivity) -> Column:
     def judge(key: Column, usage: Column, norm: Column) -> Column:
-        seen_share = F.coalesce(norm["files"], F.lit(0)) / F.col("size_norm.files")
+        is_usual = norm["files"] >= limits.usual_key_share * F.col("size_norm.files")
         is_present = F.coalesce(_is_main_key(usage), F.lit(False))
         # A short file's null share varies by chance, on top of the table's own spread.
         chance = F.sqrt(norm["mean"] * (1 - norm["mean"]) / usage["records"])
         spread = F.greatest(norm["spread"], chance, F.lit(limits.min_null_share_spread))
         is_off = F.abs(usage["null_share"] - norm["mean"]) > limits.deviations * spread
         finding = (
-            F.when(~is_present & (seen_share >= limits.usual_key_share), "missing_key")
-            .when(is_present & (seen_share <= limits.rare_key_share), "new_key")
+            F.when(~is_present & is_usual, "missing_key")
+            .when(is_present & norm.isNull(), "new_key")
             .when(is_present & is_off, "null_share")
         )
         return F.concat(finding, F.lit(":"), key)
@@ -129,7 +135,8 @@ def judge_deliveries(files: DataFrame, limits: Sensitivity = Sensitivity()) -> D
     )
     with Scratch(files.sparkSession) as scratch:
         profiles = _profile_files(files, scratch)
-        verdicts = lookup_join(profiles, scratch.store(_baselines(profiles)), _TABLE_DAY).select(
+        baselines = scratch.store(_baselines(profiles, limits))
+        verdicts = lookup_join(profiles, baselines, _TABLE_DAY).select(
             "file_id",
             "delivery_id",
             *TABLE_KEY,

@@ -111,9 +111,8 @@ def engine_year_ranges(tables: VehicleTables) -> DataFrame:
 
     Both windows run over distinct four-digit years, so neither grows with a hot model or engine.
     """
-    years = tables.hub.select(
-        F.col("id").alias("vehicle_id"), "model_id", parse_as("year", "[0-9]{4}", "int").alias("year")
-    )
+    year = parse_as("year", "[0-9]{4}", "int").alias("year")
+    years = tables.hub.select(F.col("id").alias("vehicle_id"), "model_id", year)
     own_years = Window.partitionBy("vehicle_id", "model_id").orderBy("year")
     years = years.dropna().distinct().withColumn("year_before", F.lag("year").over(own_years))
     links = tables.links_of("engine").selectExpr("vehicle_id", "config_id AS engineconfigid")

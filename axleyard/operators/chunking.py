@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axleyard.functions.bitmaps import bit_of, bits_below, word_no
 from axleyard.operators.staged_load import rejects_of, with_validity
-from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import with_total_before
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import spread
+from axleyard.scaling.sizing import metadata_frame, shuffle_partitions, spread
 from axleyard.sinks.audit import quarantine, save_report
 from axleyard.sinks.warehouse import Warehouse
 
@@ -37,9 +36,38 @@ def _assign_chunks(records: DataFrame, records_per_chunk: int, scratch: Scratch)
     return ranked.withColumn("chunk_no", F.expr(f"rank DIV {records_per_chunk}"))
 
 
-def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``record_text`` lines of all chunks in a folder, with the name of their ``chunk``."""
-    return spark.read.schema("record_text string, chunk string").text(folder, lineSep="\n")
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per chunk file with its ``shelf``, ``path`` and ``lines``."""
+    files = spark.read.schema("text string, shelf string").text(folder, wholetext=True)
+    lines = F.split(F.btrim("text", F.lit("\n")), "\n").alias("lines")
+    path = F.col("_metadata.file_path").alias("path")
+    return files.select(F.col("shelf").cast("int"), path, lines)
+
+
+def _write_files(chunks: GroupedData, shelf: Column, folder: str) -> None:
+    """Write a file per chunk. Spark numbers the files of a shelf in the order of its chunks."""
+    # In valid JSON, a raw line break can only be white space between tokens.
+    line = F.regexp_replace("record_text", "[\r\n]", " ").alias("line")
+    lines = F.sort_array(F.collect_set(F.struct("record_no", line)))["line"]
+    texts = chunks.agg(F.array_join(lines, "\n").alias("text")).withColumn("shelf", shelf)
+    tasks = shuffle_partitions(texts.sparkSession)
+    in_order = texts.repartitionById(tasks, "shelf").sortWithinPartitions("shelf", *_CHUNK)
+    writer = in_order.select("shelf", "text").write.partitionBy("shelf")
+    writer.option("maxRecordsPerFile", 1).text(folder, compression="gzip")
+
+
+def _list_files(chunks: GroupedData, shelf: Column, folder: str) -> DataFrame:
+    """Each chunk's range of record numbers, its ``path`` and the ``records`` found there."""
+    ranges = chunks.agg(
+        F.min("record_no").alias("first_record_no"), F.max("record_no").alias("last_record_no")
+    )
+    place = F.row_number().over(Window.partitionBy("shelf").orderBy(*_CHUNK)) - 1
+    planned = ranges.withColumn("shelf", shelf).withColumn("place", place)
+    file_number = F.regexp_extract("path", r"c(\d+)\.txt\.gz$", 1).cast("int")
+    found = _read_files(ranges.sparkSession, folder).select(
+        "shelf", file_number.alias("place"), "path", F.size("lines").cast("bigint").alias("records")
+    )
+    return planned.join(found, ["shelf", "place"], "left").drop("shelf", "place")
 
 
 def write_chunks(
@@ -47,30 +75,33 @@ def write_chunks(
 ) -> DataFrame:
     """Write each file's JSON objects, in order, as gzip files with one record per line.
 
-    Returns the audit table CHUNKS, which gives each chunk's ``folder``, name and range of record
-    numbers, and the ``records`` read back from it. Every attempt writes a folder of its own and
-    replaces CHUNKS last, so readers never meet a doubled or partial chunk. Records that aren't
-    objects go to REJECTED_RECORDS.
+    Returns the audit table CHUNKS, which lists the chunk files as they were read back. Every
+    attempt writes a ``folder`` of its own and replaces CHUNKS last, so readers never meet a
+    doubled or partial chunk. Records that aren't objects go to REJECTED_RECORDS.
+
+    Chunks are dealt onto one *shelf*, a subfolder, per shuffle partition, which keeps the listing
+    cheap however many there are.
     """
     if records_per_chunk < 1:
         raise ValueError("a chunk must hold at least one record")
     folder = warehouse.folder(f"chunks/{uuid4().hex}")
-    name = F.concat_ws("-", F.md5("file_name"), "chunk_no").alias("chunk")
-    # In valid JSON, a raw line break can only be white space between tokens.
-    line = F.translate("record_text", "\r\n", "  ").alias("line")
-    lines = F.sort_array(F.collect_set(F.struct("record_no", line)))["line"]
+    shelf = F.pmod(F.hash(*_CHUNK), shuffle_partitions(warehouse.spark))
+    quarantine(warehouse, "REJECTED_RECORDS", rejects_of(records))
     with Scratch(warehouse.spark) as scratch:
         chunks = _assign_chunks(records, records_per_chunk, scratch).groupBy(*_CHUNK)
-        texts = chunks.agg(F.array_join(lines, "\n").alias("text")).select(name, "text")
-        jobs = [
-            lambda: texts.write.partitionBy("chunk").text(folder, compression="gzip"),
-            lambda: quarantine(warehouse, "REJECTED_RECORDS", rejects_of(records)),
-        ]
-        side_by_side(warehouse.spark, jobs)
-        ranges = chunks.agg(
-            F.min("record_no").alias("first_record_no"), F.max("record_no").alias("last_record_no")
-        )
-        read_back = read_chunks(warehouse.spark, folder).groupBy("chunk")
-        counts = read_back.agg(F.count("*").alias("records"))
-        listed = ranges.select("*", F.lit(folder).alias("folder"), name)
-        return save_report(warehouse, "CHUNKS", listed.join(counts, "chunk", "left"))
+        _write_files(chunks, shelf, folder)
+        listed = _list_files(chunks, shelf, folder).withColumn("folder", F.lit(folder))
+        return save_report(warehouse, "CHUNKS", listed)
+
+
+def read_chunks(chunks: DataFrame) -> DataFrame:
+    """The records in the files that CHUNKS lists, in the form that ``load_staged_files`` takes.
+
+    Lines carry no numbers, so ``record_no`` keeps a file's order but not the gaps inside a chunk.
+    """
+    spark, listed = chunks.sparkSession, chunks.select("folder").first()
+    if listed is None:
+        return metadata_frame(spark, [], "file_name string, record_no bigint, record_text string")
+    files = lookup_join(_read_files(spark, listed.folder), chunks, ["path"])
+    lines = files.select("*", F.posexplode("lines").alias("line_no", "record_text"))
+    return lines.selectExpr("file_name", "first_record_no + line_no AS record_no", "record_text")

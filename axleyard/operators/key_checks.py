@@ -47,7 +47,7 @@ def _count_shared_values(stack: StackedTables) -> DataFrame:
     """
     is_key = F.col("position") == 0
     columns = stack.columns(LIVE).where(is_key | F.col("column_name").endswith("ID"))
-    cells = stack.rows_of(columns.select(*COLUMN_KEY)).withColumn("value", F.get("cells", "position"))
+    cells = stack.rows_of(columns).withColumn("value", F.get("cells", "position"))
     holders = F.sort_array(F.collect_set(F.struct(*COLUMN_KEY))).alias("holders")
     sets = cells.where(F.col("value").isNotNull()).groupBy("value").agg(holders)
     children = sets.groupBy("holders").count().select("*", F.inline("holders")).where(~is_key)

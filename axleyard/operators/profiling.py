@@ -10,7 +10,10 @@ from axleyard.functions.cells import text_bytes
 from axleyard.functions.text import fully_matches, parse_as
 from axleyard.sources.stacked import COLUMN_KEY, TABLE_KEY, StackedTables
 
-_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+# The most digits that always fit a bigint, and a decimal.
+_INTEGER_DIGITS = 18
+_DECIMAL_DIGITS = 38
+_INTEGER = f"-?(?:0|[1-9][0-9]{{0,{_INTEGER_DIGITS - 1}}})"
 _CALENDAR_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -77,26 +80,41 @@ def _narrowest_type(value: Column) -> Column:
 
 
 def infer_types(stack: StackedTables) -> DataFrame:
-    """The narrowest type that fits every non-blank value of each live column."""
+    """The narrowest type that fits every non-blank value of each live column.
+
+    ``data_type`` is the Spark type that holds those values without losing a digit.
+    """
     values = stack.cells(LIVE).withColumn("value", F.trim("value")).where("value != ''")
     own_type = F.col("own_type")
-    counts = (
+    is_number = own_type.isin("bigint", "decimal")
+    inferred = (
+        F.when(F.every(own_type == "boolean"), "boolean")
+        .when(F.every(own_type == "bigint"), "bigint")
+        .when(F.every(is_number), "decimal")
+        .when(F.every(own_type == "date"), "date")
+        .otherwise("string")
+    )
+    scale = F.max(F.when(own_type == "decimal", F.length(F.substring_index("value", ".", -1))))
+    precision = scale + _INTEGER_DIGITS
+    data_type = (
+        F.when(inferred != "decimal", inferred)
+        .when(precision <= _DECIMAL_DIGITS, F.format_string("decimal(%d,%d)", precision, scale))
+        .otherwise("string")
+    )
+    findings = {
+        "inferred_type": inferred,
+        "value_count": F.count("*"),
+        "number_count": F.count_if(is_number),
+        "data_type": data_type,
+    }
+    per_column = (
         values.withColumn("own_type", _narrowest_type(F.col("value")))
         .groupBy(*COLUMN_KEY)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_if(own_type.isin("bigint", "decimal")).alias("number_count"),
-            F.when(F.every(own_type == "boolean"), "boolean")
-            .when(F.every(own_type == "bigint"), "bigint")
-            .when(F.every(own_type.isin("bigint", "decimal")), "decimal")
-            .when(F.every(own_type == "date"), "date")
-            .otherwise("string")
-            .alias("inferred_type"),
-        )
+        .agg(*(finding.alias(name) for name, finding in findings.items()))
     )
-    without_values = {"inferred_type": "empty", "value_count": 0, "number_count": 0}
-    columns = stack.columns(LIVE).join(counts, list(COLUMN_KEY), "left")
-    return columns.fillna(without_values).select(*TABLE_KEY, "column_name", *without_values)
+    columns = stack.columns(LIVE).join(per_column, list(COLUMN_KEY), "left").fillna(0)
+    columns = columns.fillna({"inferred_type": "empty", "data_type": "string"})
+    return columns.select(*TABLE_KEY, "column_name", *findings)
 
 
 def estimate_cardinalities(stack: StackedTables, lg_sketch_size: int = 14) -> DataFrame:

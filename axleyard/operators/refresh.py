@@ -17,7 +17,8 @@ from axleyard.operators.publishing import publish_history
 from axleyard.operators.snapshots import take_snapshots
 from axleyard.operators.wide_table import rebuild_wide_table
 from axleyard.scaling.jobs import side_by_side
-from axleyard.sinks.audit import metadata_frame, quarantine
+from axleyard.scaling.sizing import metadata_frame
+from axleyard.sinks.audit import quarantine
 from axleyard.sinks.table_jobs import Outcome, Progress
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.stacked import TABLE_KEY, StackedTables

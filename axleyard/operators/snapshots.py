@@ -117,8 +117,9 @@ def plan_expiry(stack: StackedTables, keep: int) -> DataFrame:
 def expire_snapshots(warehouse: Warehouse, keep: int) -> DataFrame:
     """Drop all but each dataset's ``keep`` newest snapshots, and return the stored plan.
 
-    An interrupted snapshot is no backup yet, so it is neither counted nor dropped. See
-    ``Warehouse.drop_snapshot`` for which files are deleted.
+    An interrupted snapshot is no backup yet, so it is neither counted nor dropped. One without
+    tables, as a first run leaves, isn't counted but does expire. See ``Warehouse.drop_snapshot``
+    for which files are deleted.
     """
     if keep < 0:
         raise ValueError("keep must not be negative")
@@ -129,6 +130,9 @@ def expire_snapshots(warehouse: Warehouse, keep: int) -> DataFrame:
     ]
     stack = StackedTables.from_warehouse(warehouse, complete)
     plan = save_report(warehouse, "SNAPSHOT_EXPIRY", plan_expiry(stack, keep))
-    for expired in collect_table_list(plan.where(F.col("action") == "dropped")):
-        warehouse.drop_snapshot(Namespace.snapshot(expired.dataset, expired.snapshot_date))
+    kept = collect_table_list(plan.where(F.col("action") == "kept"))
+    for snapshot in complete:
+        days = [row.snapshot_date for row in kept if row.dataset == snapshot.dataset]
+        if sum(day > snapshot.snapshot_date for day in days) >= keep:
+            warehouse.drop_snapshot(snapshot)
     return plan

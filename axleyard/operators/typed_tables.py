@@ -8,10 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.datasets import Namespace, Table
+from axleyard.datasets import LIVE, Namespace, Table
 from axleyard.functions.text import parse_as, quoted
+from axleyard.operators.profiling import infer_types
 from axleyard.sinks.audit import save_report
+from axleyard.sinks.table_jobs import collect_table_list, for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
+from axleyard.sources.stacked import TABLE_KEY, StackedTables
 
 # Texts that stand for an unknown value.
 PLACEHOLDERS = ("", "-", "N/A", "U/K")
@@ -73,7 +76,33 @@ def write_typed_table(
     conversions: Mapping[str, Conversion],
     keep: Sequence[str],
 ) -> None:
-    """Store the converted rows, and each failed value's text in the audit table <table>_FAILURES."""
+    """Store the converted rows, and each failed text in the audit table <table>_FAILURES."""
     failures = rows.select(*map(quoted, keep), F.inline(_failures(conversions)))
     save_report(warehouse, f"{table.name}_FAILURES", failures, Namespace.audit(table.dataset))
     warehouse.replace(table, convert_columns(rows, conversions, keep))
+
+
+def type_live_tables(warehouse: Warehouse) -> DataFrame:
+    """Copy every live table to its dataset's typed namespace, with the types that its values fit.
+
+    Blank cells of a typed column become null, and text columns stay as they are. Returns the
+    audit table COLUMN_TYPES.
+    """
+    stack = StackedTables.from_warehouse(warehouse, warehouse.namespaces(LIVE))
+    columns = save_report(warehouse, "COLUMN_TYPES", infer_types(stack))
+    by_name = F.map_from_entries(F.collect_list(F.struct("column_name", "data_type")))
+    types = {
+        Namespace.typed(dataset).table(name): own_types
+        for dataset, name, own_types in collect_table_list(columns.groupBy(*TABLE_KEY).agg(by_name))
+    }
+
+    def convert(table: Table) -> None:
+        casts = {
+            name: F.nullif(F.trim(quoted(name)), F.lit("")).cast(data_type)
+            for name, data_type in types[table].items()
+            if data_type != "string"
+        }
+        warehouse.replace(table, warehouse.read(table.live_twin()).withColumns(casts))
+
+    raise_on_failure(for_each_table(warehouse, "type", types, convert))
+    return columns

@@ -108,8 +108,9 @@ def pending_cell_changes(stack: StackedTables) -> DataFrame:
             F.max(F.when(F.col("sign") < 0, F.col("cells"))).alias("old_value"),
             F.max(F.when(F.col("sign") > 0, F.col("cells"))).alias("new_value"),
         )
+        .where("row_count = 2 AND old_value != new_value")
     )
-    edited = stack.annotate(keys.where("row_count = 2 AND old_value != new_value"), pairs, "pair_id")
+    edited = stack.annotate(keys, pairs, "pair_id")
     cells = F.arrays_zip(F.col("column_names").alias("column_name"), "old_value", "new_value")
     return edited.select(*TABLE_KEY, "key_value", F.inline(cells)).where(
         "old_value IS DISTINCT FROM new_value"
@@ -152,17 +153,19 @@ def lifetimes(stack: StackedTables) -> DataFrame:
     )
     firsts = F.filter("held", lambda number: ~F.array_contains("held", number - 1))
     lasts = F.filter("held", lambda number: ~F.array_contains("held", number + 1))
-    runs = held.select("lineage_id", "cells", F.inline(F.arrays_zip(firsts, lasts)).alias("a", "z"))
-    labels = F.sort_array(F.collect_list(F.struct("version_no", "version")))["version"]
-    tables = versions.groupBy("lineage_id", *TABLE_KEY, "common_columns").agg(labels.alias("labels"))
+    bounds = F.inline(F.arrays_zip(firsts, lasts)).alias("first_no", "last_no")
+    runs = held.select("lineage_id", "cells", bounds)
+    in_order = F.sort_array(F.collect_list(F.struct("version_no", "version")))
+    per_table = versions.groupBy("lineage_id", *TABLE_KEY, "common_columns")
+    tables = per_table.agg(in_order["version"].alias("labels"))
     return stack.annotate(runs, tables, "lineage_id").selectExpr(
         *TABLE_KEY,
         "common_columns AS column_names",
         "cells",
-        "labels[a] AS first_version",
-        "labels[z] AS last_version",
-        "z - a + 1 AS versions",
-        f"labels[z] = '{LIVE}' AS is_current",
+        "labels[first_no] AS first_version",
+        "labels[last_no] AS last_version",
+        "last_no - first_no + 1 AS versions",
+        f"labels[last_no] = '{LIVE}' AS is_current",
     )
 
 

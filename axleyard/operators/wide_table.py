@@ -7,7 +7,7 @@ ten results on one key, so those joins share a partitioning and the wide rows ar
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from axleyard.operators.fanout import match_counts
 from axleyard.operators.publishing import publish_tables
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.sizing import shuffle_partitions
-from axleyard.sinks.audit import metadata_frame
+from axleyard.scaling.slicing import split_ways, with_slices
 from axleyard.sinks.table_jobs import Outcome, Progress, for_each_table
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.vehicle_model import (
@@ -32,34 +32,29 @@ from axleyard.vehicle_model import (
 
 WIDE_HISTORY = Namespace.history(VEHICLE_DATASET).table(WIDE_TABLE)
 NESTED_HISTORY = Namespace.history(VEHICLE_DATASET).table(f"{WIDE_TABLE}_NESTED")
-ROWS_PER_SLICE = 10_000
+ROWS_PER_SLICE = 100_000
 # Only this many vehicles are sliced. Any other gives less than a thousandth of the rows, and
 # goes through the same joins in one piece.
 MAX_SLICED_VEHICLES = 1_000
+_FEWEST_ROWS_PER_TASK = 10_000
 
 
 def _matches(tables: VehicleTables, branch: Branch, columns: Sequence[str]) -> DataFrame:
-    """A branch's links with their configurations; ``resolved`` is false where there is none."""
-    key = branch.config_key
-    links = tables.links.where(f"branch = '{branch.name}' AND vehicle_id IS NOT NULL")
-    links = links.selectExpr("link_id", "vehicle_id AS vehicleid", f"config_id AS {key}")
-    configs = tables.view_of(branch).where("id IS NOT NULL")
-    configs = configs.selectExpr(f"id AS {key}", "true AS resolved", *columns)
-    return lookup_join(links, configs, [key], "left").fillna(False, ["resolved"])
+    """A branch's links, each with its configuration as one struct that is named after the branch.
 
-
-def split_ways(counts: Sequence[int], slices: int) -> list[int]:
-    """Into how many parts to cut each side for about that many slices, largest sides first."""
-    ways = [1] * len(counts)
-    for side in sorted(range(len(counts)), key=counts.__getitem__, reverse=True):
-        ways[side] = max(1, min(counts[side], slices))
-        slices = math.ceil(slices / ways[side])
-    return ways
+    Later joins copy a struct in one piece, where they would copy its columns one by one.
+    """
+    links = tables.links_of(branch.name).where("vehicle_id IS NOT NULL")
+    configs = tables.view_of(branch).selectExpr("id AS config_id", "true AS resolved", *columns)
+    match = f"struct(config_id AS {branch.config_key}, resolved, {', '.join(columns)})"
+    return lookup_join(links, configs, ["config_id"], "left").selectExpr(
+        "vehicle_id AS vehicleid", "link_id", f"{match} AS {branch.name}"
+    )
 
 
 def _plan_slices(
     tables: VehicleTables, branches: Sequence[Branch], rows_per_slice: int
-) -> tuple[int, list[tuple[str, list[int]]]]:
+) -> tuple[int, dict[str, list[int]]]:
     """The number of tasks worth using, and for each oversized vehicle its ``split_ways``."""
     counts = F.array("hub_rows", *(branch.name for branch in branches))
     oversized = (F.col("wide_rows") > rows_per_slice) & F.col("vehicleid").isNotNull()
@@ -70,62 +65,38 @@ def _plan_slices(
         .orderBy(F.desc("wide_rows"))
         .take(MAX_SLICED_VEHICLES)
     )
-    wanted_tasks = math.ceil(sum(rows for _, rows in groups) / rows_per_slice)
+    wanted_tasks = math.ceil(sum(rows for _, rows in groups) / _FEWEST_ROWS_PER_TASK)
     tasks = max(1, min(wanted_tasks, shuffle_partitions(tables.hub.sparkSession)))
-    return tasks, [
-        (vehicle[0], split_ways(vehicle[1], min(math.ceil(rows / rows_per_slice), 8 * tasks)))
+    return tasks, {
+        vehicle[0]: split_ways(vehicle[1], min(math.ceil(rows / rows_per_slice), 8 * tasks))
         for vehicle, rows in groups
         if vehicle
-    ]
-
-
-def _sliced(rows: DataFrame, plan: DataFrame, side: int) -> DataFrame:
-    """Put each row in one part of its side, and copy it to every slice that uses that part.
-
-    A slice is one choice of part on every side, numbered in mixed radix. So each combination of
-    rows meets in exactly one slice. Vehicles outside the plan have the single slice 0.
-    """
-    product = "aggregate({}, 1, (product, factor) -> product * factor)".format
-    layout = plan.selectExpr(
-        "vehicleid",
-        f"ways[{side}] AS parts",
-        f"{product(f'slice(ways, 1, {side})')} AS stride",
-        f"int({product('ways')} DIV ways[{side}]) AS copies",
-    )
-    placed = rows.join(F.broadcast(layout), "vehicleid", "left").fillna(1, layout.columns[1:])
-    part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("parts"))
-    copied = placed.withColumn("part", part).selectExpr("*", "explode(sequence(0, copies - 1)) n")
-    return copied.selectExpr(
-        *rows.columns, "((n DIV stride) * parts + part) * stride + n % stride AS slice"
-    )
+    }
 
 
 def _join_branches(
     tables: VehicleTables,
     hub_columns: Sequence[str],
-    branches: dict[Branch, Sequence[str]],
+    columns: Mapping[Branch, Sequence[str]],
     rows_per_slice: int,
 ) -> DataFrame:
-    """Left-join the hub to branches; ``<branch>_resolved`` is null where there is no link."""
-    hub = tables.hub.selectExpr("id AS vehicleid", *hub_columns)
+    """Left-join the struct ``hub`` to a struct per branch, which is null where there is no link."""
+    branches = sorted(columns, key=lambda branch: len(columns[branch]))
+    hub = tables.hub.selectExpr("id AS vehicleid", f"struct({', '.join(hub_columns)}) AS hub")
     sides = [hub.where("vehicleid IS NOT NULL")]
-    sides += [_matches(tables, branch, columns) for branch, columns in branches.items()]
-    tasks, oversized = _plan_slices(tables, list(branches), rows_per_slice)
+    sides += [_matches(tables, branch, columns[branch]) for branch in branches]
+    tasks, oversized = _plan_slices(tables, branches, rows_per_slice)
     keys = ["vehicleid", "slice"] if oversized else ["vehicleid"]
     if oversized:
-        plan = metadata_frame(hub.sparkSession, oversized, "vehicleid string, ways array<int>")
-        sides = [_sliced(rows, plan, side) for side, rows in enumerate(sides)]
-        sides[0] = sides[0].join(F.broadcast(plan), "vehicleid", "left")
+        sides = [with_slices(rows, "vehicleid", oversized, side) for side, rows in enumerate(sides)]
 
     # A fixed number, because adaptive execution would size the tasks by their small input.
     wide = sides[0].repartition(tasks, *keys)
     for side, branch in enumerate(branches, start=1):
-        resolved = f"{branch.name}_resolved"
-        matches = sides[side].drop("link_id").withColumnRenamed("resolved", resolved)
-        wide = wide.join(matches, keys, "left")
-        if oversized:
+        wide = wide.join(sides[side].drop("link_id"), keys, "left")
+        if cut := [vehicle for vehicle, ways in oversized.items() if ways[side] > 1]:
             # An empty part of a branch that was cut doesn't mean that the vehicle has no link.
-            wide = wide.where(f"{resolved} IS NOT NULL OR coalesce(ways[{side}], 1) = 1")
+            wide = wide.where(F.col(branch.name).isNotNull() | ~F.col("vehicleid").isin(cut))
     return wide.unionByName(hub.where("vehicleid IS NULL"), allowMissingColumns=True)
 
 
@@ -136,18 +107,24 @@ def denormalise(tables: VehicleTables, rows_per_slice: int = ROWS_PER_SLICE) ->
     gives nulls. Ids match as exact text, null matches nothing, and repeats multiply. A vehicle
     with more than ``rows_per_slice`` combinations is built by several tasks.
     """
-    branches = {branch: branch.columns for branch in BRANCHES}
-    return _join_branches(tables, HUB_COLUMNS, branches, rows_per_slice).selectExpr(*WIDE_COLUMNS)
+    columns = {branch: branch.columns for branch in BRANCHES}
+    joined = _join_branches(tables, HUB_COLUMNS, columns, rows_per_slice)
+    flat = joined.selectExpr("vehicleid", "hub.*", *(f"{branch.name}.*" for branch in BRANCHES))
+    return flat.selectExpr(*WIDE_COLUMNS)
 
 
 def join_branch(
     tables: VehicleTables, branch: Branch, hub_columns: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The wide table for one branch, with ``match_state``: no_link, no_config or matched."""
-    resolved = F.col(f"{branch.name}_resolved")
-    state = F.when(resolved.isNull(), "no_link").when(resolved, "matched").otherwise("no_config")
+    match = F.col(branch.name)
+    state = F.when(match.isNull(), "no_link").when(match["resolved"], "matched")
     return _join_branches(tables, hub_columns, {branch: columns}, ROWS_PER_SLICE).select(
-        "vehicleid", *hub_columns, branch.config_key, state.alias("match_state"), *columns
+        "vehicleid",
+        "hub.*",
+        f"{branch.name}.{branch.config_key}",
+        state.otherwise("no_config").alias("match_state"),
+        *(f"{branch.name}.{column}" for column in columns),
     )
 
 

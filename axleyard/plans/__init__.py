@@ -3,3 +3,17 @@
 A plan that stores tables works in a warehouse of its own under ``spark.checkpoint.dir``, so it
 never changes its input. The ``*_sql`` modules state the same results in DuckDB SQL for the tests.
 """
+
+__all__ = [
+    "archives",
+    "catalogs",
+    "json_files",
+    "links",
+    "models",
+    "profiles",
+    "refreshes",
+    "releases",
+    "staged",
+    "streams",
+    "vehicles",
+]

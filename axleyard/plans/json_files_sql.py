@@ -5,7 +5,8 @@ from axleyard.plans.common_sql import FILES, field, first_appearances, table_nam
 LOAD_JSON_FILES = f"""
 WITH {FILES},
 used AS (
-    SELECT * FROM loadable QUALIFY file_id = max(file_id) OVER (PARTITION BY delivery_id, table_name)
+    SELECT * FROM loadable
+    QUALIFY file_id = max(file_id) OVER (PARTITION BY delivery_id, table_name)
 )
 SELECT DISTINCT delivery_id, table_name, file_id, column_names,
     list_transform(column_names, lambda name: {field("name")}) AS cells

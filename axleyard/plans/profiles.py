@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from axleyard.datasets import LIVE, TYPED
 from axleyard.operators import key_checks, profiling
-from axleyard.sources.stacked import StackedTables
+from axleyard.operators.typed_tables import type_live_tables
+from axleyard.plans.workspace import import_warehouse
+from axleyard.sources.stacked import COLUMN_KEY, TABLE_KEY, StackedTables
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +24,18 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Find the narrowest type that fits all values of each live column."""
-    return profiling.infer_types(StackedTables.read(spark, folder))
+    return profiling.infer_types(StackedTables.read(spark, folder)).drop("data_type")
+
+
+def typed_live_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a typed copy of every live table, and count the values in each of its columns."""
+    warehouse = import_warehouse(spark, folder, F.col("layer") == LIVE)
+    types = type_live_tables(warehouse)
+    typed = StackedTables.from_warehouse(warehouse, warehouse.namespaces(TYPED))
+    filled = typed.cells().groupBy(*COLUMN_KEY).agg(F.count("value").alias("filled_cells"))
+    name = [*TABLE_KEY, "column_name"]
+    columns = typed.columns().join(filled, list(COLUMN_KEY), "left").join(types, name)
+    return columns.select(*name, "data_type", "filled_cells").fillna(0)
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ live_values AS (FROM cell_values WHERE layer = 'live')"""
 TABLE_INVENTORY = f"""
 WITH {TABLES},
 flagged AS (
-    SELECT *, bool_or(layer = 'live') OVER (PARTITION BY dataset, table_name) AS is_live FROM entries
+    SELECT *, bool_or(layer = 'live') OVER (PARTITION BY dataset, table_name) AS is_live
+    FROM entries
 )
 SELECT table_id, dataset, layer, snapshot_date, table_name, len(column_names)::INT AS column_count,
     row_count, count(DISTINCT cells) AS distinct_rows,
@@ -52,6 +53,21 @@ SELECT dataset, table_name, column_name,
 FROM forms GROUP BY dataset, table_name, column_name
 """
 
+TYPED_LIVE_TABLES = f"""
+WITH {_CELLS},
+measured AS (
+    SELECT dataset, table_name, column_name, count(val) AS filled,
+        max(length(split_part(trim(val, ' '), '.', 2))) AS places
+    FROM live_values GROUP BY ALL
+)
+SELECT dataset, table_name, column_name,
+    CASE WHEN inferred_type IN ('boolean', 'bigint', 'date') THEN inferred_type
+        WHEN inferred_type = 'decimal' AND places <= 20
+        THEN printf('decimal(%d,%d)', 18 + places, places) ELSE 'string' END AS data_type,
+    if(data_type = 'string', filled, value_count) AS filled_cells
+FROM measured JOIN ({COLUMN_TYPE_INFERENCE}) USING (dataset, table_name, column_name)
+"""
+
 # The true values that ``approx_column_cardinality`` estimates.
 EXACT_COLUMN_CARDINALITY = f"""
 WITH {_CELLS}

@@ -6,7 +6,8 @@ _VERSIONS = f"""
 {TABLES},
 labelled AS (
     SELECT *, if(layer = 'snapshot', strftime(snapshot_date, '%Y%m%d'), layer) AS version
-    FROM entries WHERE layer IN ('live', 'history') OR (layer = 'snapshot' AND snapshot_date NOTNULL)
+    FROM entries
+    WHERE layer IN ('live', 'history') OR (layer = 'snapshot' AND snapshot_date IS NOT NULL)
 ),
 versions AS (
     SELECT *, row_number() OVER in_order AS version_no, lag(table_id) OVER in_order AS old_id,
@@ -114,7 +115,8 @@ pairs AS (
     FROM versions WHERE layer <> 'history'
 ),
 {_DELTAS}
-SELECT dataset, table_name, old_version, version AS new_version, shared AS column_names, cells, delta
+SELECT dataset, table_name, old_version, version AS new_version,
+    shared AS column_names, cells, delta
 FROM pairs JOIN deltas USING (new_id)
 """
 

@@ -36,7 +36,8 @@ STREAM_SCHEMA_CHANGES = f"""
 WITH {FILES},
 compared AS (
     SELECT *, lag(file_id) OVER in_order AS previous_file_id, lag(column_names) OVER in_order AS old
-    FROM loadable WINDOW in_order AS (PARTITION BY dataset, table_name ORDER BY received_at, file_id)
+    FROM loadable
+    WINDOW in_order AS (PARTITION BY dataset, table_name ORDER BY received_at, file_id)
 )
 SELECT file_id, dataset, table_name, previous_file_id,
     list_sort(list_filter(column_names, lambda name: name NOT IN old)) AS added,

@@ -74,7 +74,7 @@ def approx_hot_configs(spark: SparkSession, folder: str) -> DataFrame:
 def typed_engine_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the engine view's numbers as typed columns, naming those that failed to convert."""
     warehouse = Warehouse.scratch(spark)
-    table = Namespace.history(VEHICLE_DATASET).table("TYPED_ENGINES")
+    table = Namespace.typed(VEHICLE_DATASET).table("ENGINES")
     engines = read_table(spark, folder, "engine_configs")
     write_typed_table(warehouse, table, engines, ENGINE_CONVERSIONS, keep=["id"])
     return warehouse.read(table)

@@ -65,8 +65,8 @@ WITH {LINKS},
 counts AS (SELECT vehicle_id AS id, branch, count(*) AS n FROM links GROUP BY ALL),
 fanouts AS (
     SELECT id, make_id, coalesce(product(n), 1)::BIGINT AS fanout
-    FROM (SELECT DISTINCT id, make_id FROM vehicles WHERE id IS NOT NULL) LEFT JOIN counts USING (id)
-    GROUP BY ALL
+    FROM (SELECT DISTINCT id, make_id FROM vehicles WHERE id IS NOT NULL)
+    LEFT JOIN counts USING (id) GROUP BY ALL
 )
 SELECT make_id, list(fanout ORDER BY fanout) AS fanouts FROM fanouts GROUP BY ALL
 """

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Spark doesn't split files into pieces below this size, however costly their rows are.
 SMALLEST_FILE_SPLIT = 4 << 20
-# Nor can it split a Parquet row group, which is usually written with this size.
-ROW_GROUP_BYTES = 128 << 20
 SMALLEST_TASK_BYTES = 64 << 10
 
 
@@ -22,6 +25,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A short list, such as table names, as a local relation whose size the optimizer knows."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -33,11 +43,15 @@ def task_count(rows: DataFrame) -> int:
     return max(1, min(worthwhile, shuffle_partitions(rows.sparkSession)))
 
 
-def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_FILE_SPLIT) -> DataFrame:
-    """Spread a small scan over the cores ahead of costly per-row work; leave a large one alone."""
+def spread(rows: DataFrame, below_bytes: int | None = None) -> DataFrame:
+    """Spread a small scan over the cores ahead of costly per-row work; leave a large one alone.
+
+    By default a scan is small if Spark would give it fewer splits than there are cores.
+    """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * bytes_per_core else rows
+    is_small = size < (below_bytes or cores * SMALLEST_FILE_SPLIT)
+    return rows.repartition(tasks) if is_small and tasks > 1 else rows

@@ -6,11 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These affect speed only: every job gives the same result in a session without them.
+# These affect speed and memory only: every job gives the same result in a session without them.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every row that they have seen, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -136,7 +136,7 @@ class KeyedTable(_Batches):
         return self._overlay(layers).drop("_cleared")
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, whose columns are some of the table's keys."""
+        """The rows that agree with a row of ``keys``, which holds some of the key columns."""
         layers = [keep_keys(layer, keys, keys.columns) for layer in self._layers()]
         return self._overlay(layers).drop("_cleared")
 

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from axleyard.datasets import AUDIT, HISTORY, LIVE, SNAPSHOT, Namespace, Table
+from axleyard.datasets import LAYERS, SNAPSHOT, Namespace, Table
 from axleyard.functions.text import quoted
 from axleyard.scaling.folders import OwnFolders, find_paths, last_part
 from axleyard.scaling.scratch import new_folder
@@ -111,7 +111,7 @@ class Warehouse:
             if dated := re.fullmatch(rf"{SNAPSHOT}_(\w+)_(\d{{8}})", name):
                 day = datetime.strptime(dated[2], "%Y%m%d").date()
                 found.append(Namespace.snapshot(from_identifier(dated[1]), day))
-            elif plain := re.fullmatch(rf"({LIVE}|{HISTORY}|{AUDIT})_(\w+)", name):
+            elif plain := re.fullmatch(r"([a-z]+)_(\w+)", name):
                 found.append(Namespace(from_identifier(plain[2]), plain[1]))
         return [namespace for namespace in found if namespace.layer in layers]
 
@@ -200,7 +200,7 @@ class Warehouse:
         """Folders of replaced, dropped or unfinished table versions. Ask while no job writes."""
         descriptions = "\n".join(
             row.information
-            for namespace in self.namespaces(LIVE, HISTORY, SNAPSHOT, AUDIT)
+            for namespace in self.namespaces(*LAYERS)
             for row in self.spark.sql(
                 f"SHOW TABLE EXTENDED IN {self.database(namespace)} LIKE '*'"
             ).collect()

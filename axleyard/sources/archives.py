@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from axleyard.functions.paths import table_name_of
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import ROW_GROUP_BYTES, spread, task_count
+from axleyard.scaling.sizing import spread, task_count
 from axleyard.sources.json_files import array_status, is_object_element, split_arrays
 from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
 
 MEMBER_KEY = ("file_id", "member_no")
 
+# So few archives may lie in one Parquet row group, which a single task would have to unzip.
+_FEW_ARCHIVES_BYTES = 1 << 30
 _MEMBER_FIELDS = "status string, member_no int, member_name string"
 _ELEMENT_ORIGIN = ("dataset", "table_name", *MEMBER_KEY)
 _MEMBER_DETAILS = ("file_name", "modified_at", "member_name", "status")
@@ -33,13 +35,13 @@ def list_archives(archives: DataFrame) -> DataFrame:
     ``member_name``, ``size_bytes`` and ``sha256`` instead.
     """
     fields = f"{_MEMBER_FIELDS}, size_bytes bigint, sha256 string"
-    return expand(spread(archives, ROW_GROUP_BYTES), member_digests, fields)
+    return expand(spread(archives, _FEW_ARCHIVES_BYTES), member_digests, fields)
 
 
 def _split_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
     read = partial(member_blocks, block_bytes=block_bytes)
     fields = f"{_MEMBER_FIELDS}, first_element bigint, block binary"
-    blocks = expand(spread(archives, ROW_GROUP_BYTES), read, fields)
+    blocks = expand(spread(archives, _FEW_ARCHIVES_BYTES), read, fields)
     balanced = blocks.repartition(task_count(archives), *MEMBER_KEY, "first_element")
     body = F.try_validate_utf8(F.col("block").cast("string"))
     named = balanced.withColumns({"body": body, "table_name": table_name_of("member_name")})

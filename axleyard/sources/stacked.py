@@ -13,8 +13,7 @@ from axleyard.functions.cells import cells_at, pack_cells, positions_of, unpack_
 from axleyard.functions.paths import date_stamp
 from axleyard.scaling.joins import lookup_join, union_all
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import fits_broadcast
-from axleyard.sinks.audit import metadata_frame
+from axleyard.scaling.sizing import fits_broadcast, metadata_frame
 from axleyard.sinks.table_jobs import collect_table_list, for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import SCHEMAS, read_table

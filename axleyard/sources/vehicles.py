@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.functions.cells import select_by_name
 from axleyard.scaling.joins import union_all
-from axleyard.sinks.audit import metadata_frame
+from axleyard.scaling.sizing import metadata_frame
 from axleyard.sinks.table_jobs import for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import SCHEMAS

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import lookup_join
@@ -37,14 +36,14 @@ class ArchiveIntake(StreamJob):
         self.skipped_files = BatchLog(spark, f"{folder}/skipped_files")
         self._totals = KeyedTable(spark, f"{folder}/totals", TABLE_KEY)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of landing files."""
-        return {"intake": current_archives(source).writeStream.foreachBatch(self.process)}
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Pick the current archives from a stream of landing files."""
+        return current_archives(source)
 
-    def process(self, archives: DataFrame, batch_id: int) -> None:
-        """Take in one batch of archives."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Unpack the batch's archives once, and write the three tables from that."""
         with Scratch(self.spark) as scratch:
-            unpacked = UnpackedArchives.stage(archives, scratch)
+            unpacked = UnpackedArchives.stage(batch, scratch)
             members = scratch.store(unpacked.members())
             unusable = members.where(F.col("status") != "loadable")
             records = lookup_join(

@@ -1,4 +1,4 @@
-"""What all continuous jobs share: a folder with checkpoints and tables, and two ways to run.
+"""What all continuous jobs share: a folder with a checkpoint and tables, and two ways to run.
 
 No job uses a watermark, because a record counts however late it comes. A replayed batch is
 harmless, since every table stores each batch once.
@@ -9,7 +9,19 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Let each distinct row through once, in the first batch that holds it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregation merges them
+    first. A batch must read the result in full, even when replayed, or the state isn't saved.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
 class StreamJob(ABC):
@@ -19,36 +31,29 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """The part of the job that is a streaming query; by default, none."""
+        return source
+
     @abstractmethod
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, each under the name of its checkpoint."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch of prepared rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored table, as of the last finished batch."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as '5 minutes' or, without one, until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(source).items()
-        ]
+        writer = self.prepare(source).writeStream.foreachBatch(self.process).trigger(**trigger)
+        return writer.start(outputMode="update", checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, then return the result."""
-        queries = self.start(source)
+        query = self.start(source)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
-
-    def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        """A writer for Spark's own Parquet sink, whose log hides the files of failed batches."""
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
-
-    def _appended(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}")

@@ -4,52 +4,49 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from axleyard.operators.link_changes import LINK_KEY, is_valid_change
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
-from axleyard.sinks.batches import KeyedTable
-from axleyard.streaming.job import StreamJob
+from axleyard.sinks.batches import BatchLog, KeyedTable
+from axleyard.streaming.job import StreamJob, first_sightings
 
 
 class LinkState(StreamJob):
-    """Keeps each corrected link's winning change; a delete stays on record as ``is_deleted``."""
+    """Keeps each corrected link's winning change; a delete stays on record as ``is_deleted``.
+
+    Changes that can't be applied are kept in ``invalid_changes``.
+    """
+
+    _VALUES = ("vehicle_id", "config_id", "source")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self.invalid_changes = BatchLog(spark, f"{folder}/invalid")
         self._links = KeyedTable(spark, f"{folder}/links", LINK_KEY)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of link changes."""
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Remove the repeats from a stream of link changes."""
+        return first_sightings(source)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Let the batch's changes compete with the stored winners of their links."""
         is_deleted = F.col("change_type") == "delete"
-        values = [
-            F.when(~is_deleted, F.col(name)).alias(name)
-            for name in ("vehicle_id", "config_id", "source")
-        ]
+        values = [F.when(~is_deleted, F.col(name)).alias(name) for name in self._VALUES]
         change = F.struct("changed_at", "change_id", is_deleted.alias("is_deleted"), *values)
-        unseen = source.where(is_valid_change()).dropDuplicates(["change_id"])
-        candidates = unseen.select(*LINK_KEY, change.alias("winner"), F.lit(1).alias("changes"))
-        invalid = source.where(~is_valid_change()).dropDuplicates(["change_id"])
-        return {
-            "links": candidates.writeStream.foreachBatch(self.process),
-            "invalid": self._append_to("invalid", invalid),
-        }
-
-    def process(self, candidates: DataFrame, batch_id: int) -> None:
-        """Fold one batch of unseen changes into the stored links."""
         with Scratch(self.spark) as scratch:
-            merges = {"winner": F.max, "changes": F.sum}
-            self._links.accumulate(batch_id, scratch.store(candidates), merges)
+            unseen = scratch.store(batch)
+            self.invalid_changes.append(batch_id, unseen.where(~is_valid_change()))
+            candidates = unseen.where(is_valid_change()).select(
+                *LINK_KEY, change.alias("winner"), F.lit(1).alias("changes")
+            )
+            self._links.accumulate(batch_id, candidates, {"winner": F.max, "changes": F.sum})
 
     def result(self) -> DataFrame:
         """One row per link, with its winning change and its number of distinct ``changes``."""
-        winner = ("change_id", "changed_at", "is_deleted", "vehicle_id", "config_id", "source")
-        return self._links.read().select(*LINK_KEY, *(f"winner.{n}" for n in winner), "changes")
-
-    def invalid_changes(self) -> DataFrame:
-        """The changes that were set aside, once each."""
-        return self._appended("invalid")
+        links = self._links.read().select("*", "winner.*")
+        winner = ("change_id", "changed_at", "is_deleted", *self._VALUES)
+        return links.select(*LINK_KEY, *winner, "changes")
 
 
 class ChangesByMake(StreamJob):
@@ -71,28 +68,27 @@ class ChangesByMake(StreamJob):
         self._grace = F.make_dt_interval(hours=F.lit(late_after_hours))
         self._counts = KeyedTable(spark, f"{folder}/counts", self._GROUP)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of link changes."""
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Turn a stream of link changes into first sightings of changes and vehicles."""
         upserts = source.where(is_valid_change() & (F.col("change_type") == "upsert"))
         is_late = F.col("received_at") > F.col("changed_at") + self._grace
-        # Each change gives two sightings: one of itself, and one of its vehicle, without an id.
+        # Each upsert gives two sightings: one of itself, and one of its vehicle alone.
+        change = F.struct("change_id", is_late.alias("is_late"))
         sightings = upserts.select(
             F.col("changed_at").cast("date").alias("changed_day"),
             "branch",
             "vehicle_id",
-            F.explode(F.array("change_id", F.lit(None))).alias("change_id"),
-            is_late.alias("is_late"),
+            F.explode(F.array(change, F.lit(None))).alias("change"),
         )
-        unseen = sightings.dropDuplicates(["changed_day", "branch", "vehicle_id", "change_id"])
-        return {"counts": unseen.writeStream.foreachBatch(self.process)}
+        return first_sightings(sightings)
 
-    def process(self, sightings: DataFrame, batch_id: int) -> None:
-        """Add one batch of first sightings to the stored counts."""
-        is_change = F.col("change_id").isNotNull()
-        per_vehicle = sightings.groupBy("changed_day", "branch", "vehicle_id").agg(
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's sightings to the stored counts."""
+        is_change = F.col("change").isNotNull()
+        per_vehicle = batch.groupBy("changed_day", "branch", "vehicle_id").agg(
             F.count_if(is_change).alias("changes"),
             F.count_if(~is_change & F.col("vehicle_id").isNotNull()).alias("vehicles"),
-            F.count_if(is_change & F.col("is_late")).alias("late_changes"),
+            F.count_if("change.is_late").alias("late_changes"),
         )
         with Scratch(self.spark) as scratch:
             counts = lookup_join(scratch.store(per_vehicle), self._makes, ["vehicle_id"], "left")

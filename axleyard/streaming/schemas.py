@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import first_per_key, with_previous
@@ -25,14 +24,10 @@ class SchemaChanges(StreamJob):
         self._layouts = BatchLog(spark, f"{folder}/layouts")
         self._changes = KeyedTable(spark, f"{folder}/changes", ["file_id"])
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of JSON files."""
-        return {"changes": source.writeStream.foreachBatch(self.process)}
-
-    def process(self, files: DataFrame, batch_id: int) -> None:
-        """Take in one batch of files; a late one also corrects the row of its successor."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of JSON files; a late one also corrects the row of its successor."""
         columns = F.sort_array("column_names").alias("columns")
-        self._layouts.append(batch_id, loadable_files(files).select(*TABLE_KEY, *_ORDER, columns))
+        self._layouts.append(batch_id, loadable_files(batch).select(*TABLE_KEY, *_ORDER, columns))
         with Scratch(self.spark) as scratch:
             compared = with_previous(self._affected_by(batch_id), TABLE_KEY, _ORDER, scratch)
             rechecked = compared.where("is_affected")

@@ -10,15 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from axleyard.functions.bitmaps import FULL_WORD, WORD_BITS, bit_of, lowest_clear_bit, word_no
 from axleyard.functions.paths import table_name_of
-from axleyard.functions.records import decode_objects, matched_columns
-from axleyard.operators.staged_load import records_of, rejects_of, with_validity
+from axleyard.functions.records import matched_columns, with_record
+from axleyard.operators.staged_load import RECORD_KEY, records_of, reject_reason, with_validity
+from axleyard.scaling.scratch import Scratch
 from axleyard.scaling.sizing import spread
-from axleyard.sinks.batches import KeyedTable
-from axleyard.streaming.job import StreamJob
+from axleyard.sinks.batches import BatchLog, KeyedTable
+from axleyard.streaming.job import StreamJob, first_sightings
 
 # What is kept for each word of a file's record numbers, and how two batches' values combine.
 _RECEIPTS = {
@@ -31,31 +31,40 @@ _RECEIPTS = {
 
 
 class DistinctLoad(StreamJob):
-    """Loads one table's records by column name, storing each distinct row only once."""
+    """Loads one table's records by column name, storing each distinct row only once.
+
+    The table's records that aren't JSON objects are kept in ``rejects``.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, table_name: str, columns: Sequence[str]
     ) -> None:
         super().__init__(spark, folder)
+        self.rejects = BatchLog(spark, f"{folder}/rejects")
+        self._rows = BatchLog(spark, f"{folder}/rows")
         self._table_name = table_name
         self._columns = columns
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of staged records."""
-        records = records_of(source, self._table_name)
-        rows = decode_objects(records).select(*matched_columns(self._columns)).distinct()
-        return {
-            "rows": self._append_to("rows", rows),
-            "rejects": self._append_to("rejects", rejects_of(records)),
-        }
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Turn a stream of staged records into unseen values of ``row`` and ``reject``."""
+        is_object = F.col("record").isNotNull()
+        outcomes = with_record(records_of(source, self._table_name)).select(
+            F.when(is_object, F.struct(*matched_columns(self._columns))).alias("row"),
+            F.when(~is_object, F.struct(*RECORD_KEY, "record_text")).alias("reject"),
+        )
+        return first_sightings(outcomes)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the batch's rows and rejects."""
+        with Scratch(self.spark) as scratch:
+            unseen = scratch.store(batch)
+            rejects = unseen.where("reject IS NOT NULL").select("reject.*")
+            self.rejects.append(batch_id, rejects.select("*", reject_reason()))
+            self._rows.append(batch_id, unseen.where("reject IS NULL").select("row.*"))
 
     def result(self) -> DataFrame:
         """The table's distinct rows."""
-        return self._appended("rows")
-
-    def rejects(self) -> DataFrame:
-        """The table's records that aren't JSON objects."""
-        return self._appended("rejects")
+        return self._rows.read()
 
 
 class RejectRates(StreamJob):
@@ -68,13 +77,9 @@ class RejectRates(StreamJob):
         self._words = KeyedTable(spark, f"{folder}/words", [*self._GROUP, "file_name", "word_no"])
         self._rates = KeyedTable(spark, f"{folder}/rates", self._GROUP)
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of staged records."""
-        return {"rates": source.writeStream.foreachBatch(self.process)}
-
-    def process(self, records: DataFrame, batch_id: int) -> None:
-        """Take in one batch of records."""
-        bits = with_validity(spread(records)).select(
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Note a batch of staged records, and recompute the days that it touches."""
+        bits = with_validity(spread(batch)).select(
             table_name_of("file_name").alias("table_name"),
             F.col("staged_at").cast("date").alias("staged_day"),
             "file_name",
@@ -104,9 +109,10 @@ class RejectRates(StreamJob):
 def _file_statuses(words: DataFrame) -> DataFrame:
     # The first hole lies in word 0 or right after a full word, even if nothing arrived there.
     own_word, is_full = F.col("word_no"), F.col("seen") == FULL_WORD
-    suspects = words.select("file_name", F.when(is_full, own_word + 1).otherwise(0).alias("word_no"))
+    suspect = F.when(is_full, own_word + 1).otherwise(0).alias("word_no")
+    blanks = words.select("file_name", suspect, F.lit(0).alias("seen"))
     padded = (
-        words.unionByName(suspects.withColumn("seen", F.lit(0)), allowMissingColumns=True)
+        words.unionByName(blanks, allowMissingColumns=True)
         .groupBy("file_name", "word_no")
         .agg(*(merge(name).alias(name) for name, merge in _RECEIPTS.items()))
     )
@@ -133,14 +139,13 @@ class FileCompleteness(StreamJob):
         self._words = KeyedTable(spark, f"{folder}/words", ["file_name", "word_no"])
         self._statuses = KeyedTable(spark, f"{folder}/statuses", ["file_name"])
 
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        """``source`` is a stream of staged records."""
-        numbers = source.select("file_name", "record_no", "staged_at")
-        return {"statuses": numbers.writeStream.foreachBatch(self.process)}
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Leave the text of a stream of staged records unread."""
+        return source.select(*RECORD_KEY, "staged_at")
 
-    def process(self, records: DataFrame, batch_id: int) -> None:
-        """Take in one batch of records."""
-        receipts = records.select(
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Note the batch's record numbers, and recompute the files that it touches."""
+        receipts = batch.select(
             "file_name",
             word_no("record_no"),
             bit_of("record_no").alias("seen"),

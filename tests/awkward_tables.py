@@ -104,7 +104,8 @@ def _staged_records(rng):
 def _warehouse(rng):
     days = [date(2026, 3, 31), date(2026, 4, 30), date(2026, 6, 20), None]
     places = [("snapshot", day) for day in days] + [("live", None), ("history", None)]
-    layouts = [["PRODUCTID", "PLACEMENT", "OTHERID"]] * 3 + [["OTHERID", "PRODUCTID"], ["PRODUCTID"]]
+    usual = ["PRODUCTID", "PLACEMENT", "OTHERID"]
+    layouts = [usual, usual, usual, ["OTHERID", "PRODUCTID"], ["PRODUCTID"]]
     entries = [
         (dataset, layer, day, name, "TABLE", rng.choice(layouts))
         for dataset, name in [("PCDB", "PRODUCTS"), ("PCDB", "PRODUCTPOSITION"), ("PADB", "B")]

@@ -10,7 +10,7 @@ import pytest
 from axleyard.session import build_session
 from axleyard.sinks.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import read_rows, write_tables
 
 # Takes the paths meant for large data: nothing is broadcast, and partitions aren't merged.
 AS_IF_LARGE = {
@@ -84,7 +84,9 @@ def run(request, spark, folder):
 
     def execute(plan):
         result = plan(spark, folder)
-        return SimpleNamespace(columns=result.columns, rows=result.collect())
+        rows = result.collect()
+        assert rows or not read_rows(folder, "vehicles"), "this input doesn't exercise the plan"
+        return SimpleNamespace(columns=result.columns, rows=rows)
 
     with ThreadPoolExecutor(6) as pool:
         futures = {plan: pool.submit(execute, plan) for plan in request.module.PLANS}

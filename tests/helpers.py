@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from axleyard.scaling.sizing import metadata_frame
 from axleyard.sources.tables import SCHEMAS
 
 
@@ -67,3 +70,44 @@ def zipped(*members):
         for name, data in members:
             archive.writestr(name, data)
     return content.getvalue()
+
+
+def frame(spark, name, rows):
+    """A DataFrame with the named input table's columns, from tuples; the rest is null."""
+    width = len(StructType.fromDDL(SCHEMAS[name]))
+    return metadata_frame(spark, [(*row, *[None] * width)[:width] for row in rows], SCHEMAS[name])
+
+
+def landing_frame(spark, *archives):
+    """Landing files from pairs of dataset and archive content, all of them current."""
+    rows = [
+        (number, dataset, f"current-{number}.zip", datetime(2026, 7, 1), content)
+        for number, (dataset, content) in enumerate(archives)
+    ]
+    return frame(spark, "landing_files", rows)
+
+
+def put(warehouse, table, columns, *rows):
+    """Store an all-string table whose column names are separated by spaces."""
+    schema = ", ".join(f"{name} string" for name in columns.split())
+    warehouse.replace(table, metadata_frame(warehouse.spark, rows, schema))
+
+
+def contents(warehouse, namespace):
+    """The sorted rows of each table in a namespace, by table name."""
+    return {
+        table.name: sorted(bag(warehouse.read(table)).elements(), key=str)
+        for table in warehouse.tables(namespace)
+    }
+
+
+def files_of(rows):
+    """The local files that a DataFrame reads."""
+    return [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
+
+
+def physical_plan(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

@@ -123,9 +123,9 @@ def test_refresh_of_several_datasets(run, folder):
         ("loaded", loaded_tables(folder)),
     ]:
         for table, (columns, rows) in tables.items():
-            if table[0] != "VCDB":
-                expected[table] = (*table, outcome, len(columns), len(rows), row_count(before, table))
-    assert_same_rows(run(refreshes.refresh_several_datasets).rows, expected.values())
+            expected[table] = (*table, outcome, len(columns), len(rows), row_count(before, table))
+    without_vehicles = [row for row in expected.values() if row[0] != "VCDB"]
+    assert_same_rows(run(refreshes.refresh_several_datasets).rows, without_vehicles)
 
 
 def test_refresh_of_the_vehicle_dataset(run, folder, tmp_path):

@@ -42,6 +42,7 @@ EXACT = {
     staged.append_distinct: staged_sql.APPEND_DISTINCT,
     staged.upsert_staged_products: staged_sql.UPSERT_STAGED_PRODUCTS,
     staged.split_compress_records: staged_sql.SPLIT_COMPRESS_RECORDS,
+    staged.load_gzip_chunks: staged_sql.LOAD_STAGED_RECORDS,
     releases.snapshot_live_tables: releases_sql.SNAPSHOT_LIVE_TABLES,
     releases.publish_history_tables: releases_sql.PUBLISH_HISTORY_TABLES,
     releases.publish_gate: releases_sql.PUBLISH_GATE,
@@ -56,6 +57,7 @@ EXACT = {
     profiles.table_inventory: profiles_sql.TABLE_INVENTORY,
     profiles.column_profile: profiles_sql.COLUMN_PROFILE,
     profiles.column_type_inference: profiles_sql.COLUMN_TYPE_INFERENCE,
+    profiles.typed_live_tables: profiles_sql.TYPED_LIVE_TABLES,
     profiles.key_conflicts: profiles_sql.KEY_CONFLICTS,
     profiles.foreign_key_discovery: profiles_sql.FOREIGN_KEY_DISCOVERY,
     vehicles.full_vehicle: vehicles_sql.FULL_VEHICLE,
