@@ -19,7 +19,7 @@ from axleyard.sinks.table_jobs import Outcome
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.landing import scan_landing_folders
 
-_PLANS = {
+QUERIES = {
     name: plan
     for module in (import_module(f"{plans.__name__}.{group}") for group in plans.__all__)
     for name, plan in inspect.getmembers(module, inspect.isfunction)
@@ -59,7 +59,7 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a ready-made query on a folder of exported tables."""
-    result = _PLANS[options.name](spark, options.tables)
+    result = QUERIES[options.name](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -91,7 +91,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     expire.set_defaults(command=_expire)
 
     query = commands.add_parser("query", help=_query.__doc__)
-    query.add_argument("name", choices=sorted(_PLANS), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     query.add_argument("tables", help="folder with the input tables as <table>.parquet")
     query.add_argument("--output", help="new folder for the result; without it, rows are shown")
     query.set_defaults(command=_query)

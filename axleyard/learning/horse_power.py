@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from axleyard.functions.text import parse_as, plain_label
 from axleyard.learning.holdout import split_of
+from axleyard.scaling.sizing import spread
 
 _LABELS = (
     "aspiration",
@@ -68,7 +69,7 @@ def estimate_power(engines: DataFrame) -> DataFrame:
     ridge regression. That takes one pass over the training rows, and the model has a fixed size.
     """
     known = F.nullif(parse_as("horse_power", "[0-9]{1,4}", "int"), F.lit(0))
-    rows = _with_features(engines).withColumn("known_power", known)
+    rows = _with_features(spread(engines)).withColumn("known_power", known)
     rows = rows.withColumn("split", split_of("id", "known_power"))
     training = rows.where("split = 'train'").withColumn("label", F.log("known_power"))
     predicted = F.lit(None).cast("double")

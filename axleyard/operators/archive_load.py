@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axleyard.datasets import DATASETS, HISTORY, LIVE, Namespace, Table
+from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import base_name, table_name_of
-from axleyard.functions.records import decode_objects, matched_columns
+from axleyard.functions.records import decode_record, matched_columns
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
 from axleyard.sinks.audit import SHARED, quarantine, save_report
 from axleyard.sinks.table_jobs import Outcome, Progress, collect_table_list, for_each_table
 from axleyard.sinks.warehouse import Warehouse
-from axleyard.sources.archives import (
-    MEMBER_KEY,
-    UnpackedArchives,
-    in_table,
-    inspect_members,
-    list_archives,
-)
+from axleyard.sources.archives import MEMBER_KEY, UnpackedArchives, inspect_members, list_archives
 from axleyard.sources.landing import current_archives
 from axleyard.sources.stacked import TABLE_KEY, StackedTables
 
@@ -71,21 +66,18 @@ def load_archives(
         unpacked = UnpackedArchives.stage(current_archives(landing, datasets), scratch)
         members = scratch.store(_with_verdicts(unpacked.members()))
         skipped = members.where(~F.col("status").isin("loadable", "folder"))
+        counted = unpacked.without(skipped, scratch)
         columns = _table_columns(members)
-        records = decode_objects(unpacked.records())
-
-        def counted(elements: DataFrame) -> DataFrame:
-            return lookup_join(elements, skipped.select(*MEMBER_KEY), MEMBER_KEY, "left_anti")
+        record = decode_record(F.col("record_text"))
 
         def load(table: Table) -> None:
-            own_records = counted(records.where(in_table(table.dataset, table.name)))
-            rows = own_records.select(*matched_columns(columns[table]))
-            warehouse.replace(table, rows.distinct())
+            records = with_computed(counted.records_of(table.dataset, table.name), "record", record)
+            warehouse.replace(table, records.select(*matched_columns(columns[table])).distinct())
 
         files = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")
         jobs = [
             lambda: quarantine(warehouse, "SKIPPED_FILES", files, audit),
-            lambda: quarantine(warehouse, "SKIPPED_ELEMENTS", counted(unpacked.strays()), audit),
+            lambda: quarantine(warehouse, "SKIPPED_ELEMENTS", counted.strays(), audit),
             lambda: for_each_table(warehouse, "load", columns, load, progress),
         ]
         return side_by_side(warehouse.spark, jobs)[-1]

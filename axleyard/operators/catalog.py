@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from axleyard.functions.text import parse_as, plain_label
 from axleyard.scaling.joins import lookup_join, union_all
-from axleyard.scaling.scratch import materialize
+from axleyard.scaling.scratch import materialize, with_true_size
 from axleyard.vehicle_model import VehicleTables
 
 _CONFIG = ["branch", "config_id"]
@@ -42,7 +42,8 @@ def search(tables: VehicleTables, criteria: Sequence[Criterion]) -> DataFrame:
     for criterion in criteria:
         configs = configs.where((F.col("branch") != criterion.branch) | criterion.is_met())
     links = tables.links_of(*branches).where(F.col("vehicle_id").isNotNull())
-    offers = lookup_join(links, configs.select(*_CONFIG).distinct(), _CONFIG, "left_semi")
+    qualifying = with_true_size(configs.select(*_CONFIG).distinct(), "qualifying-configs")
+    offers = lookup_join(links, qualifying, _CONFIG, "left_semi")
 
     def ids_in(branch: str) -> Column:
         own = F.when(F.col("branch") == branch, F.col("config_id"))
@@ -148,7 +149,7 @@ def group_identical(tables: VehicleTables) -> DataFrame:
     sets = pairs.groupBy("vehicle_id").agg(
         F.array(*halves).alias("fingerprint"), F.count("*").alias("config_count")
     )
-    sets = materialize(sets.join(tables.vehicles(), "vehicle_id", "left_semi"), "config-sets")
+    sets = materialize(sets.join(tables.vehicles(), "vehicle_id"), "config-sets")
     same_set = ["fingerprint", "config_count"]
     groups = sets.groupBy(*same_set).agg(
         F.min("vehicle_id").alias("group_id"), F.count("*").alias("group_size")

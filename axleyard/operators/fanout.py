@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.scratch import with_true_size
 from axleyard.vehicle_model import BRANCH_NAMES, VehicleTables
 
 LARGEST_COUNT = 2**63 - 1
@@ -28,6 +29,7 @@ def match_counts(tables: VehicleTables) -> DataFrame:
     """Per hub id: ``hub_rows``, the matches in each branch under its name, and ``wide_rows``."""
     config_key = ["branch", "config_id"]
     repeats = tables.configs_of(*BRANCH_NAMES).groupBy(*config_key).count().where("count > 1")
+    repeats = with_true_size(repeats, "repeated-configs")
     links = tables.links.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", *config_key)
     matches = lookup_join(links, repeats, config_key, "left").selectExpr(
         "vehicle_id AS vehicleid", "branch", "coalesce(count, 1) AS matches"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import LIVE
 from axleyard.scaling.joins import lookup_join
-from axleyard.scaling.scratch import materialize
+from axleyard.scaling.scratch import with_true_size
 from axleyard.sources.stacked import COLUMN_KEY, TABLE_KEY, StackedTables
 
 
@@ -18,7 +18,7 @@ def conflicting_keys(stack: StackedTables) -> DataFrame:
     rows = stack.rows_of(tables.select("table_id")).withColumn("key_value", F.get("cells", 0))
     rows = rows.where(F.col("key_value").isNotNull())
     repeated = rows.groupBy(*key).count().where("count > 1").select(*key)
-    suspects = lookup_join(rows, materialize(repeated, "repeated-keys"), key, "left_semi")
+    suspects = lookup_join(rows, with_true_size(repeated, "repeated-keys"), key, "left_semi")
     variants = suspects.groupBy(*key, "cells").count()
     cells = variants.select(*key, "count", F.posexplode("cells").alias("position", "value"))
     # Inside a struct, null takes part in min and max like any other value.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axleyard.functions.evaluation import with_computed
 from axleyard.functions.text import plain_id
 from axleyard.scaling.joins import flag_matches, lookup_join
 from axleyard.scaling.scratch import materialize
@@ -46,12 +47,15 @@ def _view_rows(tables: VehicleTables) -> DataFrame:
 def find_near_misses(tables: VehicleTables) -> DataFrame:
     """Link ids that miss their target only by padding, with the id that was probably meant."""
     targets = _view_rows(tables).select(*_TARGET).distinct()
-    used = _link_ends(tables).groupBy("branch", *_TARGET).agg(F.count("*").alias("links"))
-    missed = used.join(targets, _TARGET, "left_anti").withColumn("plain", plain_id("id"))
-    suggestions = targets.groupBy("view_name", plain_id("id").alias("plain")).agg(
-        F.min("id").alias("suggested_id")
-    )
-    return missed.where("plain != ''").join(suggestions, ["view_name", "plain"]).select(
+    misses = lookup_join(_link_ends(tables), targets, _TARGET, "left_anti")
+    missed = misses.groupBy("branch", *_TARGET).agg(F.count("*").alias("links"))
+
+    def with_plain_form(ids: DataFrame) -> DataFrame:
+        return with_computed(ids, "plain", plain_id("id")).where("plain != ''")
+
+    alike = ["view_name", "plain"]
+    suggestions = with_plain_form(targets).groupBy(*alike).agg(F.min("id").alias("suggested_id"))
+    return with_plain_form(missed).join(suggestions, alike).select(
         "branch",
         F.when(F.col("view_name") == HUB, "vehicle").otherwise("config").alias("side"),
         F.col("id").alias("raw_id"),

@@ -18,7 +18,7 @@ from axleyard.operators.snapshots import take_snapshots
 from axleyard.operators.wide_table import rebuild_wide_table
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.sizing import metadata_frame
-from axleyard.sinks.audit import quarantine
+from axleyard.sinks.audit import extend_report
 from axleyard.sinks.table_jobs import Outcome, Progress
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.stacked import TABLE_KEY, StackedTables
@@ -64,8 +64,9 @@ def refresh(
         if dataset == VEHICLE_DATASET and not _failed(published):
             outcomes += _refresh_wide_table(warehouse, progress)
     warehouse.set_state(history, "")
-    log = _outcome_rows(warehouse, outcomes).withColumn("run_date", F.lit(run_date))
-    quarantine(warehouse, "RUN_LOG", log, audit)
+    log = metadata_frame(warehouse.spark, map(astuple, outcomes), _OUTCOMES)
+    dated = log.withColumns({"run_date": F.lit(run_date), "logged_at": F.current_timestamp()})
+    extend_report(warehouse, "RUN_LOG", dated.coalesce(1), audit)
     return outcomes
 
 
@@ -98,10 +99,6 @@ def refresh_several(
     return [outcome for outcomes in side_by_side(warehouse.spark, jobs) for outcome in outcomes]
 
 
-def _outcome_rows(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
-    return metadata_frame(warehouse.spark, map(astuple, outcomes), _OUTCOMES)
-
-
 def finished_steps(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     """One row per table with the ``steps`` that succeeded for it."""
     steps: dict[tuple[str, str | None], list[str]] = {}

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from axleyard.scaling.folders import OwnFolders
+from axleyard.scaling.sizing import fits_broadcast
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +43,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def with_true_size(rows: DataFrame, purpose: str) -> DataFrame:
+    """Let a join learn how few rows a filter has left; the optimizer assumes that it left all."""
+    return rows if fits_broadcast(rows) else materialize(rows, purpose)
+
+
 class Scratch:
     """Intermediate tables of one job, removed when its ``with`` block ends."""
 

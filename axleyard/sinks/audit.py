@@ -18,13 +18,19 @@ def save_report(
     return warehouse.read(namespace.table(name))
 
 
+def extend_report(warehouse: Warehouse, name: str, rows: DataFrame, namespace: Namespace) -> None:
+    """Add rows to a report, which is created if it doesn't exist."""
+    table = namespace.table(name)
+    write = warehouse.append if warehouse.exists(table) else warehouse.create
+    write(table, rows)
+
+
 def quarantine(
     warehouse: Warehouse, name: str, rows: DataFrame, namespace: Namespace = SHARED
 ) -> DataFrame:
     """Add the rows that a quarantine doesn't hold yet, once each, and return all that it holds."""
-    table = namespace.table(name)
+    table, unseen = namespace.table(name), rows.distinct()
     if warehouse.exists(table):
-        warehouse.append(table, rows.subtract(warehouse.read(table)))
-    else:
-        warehouse.create(table, rows.distinct())
+        unseen = unseen.exceptAll(warehouse.read(table))
+    extend_report(warehouse, name, unseen, namespace)
     return warehouse.read(table)

@@ -6,15 +6,16 @@ parsed. So a member may exceed an executor's memory, and a huge archive occupies
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axleyard.functions.paths import table_name_of
+from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import spread, task_count
+from axleyard.scaling.sizing import fits_broadcast, spread, task_count
 from axleyard.sources.json_files import array_status, is_object_element, split_arrays
 from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
 
@@ -24,6 +25,7 @@ MEMBER_KEY = ("file_id", "member_no")
 _FEW_ARCHIVES_BYTES = 1 << 30
 _MEMBER_FIELDS = "status string, member_no int, member_name string"
 _ELEMENT_ORIGIN = ("dataset", "table_name", *MEMBER_KEY)
+_ELEMENT = ("element_no", "record_text")
 _MEMBER_DETAILS = ("file_name", "modified_at", "member_name", "status")
 _BLOCK_SUMMARY = ("first_element", "elements", "objects", "column_names")
 
@@ -79,20 +81,16 @@ def _records_section(dataset: Column, table_name: Column) -> Column:
     return F.md5(F.concat_ws("/", dataset, table_name))
 
 
-def in_table(dataset: str, table_name: str) -> Column:
-    """A filter on unpacked records that reads one table's files and no others."""
-    return F.col("section") == _records_section(F.lit(dataset), F.lit(table_name))
-
-
 @dataclass(frozen=True)
 class UnpackedArchives:
     """Archives unpacked once into a staging table, in sections that can be read on their own.
 
-    Elements are staged before their member is known to be sound, so readers must leave out
-    those of members that aren't 'loadable'.
+    Elements are staged before their member is known to be sound, so a load first looks at
+    ``members`` and then reads on ``without`` those that it can't use.
     """
 
     staged: DataFrame
+    excluded: DataFrame | None = None
 
     @classmethod
     def stage(
@@ -122,12 +120,26 @@ class UnpackedArchives:
         """What ``inspect_members`` gives."""
         return _members_of(self.staged.where(F.col("section") == "blocks"))
 
+    def without(self, members: DataFrame, scratch: Scratch) -> UnpackedArchives:
+        """The same archives, less the elements of some of their ``members``."""
+        keys = members.where(F.col("elements") > 0).select(*MEMBER_KEY)
+        return replace(self, excluded=keys if fits_broadcast(keys) else scratch.store(keys))
+
     def strays(self) -> DataFrame:
         """The elements that aren't objects."""
-        strays = self.staged.where(F.col("section") == "strays")
-        return strays.select(*_ELEMENT_ORIGIN, "element_no", "record_text")
+        return self._elements(F.col("section") == "strays")
 
     def records(self) -> DataFrame:
-        """The elements that are objects; ``in_table`` picks those of one table."""
-        records = self.staged.where(~F.col("section").isin("blocks", "strays"))
-        return records.select(*_ELEMENT_ORIGIN, "element_no", "record_text", "section")
+        """The elements that are objects."""
+        return self._elements(~F.col("section").isin("blocks", "strays"))
+
+    def records_of(self, dataset: str, table_name: str) -> DataFrame:
+        """The object elements of one table, read without touching those of other tables."""
+        section = _records_section(F.lit(dataset), F.lit(table_name))
+        return self._elements(F.col("section") == section)
+
+    def _elements(self, chosen: Column) -> DataFrame:
+        elements = self.staged.where(chosen).selectExpr(*_ELEMENT_ORIGIN, *_ELEMENT)
+        if self.excluded is None:
+            return elements
+        return lookup_join(elements, self.excluded, MEMBER_KEY, "left_anti")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axleyard.scaling.jobs import side_by_side
-from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
 from axleyard.sinks.batches import BatchLog, KeyedTable
 from axleyard.sources.archives import MEMBER_KEY, UnpackedArchives
@@ -46,9 +45,7 @@ class ArchiveIntake(StreamJob):
             unpacked = UnpackedArchives.stage(batch, scratch)
             members = scratch.store(unpacked.members())
             unusable = members.where(F.col("status") != "loadable")
-            records = lookup_join(
-                unpacked.records(), unusable.select(*MEMBER_KEY), MEMBER_KEY, "left_anti"
-            )
+            records = unpacked.without(unusable, scratch).records()
             skipped = unusable.where(F.col("status") != "folder").select(
                 *MEMBER_KEY, "dataset", "file_name", "member_name", "status"
             )
@@ -64,7 +61,7 @@ class ArchiveIntake(StreamJob):
                 )
             )
             jobs = [
-                lambda: self.records.append(batch_id, records.drop("section")),
+                lambda: self.records.append(batch_id, records),
                 lambda: self.skipped_files.append(batch_id, skipped),
                 lambda: self._totals.accumulate(batch_id, arrivals, _TOTALS),
             ]
