@@ -16,7 +16,7 @@ from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.stacked import StackedTables
 
 _COPYING = "copying"
-_COMPLETE = ""
+_COMPLETE = "complete"
 
 
 def take_snapshots(
@@ -38,10 +38,13 @@ def take_snapshots(
     if finished and not resume:
         names = ", ".join(sorted(map(warehouse.sql_name, finished)))
         raise FileExistsError(f"snapshot tables already exist: {names}")
-    unfinished = [snapshot for snapshot in snapshots if warehouse.state(snapshot) != _COMPLETE]
+    unfinished = [
+        snapshot for snapshot in snapshots if not resume or warehouse.state(snapshot) != _COMPLETE
+    ]
     wanted = []
     for snapshot in unfinished:
-        warehouse.ensure(snapshot, _COPYING)
+        warehouse.ensure(snapshot)
+        warehouse.set_state(snapshot, _COPYING)
         live_tables = warehouse.tables(Namespace.live(snapshot.dataset))
         wanted += [snapshot.table(table.name) for table in live_tables]
 
@@ -126,7 +129,7 @@ def expire_snapshots(warehouse: Warehouse, keep: int) -> DataFrame:
     complete = [
         snapshot
         for snapshot in warehouse.namespaces(SNAPSHOT)
-        if warehouse.state(snapshot) == _COMPLETE
+        if warehouse.state(snapshot) != _COPYING
     ]
     stack = StackedTables.from_warehouse(warehouse, complete)
     plan = save_report(warehouse, "SNAPSHOT_EXPIRY", plan_expiry(stack, keep))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.functions.cells import select_by_name
 from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.ordering import first_per_key
 from axleyard.sinks.table_jobs import Outcome, for_each_table
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.vehicle_model import BRANCHES, HUB_COLUMNS, HUB_VIEW
@@ -93,17 +94,19 @@ VIEWS = {HUB_VIEW: ViewDefinition.of("VEHICLE", HUB_COLUMNS)} | {
 def build_view(view: ViewDefinition, base_tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct row of the root table; a code that its lookup lacks gives nulls.
 
-    Where a lookup has several rows for a code, the greatest counts, so that a conflict in a small
-    table can't multiply the wide table. Raises ``LookupError`` if a base table is missing.
+    Where a lookup has several rows for a code, the commonest and then the greatest counts, so that
+    a conflict can't multiply the wide table. Raises ``LookupError`` if a base table is missing.
     """
     missing = {part.table for part in (view.root, *view.lookups)} - base_tables.keys()
     if missing:
         raise LookupError(f"base tables are missing: {', '.join(sorted(missing))}")
     rows = view.root.select_from(base_tables[view.root.table]).distinct()
     for lookup in view.lookups:
-        by_code = lookup.select_from(base_tables[lookup.table]).groupBy(lookup.key)
-        chosen = by_code.agg(F.max(F.struct(*lookup.columns)).alias("row"))
-        rows = lookup_join(rows, chosen.select(lookup.key, "row.*"), [lookup.key], "left")
+        codes = lookup.select_from(base_tables[lookup.table])
+        variants = codes.groupBy(codes.columns).count()
+        preference = [F.desc(name) for name in ("count", *lookup.columns)]
+        chosen = first_per_key(variants, [lookup.key], preference).drop("count")
+        rows = lookup_join(rows, chosen, [lookup.key], "left")
     return rows.select("id", *view.columns)
 
 

@@ -180,10 +180,10 @@ def nest(tables: VehicleTables) -> DataFrame:
     configs = tables.configs.selectExpr(
         "branch", "id AS config_id", f"CASE branch {own_values} END AS cells"
     )
-    links = tables.links.where("vehicle_id IS NOT NULL")
-    links = links.selectExpr("vehicle_id AS vehicleid", "branch", "config_id")
+    links = tables.links.selectExpr("vehicle_id AS vehicleid", "branch", "config_id")
+    matches = lookup_join(links, configs, ["branch", "config_id"], "left")
     entries = (
-        lookup_join(links, configs, ["branch", "config_id"], "left")
+        lookup_join(matches, tables.vehicles().toDF("vehicleid"), ["vehicleid"])
         .groupBy("vehicleid")
         .agg(F.collect_list(F.struct("branch", "config_id", "cells")).alias("entries"))
     )

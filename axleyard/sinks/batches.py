@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axleyard.scaling.folders import find_paths, last_part
-from axleyard.scaling.joins import keep_keys, lookup_join, union_all, without_keys
+from axleyard.scaling.joins import keep_keys, without_keys
 from axleyard.scaling.scratch import Scratch
 
 _FULL = "full"
@@ -96,17 +96,19 @@ class KeyedTable(_Batches):
         if batch_id < max(finished, default=0):
             raise ValueError(f"batch {batch_id} comes before a batch that is already stored")
         changes = rows.withColumn("_cleared", F.lit(False))
-        layers = self._layers()
-        if not layers:
-            self._write(batch_id, _FULL, changes)
-            return
-        if cleared is not None:
+        if finished and cleared is not None:
             markers = cleared.select(*self._keys, F.lit(True).alias("_cleared")).distinct()
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        if len(layers) > self._max_layers:
-            self._write(batch_id, _FULL, self._overlay([*layers, changes]))
-        else:
+        changes = changes.withColumn("_batch", F.lit(batch_id))
+        if not finished:
+            self._write(batch_id, _FULL, changes)
+            return
+        base, *later = self._layers()
+        if len(later) < self._max_layers:
             self._write(batch_id, _CHANGES, changes)
+        else:
+            all_changes = self._read(later).unionByName(changes)
+            self._write(batch_id, _FULL, self._overlay(self._read([base]), all_changes))
 
     def accumulate(
         self, batch_id: int, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]
@@ -130,15 +132,13 @@ class KeyedTable(_Batches):
 
         ``key_filter`` is a condition on key columns, and is applied to each batch's scan.
         """
-        layers = self._layers(before) or [self._read([])]
-        if key_filter is not None:
-            layers = [layer.where(key_filter) for layer in layers]
-        return self._overlay(layers).drop("_cleared")
+        return self._current(
+            before, lambda rows: rows if key_filter is None else rows.where(key_filter)
+        )
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``, which holds some of the key columns."""
-        layers = [keep_keys(layer, keys, keys.columns) for layer in self._layers()]
-        return self._overlay(layers).drop("_cleared")
+        return self._current(None, lambda rows: keep_keys(rows, keys, keys.columns))
 
     def groups_changed_by(self, batch_id: int, group_keys: Sequence[str]) -> DataFrame:
         """All rows of the groups in which a batch wrote a row; a full copy counts as all."""
@@ -147,24 +147,20 @@ class KeyedTable(_Batches):
             return self.read()
         return self.rows_of(self._read([folder]).select(*group_keys))
 
-    def _layers(self, before: int | None = None) -> list[DataFrame]:
-        """The last full copy, then the batches after it."""
+    def _layers(self, before: int | None = None) -> list[str]:
+        """The folder of the last full copy, then those of the batches after it."""
         folders = list(self._finished(before).values())
         full = [place for place, path in enumerate(folders) if last_part(path).startswith(_FULL)]
-        return [self._read([folder]) for folder in folders[max(full, default=0) :]]
-
-    def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
-        base, *later = layers
-        if not later:
-            return base
-        changes = union_all(
-            layer.withColumns({"_layer": F.lit(place), "_row_key": F.struct(*self._keys)})
-            for place, layer in enumerate(later)
-        )
-        current = changes.where("NOT _cleared")
-        if len(later) > 1:
-            newest = changes.groupBy("_row_key").agg(F.max("_layer").alias("_layer"))
-            current = lookup_join(current, newest, ["_row_key", "_layer"], "left_semi")
-        return without_keys(base, changes, self._keys).unionByName(
-            current.drop("_layer", "_row_key")
-        )
+        return folders[max(full, default=0) :]
+
+    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        layers = self._layers(before)
+        rows = narrow(self._read(layers[:1]))
+        if len(layers) > 1:
+            rows = self._overlay(rows, narrow(self._read(layers[1:])))
+        return rows.drop("_cleared", "_batch")
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
+        current = keep_keys(changes.where("NOT _cleared"), newest, newest.columns)
+        return without_keys(base, newest, self._keys).unionByName(current)

@@ -78,17 +78,14 @@ class Warehouse:
         """The qualified name of the table in SQL."""
         return f"{self.database(table.namespace)}.{quoted(to_identifier(table.name) + suffix)}"
 
-    def ensure(self, namespace: Namespace, state: str = "") -> None:
-        """Create the namespace, in the given state, unless it exists."""
+    def ensure(self, namespace: Namespace) -> None:
+        """Create the namespace unless it exists."""
         database = self.database(namespace)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} "
-            f"LOCATION {_literal(f'{self.root}/databases/{database}')} "
-            f"WITH DBPROPERTIES ('{_STATE}' = {_literal(state)})"
-        )
+        location = _literal(f"{self.root}/databases/{database}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
     def state(self, namespace: Namespace) -> str | None:
-        """The note that an unfinished job left: empty if there is none, None without namespace."""
+        """The note that a job left: empty if there is none, and None without the namespace."""
         database = self.database(namespace)
         if not self.spark.catalog.databaseExists(database):
             return None

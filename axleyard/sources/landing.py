@@ -21,8 +21,8 @@ def scan_landing_folders(spark: SparkSession, root: str, streaming: bool = False
     """Read the zip files that lie directly in ``<root>/<keyword>/``, for every dataset.
 
     Files are ordered by modification time, then name. Filters on dataset and name are applied
-    to the listing, so other files are never opened. Spark reads each file in one task and refuses
-    one above 2 GB; the size of the unpacked members isn't limited.
+    to the listing, so other files are never opened. Spark passes over a file without bytes and
+    refuses one above 2 GB; the size of the unpacked members isn't limited.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     files = reader.schema(_BINARY_FILE).load(

@@ -2,7 +2,6 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +9,7 @@ import pytest
 from axleyard.session import build_session
 from axleyard.sinks.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import read_rows, write_tables
+from tests.helpers import read_rows, settings, write_tables
 
 # Takes the paths meant for large data: nothing is broadcast, and partitions aren't merged.
 AS_IF_LARGE = {
@@ -44,20 +43,9 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
-@contextmanager
-def _settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark):
-    with _settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -74,7 +62,7 @@ def folder(request, spark, data_root, awkward_folder, tmp_path_factory):
     elif request.param == "empty":
         yield write_tables(tmp_path_factory.mktemp("empty"))
     else:
-        with _settings(spark, AS_IF_LARGE if request.param == "awkward_as_if_large" else {}):
+        with settings(spark, AS_IF_LARGE if request.param == "awkward_as_if_large" else {}):
             yield awkward_folder
 
 

@@ -28,6 +28,7 @@ from tests.helpers import (
     physical_plan,
     put,
     read_rows,
+    settings,
     zipped,
 )
 
@@ -41,9 +42,9 @@ def landing_root(tmp_path):
         "QDB/z current.zip": zipped(("A.json", '[{"X":"first"}]')),
         "QDB/a Current+1%.zip": zipped(("A.json", '[{"X":"resent"}]')),
         "PADB/current.zip": zipped(("B.json", '[{"X":"other"}]')),
-        **dict.fromkeys(["QDB/old.zip", "QDB/current.ZIP", "QDB/sub/current.zip"], b"not read"),
-        "BRANDS/current.zip": b"not read",
     }
+    for name in ("QDB/old.zip", "QDB/current.ZIP", "QDB/sub/current.zip", "BRANDS/current.zip"):
+        files[name] = bytes(1000)
     for second, (name, content) in enumerate(files.items()):
         path = tmp_path / "landing" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -56,7 +57,9 @@ def test_archives_load_from_real_folders(spark, warehouse, landing_root):
     landing = scan_landing_folders(spark, landing_root)
     chosen = current_archives(landing, ["QDB"]).select("file_name")
     assert_same_rows(chosen, [("z current.zip",), ("a Current+1%.zip",)])
-    load_archives(warehouse, landing, ["QDB"])
+    # Opening any of the larger files, which aren't current archives, would now fail.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "999"}):
+        load_archives(warehouse, landing, ["QDB"])
     assert contents(warehouse, Namespace.history("QDB")) == {"A": [("resent",)]}
 
 

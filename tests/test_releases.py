@@ -85,6 +85,12 @@ def test_a_snapshot_has_empty_tables_but_no_views_and_is_never_overwritten(stock
     assert contents(stocked, TODAY) == BEFORE
 
 
+def test_a_namespace_made_in_advance_is_not_taken_for_a_snapshot(stocked, landing):
+    stocked.ensure(TODAY)
+    raise_on_failure(refresh(stocked, landing, "QDB", DAY))
+    assert contents(stocked, TODAY) == BEFORE
+
+
 def test_an_unknown_keyword_fails_before_any_write(warehouse, landing):
     with pytest.raises(ValueError, match="unknown dataset 'qdb'"):
         refresh_several(warehouse, landing, ["QDB", "qdb"], DAY)

@@ -95,6 +95,16 @@ def test_archive_intake(spark, feed, awkward_folder):
     )
 
 
+def test_many_small_batches_in_one_run(spark, awkward_folder, tmp_path):
+    rows, parts = read_rows(awkward_folder, "staged_records"), 19
+    for part in range(parts):
+        path = tmp_path / "staged_records.parquet" / f"{part}.parquet"
+        write_rows(path, "staged_records", rows[part::parts])
+    source = stream_table(spark, str(tmp_path), "staged_records", files_per_batch=1)
+    statuses = FileCompleteness(spark, str(tmp_path / "job")).catch_up(source)
+    assert_same_rows(statuses, run_sql(awkward_folder, streams_sql.STREAM_FILE_COMPLETENESS)[1])
+
+
 def test_a_failed_write_leaves_no_rows_behind(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     with pytest.raises(Exception, match="failed on purpose"):

@@ -22,7 +22,7 @@ def test_views_with_base_tables_are_rebuilt_and_the_others_reported(warehouse):
     put(warehouse, HISTORY.table("BRAKECONFIG"), columns, *configs)
     labels = {
         "BRAKETYPE": [("d", "Disc"), ("d", "DISC"), ("r", "Drum"), (None, "Lost")],
-        "BRAKESYSTEM": [("p", "Power")],
+        "BRAKESYSTEM": [("p", "Power"), ("p", "Power"), ("p", "U/K")],
         "BRAKEABS": [("y", "ABS")],
         "DRIVETYPE": [("4", "AWD")],
     }
