@@ -22,14 +22,15 @@ def cells_at(cells: Column | str, positions: Column | str) -> Column:
 
 def unpack_cells(rows: DataFrame, column_names: Sequence[str]) -> DataFrame:
     """Turn the ``cells`` column into one string column per name."""
-    return rows.selectExpr(
-        *(f"get(cells, {place}) AS {quoted(name)}" for place, name in enumerate(column_names))
-    )
+    cells = F.col("cells")
+    return rows.select([F.get(cells, place).alias(name) for place, name in enumerate(column_names)])
 
 
-def pack_cells(column_names: Sequence[str]) -> str:
-    """The SQL expression for the named columns as one array of text."""
-    return f"array({', '.join(f'string({quoted(name)})' for name in column_names)})"
+def pack_cells(table: DataFrame) -> DataFrame:
+    """Turn all columns into the one column ``cells``, as text."""
+    if any(data_type != "string" for _, data_type in table.dtypes):
+        table = table.select([F.col(quoted(name)).cast("string") for name in table.columns])
+    return table.selectExpr("array(*) AS cells")
 
 
 def text_bytes(cells: Column | str) -> Column:
@@ -39,7 +40,10 @@ def text_bytes(cells: Column | str) -> Column:
 
 def select_by_name(table: DataFrame, column_names: Sequence[str]) -> DataFrame:
     """Select columns by name, ignoring case; one that the table lacks becomes null text."""
-    stored = {name.upper(): quoted(name) for name in table.columns}
-    return table.selectExpr(
-        *(f"{stored.get(name.upper(), 'string(NULL)')} AS {quoted(name)}" for name in column_names)
-    )
+    stored = {name.upper(): name for name in table.columns}
+
+    def column(name: str) -> Column:
+        found = stored.get(name.upper())
+        return F.lit(None).cast("string") if found is None else F.col(quoted(found))
+
+    return table.select(*map(column, column_names)).toDF(*column_names)

@@ -84,20 +84,16 @@ def _file_columns(records: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _outcomes(records: DataFrame, file_columns: DataFrame) -> DataFrame:
-    """Each file's distinct rows (``is_loaded``) and skipped records, from one decoding pass."""
+    """Each record as its ``cells`` if it ``is_loaded``, and as its number and text if it isn't."""
     decoded = with_record(lookup_join(spread(records), file_columns, ["file_name"], "left"))
     is_loaded = F.col("record").isNotNull()
-    return (
-        decoded.where(~is_loaded | (F.array_size("column_names") > 0))
-        .select(
-            "file_name",
-            is_loaded.alias("is_loaded"),
-            "column_names",
-            F.when(is_loaded, matched_cells()).alias("cells"),
-            F.when(~is_loaded, F.col("record_no")).alias("record_no"),
-            F.when(~is_loaded, F.col("record_text")).alias("record_text"),
-        )
-        .distinct()
+    return decoded.where(~is_loaded | (F.array_size("column_names") > 0)).select(
+        "file_name",
+        is_loaded.alias("is_loaded"),
+        "column_names",
+        F.when(is_loaded, matched_cells()).alias("cells"),
+        F.when(~is_loaded, F.col("record_no")).alias("record_no"),
+        F.when(~is_loaded, F.col("record_text")).alias("record_text"),
     )
 
 
@@ -116,7 +112,7 @@ def load_staged_files(records: DataFrame, folder: str) -> StagedLoad:
     that aren't JSON objects are skipped, and stored by the same write.
     """
     with Scratch(records.sparkSession) as scratch:
-        outcomes = _outcomes(records, _file_columns(records, scratch))
+        outcomes = _outcomes(records, _file_columns(records, scratch)).distinct()
         outcome = F.when(F.col("is_loaded"), "loaded").otherwise("skipped")
         # The prefix and the encoding give every table name a folder name, even the empty one.
         table = F.concat(F.lit("t-"), F.url_encode(table_name_of("file_name")))
@@ -143,8 +139,8 @@ def audit_load(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
     with Scratch(warehouse.spark) as scratch:
         file_columns = _file_columns(records, scratch)
-        outcomes = _outcomes(records, file_columns).groupBy("file_name")
-        counts = outcomes.agg(
+        outcomes = _outcomes(records, file_columns).drop("column_names", "record_text").distinct()
+        counts = outcomes.groupBy("file_name").agg(
             F.count_if(~F.col("is_loaded")).alias("rejected"),
             F.count_if("is_loaded").alias("loaded"),
         )

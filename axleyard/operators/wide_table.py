@@ -7,13 +7,12 @@ ten results on one key, so those joins share a partitioning and the wide rows ar
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
-from axleyard.functions.cells import pack_cells
 from axleyard.operators.fanout import match_counts
 from axleyard.operators.publishing import publish_tables
 from axleyard.scaling.joins import lookup_join
@@ -128,13 +127,17 @@ def join_branch(
     )
 
 
+def _array_of(values: Iterable[str]) -> str:
+    return f"array({', '.join(values)})"
+
+
 def group_by_branch(wide: DataFrame) -> DataFrame:
     """Show wide rows compactly: the hub's values and each branch's values as one list each."""
     return wide.selectExpr(
         "vehicleid",
-        f"{pack_cells(HUB_COLUMNS)} AS vehicle_values",
+        f"{_array_of(HUB_COLUMNS)} AS vehicle_values",
         *(
-            f"{pack_cells([branch.config_key, *branch.columns])} AS {branch.name}_config"
+            f"{_array_of([branch.config_key, *branch.columns])} AS {branch.name}_config"
             for branch in BRANCHES
         ),
     )
@@ -175,7 +178,7 @@ def nest(tables: VehicleTables) -> DataFrame:
     A row grows with the sum of its vehicle's links, where the flat table grows with the product.
     """
     own_values = " ".join(
-        f"WHEN '{branch.name}' THEN {pack_cells(branch.columns)}" for branch in BRANCHES
+        f"WHEN '{branch.name}' THEN {_array_of(branch.columns)}" for branch in BRANCHES
     )
     configs = tables.configs.selectExpr(
         "branch", "id AS config_id", f"CASE branch {own_values} END AS cells"
@@ -205,9 +208,9 @@ def nested_as_lists(nested: DataFrame) -> DataFrame:
     """Show the nested table as ``group_by_branch`` shows the flat one."""
 
     def branch_list(branch: Branch) -> str:
-        fields = ", ".join(f"e.{field}" for field in (branch.config_key, *branch.columns))
-        return f"transform({branch.name}_configs, e -> array({fields})) AS {branch.name}_configs"
+        entry = _array_of(f"e.{field}" for field in (branch.config_key, *branch.columns))
+        return f"transform({branch.name}_configs, e -> {entry}) AS {branch.name}_configs"
 
     return nested.selectExpr(
-        "vehicleid", f"{pack_cells(HUB_COLUMNS)} AS vehicle_values", *map(branch_list, BRANCHES)
+        "vehicleid", f"{_array_of(HUB_COLUMNS)} AS vehicle_values", *map(branch_list, BRANCHES)
     )

@@ -7,7 +7,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.scaling.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from axleyard.scaling.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    has_few_rows,
+    shuffle_partitions,
+)
 
 # At most this many keys are salted. Any further key holds less than 1/256 of the rows and goes
 # through the same join unsalted.
@@ -41,14 +46,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts that may have hot keys to a lookup that has few rows per key.
 
-    A lookup within the broadcast threshold is broadcast, so the facts don't move. Beyond it, the
+    A lookup that is small in bytes and rows is broadcast, so the facts don't move. Otherwise the
     facts of a hot key (null included) are salted and its lookup rows copied to every salt. The
     salt is the input partition's number, so a retried task sends its rows to the same place.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        if has_few_rows(lookup):
+            return facts.join(F.broadcast(lookup), keys, how)
+        lookup = lookup.hint("merge")
     hot = [] if fits_broadcast(facts) else hot_key_hashes(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # Spark doesn't split files into pieces below this size, however costly their rows are.
 SMALLEST_FILE_SPLIT = 4 << 20
 SMALLEST_TASK_BYTES = 64 << 10
+# Size estimates are of compressed files. Above this one, a broadcast's rows are counted as well.
+UNCOUNTED_BYTES = 1 << 20
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def has_few_rows(rows: DataFrame) -> bool:
+    """Whether rows that pass ``fits_broadcast`` are small in memory too, and not just on disk."""
+    return estimated_bytes(rows) <= UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS
+
+
 def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A short list, such as table names, as a local relation whose size the optimizer knows."""
     fields = StructType.fromDDL(schema)

@@ -42,10 +42,6 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-
-
 class Warehouse:
     """The databases named ``<prefix>_<layer>_<dataset>[_<yyyymmdd>]``, with files under ``root``.
 
@@ -224,13 +220,11 @@ class Warehouse:
     def _version_folder(self, table: Table) -> str | None:
         """The folder of a table that a warehouse wrote; None for views and hand-made tables."""
         details = self._describe(name) if (name := self._find(table)) else {}
-        return details["location"] if _VERSIONED in details.get("table_properties", ()) else None
+        return details["location"] if _VERSIONED in details.get("storage_properties", ()) else None
 
     def _register(self, name: str, schema: StructType, folder: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_column_list(schema)}) USING parquet "
-            f"LOCATION {_literal(folder)} TBLPROPERTIES ('{_VERSIONED}' = 'true')"
-        )
+        # Column names come from suppliers' files, so they must never pass through SQL text.
+        self.spark.catalog.createTable(name, folder, "parquet", schema, **{_VERSIONED: "true"})
 
     def _drop(self, name: str) -> None:
         kind = "VIEW" if self._describe(name)["type"] == "VIEW" else "TABLE"
@@ -252,7 +246,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
         elif self.spark.catalog.tableExists(successor):
             self._drop(successor)
-        same_columns = _column_list(self.spark.table(name).schema) == _column_list(schema)
+        same_columns = self.spark.table(name).schema.toNullable() == schema.toNullable()
         if same_columns and self._version_folder(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
         else:

@@ -68,7 +68,7 @@ class StackedTables:
             layer, day = table.namespace.layer, table.namespace.snapshot_date
             columns = stored.columns
             entries.append((table_id, table.dataset, layer, day, table.name, "TABLE", columns))
-            rows.append(stored.selectExpr(f"{table_id}L table_id", f"{pack_cells(columns)} cells"))
+            rows.append(pack_cells(stored).selectExpr(f"{table_id}L AS table_id", "cells"))
         spark = warehouse.spark
         return cls.of(
             metadata_frame(spark, entries, SCHEMAS["warehouse_tables"]),

@@ -40,6 +40,7 @@ def _landing_files(rng):
         *[("Latin.json", b'[{"A":"\xe9"}]'), ("Bom.json", '﻿[{"A":1}]'), ("Zero.json", "")],
         *[("Tail.json", '[{"A":1}] x'), ("One.json", '{"A":1}'), (".hidden", '[{"A":1}]')],
         ("d/Lé gende.v1.JSON", '[5,{"a`b":1,"":2,"x y,z":3,"A`B":4,"select":5},{"X Y,Z":6}]'),
+        ("${X}.json", '[{"${X}":1,"it\'s":2}]'),
     ]
     with warnings.catch_warnings(action="ignore"):
         twice = zipped(("Twice.json", '[{"Old":1}]'), ("Twice.json", '[{"New":2}]'))
@@ -114,7 +115,7 @@ def _warehouse(rng):
     ]
     entries += [
         ("QDB", "live", None, "RENAMED", "TABLE", ["OLD NAME"]),
-        ("QDB", "history", None, "RENAMED", "TABLE", ["NEW.NAME"]),
+        ("QDB", "history", None, "RENAMED", "TABLE", ["NEW.NAME ${X}"]),
         ("QDB", "snapshot", days[0], "RENAMED", "TABLE", ["OLDER"]),
         ("PADB", "history", None, "B_TEMP", "TABLE", ["PRODUCTID"]),
         ("PADB", "live", None, "BXTEMP", "TABLE", ["PRODUCTID", "BID"]),

@@ -11,7 +11,7 @@ from axleyard.scaling.graphs import connected_components, follow_chains
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import first_per_key, with_previous, with_total_before
 from axleyard.scaling.scratch import Scratch, shared_folder
-from axleyard.scaling.sizing import metadata_frame
+from axleyard.scaling.sizing import fits_broadcast, metadata_frame
 from tests.brute_force import components
 from tests.helpers import assert_same_rows, files_of, physical_plan
 
@@ -41,6 +41,13 @@ def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_lookup_that_is_only_small_on_disk_is_not_broadcast(spark, skewed):
+    with Scratch(spark) as scratch:
+        lookup = scratch.store(spark.range(3_000_000).selectExpr("id DIV 4 AS key"))
+        assert fits_broadcast(lookup)
+        assert "Broadcast" not in physical_plan(lookup_join(skewed, lookup, ["key"], "left"))
+
+
 def test_first_per_key_picks_before_it_shuffles(skewed):
     assert "Partial" in physical_plan(first_per_key(skewed, ["key"], ["id"]))
 
