@@ -47,7 +47,7 @@ def _matches(tables: VehicleTables, branch: Branch, columns: Sequence[str]) -> D
     configs = tables.view_of(branch).selectExpr("id AS config_id", "true AS resolved", *columns)
     match = f"struct(config_id AS {branch.config_key}, resolved, {', '.join(columns)})"
     return lookup_join(links, configs, ["config_id"], "left").selectExpr(
-        "vehicle_id AS vehicleid", "link_id", f"{match} AS {branch.name}"
+        "vehicle_id AS vehicleid", f"{match} AS {branch.name}"
     )
 
 
@@ -92,7 +92,7 @@ def _join_branches(
     # A fixed number, because adaptive execution would size the tasks by their small input.
     wide = sides[0].repartition(tasks, *keys)
     for side, branch in enumerate(branches, start=1):
-        wide = wide.join(sides[side].drop("link_id"), keys, "left")
+        wide = wide.join(sides[side], keys, "left")
         if cut := [vehicle for vehicle, ways in oversized.items() if ways[side] > 1]:
             # An empty part of a branch that was cut doesn't mean that the vehicle has no link.
             wide = wide.where(F.col(branch.name).isNotNull() | ~F.col("vehicleid").isin(cut))

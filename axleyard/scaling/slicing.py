@@ -31,7 +31,8 @@ def with_slices(
     """Put each row in one part of its side, and copy it to every ``slice`` that uses that part.
 
     Slices are numbered in mixed radix, so each combination of rows meets in exactly one of them.
-    Keys that aren't listed have the single slice 0.
+    Keys that aren't listed have the single slice 0. Rows are dealt to the parts in turn, which
+    spreads even exact copies, and are sorted first so that a retried task deals them the same way.
     """
     layouts = [
         (value, ways[side], math.prod(ways[:side]), math.prod(ways) // ways[side])
@@ -40,7 +41,9 @@ def with_slices(
     schema = f"{key} string, parts int, stride int, copies int"
     layout = metadata_frame(rows.sparkSession, layouts, schema)
     placed = rows.join(F.broadcast(layout), key, "left").fillna(1, ["parts", "stride", "copies"])
-    part = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("parts"))
+    if any(ways[side] > 1 for ways in ways_by_key.values()):
+        placed = placed.sortWithinPartitions(*rows.columns)
+    part = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.col("parts"))
     copied = placed.withColumn("part", part).selectExpr("*", "explode(sequence(0, copies - 1)) n")
     return copied.selectExpr(
         *rows.columns, "((n DIV stride) * parts + part) * stride + n % stride AS slice"

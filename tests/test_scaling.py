@@ -12,6 +12,7 @@ from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import first_per_key, with_previous, with_total_before
 from axleyard.scaling.scratch import Scratch, shared_folder
 from axleyard.scaling.sizing import fits_broadcast, metadata_frame
+from axleyard.scaling.slicing import with_slices
 from tests.brute_force import components
 from tests.helpers import assert_same_rows, files_of, physical_plan
 
@@ -52,6 +53,15 @@ def test_first_per_key_picks_before_it_shuffles(skewed):
     assert "Partial" in physical_plan(first_per_key(skewed, ["key"], ["id"]))
 
 
+def test_slices_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    def sliced(numbers):
+        rows = metadata_frame(spark, [("hot", n) for n in numbers], "key string, number int")
+        slices = with_slices(rows.coalesce(1), "key", {"hot": [4, 2]}, side=0)
+        return slices.repartition("key", "slice")
+
+    assert_same_rows(sliced(range(50)), sliced(random.Random(1).sample(range(50), 50)))
+
+
 def test_total_before_equals_a_window(skewed):
     rows = skewed.dropna().withColumn("id", F.col("id") - 100)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

@@ -40,15 +40,17 @@ def test_slicing_changes_no_row(tables, awkward_folder):
     assert_same_rows(sliced, run_sql(awkward_folder, FULL_VEHICLE)[1])
 
 
-def test_one_huge_vehicle_is_built_by_many_tasks(spark, tables, as_if_large):
+@pytest.mark.parametrize(("copies", "links_per_branch"), [(1, 50), (5_000, 2)])
+def test_one_huge_vehicle_is_built_by_many_tasks(
+    spark, tables, as_if_large, copies, links_per_branch
+):
     branches = ("bed", "body", "engine")
-    links = [(str(n), branch, "7", f"c{n}") for branch in branches for n in range(50)]
-    huge = replace(
-        tables, hub=frame(spark, "vehicles", [("7",)]), links=frame(spark, "vehicle_links", links)
-    )
-    wide = denormalise(huge, rows_per_slice=2_000).withColumn("task", F.spark_partition_id())
+    links = [(str(n), branch, "7", "same") for branch in branches for n in range(links_per_branch)]
+    hub = frame(spark, "vehicles", [("7",)] * copies).coalesce(1)
+    huge = replace(tables, hub=hub, links=frame(spark, "vehicle_links", links))
+    wide = denormalise(huge, rows_per_slice=500).withColumn("task", F.spark_partition_id())
     per_task = [row["count"] for row in wide.groupBy("task").count().collect()]
-    assert sum(per_task) == 50**3
+    assert sum(per_task) == copies * links_per_branch**3
     assert max(per_task) < sum(per_task) / 3
 
 
