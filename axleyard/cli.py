@@ -40,7 +40,10 @@ def _report(outcomes: Sequence[Outcome]) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the datasets' current archives, snapshot their live tables, then publish."""
     warehouse, landing = _warehouse(spark, options), scan_landing_folders(spark, options.landing)
-    return _report(refresh_several(warehouse, landing, options.datasets, options.run_date))
+    outcomes = refresh_several(
+        warehouse, landing, options.datasets, options.run_date, with_views=options.with_views
+    )
+    return _report(outcomes)
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -79,6 +82,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     refresh.add_argument("datasets", nargs="+", choices=DATASETS)
     refresh.add_argument("--landing", required=True, help="folder with a subfolder per dataset")
     refresh.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    refresh.add_argument("--with-views", action="store_true", help="rebuild the vehicle views too")
     refresh.set_defaults(command=_refresh)
 
     restore = commands.add_parser("restore", help=_restore.__doc__, parents=[stored])

@@ -17,6 +17,7 @@ from axleyard.sinks.audit import quarantine, save_report
 from axleyard.sinks.warehouse import Warehouse
 
 _CHUNK = ("file_name", "chunk_no")
+_CHUNK_PATH = r"/shelf=(\d+)/[^/]*c(\d+)\.txt\.gz$"
 
 
 def _assign_chunks(records: DataFrame, records_per_chunk: int, scratch: Scratch) -> DataFrame:
@@ -37,11 +38,10 @@ def _assign_chunks(records: DataFrame, records_per_chunk: int, scratch: Scratch)
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per chunk file with its ``shelf``, ``path`` and ``lines``."""
-    files = spark.read.schema("text string, shelf string").text(folder, wholetext=True)
-    lines = F.split(F.btrim("text", F.lit("\n")), "\n").alias("lines")
-    path = F.col("_metadata.file_path").alias("path")
-    return files.select(F.col("shelf").cast("int"), path, lines)
+    """One row per chunk file with its ``path`` and ``lines``."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    lines = F.split(F.btrim("value", F.lit("\n")), "\n").alias("lines")
+    return files.select(F.col("_metadata.file_path").alias("path"), lines)
 
 
 def _write_files(chunks: GroupedData, shelf: Column, folder: str) -> None:
@@ -57,17 +57,30 @@ def _write_files(chunks: GroupedData, shelf: Column, folder: str) -> None:
 
 
 def _list_files(chunks: GroupedData, shelf: Column, folder: str) -> DataFrame:
-    """Each chunk's range of record numbers, its ``path`` and the ``records`` found there."""
+    """Each chunk's range of record numbers, its ``path`` and the ``records`` found there.
+
+    The query fails if a file doesn't hold as many records as its chunk was given.
+    """
     ranges = chunks.agg(
-        F.min("record_no").alias("first_record_no"), F.max("record_no").alias("last_record_no")
+        F.min("record_no").alias("first_record_no"),
+        F.max("record_no").alias("last_record_no"),
+        (F.max("rank") - F.min("rank") + 1).alias("given"),
     )
     place = F.row_number().over(Window.partitionBy("shelf").orderBy(*_CHUNK)) - 1
     planned = ranges.withColumn("shelf", shelf).withColumn("place", place)
-    file_number = F.regexp_extract("path", r"c(\d+)\.txt\.gz$", 1).cast("int")
     found = _read_files(ranges.sparkSession, folder).select(
-        "shelf", file_number.alias("place"), "path", F.size("lines").cast("bigint").alias("records")
+        F.regexp_extract("path", _CHUNK_PATH, 1).cast("int").alias("shelf"),
+        F.regexp_extract("path", _CHUNK_PATH, 2).cast("int").alias("place"),
+        "path",
+        F.size("lines").cast("bigint").alias("records"),
+    )
+    complaint = F.format_string("chunk %d of %s was not written whole", "chunk_no", "file_name")
+    verified = F.when(F.col("records") == F.col("given"), F.col("records"))
+    return (
+        planned.join(found, ["shelf", "place"], "left")
+        .withColumn("records", verified.otherwise(F.raise_error(complaint)))
+        .drop("shelf", "place", "given")
     )
-    return planned.join(found, ["shelf", "place"], "left").drop("shelf", "place")
 
 
 def write_chunks(

@@ -15,6 +15,7 @@ from axleyard.datasets import LIVE, SNAPSHOT, VEHICLE_DATASET, Namespace, requir
 from axleyard.operators.archive_load import load_archives
 from axleyard.operators.publishing import publish_history
 from axleyard.operators.snapshots import take_snapshots
+from axleyard.operators.vehicle_views import loaded_base_tables, rebuild_views
 from axleyard.operators.wide_table import rebuild_wide_table
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.sizing import metadata_frame
@@ -39,12 +40,15 @@ def refresh(
     dataset: str,
     run_date: date,
     progress: Progress | None = None,
+    with_views: bool = False,
 ) -> list[Outcome]:
     """Load a dataset's current archives, snapshot its live tables, then publish its history.
 
     For the vehicle dataset, the wide table is then rebuilt from the new live tables and
-    published too. A table that fails is reported and the others go on, but nothing is published
-    without a complete snapshot. The outcomes are returned, and added to the audit table RUN_LOG.
+    published too; ``with_views`` first rebuilds the views that it reads from the loaded tables.
+
+    A table that fails is reported and the others go on, but nothing is published without a
+    complete snapshot. The outcomes are returned, and added to the audit table RUN_LOG.
 
     A run that was stopped can be started again with the same arguments. It skips a finished
     load, and the day's snapshot always holds what was live before that day's first publish.
@@ -62,6 +66,8 @@ def refresh(
         published = publish_history(warehouse, [dataset], progress)
         outcomes += published
         if dataset == VEHICLE_DATASET and not _failed(published):
+            if with_views:
+                outcomes += rebuild_views(warehouse, loaded_base_tables(warehouse))
             outcomes += _refresh_wide_table(warehouse, progress)
     warehouse.set_state(history, "")
     log = metadata_frame(warehouse.spark, map(astuple, outcomes), _OUTCOMES)
@@ -85,12 +91,13 @@ def refresh_several(
     datasets: Sequence[str],
     run_date: date,
     progress: Progress | None = None,
+    with_views: bool = False,
 ) -> list[Outcome]:
     """Refresh the datasets side by side; one that fails is reported and the others go on."""
 
     def attempt(dataset: str) -> list[Outcome]:
         try:
-            return refresh(warehouse, landing, dataset, run_date, progress)
+            return refresh(warehouse, landing, dataset, run_date, progress, with_views)
         except Exception as error:
             _log.exception("refresh failed for %s", dataset)
             return [Outcome(dataset, "refresh", None, f"{type(error).__name__}: {error}")]

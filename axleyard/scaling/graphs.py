@@ -53,24 +53,30 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ordered.distinct()
 
 
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's leader is whichever of itself and its neighbours comes first in a hash order."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("vote"))
-    return votes.groupBy("node").agg(F.min("vote")["node"].alias("leader"))
+def _elect_leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Each node's leader: its favourite neighbour or that one's favourite, whichever ranks first.
+
+    Nodes are ranked by a hash, and a node's favourite is its first-ranking neighbour.
+    """
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, via)")
+    ranked = F.struct(F.xxhash64(F.lit(seed), "via").alias("rank"), "via")
+    favourites = scratch.store(ends.groupBy("node").agg(F.min(ranked).alias("favourite")))
+    onward = favourites.selectExpr("node AS via", "favourite AS onward")
+    two_steps = lookup_join(favourites.select("*", "favourite.via"), onward, ["via"])
+    return scratch.store(two_steps.selectExpr("node", "least(favourite, onward).via AS leader"))
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` that an edge (``a``, ``b``) joins to another, its component's ``leader``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every pass merges nodes
-    into their leaders, so the graph shrinks by a constant factor whatever its shape, and no pass
-    has more edges than the one before. The merges are then resolved from last to first.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020), with leaders sought two
+    steps away. Every pass merges nodes into their leaders, so the graph shrinks whatever its shape
+    and never gains an edge. The merges are then resolved from last to first.
     """
     merges = []
     edges = scratch.store(_simple_edges(edges))
     for seed in count():
-        merges.append(scratch.store(_elect_leaders(edges, seed)))
+        merges.append(_elect_leaders(edges, seed, scratch))
         contracted = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges, remaining = scratch.store_counting(_simple_edges(contracted))
         if not remaining:

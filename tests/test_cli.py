@@ -1,10 +1,14 @@
 """The command line drives two releases from real landing folders."""
 
+import json
+
 import pytest
 
 from axleyard.cli import parse_arguments
 from axleyard.datasets import Namespace
-from tests.helpers import contents, zipped
+from axleyard.operators.vehicle_views import VIEWS
+from axleyard.vehicle_model import BRANCHES
+from tests.helpers import assert_same_rows, contents, zipped
 
 
 def command(spark, *arguments):
@@ -30,6 +34,19 @@ def test_refresh_restore_and_expire(spark, warehouse, tmp_path, capsys):
     assert not warehouse.namespaces("snapshot")
 
 
+def test_the_wide_table_is_built_from_base_tables_alone(spark, warehouse, tmp_path):
+    parts = [part for view in VIEWS.values() for part in (view.root, *view.lookups)]
+    columns = {part.table: part.stored_columns for part in parts}
+    columns |= {branch.bridge: ["VehicleID", branch.config_key] for branch in BRANCHES}
+    members = [(name, json.dumps([dict.fromkeys(keys, 1)])) for name, keys in columns.items()]
+    (tmp_path / "VCDB").mkdir()
+    (tmp_path / "VCDB/current.zip").write_bytes(zipped(*members))
+
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    assert command(spark, "refresh", "VCDB", "--with-views", "--landing", tmp_path, *place) == 0
+    assert_same_rows(spark.table(f"{warehouse.prefix}_live_vcdb.full_vehicle"), [("1",) * 97])
+
+
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):
     output = tmp_path / "result"
     assert command(spark, "query", "label_conflicts", awkward_folder, "--output", output) == 0

@@ -4,10 +4,12 @@ import gzip
 import json
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from axleyard.datasets import Namespace
+from axleyard.operators import chunking
 from axleyard.operators.archive_load import check_archives, load_archives
 from axleyard.operators.chunking import write_chunks
 from axleyard.operators.file_load import load_deliveries, read_delivery
@@ -164,6 +166,22 @@ def test_chunk_files_hold_exactly_their_records_in_order(spark, warehouse, awkwa
     assert found == [(key[0], json.loads(texts[key])) for key in sorted(texts.keys() - rejected)]
 
 
+def test_a_short_chunk_is_noticed_and_the_earlier_chunks_stay(spark, warehouse, monkeypatch):
+    def write_and_shorten(chunks, shelf, folder, write=chunking._write_files):
+        write(chunks, shelf, f"{folder}-whole")
+        for whole in Path(f"{folder}-whole").glob("*/*.gz"):
+            short = Path(folder, whole.parent.name, whole.name)
+            short.parent.mkdir(parents=True)
+            short.write_bytes(gzip.compress(b"{}\n"))
+
+    records = frame(spark, "staged_records", [("A.json", n, NOW, "{}") for n in range(3)])
+    earlier = write_chunks(warehouse, records).collect()
+    monkeypatch.setattr(chunking, "_write_files", write_and_shorten)
+    with pytest.raises(Exception, match="chunk 0 of A.json was not written whole"):
+        write_chunks(warehouse, records)
+    assert_same_rows(warehouse.read(SHARED.table("CHUNKS")), earlier)
+
+
 def test_values_that_fail_to_convert_are_kept_as_text(spark, warehouse):
     engines = spark.createDataFrame([("a", " 8 "), ("b", " 8+ "), ("c", "N/A")], ["id", "valves"])
     table = Namespace.history("VCDB").table("TYPED")
