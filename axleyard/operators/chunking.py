@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axleyard.functions.bitmaps import bit_of, bits_below, word_no
-from axleyard.operators.staged_load import rejects_of, with_validity
+from axleyard.operators.staged_load import StagedLoad, load_staged_files, rejects_of, with_validity
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import with_total_before
 from axleyard.scaling.scratch import Scratch
@@ -118,3 +118,19 @@ def read_chunks(chunks: DataFrame) -> DataFrame:
     files = lookup_join(_read_files(spark, listed.folder), chunks, ["path"])
     lines = files.select("*", F.posexplode("lines").alias("line_no", "record_text"))
     return lines.selectExpr("file_name", "first_record_no + line_no AS record_no", "record_text")
+
+
+def load_through_chunks(
+    warehouse: Warehouse, records: DataFrame, folder: str, records_per_chunk: int
+) -> StagedLoad:
+    """Like ``load_staged_files``, but files larger than a chunk are loaded from gzip chunks.
+
+    The chunks stay in the warehouse as those files' compressed copy.
+    """
+    with Scratch(warehouse.spark) as scratch:
+        sizes = records.groupBy("file_name").count()
+        large = scratch.store(sizes.where(F.col("count") > records_per_chunk))
+        of_large_files = lookup_join(records, large, ["file_name"], "left_semi")
+        chunked = read_chunks(write_chunks(warehouse, of_large_files, records_per_chunk))
+        others = lookup_join(records, large, ["file_name"], "left_anti").select(chunked.columns)
+        return load_staged_files(others.union(scratch.store(chunked)), folder)

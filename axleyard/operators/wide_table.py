@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.operators.fanout import match_counts
 from axleyard.operators.publishing import publish_tables
-from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.joins import balanced_left_join, lookup_join
 from axleyard.scaling.sizing import shuffle_partitions
 from axleyard.scaling.slicing import split_ways, with_slices
 from axleyard.sinks.table_jobs import Outcome, Progress, for_each_table
@@ -46,7 +46,7 @@ def _matches(tables: VehicleTables, branch: Branch, columns: Sequence[str]) -> D
     links = tables.links_of(branch.name).where("vehicle_id IS NOT NULL")
     configs = tables.view_of(branch).selectExpr("id AS config_id", "true AS resolved", *columns)
     match = f"struct(config_id AS {branch.config_key}, resolved, {', '.join(columns)})"
-    return lookup_join(links, configs, ["config_id"], "left").selectExpr(
+    return balanced_left_join(links, configs, ["config_id"]).selectExpr(
         "vehicle_id AS vehicleid", f"{match} AS {branch.name}"
     )
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axleyard.datasets import Namespace, Table
-from axleyard.operators.chunking import read_chunks, write_chunks
+from axleyard.operators.chunking import load_through_chunks, write_chunks
 from axleyard.operators.schemas import all_record_columns
 from axleyard.operators.staged_load import audit_load, load_staged_files, match_records, rejects_of
 from axleyard.operators.table_updates import append_files, merge_records
 from axleyard.scaling.joins import lookup_join
-from axleyard.scaling.scratch import Scratch, new_folder
+from axleyard.scaling.scratch import new_folder
 from axleyard.sinks.audit import quarantine
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.stacked import StackedTables
@@ -84,11 +84,7 @@ def split_compress_records(
     return chunks.select("file_name", "chunk_no", "records", "first_record_no", "last_record_no")
 
 
-def load_gzip_chunks(
-    spark: SparkSession, folder: str, records_per_chunk: int = 20_000
-) -> DataFrame:
-    """Cut the staged files into gzip chunks, and load their tables from those chunks alone."""
-    chunks = write_chunks(Warehouse.scratch(spark), _records(spark, folder), records_per_chunk)
-    with Scratch(spark) as scratch:
-        records = scratch.store(read_chunks(chunks))
-        return load_staged_files(records, new_folder(spark, "chunk-load")).rows
+def load_gzip_chunks(spark: SparkSession, folder: str, records_per_chunk: int = 1_000) -> DataFrame:
+    """Load all staged files, cutting the large ones into gzip chunks on the way."""
+    warehouse, target = Warehouse.scratch(spark), new_folder(spark, "chunk-load")
+    return load_through_chunks(warehouse, _records(spark, folder), target, records_per_chunk).rows

@@ -68,6 +68,23 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which either side may have hot keys.
+
+    A key that is hot on the right is certain to match, so for it the two sides swap roles.
+    """
+    keys = list(keys)
+    right = right.dropna(subset=keys)
+    hot = [] if fits_broadcast(right) else hot_key_hashes(right, keys)
+    if not hot:
+        return lookup_join(left, right, keys, "left")
+    is_hot = F.xxhash64(*keys).isin(hot)
+    # There are no more of these than MAX_HOT_KEYS.
+    hot_keys = F.broadcast(right.where(is_hot).select(*keys).distinct())
+    others = lookup_join(left.join(hot_keys, keys, "left_anti"), right.where(~is_hot), keys, "left")
+    return others.unionByName(lookup_join(right.where(is_hot), left.where(is_hot), keys))
+
+
 def flag_matches(facts: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a row of ``distinct_keys`` matches in all its columns."""
     marked = distinct_keys.withColumn(flag, F.lit(True))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from axleyard.scaling.folders import OwnFolders
 from axleyard.scaling.graphs import connected_components, follow_chains
-from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.joins import balanced_left_join, lookup_join
 from axleyard.scaling.ordering import first_per_key, with_previous, with_total_before
 from axleyard.scaling.scratch import Scratch, shared_folder
 from axleyard.scaling.sizing import fits_broadcast, metadata_frame
@@ -24,6 +24,11 @@ def skewed(spark):
     return spark.range(0, 6000, numPartitions=8).selectExpr("id", key)
 
 
+def most_rows_of_a_key_in_one_task(rows):
+    pieces = rows.withColumn("task", F.spark_partition_id()).groupBy("task", "key").count()
+    return pieces.agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, as_if_large, skewed, how):
     lookup = spark.range(3000).selectExpr("id DIV 2 AS key", "id AS found")
@@ -33,8 +38,14 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, skewed, how):
 def test_salted_join_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     joined = lookup_join(skewed, spark.range(3000).toDF("key"), ["key"], "left")
     assert "Broadcast" not in physical_plan(joined)
-    pieces = joined.withColumn("task", F.spark_partition_id()).groupBy("task", "key").count()
-    assert pieces.agg(F.max("count")).first()[0] <= 1000
+    assert most_rows_of_a_key_in_one_task(joined) <= 1000
+
+
+def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, as_if_large, skewed):
+    left = spark.range(12).selectExpr("nullif(id DIV 2, 5) AS key", "id AS link")
+    joined = balanced_left_join(left, skewed, ["key"])
+    assert_same_rows(joined, left.join(skewed, "key", "left"))
+    assert most_rows_of_a_key_in_one_task(joined) <= 2000
 
 
 def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(spark, skewed):
