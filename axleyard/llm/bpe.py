@@ -6,10 +6,12 @@ ones the leftmost, which is just what byte-level BPE does.
 """
 
 import base64
+import codecs
 import struct
 from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -26,14 +28,14 @@ from axleyard.llm.batches import map_slices, map_texts, offsets_of, to_lists
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # U+0100 to U+01FF are all letters, so SentencePiece gives none of them a meaning of its own.
-_LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
-_BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
-_REMEMBERED_PRE_TOKENS = 200_000
+_LETTER_OF_BYTE = "".join(map(chr, range(0x100, 0x200)))
+_BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(_LETTER_OF_BYTE)}
+_REMEMBERED_PRE_TOKENS = 400_000
 _LONGEST_REMEMBERED = 64
 
 
 def _spell(token: bytes) -> str:
-    return token.decode("latin-1").translate(_LETTER_OF_BYTE)
+    return codecs.charmap_decode(token, "strict", _LETTER_OF_BYTE)[0]
 
 
 def _varint(number: int) -> bytes:
@@ -80,6 +82,8 @@ class Tokenizer:
             raise ValueError("ranks must run from 0 without gaps or ties")
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte must be a token")
+        if regex.compile(pattern).groups:
+            raise ValueError("the pattern must have no capturing group")
         return cls(_serialise(ranks), pattern)
 
     @classmethod
@@ -111,7 +115,7 @@ class _Encoder(dict):
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._processor is None:
             self._processor = SentencePieceProcessor(model_proto=self._tokenizer.model)
-        split = regex.compile(self._tokenizer.pattern).findall
+        split = partial(regex.compile(self._tokenizer.pattern).findall, concurrent=False)
         packed = [b"".join(map(self.__getitem__, split(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return to_lists(ids, offsets_of([len(text) // ids.itemsize for text in packed]))

@@ -93,13 +93,19 @@ def fit_bradley_terry(winners: np.ndarray, losers: np.ndarray, ridge: float) ->
     weights, differences = np.zeros(FEATURES), winners - losers
     if not len(differences):
         return Ranker(weights, 0.0)
+
+    def loss(trial: np.ndarray) -> float:
+        return np.logaddexp(0, -differences @ trial).mean() + ridge / 2 * trial @ trial
+
     for _ in range(50):
         upsets = 0.5 - 0.5 * np.tanh(differences @ weights / 2)
         gradient = ridge * weights - upsets @ differences / len(differences)
         curvature = (differences.T * (upsets * (1 - upsets))) @ differences / len(differences)
         step = np.linalg.solve(curvature + ridge * np.eye(FEATURES), gradient)
+        while loss(weights - step) > loss(weights):
+            step /= 2
         weights -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     middle = (np.quantile(winners @ weights, 0.02) + np.quantile(losers @ weights, 0.98)) / 2
     return Ranker(weights, float(middle))
@@ -127,7 +133,7 @@ def preferences_from_labels(
 
 
 def fit_ranker(
-    docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-5
+    docs: DataFrame, preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1e-7
 ) -> Ranker:
     """Learn from at most ``max_pairs`` distinct pairs of ids, ``winner`` and ``loser``.
 
