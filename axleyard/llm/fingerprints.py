@@ -18,12 +18,9 @@ from axleyard.llm.tables import or_empty
 TABLES = 3
 # Cells per table in a fingerprint. Versions that differ in a few paragraphs need nothing else.
 BASE_WIDTH = 4
-_RETRY_WIDTHS = [BASE_WIDTH * 32**attempt for attempt in range(1, 9)]
-_PEELING_PASSES = 24
-
-
-def _indices(values: Column) -> Column:
-    return F.transform(values, lambda _, index: index)
+_RETRY_WIDTHS = [BASE_WIDTH * 32**attempt for attempt in range(1, 6)]
+_PEELING_PASSES = 12
+_INDEX_MASK = (1 << 32) - 1
 
 
 def _cell(place: Column, count: Column, digests: Column, checks: Column) -> Column:
@@ -50,27 +47,40 @@ def _add(a: Column, b: Column) -> Column:
     return _cell(a.place, a["count"] + b["count"], digests, checks)
 
 
+def _unless_empty(cell: Column) -> Column:
+    return F.when((cell["count"] != 0) | (cell.digests != 0) | (cell.checks != 0), cell)
+
+
 def _total(entries: Column) -> Column:
-    """Add up the entries of each place, and leave out the cells that come to nothing."""
+    """Add up the entries of each place, and leave out the cells that come to nothing.
 
-    def sum_runs(ordered: Column) -> Column:
-        def sum_run(first: Column, last: Column) -> Column:
-            rest = F.sequence(first + 1, last)
-            whole = F.aggregate(rest, ordered[first], lambda sum_, i: _add(sum_, ordered[i]))
-            return F.when(first == last, ordered[first]).otherwise(whole)
+    Entries are sorted as plain numbers, with the place in the upper half and the index below.
+    """
+
+    def sum_runs(listed: Column, keys: Column) -> Column:
+        def entry(key: Column) -> Column:
+            return listed[key.bitwiseAND(_INDEX_MASK).cast("int")]
 
-        def ends_run(index: Column) -> Column:
-            return ~F.get(ordered, index + 1).place.eqNullSafe(ordered[index].place)
+        def ends_run(key: Column, index: Column) -> Column:
+            return F.when(F.get(keys, index + 1) <= key.bitwiseOR(_INDEX_MASK), -1).otherwise(index)
+
+        def sum_run(before: Column, last: Column) -> Column:
+            others = F.transform(F.sequence(before + 1, last - 1), lambda i: entry(keys[i]))
+            whole = F.aggregate(others, entry(keys[last]), _add, _unless_empty)
+            return F.when(before + 1 == last, entry(keys[last])).otherwise(whole)
 
         return bind(
-            F.filter(_indices(ordered), ends_run),
+            F.array_remove(F.transform(keys, ends_run), -1),
             lambda lasts: F.transform(
-                lasts, lambda last, run: sum_run(F.coalesce(F.get(lasts, run - 1) + 1, run), last)
+                lasts, lambda last, run: sum_run(F.coalesce(F.get(lasts, run - 1), F.lit(-1)), last)
             ),
         )
 
-    cells = bind(F.sort_array(entries), sum_runs)
-    return F.filter(cells, lambda c: (c["count"] != 0) | (c.digests != 0) | (c.checks != 0))
+    def sort_and_sum(listed: Column) -> Column:
+        keys = F.transform(listed, lambda entry, index: F.shiftleft(entry.place, 32) + index)
+        return bind(F.sort_array(keys), lambda ordered: sum_runs(listed, ordered))
+
+    return F.array_compact(bind(entries, sort_and_sum))
 
 
 def _all_entries(digests: Column, count: int, width: Column) -> Column:
@@ -91,8 +101,8 @@ def subtract(old: Column, new: Column) -> Column:
 def peel(difference: Column, width: Column) -> Column:
     """The ``removed`` and ``added`` digests of a subtracted sketch; null if peeling gets stuck."""
 
-    def state(cells: Column, found: Column, moving: Column) -> Column:
-        return F.struct(cells.alias("cells"), found.alias("found"), moving.alias("moving"))
+    def state(cells: Column, found: Column) -> Column:
+        return F.struct(cells.alias("cells"), found.alias("found"))
 
     def singles(cells: Column) -> Column:
         pure = F.filter(cells, _holds_one_digest)
@@ -103,11 +113,11 @@ def peel(difference: Column, width: Column) -> Column:
             signed, lambda one: _entries(F.abs(one), -F.signum(one).cast("int"), width.cast("long"))
         )
         cells = _total(F.concat(now.cells, F.flatten(undo)))
-        return state(cells, F.concat(now.found, signed), F.size(signed) > 0)
+        return F.when(F.size(signed) > 0, state(cells, F.concat(now.found, signed)))
 
     def one_pass(now: Column, _: Column) -> Column:
         peeled = bind(singles(now.cells), lambda signed: take_out(now, signed))
-        return F.when(now.moving & (F.size(now.cells) > 0), peeled).otherwise(now)
+        return F.when(F.size(now.cells) > 0, peeled).otherwise(now)
 
     def outcome(end: Column) -> Column:
         removed = F.filter(end.found, lambda one: one > 0)
@@ -115,7 +125,7 @@ def peel(difference: Column, width: Column) -> Column:
         both = F.struct(F.sort_array(removed).alias("removed"), F.sort_array(added).alias("added"))
         return F.when(F.size(end.cells) == 0, both)
 
-    start = state(difference, longs([]), F.lit(True))
+    start = state(difference, longs([]))
     return F.aggregate(longs(range(_PEELING_PASSES)), start, one_pass, outcome)
 
 
