@@ -11,13 +11,15 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from axleyard import plans
-from axleyard.datasets import DATASETS
+from axleyard.datasets import DATASETS, Namespace
+from axleyard.operators.archive_load import Route, load_folders
 from axleyard.operators.refresh import refresh_several
 from axleyard.operators.snapshots import expire_snapshots, restore_snapshot
 from axleyard.session import build_session
 from axleyard.sinks.table_jobs import Outcome
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.landing import scan_landing_folders
+from axleyard.sources.storage import require_folder
 
 QUERIES = {
     name: plan
@@ -46,6 +48,17 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return _report(outcomes)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load one folder into a history namespace of any name, and count its files by outcome."""
+    target = Namespace.history(options.into or options.dataset)
+    route = Route(require_folder(options.folder), target)
+    files = load_folders(_warehouse(spark, options), {options.dataset: route})
+    statuses = files.select("file_name", "status").distinct()
+    counts = dict(statuses.groupBy("status").count().collect())
+    print(*(f"{count} {status}" for status, count in sorted(counts.items())), sep="\n")
+    return int("damaged" in counts)
+
+
 def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
     """Replace a dataset's live tables by those of a dated snapshot."""
     outcomes = restore_snapshot(_warehouse(spark, options), options.dataset, options.day)
@@ -85,6 +98,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     refresh.add_argument("--with-views", action="store_true", help="rebuild the vehicle views too")
     refresh.set_defaults(command=_refresh)
 
+    load = commands.add_parser("load", help=_load.__doc__, parents=[stored])
+    load.add_argument("dataset", choices=DATASETS)
+    load.add_argument("folder")
+    load.add_argument("--into", help="name of the namespace; by default, the dataset's")
+    load.set_defaults(command=_load)
+
     restore = commands.add_parser("restore", help=_restore.__doc__, parents=[stored])
     restore.add_argument("dataset", choices=DATASETS)
     restore.add_argument("day", type=date.fromisoformat)

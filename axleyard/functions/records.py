@@ -19,14 +19,14 @@ def _upper_keys(entries: Column) -> Column:
     return F.transform(F.map_keys(entries), lambda key: F.upper(key))
 
 
-def decode_record(text: Column) -> Column:
+def decode_record(text: Column, any_vast: bool = True) -> Column:
     """The record that a JSON object holds; null for any other text."""
 
     def fold(entries: Column) -> Column:
         names, values = F.reverse(_upper_keys(entries)), F.reverse(F.map_values(entries))
         return F.when(entries.isNotNull(), F.struct(names.alias("names"), values.alias("values")))
 
-    return let(json_entries(text), fold)
+    return let(json_entries(text, any_vast), fold)
 
 
 def with_record(rows: DataFrame) -> DataFrame:

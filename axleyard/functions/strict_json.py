@@ -7,15 +7,19 @@
 * It passes fractions through a double, which turns 12345678.25 into 1.234567825E7.
 * It drops the quotes of a string in an array, so ``"12"`` and ``12`` look alike.
 
-Such fractions and strings cross the parser in a marked box and are unboxed afterwards.
+Such fractions and strings, and ``-0``, cross the parser in a marked box and are unboxed afterwards.
+Texts that are too large for the parser are left to ``vast_json``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from secrets import token_hex
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.functions.evaluation import let
+from axleyard.functions import vast_json
+from axleyard.functions.evaluation import let, with_computed
 
 _WHITE_SPACE = " \t\n\r"
 _STRICT = {
@@ -26,12 +30,13 @@ _STRICT = {
 # The kind of a JSON value by its first character; any other value is a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
-_MARK = "axleyard-verbatim"
+# Drawn anew in every process and never stored, so that no delivered text can contain it.
+_MARK = f"m{token_hex(10)}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_MAY_HOLD_FRACTION = r"\d[.eE]"
+_MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 # Each pattern skips whole tokens from the end of its last match, so it never starts in a string.
-_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})'
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)({_NUMBER})'
 _NEXT_STRING_IN_ARRAY = rf'\G((?:[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?+)*+)({_STRING})'
 
 
@@ -60,9 +65,14 @@ def _parse(text: Column, data_type: str) -> Column:
     return let(parsed, if_whole)
 
 
+def _if_vast(text: Column) -> Column:
+    return F.when(vast_json.may_be_vast(text), text)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is a JSON object; cheaper than decoding it, and never null."""
-    return _parse(text, "struct<unused: string>").isNotNull()
+    is_vast_object = vast_json.entries(_if_vast(text)).isNotNull()
+    return _parse(text, "struct<unused: string>").isNotNull() | is_vast_object
 
 
 def kind_of_element(element: Column) -> Column:
@@ -77,27 +87,32 @@ def json_kind(text: Column) -> Column:
     is_value = (trimmed == "null") | _parse(text, "string").isNotNull()
     return (
         F.when(text.isNull() | (trimmed == ""), "missing")
-        .when(is_value, kind_of_element(trimmed))
+        .when(is_value | vast_json.is_value(_if_vast(text)), kind_of_element(trimmed))
         .otherwise("malformed")
     )
 
 
-def json_entries(text: Column) -> Column:
+def json_entries(text: Column, any_vast: bool = True) -> Column:
     """A JSON object as a map of text, with repeated keys kept in written order; else null.
 
     Strings are decoded and JSON null is null. Other values become their JSON text, without white
-    space between tokens and with every digit as it was written.
+    space between tokens and with every digit as it was written. A caller who knows that no text
+    ``may_be_vast`` can say so, which keeps Python out of the plan.
     """
     entries = "map<string, string>"
     boxed = _parse(_box_fractions(text), entries)
     exact = F.transform_values(boxed, lambda _key, value: _unbox(value))
-    return F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(_parse(text, entries))
+    parsed = F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(_parse(text, entries))
+    return F.coalesce(parsed, vast_json.entries(_if_vast(text))) if any_vast else parsed
 
 
-def json_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as JSON text; null for anything but an array."""
+def with_elements(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the elements of a JSON array, each as JSON text; null for anything but an array."""
     strings = _box_strings_in_arrays(text)
     boxed = F.when(text.rlike(_MAY_HOLD_FRACTION), _box_fractions(strings)).otherwise(strings)
     parsed = _parse(boxed, "array<string>")
     elements = F.transform(parsed, lambda element: F.coalesce(_unbox(element), F.lit("null")))
-    return F.when(text.rlike(r"\A\s*+\["), elements)
+    is_bracketed = text.rlike(r"\A\s*+\[")
+    refused = F.when(F.col(name).isNull() & is_bracketed, _if_vast(text))
+    tried = with_computed(rows, name, F.when(is_bracketed, elements))
+    return with_computed(tried, name, F.coalesce(name, vast_json.elements(refused)))

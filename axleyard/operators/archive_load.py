@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from axleyard.datasets import DATASETS, HISTORY, LIVE, Namespace, Table
@@ -12,13 +14,20 @@ from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import base_name, table_name_of
 from axleyard.functions.records import decode_record, matched_columns
 from axleyard.scaling.jobs import side_by_side
-from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.joins import flag_matches, lookup_join
 from axleyard.scaling.scratch import Scratch
+from axleyard.scaling.sizing import metadata_frame
 from axleyard.sinks.audit import SHARED, quarantine, save_report
-from axleyard.sinks.table_jobs import Outcome, Progress, collect_table_list, for_each_table
+from axleyard.sinks.table_jobs import (
+    Outcome,
+    Progress,
+    collect_table_list,
+    for_each_table,
+    raise_on_failure,
+)
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.archives import MEMBER_KEY, UnpackedArchives, inspect_members, list_archives
-from axleyard.sources.landing import current_archives
+from axleyard.sources.landing import current_archives, route_files, scan_landing_folders
 from axleyard.sources.stacked import TABLE_KEY, StackedTables
 
 _ARCHIVE = ("file_id", "dataset", "file_name")
@@ -35,16 +44,48 @@ def _with_verdicts(members: DataFrame) -> DataFrame:
     return compared.withColumn("status", status).drop("base_name", "last")
 
 
-def _table_columns(members: DataFrame) -> dict[Table, list[str]]:
-    """Each table takes its columns from the first record of its first chunk."""
-    first_chunk = F.min_by("column_names", F.struct(*MEMBER_KEY))
-    tables = members.where(F.col("status") == "loadable").groupBy(*TABLE_KEY).agg(first_chunk)
+def _table_layouts(members: DataFrame, targets: Mapping[str, Namespace]) -> dict[Table, Row]:
+    """Each table takes its ``column_names`` from the first record of its first chunk."""
+    first_chunk = F.min_by("column_names", F.struct(*MEMBER_KEY)).alias("column_names")
+    tables = members.where(F.col("status") == "loadable").groupBy(*TABLE_KEY)
+    layouts = tables.agg(first_chunk, F.bool_or("any_vast").alias("any_vast"))
     return {
-        Namespace.history(dataset).table(table_name): columns
-        for dataset, table_name, columns in sorted(collect_table_list(tables))
+        targets[layout.dataset].table(layout.table_name): layout
+        for layout in sorted(collect_table_list(layouts))
     }
 
 
+def _load(
+    warehouse: Warehouse,
+    landing: DataFrame,
+    targets: Mapping[str, Namespace],
+    progress: Progress | None,
+    audit: Namespace,
+    scratch: Scratch,
+) -> tuple[list[Outcome], DataFrame]:
+    """Load each dataset into its namespace, and give the outcomes and the archives' members."""
+    unpacked = UnpackedArchives.stage(current_archives(landing, list(targets)), scratch)
+    members = scratch.store(_with_verdicts(unpacked.members()))
+    skipped = members.where(~F.col("status").isin("loadable", "folder"))
+    counted = unpacked.without(skipped, scratch)
+    layouts = _table_layouts(members, targets)
+    record = cache(partial(decode_record, F.col("record_text")))
+
+    def load(table: Table) -> None:
+        layout = layouts[table]
+        texts = counted.records_of(layout.dataset, table.name)
+        records = with_computed(texts, "record", record(layout.any_vast))
+        warehouse.replace(table, records.select(*matched_columns(layout.column_names)).distinct())
+
+    files = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")
+    jobs = [
+        lambda: quarantine(warehouse, "SKIPPED_FILES", files, audit),
+        lambda: quarantine(warehouse, "SKIPPED_ELEMENTS", counted.strays(), audit),
+        lambda: for_each_table(warehouse, "load", layouts, load, progress),
+    ]
+    return side_by_side(warehouse.spark, jobs)[-1], members
+
+
 def load_archives(
     warehouse: Warehouse,
     landing: DataFrame,
@@ -62,25 +103,55 @@ def load_archives(
     The archives are unpacked once. Each table's job then reads only its own records, in splits
     that no longer depend on how large an archive was.
     """
+    targets = {dataset: Namespace.history(dataset) for dataset in datasets}
     with Scratch(warehouse.spark) as scratch:
-        unpacked = UnpackedArchives.stage(current_archives(landing, datasets), scratch)
-        members = scratch.store(_with_verdicts(unpacked.members()))
-        skipped = members.where(~F.col("status").isin("loadable", "folder"))
-        counted = unpacked.without(skipped, scratch)
-        columns = _table_columns(members)
-        record = decode_record(F.col("record_text"))
-
-        def load(table: Table) -> None:
-            records = with_computed(counted.records_of(table.dataset, table.name), "record", record)
-            warehouse.replace(table, records.select(*matched_columns(columns[table])).distinct())
-
-        files = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")
-        jobs = [
-            lambda: quarantine(warehouse, "SKIPPED_FILES", files, audit),
-            lambda: quarantine(warehouse, "SKIPPED_ELEMENTS", counted.strays(), audit),
-            lambda: for_each_table(warehouse, "load", columns, load, progress),
-        ]
-        return side_by_side(warehouse.spark, jobs)[-1]
+        return _load(warehouse, landing, targets, progress, audit, scratch)[0]
+
+
+@dataclass(frozen=True)
+class Route:
+    """Where a dataset's files land, and the namespace that its tables are loaded into."""
+
+    folder: str
+    namespace: Namespace
+
+
+def load_folders(warehouse: Warehouse, routes: Mapping[str, Route]) -> DataFrame:
+    """Load each keyword's folder as ``load_archives`` does, taking archives in order of name.
+
+    Returns the audit table LANDED_FILES, with a row for each file and table that it fed: how many
+    ``objects`` it gave, and the ``table_rows`` of the written table. Any other file has one row,
+    whose ``status`` is 'ignored' (by its name), 'damaged' (or unreadable) or 'unused'.
+    """
+    targets = {dataset: route.namespace for dataset, route in routes.items()}
+    if len(set(targets.values())) < len(targets):
+        raise ValueError("every dataset needs a namespace of its own")
+    spark, folders = warehouse.spark, {dataset: route.folder for dataset, route in routes.items()}
+    landing = scan_landing_folders(spark, folders, by_name=True)
+    with Scratch(spark) as scratch:
+        outcomes, members = _load(warehouse, landing, targets, None, SHARED, scratch)
+        raise_on_failure(outcomes)
+
+        def size(table: Table, layout: Row) -> tuple[str, str, int]:
+            return layout.dataset, table.name, warehouse.read(table).count()
+
+        counts = [partial(size, *pair) for pair in _table_layouts(members, targets).items()]
+        schema = "dataset string, table_name string, table_rows bigint"
+        sizes = metadata_frame(spark, side_by_side(spark, counts), schema)
+        chunks = members.where(F.col("status") == "loadable").groupBy("file_id", *TABLE_KEY)
+        fed = lookup_join(chunks.agg(F.sum("objects").alias("objects")), sizes, TABLE_KEY)
+        bad = members.where(F.col("member_no").isNull()).select("file_id")
+        status = (
+            F.when(F.col("decision") != "selected", "ignored")
+            .when(F.col("is_bad"), "damaged")
+            .when(F.col("table_name").isNull(), "unused")
+            .otherwise("loaded")
+        )
+        files = flag_matches(route_files(landing), bad, "is_bad")
+        account = files.join(fed, ["file_id", "dataset"], "left").select(
+            "dataset", "file_name", "table_name", status.alias("status"), "objects", "table_rows"
+        )
+        return save_report(warehouse, "LANDED_FILES", account)
 
 
 def _quarantine_bad_archives(warehouse: Warehouse, statuses: DataFrame) -> None:

@@ -7,9 +7,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from axleyard.functions.bitmaps import bit_of, bits_below, word_no
-from axleyard.operators.staged_load import StagedLoad, load_staged_files, rejects_of, with_validity
-from axleyard.scaling.joins import lookup_join
+from axleyard.functions.bitmaps import WORD_BITS, bit_of, bits_below, word_no
+from axleyard.operators.staged_load import (
+    RECORD_KEY,
+    StagedLoad,
+    describe_rejects,
+    load_staged_files,
+    with_validity,
+)
+from axleyard.scaling.joins import flag_matches, lookup_join
 from axleyard.scaling.ordering import with_total_before
 from axleyard.scaling.scratch import Scratch
 from axleyard.scaling.sizing import metadata_frame, shuffle_partitions, spread
@@ -20,21 +26,36 @@ _CHUNK = ("file_name", "chunk_no")
 _CHUNK_PATH = r"/shelf=(\d+)/[^/]*c(\d+)\.txt\.gz$"
 
 
-def _assign_chunks(records: DataFrame, records_per_chunk: int, scratch: Scratch) -> DataFrame:
-    """The records that are JSON objects, with their ``chunk_no``.
+def _validated(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the records with ``is_object``, and add those that aren't to REJECTED_RECORDS."""
+    texts = spread(records.select(*RECORD_KEY, "record_text"))
+    validated = scratch.store(with_validity(texts))
+    quarantine(warehouse, "REJECTED_RECORDS", describe_rejects(validated.where("NOT is_object")))
+    return validated
 
-    A record's rank in its file is the number of kept records below it. That is read off bitmaps
-    of the record numbers, so no file has to be sorted, and copies get the same rank.
-    """
-    objects = with_validity(spread(records)).where("is_object")
+
+def _bitmaps(objects: DataFrame, scratch: Scratch) -> DataFrame:
+    """The record numbers as words of bits, each with the count of its file's records before it."""
     kept = F.bit_or(bit_of("record_no")).alias("kept")
     words = scratch.store(objects.groupBy("file_name", word_no("record_no")).agg(kept))
-    words = scratch.store(with_total_before(words, ["file_name"], "word_no", F.bit_count("kept")))
-    placed = lookup_join(records.select("*", word_no("record_no")), words, ["file_name", "word_no"])
-    ranked = placed.where(F.col("kept").bitwiseAND(bit_of("record_no")) != 0).withColumn(
-        "rank", F.col("total_before") + bits_below("kept", "record_no")
-    )
-    return ranked.withColumn("chunk_no", F.expr(f"rank DIV {records_per_chunk}"))
+    return scratch.store(with_total_before(words, ["file_name"], "word_no", F.bit_count("kept")))
+
+
+def _numbers_in(words: DataFrame) -> DataFrame:
+    """Each word once for every ``record_no`` that it holds."""
+    every = f"explode(sequence(word_no * {WORD_BITS}, word_no * {WORD_BITS} + {WORD_BITS - 1}))"
+    numbered = words.withColumn("record_no", F.expr(every))
+    return numbered.where(F.col("kept").bitwiseAND(bit_of("record_no")) != 0)
+
+
+def _by_chunk(placed: DataFrame, records_per_chunk: int) -> GroupedData:
+    """Group records that have their word of the bitmap.
+
+    A record's rank in its file is the number of kept records below it. That is read off the word,
+    so no file has to be sorted, and copies get the same rank.
+    """
+    ranked = placed.withColumn("rank", F.col("total_before") + bits_below("kept", "record_no"))
+    return ranked.withColumn("chunk_no", F.expr(f"rank DIV {records_per_chunk}")).groupBy(*_CHUNK)
 
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +71,8 @@ def _write_files(chunks: GroupedData, shelf: Column, folder: str) -> None:
     line = F.regexp_replace("record_text", "[\r\n]", " ").alias("line")
     lines = F.sort_array(F.collect_set(F.struct("record_no", line)))["line"]
     texts = chunks.agg(F.array_join(lines, "\n").alias("text")).withColumn("shelf", shelf)
-    tasks = shuffle_partitions(texts.sparkSession)
-    in_order = texts.repartitionById(tasks, "shelf").sortWithinPartitions("shelf", *_CHUNK)
+    # A shelf is a partition of the shuffle that grouped the chunks, so one task holds all of it.
+    in_order = texts.sortWithinPartitions("shelf", *_CHUNK)
     writer = in_order.select("shelf", "text").write.partitionBy("shelf")
     writer.option("maxRecordsPerFile", 1).text(folder, compression="gzip")
 
@@ -83,6 +104,18 @@ def _list_files(chunks: GroupedData, shelf: Column, folder: str) -> DataFrame:
     )
 
 
+def _chunk(warehouse: Warehouse, objects: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    if size < 1:
+        raise ValueError("a chunk must hold at least one record")
+    folder = warehouse.folder(f"chunks/{uuid4().hex}")
+    shelf = F.pmod(F.hash(*_CHUNK), shuffle_partitions(warehouse.spark))
+    words = _bitmaps(objects, scratch)
+    placed = lookup_join(objects.select("*", word_no("record_no")), words, ["file_name", "word_no"])
+    _write_files(_by_chunk(placed, size), shelf, folder)
+    listed = _list_files(_by_chunk(_numbers_in(words), size), shelf, folder)
+    return save_report(warehouse, "CHUNKS", listed.withColumn("folder", F.lit(folder)))
+
+
 def write_chunks(
     warehouse: Warehouse, records: DataFrame, records_per_chunk: int = 500
 ) -> DataFrame:
@@ -95,16 +128,9 @@ def write_chunks(
     Chunks are dealt onto one *shelf*, a subfolder, per shuffle partition, which keeps the listing
     cheap however many there are.
     """
-    if records_per_chunk < 1:
-        raise ValueError("a chunk must hold at least one record")
-    folder = warehouse.folder(f"chunks/{uuid4().hex}")
-    shelf = F.pmod(F.hash(*_CHUNK), shuffle_partitions(warehouse.spark))
-    quarantine(warehouse, "REJECTED_RECORDS", rejects_of(records))
     with Scratch(warehouse.spark) as scratch:
-        chunks = _assign_chunks(records, records_per_chunk, scratch).groupBy(*_CHUNK)
-        _write_files(chunks, shelf, folder)
-        listed = _list_files(chunks, shelf, folder).withColumn("folder", F.lit(folder))
-        return save_report(warehouse, "CHUNKS", listed)
+        objects = _validated(warehouse, records, scratch).where("is_object")
+        return _chunk(warehouse, objects, records_per_chunk, scratch)
 
 
 def read_chunks(chunks: DataFrame) -> DataFrame:
@@ -125,12 +151,16 @@ def load_through_chunks(
 ) -> StagedLoad:
     """Like ``load_staged_files``, but files larger than a chunk are loaded from gzip chunks.
 
-    The chunks stay in the warehouse as those files' compressed copy.
+    The chunks stay in the warehouse as those files' compressed copy. Whatever a file's size, its
+    bad records are in both ``skipped`` and REJECTED_RECORDS, under their original numbers.
     """
     with Scratch(warehouse.spark) as scratch:
-        sizes = records.groupBy("file_name").count()
-        large = scratch.store(sizes.where(F.col("count") > records_per_chunk))
-        of_large_files = lookup_join(records, large, ["file_name"], "left_semi")
-        chunked = read_chunks(write_chunks(warehouse, of_large_files, records_per_chunk))
-        others = lookup_join(records, large, ["file_name"], "left_anti").select(chunked.columns)
-        return load_staged_files(others.union(scratch.store(chunked)), folder)
+        validated = _validated(warehouse, records, scratch)
+        sizes = validated.groupBy("file_name").count()
+        large = scratch.store(sizes.where(F.col("count") > records_per_chunk).drop("count"))
+        flagged = flag_matches(validated, large, "is_large")
+        is_chunked = F.col("is_large") & F.col("is_object")
+        chunks = _chunk(warehouse, flagged.where(is_chunked), records_per_chunk, scratch)
+        chunked = scratch.store(read_chunks(chunks))
+        others = flagged.where(~is_chunked).select(chunked.columns)
+        return load_staged_files(others.union(chunked), folder)

@@ -95,7 +95,10 @@ def infer_types(stack: StackedTables) -> DataFrame:
         .otherwise("string")
     )
     scale = F.max(F.when(own_type == "decimal", F.length(F.substring_index("value", ".", -1))))
-    precision = scale + _INTEGER_DIGITS
+    whole_digits = F.max(F.length(F.regexp_extract("value", "^-?0?([0-9]*)", 1)))
+    # Where it fits, there is room for the larger values of later releases.
+    roomy = F.least(scale + _INTEGER_DIGITS, F.lit(_DECIMAL_DIGITS))
+    precision = F.greatest(scale + whole_digits, roomy)
     data_type = (
         F.when(inferred != "decimal", inferred)
         .when(precision <= _DECIMAL_DIGITS, F.format_string("decimal(%d,%d)", precision, scale))

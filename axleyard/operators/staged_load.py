@@ -52,7 +52,11 @@ def reject_reason() -> Column:
 
 def rejects_of(records: DataFrame) -> DataFrame:
     """The records that a load skips, once each, with their table and the reason."""
-    rejected = with_validity(spread(records)).where("NOT is_object")
+    return describe_rejects(with_validity(spread(records)).where("NOT is_object"))
+
+
+def describe_rejects(rejected: DataFrame) -> DataFrame:
+    """What ``rejects_of`` gives, for records that are already known not to be objects."""
     once_each = rejected.select(*RECORD_KEY, "record_text").distinct()
     table_name = table_name_of("file_name").alias("table_name")
     return once_each.select(*RECORD_KEY, table_name, reject_reason(), "record_text")
@@ -97,12 +101,33 @@ def _outcomes(records: DataFrame, file_columns: DataFrame) -> DataFrame:
     )
 
 
+def _table_folder(table_name: Column) -> Column:
+    """A folder name for any table name, however long or odd: its plain start and its digest."""
+    start = F.regexp_extract(table_name, r"^\w{0,32}", 0)
+    return F.concat_ws("-", F.lit("t"), start, F.md5(table_name))
+
+
 @dataclass(frozen=True)
 class StagedLoad:
-    """The stored result of a load; a filter on ``table_name`` reads only that table's files."""
+    """The stored result of a load, in one folder per outcome and table."""
 
-    rows: DataFrame
-    skipped: DataFrame
+    stored: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The loaded rows of all files."""
+        loaded = self.stored.where("outcome = 'loaded'")
+        return loaded.select("file_name", "table_name", "column_names", "cells")
+
+    @property
+    def skipped(self) -> DataFrame:
+        """What ``rejects_of`` gives."""
+        skipped = self.stored.where("outcome = 'skipped'")
+        return skipped.select(*RECORD_KEY, "table_name", reject_reason(), "record_text")
+
+    def table(self, name: str) -> DataFrame:
+        """The loaded rows of one table, read without touching the files of the others."""
+        return StagedLoad(self.stored.where(F.col("table") == _table_folder(F.lit(name)))).rows
 
 
 def load_staged_files(records: DataFrame, folder: str) -> StagedLoad:
@@ -114,19 +139,11 @@ def load_staged_files(records: DataFrame, folder: str) -> StagedLoad:
     with Scratch(records.sparkSession) as scratch:
         outcomes = _outcomes(records, _file_columns(records, scratch)).distinct()
         outcome = F.when(F.col("is_loaded"), "loaded").otherwise("skipped")
-        # The prefix and the encoding give every table name a folder name, even the empty one.
-        table = F.concat(F.lit("t-"), F.url_encode(table_name_of("file_name")))
-        placed = outcomes.withColumns({"outcome": outcome, "table": table}).drop("is_loaded")
-        stored = store(placed, folder, "outcome", "table")
-    stored = stored.withColumn("table_name", F.url_decode(F.substr("table", F.lit(3))))
-    return StagedLoad(
-        stored.where("outcome = 'loaded'").select(
-            "file_name", "table_name", "column_names", "cells"
-        ),
-        stored.where("outcome = 'skipped'").select(
-            *RECORD_KEY, "table_name", reject_reason(), "record_text"
-        ),
-    )
+        name = table_name_of("file_name")
+        places = {"table_name": name, "outcome": outcome, "table": _table_folder(name)}
+        # Without this, every task would write a small file for every table.
+        placed = outcomes.withColumns(places).hint("rebalance", "outcome", "table")
+        return StagedLoad(store(placed.drop("is_loaded"), folder, "outcome", "table"))
 
 
 def audit_load(warehouse: Warehouse, records: DataFrame) -> DataFrame:

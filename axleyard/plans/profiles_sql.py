@@ -57,13 +57,15 @@ TYPED_LIVE_TABLES = f"""
 WITH {_CELLS},
 measured AS (
     SELECT dataset, table_name, column_name, count(val) AS filled,
-        max(length(split_part(trim(val, ' '), '.', 2))) AS places
+        max(length(split_part(trim(val, ' '), '.', 2))) AS places,
+        max(length(ltrim(split_part(val, '.', 1), ' -0').rtrim(' '))) AS whole_digits
     FROM live_values GROUP BY ALL
 )
 SELECT dataset, table_name, column_name,
     CASE WHEN inferred_type IN ('boolean', 'bigint', 'date') THEN inferred_type
-        WHEN inferred_type = 'decimal' AND places <= 20
-        THEN printf('decimal(%d,%d)', 18 + places, places) ELSE 'string' END AS data_type,
+        WHEN inferred_type = 'decimal' AND whole_digits + places <= 38
+        THEN printf('decimal(%d,%d)', least(18 + places, 38), places)
+        ELSE 'string' END AS data_type,
     if(data_type = 'string', filled, value_count) AS filled_cells
 FROM measured JOIN ({COLUMN_TYPE_INFERENCE}) USING (dataset, table_name, column_name)
 """

@@ -20,6 +20,12 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(glob) or ())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _file_system(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def last_part(path: str) -> str:
     """The name of the file or folder that a path ends in."""
     return path.rstrip("/").rsplit("/", 1)[-1]
@@ -35,6 +41,9 @@ class OwnFolders:
         self._spark = spark
         self._paths: dict[str, str] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._paths
+
     def new(self, parent: str) -> str:
         """A path below ``parent`` with a random name."""
         name = uuid4().hex

@@ -41,8 +41,8 @@ def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session's shuffles start with."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def task_count(rows: DataFrame) -> int:

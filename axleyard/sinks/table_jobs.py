@@ -13,9 +13,6 @@ from axleyard.datasets import Table
 from axleyard.scaling.jobs import side_by_side
 from axleyard.sinks.warehouse import Warehouse
 
-# More tables than this in one job means that file names are being mistaken for table names.
-MAX_TABLES = 50_000
-
 _log = logging.getLogger(__name__)
 
 
@@ -58,11 +55,8 @@ def raise_on_failure(outcomes: Iterable[Outcome]) -> None:
 
 
 def collect_table_list(tables: DataFrame) -> list[Row]:
-    """Fetch a list with one row per catalog table, refusing one beyond ``MAX_TABLES``."""
-    rows = tables.coalesce(1).take(MAX_TABLES + 1)
-    if len(rows) > MAX_TABLES:
-        raise ValueError(f"refusing to work on more than {MAX_TABLES} tables in one job")
-    return rows
+    """Fetch a list with one row per catalog table; the catalog bounds its length."""
+    return tables.collect()
 
 
 def for_each_table(

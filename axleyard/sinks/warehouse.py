@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from datetime import datetime
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +23,27 @@ from axleyard.scaling.scratch import new_folder
 
 _VERSIONED = "axleyard.versioned"
 _STATE = "axleyard.state"
+_NAME = "axleyard.name"
 _SUCCESSOR = "__next"
+# Metastores allow 128 characters in a name, and file systems 255.
+_LONGEST_IDENTIFIER = 120
+_SHORTENED = "h__"
 
 
 def to_identifier(name: str) -> str:
-    """A catalog identifier for any name; one that isn't plain upper case is hex-encoded."""
-    if re.fullmatch(r"[A-Z0-9]+(_[A-Z0-9]+)*", name):
-        return name.lower()
-    return f"x__{name.encode().hex()}"
+    """A catalog identifier and folder name for any name.
+
+    One that isn't plain upper case is hex-encoded, and a long one shortened to a digest.
+    """
+    is_plain = re.fullmatch(r"[A-Z0-9]+(_[A-Z0-9]+)*", name)
+    identifier = name.lower() if is_plain else f"x__{name.encode().hex()}"
+    if len(identifier) <= _LONGEST_IDENTIFIER:
+        return identifier
+    return f"{_SHORTENED}{identifier[:32]}_{sha256(name.encode()).hexdigest()}"
 
 
 def from_identifier(identifier: str) -> str:
-    """The inverse of ``to_identifier``."""
+    """The inverse of ``to_identifier``, for a name that wasn't shortened."""
     encoded = re.fullmatch(r"x__((?:[0-9a-f]{2})*)", identifier)
     return bytes.fromhex(encoded[1]).decode() if encoded else identifier.upper()
 
@@ -115,7 +125,7 @@ class Warehouse:
             return []
         listed = {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {database}").collect()}
         listed -= {row.viewName for row in self.spark.sql(f"SHOW VIEWS IN {database}").collect()}
-        names = {from_identifier(name.removesuffix(_SUCCESSOR)) for name in listed}
+        names = {self._name_of(database, identifier) for identifier in listed}
         return [namespace.table(name) for name in sorted(names)]
 
     def exists(self, table: Table) -> bool:
@@ -136,20 +146,14 @@ class Warehouse:
             raise FileExistsError(f"{self.sql_name(table)} already exists")
         folder = self._write_version(table, rows)
         self.ensure(table.namespace)
-        self._register(self.sql_name(table), rows.schema, folder)
+        self._register(table, rows.schema, folder)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by position.
 
-        A table that shares its files with its live or history twin gets files of its own first.
+        This writes a whole new version, so that readers see all of the new rows or none.
         """
-        layers = (Namespace.live(table.dataset), Namespace.history(table.dataset))
-        twins = [layer.table(table.name) for layer in layers if layer != table.namespace]
-        folder = self._version_folder(table)
-        if folder and folder in map(self._version_folder, twins):
-            self.replace(table, self.read(table).union(rows))
-        else:
-            rows.write.insertInto(self._find(table) or self.sql_name(table))
+        self.replace(table, self.read(table).union(rows))
 
     def mirror(self, source: Table, target: Table) -> None:
         """Give ``target`` the columns and rows of ``source``, sharing its files where possible."""
@@ -175,6 +179,11 @@ class Warehouse:
         if name := self._find(table):
             self._drop(name)
 
+    def folder_left_behind(self, table: Table) -> str | None:
+        """The folder that would outlast a snapshot table because an earlier run wrote it."""
+        folder = self._version_folder(table)
+        return None if folder is None or last_part(folder) in self._folders else folder
+
     def drop_snapshot(self, snapshot: Namespace) -> None:
         """Drop a snapshot's tables and namespace, and delete the files that this object wrote.
 
@@ -222,9 +231,17 @@ class Warehouse:
         details = self._describe(name) if (name := self._find(table)) else {}
         return details["location"] if _VERSIONED in details.get("storage_properties", ()) else None
 
-    def _register(self, name: str, schema: StructType, folder: str) -> None:
+    def _name_of(self, database: str, identifier: str) -> str:
+        if not identifier.startswith(_SHORTENED):
+            return from_identifier(identifier.removesuffix(_SUCCESSOR))
+        details = self._describe(f"{database}.{quoted(identifier)}")
+        return bytes.fromhex(details["storage_properties"][_NAME]).decode()
+
+    def _register(self, table: Table, schema: StructType, folder: str, suffix: str = "") -> None:
+        name = self.sql_name(table, suffix)
+        properties = {_VERSIONED: "true", _NAME: table.name.encode().hex()}
         # Column names come from suppliers' files, so they must never pass through SQL text.
-        self.spark.catalog.createTable(name, folder, "parquet", schema, **{_VERSIONED: "true"})
+        self.spark.catalog.createTable(name, folder, "parquet", schema, **properties)
 
     def _drop(self, name: str) -> None:
         kind = "VIEW" if self._describe(name)["type"] == "VIEW" else "TABLE"
@@ -240,7 +257,7 @@ class Warehouse:
         found = self._find(table)
         if found is None:
             self.ensure(table.namespace)
-            self._register(name, schema, folder)
+            self._register(table, schema, folder)
             return
         if found == successor:
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
@@ -250,6 +267,6 @@ class Warehouse:
         if same_columns and self._version_folder(table):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
         else:
-            self._register(successor, schema, folder)
+            self._register(table, schema, folder, _SUCCESSOR)
             self._drop(name)
             self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")

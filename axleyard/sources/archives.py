@@ -9,13 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axleyard.functions.paths import table_name_of
+from axleyard.functions.vast_json import may_be_vast
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import fits_broadcast, spread, task_count
+from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions, spread, task_count
 from axleyard.sources.json_files import array_status, is_object_element, split_arrays
 from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
 
@@ -27,7 +28,16 @@ _MEMBER_FIELDS = "status string, member_no int, member_name string"
 _ELEMENT_ORIGIN = ("dataset", "table_name", *MEMBER_KEY)
 _ELEMENT = ("element_no", "record_text")
 _MEMBER_DETAILS = ("file_name", "modified_at", "member_name", "status")
-_BLOCK_SUMMARY = ("first_element", "elements", "objects", "column_names")
+_BLOCK_SUMMARY = ("first_element", "elements", "objects", "column_names", "any_vast")
+
+
+def _shared_out(archives: DataFrame) -> tuple[DataFrame, int]:
+    """The archives spread over tasks, and how many tasks their blocks are worth."""
+    if "path" not in archives.columns:
+        return spread(archives, _FEW_ARCHIVES_BYTES), task_count(archives)
+    # The size of a listing says nothing about that of its files.
+    tasks = shuffle_partitions(archives.sparkSession)
+    return archives.repartition(tasks), tasks
 
 
 def list_archives(archives: DataFrame) -> DataFrame:
@@ -37,17 +47,17 @@ def list_archives(archives: DataFrame) -> DataFrame:
     ``member_name``, ``size_bytes`` and ``sha256`` instead.
     """
     fields = f"{_MEMBER_FIELDS}, size_bytes bigint, sha256 string"
-    return expand(spread(archives, _FEW_ARCHIVES_BYTES), member_digests, fields)
+    return expand(_shared_out(archives)[0], member_digests, fields)
 
 
 def _split_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
     read = partial(member_blocks, block_bytes=block_bytes)
     fields = f"{_MEMBER_FIELDS}, first_element bigint, block binary"
-    blocks = expand(spread(archives, _FEW_ARCHIVES_BYTES), read, fields)
-    balanced = blocks.repartition(task_count(archives), *MEMBER_KEY, "first_element")
+    archives, tasks = _shared_out(archives)
+    balanced = expand(archives, read, fields).repartition(tasks, *MEMBER_KEY, "first_element")
     body = F.try_validate_utf8(F.col("block").cast("string"))
     named = balanced.withColumns({"body": body, "table_name": table_name_of("member_name")})
-    return split_arrays(named)
+    return split_arrays(named).withColumn("any_vast", F.exists("texts", may_be_vast))
 
 
 def _members_of(blocks: DataFrame) -> DataFrame:
@@ -59,7 +69,16 @@ def _members_of(blocks: DataFrame) -> DataFrame:
         F.sum("elements").alias("elements"),
         F.sum("objects").alias("objects"),
         F.min_by("column_names", with_objects).alias("column_names"),
+        F.bool_or("any_vast").alias("any_vast"),
+    )
+    # Of an archive that turned out to be damaged, only the row that says so remains.
+    archive = Window.partitionBy("file_id")
+    verdicts = members.select(
+        "*",
+        F.max("status").over(archive).alias("verdict"),
+        F.max("member_no").over(archive).alias("last_member_no"),
     )
+    members = verdicts.where("status <=> verdict").drop("verdict")
     own_status = (
         F.when(F.col("member_name").endswith("/"), "folder")
         .when(F.col("is_sound"), array_status())
@@ -122,7 +141,9 @@ class UnpackedArchives:
 
     def without(self, members: DataFrame, scratch: Scratch) -> UnpackedArchives:
         """The same archives, less the elements of some of their ``members``."""
-        keys = members.where(F.col("elements") > 0).select(*MEMBER_KEY)
+        numbers = "if(member_no IS NULL, sequence(0, last_member_no), array(member_no))"
+        staged = members.where("elements > 0 OR member_no IS NULL")
+        keys = staged.selectExpr("file_id", f"explode({numbers}) AS member_no")
         return replace(self, excluded=keys if fits_broadcast(keys) else scratch.store(keys))
 
     def strays(self) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.functions.evaluation import let, with_computed
+from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import table_name_of
 from axleyard.functions.records import column_names_of
-from axleyard.functions.strict_json import json_elements, json_entries, json_kind, kind_of_element
+from axleyard.functions.strict_json import json_entries, json_kind, kind_of_element, with_elements
 from axleyard.scaling.sizing import spread
 
 UNREADABLE = ("missing", "malformed", "not_array")
@@ -24,16 +24,14 @@ def split_arrays(files: DataFrame) -> DataFrame:
 
     The columns are those of the first object. All four are null unless ``body`` is a strict array.
     """
-
-    def summary(objects: Column) -> Column:
-        return F.struct(
-            F.array_size("texts").cast("bigint").alias("elements"),
-            F.array_size(objects).cast("bigint").alias("objects"),
-            column_names_of(F.get(objects, 0)).alias("column_names"),
-        )
-
-    split = with_computed(files, "texts", json_elements(F.col("body")))
-    return split.select("*", F.inline(F.array(let(F.filter("texts", is_object_element), summary))))
+    objects = F.filter("texts", is_object_element)
+    counted = with_elements(files, "texts", F.col("body")).select(
+        "*",
+        F.array_size("texts").cast("bigint").alias("elements"),
+        F.array_size(objects).cast("bigint").alias("objects"),
+    )
+    first = with_computed(counted, "column_names", F.get(objects, 0))
+    return with_computed(first, "column_names", column_names_of(F.col("column_names")))
 
 
 def array_status() -> Column:
@@ -47,10 +45,11 @@ def array_status() -> Column:
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Split each file, and add its ``table_name`` and a ``status`` that says if it can load."""
+    unsplit = F.when(F.col("texts").isNull(), F.col("body"))
     status = (
         F.when(F.col("body").isNull(), "missing")
         .when(F.col("texts").isNotNull(), array_status())
-        .when(json_kind(F.col("body")).isin("missing", "malformed"), "malformed")
+        .when(json_kind(unsplit).isin("missing", "malformed"), "malformed")
         .otherwise("not_array")
     )
     details = {"table_name": table_name_of("file_path"), "status": status}
@@ -70,7 +69,7 @@ def each_element(split: DataFrame, *columns: str) -> DataFrame:
 
 def describe_elements(files: DataFrame) -> DataFrame:
     """Strip each file's outer array: one row per element, with its kind and an object's keys."""
-    split = with_computed(spread(files), "texts", json_elements(F.col("body")))
+    split = with_elements(spread(files), "texts", F.col("body"))
     element = F.col("record_text")
     keys = F.array_distinct(F.map_keys(json_entries(element)))
     return each_element(split, "file_id").select(

@@ -1,42 +1,52 @@
 """Landing folders: what lies in them, and which of it is a current archive.
 
 A *landing* DataFrame has ``file_id``, ``dataset``, ``file_name``, ``modified_at`` and ``content``.
-``file_id`` identifies a file and orders the files; it may have any sortable type.
+``file_id`` identifies a file and orders the files; it may have any sortable type. For real folders,
+``path`` and ``file_bytes`` stand in for ``content``, and the task that needs a file opens it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axleyard.datasets import DATASETS, require_dataset
-from axleyard.functions.paths import base_name, without_extension
+from axleyard.functions.paths import without_extension
+from axleyard.scaling.sizing import metadata_frame
+from axleyard.sources.storage import LISTING, Arrivals, list_files, require_folder
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+def scan_landing_folders(
+    spark: SparkSession,
+    folders: str | Mapping[str, str],
+    streaming: bool = False,
+    by_name: bool = False,
+) -> DataFrame:
+    """List every file, whatever its name or size, that lies directly in a dataset's folder.
 
-def scan_landing_folders(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """Read the zip files that lie directly in ``<root>/<keyword>/``, for every dataset.
-
-    Files are ordered by modification time, then name. Filters on dataset and name are applied
-    to the listing, so other files are never opened. Spark passes over a file without bytes and
-    refuses one above 2 GB; the size of the unpacked members isn't limited.
+    ``folders`` maps keywords to folders, or is an existing root with a subfolder per keyword. Files
+    are ordered by modification time and then name, or ``by_name`` alone. A stream takes a file
+    that has changed for a new one.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    files = reader.schema(_BINARY_FILE).load(
-        f"{root.rstrip('/')}/{{{','.join(DATASETS)}}}", pathGlobFilter="*.zip"
-    )
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    dataset = F.element_at(F.split(path, "/"), -2)
-    moment = F.lpad(F.unix_micros("modificationTime").cast("string"), 19, "0")
+    if isinstance(folders, str):
+        root = require_folder(folders).rstrip("/")
+        folders = {dataset: f"{root}/{dataset}" for dataset in DATASETS}
+    if streaming:
+        spark.dataSource.register(Arrivals)
+        files = spark.readStream.load(format=Arrivals.name(), folders=json.dumps(dict(folders)))
+    else:
+        files = metadata_frame(spark, list_files(folders), LISTING)
+    moment = [] if by_name else [F.lpad(F.col("micros").cast("string"), 19, "0")]
     return files.select(
-        F.concat_ws("/", moment, dataset, base_name(path)).alias("file_id"),
-        dataset.alias("dataset"),
-        base_name(path).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+        F.concat_ws("/", *moment, "dataset", "file_name").alias("file_id"),
+        "dataset",
+        "file_name",
+        F.timestamp_micros("micros").cast("timestamp_ntz").alias("modified_at"),
+        "path",
+        "file_bytes",
     )
 
 
@@ -53,6 +63,7 @@ def _decision() -> Column:
 
 def route_files(landing: DataFrame) -> DataFrame:
     """Say for every file whether it is a current archive and, if it isn't, why."""
+    size = F.col("file_bytes") if "path" in landing.columns else F.octet_length("content")
     return landing.withColumn("decision", _decision()).select(
         "file_id",
         "dataset",
@@ -61,7 +72,7 @@ def route_files(landing: DataFrame) -> DataFrame:
         F.when(F.col("decision") == "selected", without_extension("file_name")).alias(
             "unpack_folder"
         ),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        size.cast("bigint").alias("size_bytes"),
     )
 
 

@@ -24,11 +24,12 @@ def _all_text(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} string" for column in columns)
 
 
+_LANDED = (
+    "file_id bigint, dataset string, file_name string, modified_at timestamp_ntz, content binary"
+)
 SCHEMAS = {
-    "landing_files": (
-        "file_id bigint, dataset string, file_name string, modified_at timestamp_ntz, "
-        "content binary"
-    ),
+    "landing_files": _LANDED,
+    "vehicle_base_files": _LANDED,
     "json_files": (
         "file_id bigint, delivery_id bigint, dataset string, file_path string, "
         "received_at timestamp_ntz, body string"
@@ -64,6 +65,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_all_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing files and, after them, those with the base tables of the vehicle views."""
+    first, second = (
+        read_table(spark, folder, name).withColumn(
+            "file_id", F.struct(F.lit(place).alias("listing"), "file_id")
+        )
+        for place, name in enumerate(["landing_files", "vehicle_base_files"])
+    )
+    return first.union(second)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -14,30 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from axleyard.sources.storage import locate
+
 # Tasks carry this module's code with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
 _BYTES_PER_BATCH = 8 << 20
 _ROWS_PER_BATCH = 2_000
+# An archive is given as its bytes, or as the path of its file.
+Source = bytes | str | None
 
 
-def _open_checked(content: bytes | None) -> tuple[str, zipfile.ZipFile | None]:
-    """'ok' and the archive if every member unpacks and passes its checksum."""
-    if content is None:
-        return "missing", None
+def _reading(source: Source, read: Callable[[zipfile.ZipFile], Iterator[dict]]) -> Iterator[dict]:
+    """The rows that ``read`` makes of an archive as far as it gets, then one with a ``status``."""
+    if source is None:
+        yield {"status": "missing"}
+        return
+    system, path = locate(source) if isinstance(source, str) else (None, None)
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in archive.infolist():
-            with archive.open(member) as stream:
-                while stream.read(BLOCK_BYTES):
-                    continue
+        with system.open_input_file(path) if system else io.BytesIO(source) as file:
+            yield from read(zipfile.ZipFile(file))
     except MemoryError:
         raise
+    except FileNotFoundError:
+        yield {"status": "missing"}
     except Exception:
         # Each compression method has error types of its own, and a bad header can cause any.
-        return "damaged", None
-    return "ok", archive
+        yield {"status": "damaged"}
+    else:
+        yield {"status": "ok"}
 
 
 def _outer_commas(text: bytes) -> np.ndarray:
@@ -70,42 +76,50 @@ def cut_array(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]
     yield first_element, text
 
 
-def member_digests(content: bytes | None) -> Iterator[dict]:
-    """A row with the archive's ``status``, then one per member with its size and SHA-256."""
-    status, archive = _open_checked(content)
-    yield {"status": status}
-    for number, member in enumerate(archive.infolist() if archive else ()):
-        with archive.open(member) as stream:
-            digest = hashlib.file_digest(stream, "sha256").hexdigest()
-        yield {
-            "member_no": number,
-            "member_name": member.orig_filename,
-            "size_bytes": member.file_size,
-            "sha256": digest,
-        }
-
-
-def member_blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:
-    """One row per block of each member, or a single row with the ``status`` of a bad archive."""
-    status, archive = _open_checked(content)
-    if archive is None:
-        yield {"status": status}
-    for number, member in enumerate(archive.infolist() if archive else ()):
-        with archive.open(member) as stream:
-            for first_element, block in cut_array(stream, block_bytes):
+def member_digests(source: Source) -> Iterator[dict]:
+    """A row with the archive's ``status`` and, if it is intact, each member's size and SHA-256."""
+
+    def digests(archive: zipfile.ZipFile) -> Iterator[dict]:
+        for number, member in enumerate(archive.infolist()):
+            with archive.open(member) as stream:
                 yield {
                     "member_no": number,
                     "member_name": member.orig_filename,
-                    "first_element": first_element,
-                    "block": block,
+                    "size_bytes": member.file_size,
+                    "sha256": hashlib.file_digest(stream, "sha256").hexdigest(),
                 }
 
+    *members, verdict = _reading(source, digests)
+    return iter([verdict, *members] if verdict["status"] == "ok" else [verdict])
+
+
+def member_blocks(source: Source, block_bytes: int) -> Iterator[dict]:
+    """One row per block of each member. A bad archive's rows end in one with its ``status``.
+
+    Every member is unpacked only once, so damage may come to light after blocks have been given.
+    """
+
+    def blocks(archive: zipfile.ZipFile) -> Iterator[dict]:
+        for number, member in enumerate(archive.infolist()):
+            with archive.open(member) as stream:
+                for first_element, block in cut_array(stream, block_bytes):
+                    yield {
+                        "member_no": number,
+                        "member_name": member.orig_filename,
+                        "first_element": first_element,
+                        "block": block,
+                    }
+                # The checksum is tested at the end, also of a member that is plainly no array.
+                while stream.read(BLOCK_BYTES):
+                    continue
+
+    return (row for row in _reading(source, blocks) if row.get("status") != "ok")
+
 
-def expand(
-    archives: DataFrame, read: Callable[[bytes | None], Iterator[dict]], fields: str
-) -> DataFrame:
-    """Give each archive the rows that ``read`` makes of its content, keeping its other columns."""
-    kept, added = archives.drop("content").schema, StructType.fromDDL(fields)
+def expand(archives: DataFrame, read: Callable[[Source], Iterator[dict]], fields: str) -> DataFrame:
+    """Give each archive the rows that ``read`` makes of it, keeping the columns that name it."""
+    source = "path" if "path" in archives.columns else "content"
+    kept, added = archives.drop(source, "file_bytes").schema, StructType.fromDDL(fields)
     added_in_arrow = to_arrow_schema(added)
 
     def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
@@ -116,7 +130,7 @@ def expand(
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, rows, size = [], [], 0
-            for origin, content in enumerate(batch.column("content")):
+            for origin, content in enumerate(batch.column(source)):
                 for row in read(content.as_py()):
                     origins.append(origin)
                     rows.append(row)

@@ -47,6 +47,15 @@ def test_the_wide_table_is_built_from_base_tables_alone(spark, warehouse, tmp_pa
     assert_same_rows(spark.table(f"{warehouse.prefix}_live_vcdb.full_vehicle"), [("1",) * 97])
 
 
+def test_a_folder_loads_into_a_chosen_namespace(spark, warehouse, tmp_path, capsys):
+    (tmp_path / "current.zip").write_bytes(zipped(("Note.json", '[{"X":1}]')))
+    (tmp_path / "cut_current.zip").write_bytes(b"")
+    place = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    assert command(spark, "load", "QDB", tmp_path, "--into", "TRIAL", *place) == 1
+    assert capsys.readouterr().out == "1 damaged\n1 loaded\n"
+    assert contents(warehouse, Namespace.history("TRIAL")) == {"NOTE": [("1",)]}
+
+
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):
     output = tmp_path / "result"
     assert command(spark, "query", "label_conflicts", awkward_folder, "--output", output) == 0

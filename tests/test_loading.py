@@ -10,12 +10,18 @@ import pytest
 
 from axleyard.datasets import Namespace
 from axleyard.operators import chunking
-from axleyard.operators.archive_load import check_archives, load_archives
-from axleyard.operators.chunking import write_chunks
-from axleyard.operators.file_load import load_deliveries, read_delivery
-from axleyard.operators.staged_load import load_staged_files, rejects_of
+from axleyard.operators.archive_load import (
+    Route,
+    check_archives,
+    list_members,
+    load_archives,
+    load_folders,
+)
+from axleyard.operators.chunking import load_through_chunks, write_chunks
+from axleyard.operators.file_load import check_files, load_deliveries, read_delivery
+from axleyard.operators.staged_load import audit_load, load_staged_files, rejects_of
 from axleyard.operators.table_updates import merge_records
-from axleyard.operators.typed_tables import COUNT, write_typed_table
+from axleyard.operators.typed_tables import COUNT, type_live_tables, write_typed_table
 from axleyard.scaling.scratch import Scratch
 from axleyard.sinks.audit import SHARED, quarantine
 from axleyard.sources.archives import UnpackedArchives
@@ -25,6 +31,7 @@ from axleyard.streaming.archives import ArchiveIntake
 from tests.helpers import (
     assert_same_rows,
     contents,
+    files_of,
     frame,
     landing_frame,
     physical_plan,
@@ -35,6 +42,8 @@ from tests.helpers import (
 )
 
 NOW = datetime(2026, 7, 1)
+# Spark's own reader would refuse every archive under this setting.
+SMALL_FILES_ONLY = {"spark.sql.sources.binaryFile.maxLength": "10"}
 
 
 @pytest.fixture
@@ -44,6 +53,10 @@ def landing_root(tmp_path):
         "QDB/z current.zip": zipped(("A.json", '[{"X":"first"}]')),
         "QDB/a Current+1%.zip": zipped(("A.json", '[{"X":"resent"}]')),
         "PADB/current.zip": zipped(("B.json", '[{"X":"other"}]')),
+        "PADB/_current.zip": zipped(("B.1.json", '[{"X":"underscore"},{"X":"other"}]')),
+        "PADB/.current [1]:{2}.zip": zipped(("C.json", '[{"X":"dot"}]'), ("B.2.json", "[]")),
+        "PADB/empty_current.zip": b"",
+        "PADB/notes_current.zip": zipped(("notes.txt", "none")),
     }
     for name in ("QDB/old.zip", "QDB/current.ZIP", "QDB/sub/current.zip", "BRANDS/current.zip"):
         files[name] = bytes(1000)
@@ -59,16 +72,93 @@ def test_archives_load_from_real_folders(spark, warehouse, landing_root):
     landing = scan_landing_folders(spark, landing_root)
     chosen = current_archives(landing, ["QDB"]).select("file_name")
     assert_same_rows(chosen, [("z current.zip",), ("a Current+1%.zip",)])
-    # Opening any of the larger files, which aren't current archives, would now fail.
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "999"}):
-        load_archives(warehouse, landing, ["QDB"])
+    with settings(spark, SMALL_FILES_ONLY):
+        load_archives(warehouse, landing)
     assert contents(warehouse, Namespace.history("QDB")) == {"A": [("resent",)]}
+    hidden_too = {"B": [("other",), ("underscore",)], "C": [("dot",)]}
+    assert contents(warehouse, Namespace.history("PADB")) == hidden_too
+    skipped = warehouse.read(SHARED.table("SKIPPED_FILES")).select("file_name", "status")
+    expected = [("empty_current.zip", "damaged"), ("notes_current.zip", "malformed")]
+    expected += [("z current.zip", "superseded"), (".current [1]:{2}.zip", "empty")]
+    assert_same_rows(skipped, expected)
+
+
+def test_bad_and_vanished_archives_are_quarantined_by_a_listing(spark, warehouse, landing_root):
+    landing = scan_landing_folders(spark, landing_root)
+    Path(landing_root, "QDB/z current.zip").unlink()
+    assert list_members(warehouse, landing).count() == 6
+    bad = warehouse.read(SHARED.table("BAD_ARCHIVES")).select("file_name", "status")
+    assert_same_rows(bad, [("empty_current.zip", "damaged"), ("z current.zip", "missing")])
+    with pytest.raises(FileNotFoundError):
+        scan_landing_folders(spark, f"{landing_root}/mistyped")
+
+
+def test_any_folder_loads_into_any_namespace(warehouse, landing_root):
+    target = Namespace.history("Trial run")
+    account = load_folders(warehouse, {"VCDB": Route(f"{landing_root}/QDB", target)})
+    assert contents(warehouse, target) == {"A": [("first",)]}
+    unfed = [("a Current+1%.zip", "unused"), ("old.zip", "ignored"), ("current.ZIP", "ignored")]
+    expected = [("VCDB", name, None, status, None, None) for name, status in unfed]
+    assert_same_rows(account, [("VCDB", "z current.zip", "A", "loaded", 1, 1), *expected])
+
+
+def test_damage_in_the_last_member_withdraws_the_whole_archive(spark, warehouse):
+    # Made up for the test, and altered on purpose so that the last checksum fails.
+    spoiled = zipped(("A.2.json", '[{"X":2},0]'), ("z.txt", "sound")).replace(b"sound", b"wrong")
+    intact = zipped(("A.1.json", '[{"X":1}]'))
+    load_archives(warehouse, landing_frame(spark, ("QDB", intact), ("QDB", spoiled)))
+    assert contents(warehouse, Namespace.history("QDB")) == {"A": [("1",)]}
+    damaged = (1, "QDB", "current-1.zip", None, None, "damaged")
+    assert contents(warehouse, SHARED) == {"SKIPPED_ELEMENTS": [], "SKIPPED_FILES": [damaged]}
+
+
+def test_values_beyond_the_parsers_limits_load_unchanged(spark, warehouse, tmp_path):
+    values = ["s" * 21_000_000, "9" * 1_001, "[" * 1_001 + "]" * 1_001, "beside a long key"]
+    texts = [json.dumps({"v": values[0]}), *(f'{{"v":{value}}}' for value in values[1:3])]
+    texts.append(json.dumps({"k" * 60_000: 0, "v": values[3]}))
+    body, expected = f"[{','.join(texts)}]", sorted(values)
+
+    def first_cells(rows):
+        return sorted(row.cells[0] for row in rows.collect())
+
+    staged = [("A.json", n, NOW, text) for n, text in enumerate([*texts, values[1], texts[2][:-2]])]
+    records = frame(spark, "staged_records", staged)
+    load = load_staged_files(records, str(tmp_path / "load"))
+    assert first_cells(load.rows) == expected
+    for rejects in (load.skipped, rejects_of(records)):
+        reasons = rejects.select("record_no", "reason")
+        assert_same_rows(reasons, [(4, "not_object"), (5, "malformed")])
+    assert_same_rows(audit_load(warehouse, records).select("rejected", "loaded"), [(2, 4)])
+    files = frame(spark, "json_files", [(1, 1, "QDB", "A.json", NOW, body)])
+    assert first_cells(load_deliveries(warehouse, files)) == expected
+    load_archives(warehouse, landing_frame(spark, ("QDB", zipped(("A.json", body)))))
+    assert contents(warehouse, Namespace.history("QDB")) == {"A": list(zip(expected))}
+
+
+def test_long_and_foreign_names_load_both_ways(spark, warehouse, tmp_path):
+    names = ["表" * 100, "A-" * 200, "A-" * 200 + "B", "B" * 300]
+    members = [(f"{name}.json", f'[{{"X":{n}}}]') for n, name in enumerate(names)]
+    load_archives(warehouse, landing_frame(spark, ("QDB", zipped(*members))))
+    expected = {name: [(str(n),)] for n, name in enumerate(names)}
+    assert contents(warehouse, Namespace.history("QDB")) == expected
+    records = frame(spark, "staged_records", [(path, 0, NOW, body[1:-1]) for path, body in members])
+    load = load_staged_files(records, str(tmp_path / "load"))
+    assert {row.table_name: [tuple(row.cells)] for row in load.rows.collect()} == expected
 
 
 def test_archives_stream_from_real_folders(spark, landing_root, tmp_path):
+    job = ArchiveIntake(spark, str(tmp_path / "job"))
     source = scan_landing_folders(spark, landing_root, streaming=True)
-    totals = ArchiveIntake(spark, str(tmp_path / "job")).catch_up(source)
-    assert_same_rows(totals.select("table_name", "archives"), [("A", 2), ("B", 1)])
+    with settings(spark, SMALL_FILES_ONLY):
+        totals = job.catch_up(source).select("table_name", "archives")
+    assert_same_rows(totals, [("A", 2), ("B", 2), ("C", 1)])
+    late = Path(landing_root, "QDB/_late_current.zip")
+    late.write_bytes(zipped(("A.1.json", '[{"X":"late"}]')))
+    os.utime(late, (1, 1))
+    totals = job.catch_up(source).select("table_name", "archives")
+    assert_same_rows(totals, [("A", 3), ("B", 2), ("C", 1)])
+    damaged = job.skipped_files.read().where("status = 'damaged'")
+    assert_same_rows(damaged.select("file_name"), [("empty_current.zip",)])
 
 
 def test_a_load_reports_what_it_skips_and_can_be_repeated(spark, warehouse):
@@ -123,11 +213,24 @@ def test_loading_a_delivery_again_replaces_only_its_rows(spark, warehouse):
     assert len(audit["SKIPPED_JSON_ELEMENTS"]) == 3
 
 
-def test_a_staged_load_keeps_what_it_skips_and_groups_by_table(spark, awkward_folder, tmp_path):
+def test_unreadable_files_are_quarantined(spark, warehouse):
+    bodies = [None, "[1,", "{}", "[]", '[{"X":1}]']
+    files = [(n, 1, "QDB", "A.json", NOW, body) for n, body in enumerate(bodies)]
+    check_files(warehouse, frame(spark, "json_files", files))
+    bad = warehouse.read(SHARED.table("BAD_JSON_FILES"))
+    assert_same_rows(bad, enumerate(["missing", "malformed", "not_array"]))
+
+
+def test_a_staged_load_keeps_what_it_skips_and_groups_by_table(
+    spark, as_if_large, awkward_folder, tmp_path
+):
     records = read_table(spark, awkward_folder, "staged_records")
     load = load_staged_files(records, str(tmp_path / "load"))
     assert_same_rows(load.skipped, rejects_of(records))
-    plan = physical_plan(load.rows.where("table_name = 'PRODUCTS'"))
+    folders = [file.parent for file in files_of(load.stored)]
+    assert len(folders) == len(set(folders))
+    assert_same_rows(load.table("PRODUCTS"), load.rows.where("table_name = 'PRODUCTS'"))
+    plan = physical_plan(load.table("PRODUCTS"))
     assert any("PartitionFilters" in line and "PRODUCTS" in line for line in plan.splitlines())
 
 
@@ -166,6 +269,17 @@ def test_chunk_files_hold_exactly_their_records_in_order(spark, warehouse, awkwa
     assert found == [(key[0], json.loads(texts[key])) for key in sorted(texts.keys() - rejected)]
 
 
+@pytest.mark.parametrize("records_per_chunk", [3, 1_000])
+def test_the_chunk_size_changes_no_reject(
+    spark, warehouse, awkward_folder, tmp_path, records_per_chunk
+):
+    records = read_table(spark, awkward_folder, "staged_records")
+    load = load_through_chunks(warehouse, records, str(tmp_path / "load"), records_per_chunk)
+    expected = rejects_of(records).collect()
+    assert_same_rows(load.skipped, expected)
+    assert_same_rows(warehouse.read(SHARED.table("REJECTED_RECORDS")), expected)
+
+
 def test_a_short_chunk_is_noticed_and_the_earlier_chunks_stay(spark, warehouse, monkeypatch):
     def write_and_shorten(chunks, shelf, folder, write=chunking._write_files):
         write(chunks, shelf, f"{folder}-whole")
@@ -190,3 +304,12 @@ def test_values_that_fail_to_convert_are_kept_as_text(spark, warehouse):
     assert_same_rows(warehouse.read(table), typed)
     failures = contents(warehouse, Namespace.audit("VCDB"))
     assert failures == {"TYPED_FAILURES": [("b", "valves", " 8+ ")]}
+
+
+def test_a_decimal_is_typed_whenever_its_digits_fit(warehouse):
+    values = ("12.5", "-12." + "3" * 36, "0." + "3" * 38, "123." + "3" * 36)
+    put(warehouse, Namespace.live("QDB").table("A"), "W X Y Z", values)
+    type_live_tables(warehouse)
+    typed = warehouse.read(Namespace.typed("QDB").table("A"))
+    kinds = ["decimal(19,1)", "decimal(38,36)", "decimal(38,38)", "string"]
+    assert [kind for _, kind in typed.dtypes] == kinds and tuple(map(str, typed.first())) == values

@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from axleyard.functions import vast_json
 from axleyard.functions.records import column_names_of, decode_objects, matched_columns
-from axleyard.functions.strict_json import is_json_object, json_elements, json_entries, json_kind
+from axleyard.functions.strict_json import is_json_object, json_entries, json_kind, with_elements
 
 KINDS = {tuple: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 # Made up for the test, and damaged on purpose.
@@ -22,6 +23,8 @@ AWKWARD = [
     *['{"a":1,"A":2,"a":3}', '{"":0,"corrupt":1,"parts":2,"unused":[3]}', '["a":"b"]', '{"a"}'],
     '{"big":12345678901234567890123,"long":0.12345678901234567890,"e":1e3,"f":12345678.25}',
     '{ "n" : { "p" : [ 1.50, "x" , -2E-7 ] } , "s" : " 1.50 \\"2.5\\" \\\\" , "t" : 2.50 }',
+    *['{"a":-0,"b":[-0,-0.0,-1]}', '{"a":-01}', '[-0]', '{"a":"x[\\"axleyard-verbatim y","b":0.5}'],
+    '[{"\\u00e9\\/":["🚗\\u001f\\\\u001f\\n\\u007f\\u2028"]}]',
 ]
 
 
@@ -35,7 +38,7 @@ def refuse(constant):
 
 def decode(text):
     return json.loads(
-        text, object_pairs_hook=tuple, parse_int=int, parse_float=Number, parse_constant=refuse
+        text, object_pairs_hook=tuple, parse_int=Number, parse_float=Number, parse_constant=refuse
     )
 
 
@@ -73,14 +76,18 @@ def results(spark):
     sound = [random_json(rng) for _ in range(1500)]
     texts = [*AWKWARD, *sound, *(damaged(rng, text) for text in sound * 4)]
     text = F.col("text")
+    rows = spark.createDataFrame([(item,) for item in texts], "text string")
     return (
-        spark.createDataFrame([(item,) for item in texts], "text string")
+        with_elements(rows, "elements", text)
         .select(
             text,
             json_kind(text).alias("kind"),
             is_json_object(text).alias("is_object"),
             F.map_entries(json_entries(text)).alias("entries"),
-            json_elements(text).alias("elements"),
+            "elements",
+            vast_json.is_value(text).alias("vast_is_value"),
+            F.map_entries(vast_json.entries(text)).alias("vast_entries"),
+            vast_json.elements(text).alias("vast_elements"),
         )
         .collect()
     )
@@ -109,11 +116,17 @@ def test_elements_keep_their_values_and_kinds(results):
         assert list(map(type, found)) == list(map(type, decode(row.text))), row.text
 
 
+def test_the_decoder_for_vast_texts_gives_the_same(results):
+    for row in results:
+        assert bool(row.vast_is_value) == (row.kind not in ("missing", "malformed")), row.text
+        assert (row.vast_entries, row.vast_elements) == (row.entries, row.elements), row.text
+
+
 def test_long_texts_are_decoded_whole(spark):
     value = 'a "quoted" 1.5 \\ ' * 200_000
     body = json.dumps([{"n": 0.5, "text": value}, *["x", 1] * 50_000])
     files = spark.createDataFrame([(body,)], "body string")
-    elements = files.select(json_elements(F.col("body")).alias("elements"))
+    elements = with_elements(files, "elements", F.col("body"))
     row = elements.select(F.size("elements"), json_entries(F.col("elements")[0])).first()
     assert tuple(row) == (100_001, {"n": "0.5", "text": value})
 
