@@ -12,13 +12,15 @@ from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import with_true_size
 from axleyard.vehicle_model import BRANCH_NAMES, VehicleTables
 
-LARGEST_COUNT = 2**63 - 1
-
 
 def _combinations(counts: Iterable[str]) -> Column:
-    """The product of the counts that aren't 0; one beyond 64 bits becomes ``LARGEST_COUNT``."""
-    product = reduce(F.try_multiply, (F.expr(f"greatest({count}, 1)") for count in counts))
-    return F.coalesce(product, F.lit(LARGEST_COUNT))
+    """The product of the counts that aren't 0; null if it is beyond 64 bits."""
+    return reduce(F.try_multiply, (F.expr(f"greatest({count}, 1)") for count in counts))
+
+
+def _or_fail(combinations: Column, vehicle: str) -> Column:
+    complaint = F.format_string("vehicle %s has more combinations than a bigint holds", vehicle)
+    return F.coalesce(combinations, F.raise_error(complaint))
 
 
 def _totals(names: Iterable[str], amount: str) -> list[Column]:
@@ -26,7 +28,10 @@ def _totals(names: Iterable[str], amount: str) -> list[Column]:
 
 
 def match_counts(tables: VehicleTables) -> DataFrame:
-    """Per hub id: ``hub_rows``, the matches in each branch under its name, and ``wide_rows``."""
+    """Per hub id: ``hub_rows``, the matches in each branch under its name, and ``wide_rows``.
+
+    The last is null if it is beyond 64 bits.
+    """
     config_key = ["branch", "config_id"]
     repeats = tables.configs_of(*BRANCH_NAMES).groupBy(*config_key).count().where("count > 1")
     repeats = with_true_size(repeats, "repeated-configs")
@@ -50,7 +55,7 @@ def fanout_report(tables: VehicleTables) -> DataFrame:
         .select(
             "vehicleid",
             "hub_rows",
-            "wide_rows",
+            _or_fail(F.col("wide_rows"), "vehicleid").alias("wide_rows"),
             F.size("linked").alias("linked_branches"),
             F.array_min("linked")["name"].alias("widest_branch"),
             F.coalesce(-F.array_min("linked")["rank"], F.lit(0)).alias("widest_matches"),
@@ -61,11 +66,12 @@ def fanout_report(tables: VehicleTables) -> DataFrame:
 def fanout_quantiles(tables: VehicleTables, accuracy: int = 1_000) -> DataFrame:
     """Per make, quantiles of the link combinations per vehicle, within 1/accuracy in rank."""
     per_vehicle = tables.links.groupBy("vehicle_id").agg(*_totals(BRANCH_NAMES, "1"))
-    fanouts = per_vehicle.select("vehicle_id", _combinations(BRANCH_NAMES).alias("fanout"))
+    fanouts = per_vehicle.select("vehicle_id", F.array(_combinations(BRANCH_NAMES)).alias("own"))
     vehicles = lookup_join(tables.vehicles("make_id"), fanouts, ["vehicle_id"], "left")
+    fanout = F.when(F.col("own").isNull(), 1).otherwise(_or_fail(F.col("own")[0], "vehicle_id"))
     quantiles = F.percentile_approx("fanout", [0.5, 0.9, 0.99], accuracy)
     return (
-        vehicles.fillna(1, ["fanout"])
+        vehicles.withColumn("fanout", fanout)
         .groupBy("make_id")
         .agg(
             F.count("*").alias("vehicles"),

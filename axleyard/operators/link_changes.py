@@ -7,18 +7,23 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.datasets import VEHICLE_DATASET, Namespace
+from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
+from axleyard.functions.cells import select_by_name
 from axleyard.operators.wide_table import denormalise
+from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import first_per_key
 from axleyard.scaling.scratch import Scratch
-from axleyard.sinks.audit import quarantine
+from axleyard.sinks.audit import quarantine, save_report
 from axleyard.sinks.batches import BatchLog, KeyedTable
+from axleyard.sinks.table_jobs import Outcome, Progress, collect_table_list, for_each_table
 from axleyard.sinks.warehouse import Warehouse
-from axleyard.vehicle_model import BRANCH_NAMES, LINK_COLUMNS, VehicleTables
+from axleyard.sources.vehicles import bridge_columns, read_bridges
+from axleyard.vehicle_model import BRANCH_NAMES, BRANCHES, LINK_COLUMNS, Branch, VehicleTables
 
 LINK_KEY = ("branch", "link_id")
-MERGED_LINKS = Namespace.live(VEHICLE_DATASET).table("MERGED_LINKS")
+_LIVE = Namespace.live(VEHICLE_DATASET)
+_MERGED_CHANGES = Namespace.audit(VEHICLE_DATASET).table("MERGED_CHANGES")
 
 
 def is_valid_change() -> Column:
@@ -41,38 +46,82 @@ def apply_changes(links: DataFrame, winners: DataFrame) -> DataFrame:
     return upserted.unionByName(untouched, allowMissingColumns=True)
 
 
-def merge_changes(warehouse: Warehouse, links: DataFrame, changes: DataFrame) -> DataFrame:
-    """Store the corrected links of all branches as MERGED_LINKS, and return that table.
+def _merge_bridge(warehouse: Warehouse, branch: Branch, winners: DataFrame) -> None:
+    """Columns that the bridge has besides those of a link stay, and are null for an upsert."""
+    bridge, own = _LIVE.table(branch.bridge), bridge_columns(branch)
+    upserted = winners.where(F.col("change_type") == "upsert").select(*own).toDF(*own.values())
+    stored = warehouse.read(bridge) if warehouse.exists(bridge) else upserted.limit(0)
+    present = {name.upper() for name in stored.columns}
+    columns = stored.columns + [name for name in own.values() if name not in present]
+    named = winners.select(F.col("link_id").alias(own["link_id"]))
+    untouched = lookup_join(select_by_name(stored, columns), named, named.columns, "left_anti")
+    merged = select_by_name(untouched, columns).union(select_by_name(upserted, columns))
+    warehouse.replace(bridge, merged)
 
-    One table holds them so that all branches change at once or not at all. Invalid changes go to
-    the audit table INVALID_CHANGES.
+
+def merge_changes(
+    warehouse: Warehouse, changes: DataFrame, progress: Progress | None = None
+) -> list[Outcome]:
+    """Apply each link's winning change to its live bridge; bridges without one aren't rewritten.
+
+    Every bridge is at all times wholly old or wholly new, and merging again changes nothing, so an
+    interrupted merge is simply repeated. The winners are stored as the audit table MERGED_CHANGES,
+    and invalid changes go to INVALID_CHANGES.
     """
-    invalid = changes.where(~is_valid_change())
-    quarantine(warehouse, "INVALID_CHANGES", invalid, Namespace.audit(VEHICLE_DATASET))
-    with Scratch(warehouse.spark) as scratch:
-        winners = scratch.store(winning_changes(changes))
-        warehouse.replace(MERGED_LINKS, apply_changes(links, winners))
-    return warehouse.read(MERGED_LINKS)
+    audit = _MERGED_CHANGES.namespace
+    quarantine(warehouse, "INVALID_CHANGES", changes.where(~is_valid_change()), audit)
+    winners = save_report(warehouse, _MERGED_CHANGES.name, winning_changes(changes), audit)
+    changed = {row.branch for row in collect_table_list(winners.select("branch").distinct())}
+    bridges = {_LIVE.table(branch.bridge): branch for branch in BRANCHES if branch.name in changed}
+
+    def merge(bridge: Table) -> None:
+        branch = bridges[bridge]
+        _merge_bridge(warehouse, branch, winners.where(F.col("branch") == branch.name))
+
+    return for_each_table(warehouse, "merge", bridges, merge, progress)
+
+
+def merged_links(warehouse: Warehouse) -> DataFrame:
+    """The links in the live bridges, with the ``change_id`` of those that the last merge wrote."""
+    winners = warehouse.read(_MERGED_CHANGES).select(*LINK_KEY, "change_id")
+    links = lookup_join(read_bridges(warehouse, _LIVE), winners, LINK_KEY, "left")
+    return links.select(*LINK_COLUMNS, "change_id")
 
 
 class IncrementalWideTable:
     """The wide table of one release, kept in a folder and corrected by numbered batches.
 
-    A batch rebuilds and writes only the vehicles whose links it changes. Every link's winning
-    change is remembered, deletes included, so that a late and older change has no effect.
+    A batch rebuilds and writes only the vehicles whose links it changes. To find them without a
+    scan, the hub and the current links are kept by vehicle, and the links by their own key too.
+    Every link's winning change is remembered, deletes included, so that a late and older change
+    has no effect.
     """
 
     def __init__(self, release: VehicleTables, folder: str) -> None:
+        def by_key(name: str, *keys: str) -> KeyedTable:
+            return KeyedTable(self._spark, f"{folder}/{name}", keys, lookup_by=keys)
+
         self._spark = release.hub.sparkSession
         self._release = release
         self._wide = KeyedTable(self._spark, f"{folder}/wide", ["vehicleid"])
-        self._winners = KeyedTable(self._spark, f"{folder}/winners", LINK_KEY)
+        self._hub = by_key("hub", "id")
+        self._links = by_key("links", "vehicle_id")
+        self._owners = by_key("owners", *LINK_KEY)
+        self._winners = by_key("winners", *LINK_KEY)
         self.invalid_changes = BatchLog(self._spark, f"{folder}/invalid")
 
     def build(self) -> None:
-        """Store the release's wide table as batch 0, unless it is stored already."""
-        if not self._wide.holds(0):
-            self._wide.upsert(0, denormalise(self._release))
+        """Store the release as batch 0, unless it is stored already."""
+        if self._wide.holds(0):
+            return
+        links = self._release.links.dropna(subset=["vehicle_id"])
+        jobs = [
+            lambda: self._hub.upsert(0, self._release.hub),
+            lambda: self._links.upsert(0, links),
+            lambda: self._owners.upsert(0, links.select(*LINK_KEY, "vehicle_id")),
+        ]
+        side_by_side(self._spark, jobs)
+        self._wide.upsert(0, denormalise(self._release))
 
     def read(self) -> DataFrame:
         """The 97 columns, as of the last finished batch."""
@@ -87,29 +136,26 @@ class IncrementalWideTable:
             raise ValueError(f"batch {self._wide.next_batch()} must be finished first")
         self.invalid_changes.append(batch_id, changes.where(~is_valid_change()).distinct())
         with Scratch(self._spark) as scratch:
-            earlier = self._winners.read(before=batch_id) if batch_id > 1 else changes.limit(0)
-            news = scratch.store(self._overriding(changes, earlier))
-            self._winners.upsert(batch_id, news)
-            touched = scratch.store(self._vehicles_touched(news, earlier))
-            self._wide.upsert(batch_id, self._rebuild(touched, scratch), touched.toDF("vehicleid"))
-
-    @staticmethod
-    def _overriding(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+            self._winners.upsert(batch_id, self._overriding(batch_id, changes, scratch))
+            news = self._winners.written_by(batch_id)
+            gaining = news.where("change_type = 'upsert'").select(*LINK_KEY, "vehicle_id").dropna()
+            losing = self._owners.rows_of(news.select(*LINK_KEY), before=batch_id)
+            touched = scratch.store(losing.unionByName(gaining).select("vehicle_id").distinct())
+            links = apply_changes(self._links.rows_of(touched, before=batch_id), news)
+            links = scratch.store(links.drop("change_id").dropna(subset=["vehicle_id"]))
+            hub = scratch.store(self._hub.rows_of(touched.toDF("id")))
+            self._owners.upsert(batch_id, gaining, cleared=news)
+            self._links.upsert(batch_id, links, cleared=touched)
+            rebuilt = denormalise(replace(self._release, hub=hub, links=links))
+            self._wide.upsert(batch_id, rebuilt, cleared=touched.toDF("vehicleid"))
+
+    def _overriding(self, batch_id: int, changes: DataFrame, scratch: Scratch) -> DataFrame:
         """The batch's winners that are newer than the earlier winner of their link."""
+        if batch_id == 1:
+            return winning_changes(changes)
+        winners = scratch.store(winning_changes(changes))
         recency = F.struct("changed_at", "change_id")
+        earlier = self._winners.rows_of(winners.select(*LINK_KEY), before=batch_id)
         rivals = earlier.select(*LINK_KEY, recency.alias("rival"))
-        compared = winning_changes(changes).join(rivals, list(LINK_KEY), "left")
+        compared = winners.join(rivals, list(LINK_KEY), "left")
         return compared.where(F.col("rival").isNull() | (recency > F.col("rival"))).drop("rival")
-
-    def _vehicles_touched(self, news: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The vehicles that had one of the changed links, or get one."""
-        before = apply_changes(self._release.links, earlier)
-        losing = lookup_join(before, news.select(*LINK_KEY), LINK_KEY, "left_semi")
-        gaining = news.where(F.col("change_type") == "upsert")
-        return losing.select("vehicle_id").union(gaining.select("vehicle_id")).dropna().distinct()
-
-    def _rebuild(self, touched: DataFrame, scratch: Scratch) -> DataFrame:
-        links = apply_changes(self._release.links, self._winners.read()).drop("change_id")
-        links = scratch.store(lookup_join(links, touched, ["vehicle_id"], "left_semi"))
-        hub = scratch.store(lookup_join(self._release.hub, touched.toDF("id"), ["id"], "left_semi"))
-        return denormalise(replace(self._release, hub=hub, links=links))

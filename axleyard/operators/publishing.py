@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,21 @@ def publish_tables(
     return for_each_table(warehouse, "publish", tables, publish, progress)
 
 
+def build_and_publish(
+    warehouse: Warehouse,
+    table: Table,
+    build: Callable[[], DataFrame],
+    progress: Progress | None = None,
+) -> list[Outcome]:
+    """Write a table that joins others to history and, if that succeeds, publish it."""
+    outcomes = for_each_table(
+        warehouse, "denormalise", [table], lambda _: warehouse.replace(table, build()), progress
+    )
+    if not outcomes[0].error:
+        outcomes += publish_tables(warehouse, [table], progress)
+    return outcomes
+
+
 def publish_history(
     warehouse: Warehouse, datasets: Sequence[str], progress: Progress | None = None
 ) -> list[Outcome]:

@@ -15,7 +15,7 @@ from axleyard.datasets import LIVE, SNAPSHOT, VEHICLE_DATASET, Namespace, requir
 from axleyard.operators.archive_load import load_archives
 from axleyard.operators.publishing import publish_history
 from axleyard.operators.snapshots import take_snapshots
-from axleyard.operators.vehicle_views import loaded_base_tables, rebuild_views
+from axleyard.operators.vehicle_views import rebuild_views
 from axleyard.operators.wide_table import rebuild_wide_table
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.sizing import metadata_frame
@@ -48,7 +48,8 @@ def refresh(
     published too; ``with_views`` first rebuilds the views that it reads from the loaded tables.
 
     A table that fails is reported and the others go on, but nothing is published without a
-    complete snapshot. The outcomes are returned, and added to the audit table RUN_LOG.
+    complete snapshot, and no wide table is made from a mix of old and new views. The outcomes are
+    returned, and added to the audit table RUN_LOG.
 
     A run that was stopped can be started again with the same arguments. It skips a finished
     load, and the day's snapshot always holds what was live before that day's first publish.
@@ -66,14 +67,19 @@ def refresh(
         published = publish_history(warehouse, [dataset], progress)
         outcomes += published
         if dataset == VEHICLE_DATASET and not _failed(published):
-            if with_views:
-                outcomes += rebuild_views(warehouse, loaded_base_tables(warehouse))
-            outcomes += _refresh_wide_table(warehouse, progress)
+            views = rebuild_views(warehouse) if with_views else []
+            outcomes += views
+            if not _failed(views):
+                outcomes += _refresh_wide_table(warehouse, progress)
     warehouse.set_state(history, "")
+    _log_run(warehouse, dataset, run_date, outcomes)
+    return outcomes
+
+
+def _log_run(warehouse: Warehouse, dataset: str, run_date: date, outcomes: list[Outcome]) -> None:
     log = metadata_frame(warehouse.spark, map(astuple, outcomes), _OUTCOMES)
     dated = log.withColumns({"run_date": F.lit(run_date), "logged_at": F.current_timestamp()})
-    extend_report(warehouse, "RUN_LOG", dated.coalesce(1), audit)
-    return outcomes
+    extend_report(warehouse, "RUN_LOG", dated.coalesce(1), Namespace.audit(dataset))
 
 
 def _refresh_wide_table(warehouse: Warehouse, progress: Progress | None) -> list[Outcome]:
@@ -93,14 +99,19 @@ def refresh_several(
     progress: Progress | None = None,
     with_views: bool = False,
 ) -> list[Outcome]:
-    """Refresh the datasets side by side; one that fails is reported and the others go on."""
+    """Refresh the datasets side by side; one that fails goes to RUN_LOG and the others go on."""
 
     def attempt(dataset: str) -> list[Outcome]:
         try:
             return refresh(warehouse, landing, dataset, run_date, progress, with_views)
         except Exception as error:
             _log.exception("refresh failed for %s", dataset)
-            return [Outcome(dataset, "refresh", None, f"{type(error).__name__}: {error}")]
+            failure = [Outcome(dataset, "refresh", None, f"{type(error).__name__}: {error}")]
+        try:
+            _log_run(warehouse, dataset, run_date, failure)
+        except Exception:
+            _log.exception("the failure of %s could not be added to its RUN_LOG", dataset)
+        return failure
 
     jobs = [partial(attempt, require_dataset(dataset)) for dataset in dict.fromkeys(datasets)]
     return [outcome for outcomes in side_by_side(warehouse.spark, jobs) for outcome in outcomes]

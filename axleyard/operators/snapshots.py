@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import LIVE, SNAPSHOT, Namespace, Table
 from axleyard.functions.cells import text_bytes
-from axleyard.sinks.audit import save_report
+from axleyard.scaling.folders import folder_bytes
+from axleyard.scaling.sizing import metadata_frame
+from axleyard.sinks.audit import quarantine, save_report
 from axleyard.sinks.table_jobs import Outcome, Progress, collect_table_list, for_each_table
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.stacked import StackedTables
@@ -117,12 +119,24 @@ def plan_expiry(stack: StackedTables, keep: int) -> DataFrame:
     )
 
 
+def _note_pending_purge(warehouse: Warehouse, snapshots: Sequence[Namespace]) -> None:
+    spark = warehouse.spark
+    rows = [
+        (snapshot.dataset, snapshot.snapshot_date, table.name, folder, folder_bytes(spark, folder))
+        for snapshot in snapshots
+        for table in warehouse.tables(snapshot)
+        if (folder := warehouse.folder_left_behind(table))
+    ]
+    schema = "dataset string, snapshot_date date, table_name string, folder string, bytes bigint"
+    quarantine(warehouse, "PENDING_PURGE", metadata_frame(spark, rows, schema))
+
+
 def expire_snapshots(warehouse: Warehouse, keep: int) -> DataFrame:
     """Drop all but each dataset's ``keep`` newest snapshots, and return the stored plan.
 
     An interrupted snapshot is no backup yet, so it is neither counted nor dropped. One without
-    tables, as a first run leaves, isn't counted but does expire. See ``Warehouse.drop_snapshot``
-    for which files are deleted.
+    tables, as a first run leaves, isn't counted but does expire. Files of earlier runs are never
+    deleted, so their space isn't free yet: the audit table PENDING_PURGE lists folders and bytes.
     """
     if keep < 0:
         raise ValueError("keep must not be negative")
@@ -134,8 +148,13 @@ def expire_snapshots(warehouse: Warehouse, keep: int) -> DataFrame:
     stack = StackedTables.from_warehouse(warehouse, complete)
     plan = save_report(warehouse, "SNAPSHOT_EXPIRY", plan_expiry(stack, keep))
     kept = collect_table_list(plan.where(F.col("action") == "kept"))
-    for snapshot in complete:
+
+    def newer_kept(snapshot: Namespace) -> int:
         days = [row.snapshot_date for row in kept if row.dataset == snapshot.dataset]
-        if sum(day > snapshot.snapshot_date for day in days) >= keep:
-            warehouse.drop_snapshot(snapshot)
+        return sum(day > snapshot.snapshot_date for day in days)
+
+    expired = [snapshot for snapshot in complete if newer_kept(snapshot) >= keep]
+    _note_pending_purge(warehouse, expired)
+    for snapshot in expired:
+        warehouse.drop_snapshot(snapshot)
     return plan

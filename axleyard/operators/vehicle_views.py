@@ -1,9 +1,9 @@
 """Building the hub and the ten configuration views from normalised base tables.
 
-Base tables are named like the delivered MAKE(MAKEID, MAKENAME): in upper case and without
-underscores, with the key <TABLE>ID and the label <TABLE>NAME. A view starts from its root table,
-such as VEHICLE or BEDCONFIG. A view column ``x`` that comes with a code ``x_id`` is the label of
-table X, and front and rear columns share one table.
+Base tables are named in upper case and without underscores. Each has the key <TABLE>ID, and a plain
+lookup such as MAKE has the label <TABLE>NAME. A view starts from its root table, such as VEHICLE or
+BEDCONFIG. A view column ``x`` that comes with a code ``x_id`` is the label of table X. Front and
+rear columns share one table, and so do the manufacturers of engines and transmissions.
 """
 
 from __future__ import annotations
@@ -17,36 +17,38 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
 from axleyard.functions.cells import select_by_name
-from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.joins import lookup_join, union_all
 from axleyard.scaling.ordering import first_per_key
+from axleyard.scaling.sizing import fits_broadcast, metadata_frame
 from axleyard.sinks.table_jobs import Outcome, for_each_table
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.vehicle_model import BRANCHES, HUB_COLUMNS, HUB_VIEW
 
-# Codes that stand for a group of view columns rather than for one label.
+# Codes that stand for a group of columns rather than for one label.
 _COLUMN_GROUPS = {
     "base_vehicle_id": "make_id model_id year_id",
     "engine_base_id": """engine_liter engine_cc engine_cid engine_cylinders engine_block_type
         engine_bore_in engine_bore_metric engine_stroke_in engine_stroke_metric""",
-    "fuel_delivery_config_id": """fuel_delivery_type fuel_delivery_sub_type
-        fuel_system_control_type fuel_system_design""",
+    "fuel_delivery_config_id": """fuel_delivery_type_id fuel_delivery_sub_type_id
+        fuel_system_control_type_id fuel_system_design_id""",
     "power_output_id": "horse_power kilowatt_power",
     "transmission_base_id": """transmission_type_id transmission_control_type_id
         transmission_num_speeds_id""",
 }
+_SOURCES = "view_name string, table_name string, was_loaded boolean"
 
 
 def _stored_name(view_column: str) -> str:
     return view_column.replace("_", "").upper()
 
 
-def _table_behind(view_column: str) -> str:
-    return _stored_name(re.sub(r"^(front|rear)_|_id$", "", view_column))
+def _table_behind(code: str) -> str:
+    return _stored_name(re.sub(r"^(front|rear)_|^\w+_(?=mfr_id$)|_id$", "", code))
 
 
 @dataclass(frozen=True)
 class ViewPart:
-    """A base table, the view column that holds its key, and the view columns that it supplies."""
+    """A base table, the view's name for its key, and the columns that it supplies."""
 
     table: str
     key: str
@@ -56,7 +58,7 @@ class ViewPart:
     def stored_columns(self) -> list[str]:
         """The base table's own names for ``key`` and ``columns``."""
         return [f"{self.table}ID"] + [
-            f"{self.table}NAME" if _table_behind(column) == self.table else _stored_name(column)
+            f"{self.table}NAME" if f"{column}_id" == self.key else _stored_name(column)
             for column in self.columns
         ]
 
@@ -78,12 +80,18 @@ class ViewDefinition:
     def of(cls, root_table: str, columns: Sequence[str]) -> ViewDefinition:
         """Work the parts out from the names of the view's columns."""
         supplied = {key: _COLUMN_GROUPS[key].split() for key in columns if key in _COLUMN_GROUPS}
-        supplied |= {f"{label}_id": [label] for label in columns if f"{label}_id" in columns}
+        codes = set(columns).union(*supplied.values())
+        supplied |= {f"{label}_id": [label] for label in columns if f"{label}_id" in codes}
         lookups = [ViewPart(_table_behind(key), key, tuple(own)) for key, own in supplied.items()]
         looked_up = {column for lookup in lookups for column in lookup.columns}
         rest = tuple(column for column in columns if column not in looked_up)
         return cls(columns, ViewPart(root_table, "id", rest), lookups)
 
+    @property
+    def parts(self) -> dict[str, ViewPart]:
+        """One part for each base table."""
+        return {part.table: part for part in (self.root, *self.lookups)}
+
 
 VIEWS = {HUB_VIEW: ViewDefinition.of("VEHICLE", HUB_COLUMNS)} | {
     branch.view: ViewDefinition.of(branch.config_key.removesuffix("id").upper(), branch.columns)
@@ -91,36 +99,81 @@ VIEWS = {HUB_VIEW: ViewDefinition.of("VEHICLE", HUB_COLUMNS)} | {
 }
 
 
-def build_view(view: ViewDefinition, base_tables: Mapping[str, DataFrame]) -> DataFrame:
+def _look_up(rows: DataFrame, lookup: ViewPart, base_table: DataFrame) -> DataFrame:
+    """Fill in a lookup's columns. Where it lacks the code, they stay as they are, or null."""
+    codes = lookup.select_from(base_table)
+    variants = codes.groupBy(codes.columns).count()
+    preference = [F.desc(name) for name in ("count", *lookup.columns)]
+    chosen = first_per_key(variants, [lookup.key], preference)
+    packed = chosen.select(lookup.key, F.struct(*lookup.columns).alias("found"))
+    values = {
+        name: F.expr(f"nvl2(found, found.{name}, {name if name in rows.columns else 'NULL'})")
+        for name in lookup.columns
+    }
+    return lookup_join(rows, packed, [lookup.key], "left").withColumns(values).drop("found")
+
+
+def build_view(
+    view: ViewDefinition, base_tables: Mapping[str, DataFrame], live: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct row of the root table; a code that its lookup lacks gives nulls.
 
-    Where a lookup has several rows for a code, the commonest and then the greatest counts, so that
-    a conflict can't multiply the wide table. Raises ``LookupError`` if a base table is missing.
+    Without its root table, the ``live`` view keeps its rows and takes only what the lookups that
+    were delivered say about its codes. Where a lookup has several rows for a code, the commonest
+    and then the greatest counts, so that a conflict can't multiply the wide table. Raises
+    ``LookupError`` if a base table is missing that the live view can't make up for.
     """
-    missing = {part.table for part in (view.root, *view.lookups)} - base_tables.keys()
-    if missing:
+    missing = view.parts.keys() - base_tables.keys()
+    if view.root.table in missing and live is not None:
+        rows = select_by_name(live, ["id", *view.columns])
+    elif missing:
         raise LookupError(f"base tables are missing: {', '.join(sorted(missing))}")
-    rows = view.root.select_from(base_tables[view.root.table]).distinct()
+    else:
+        rows = view.root.select_from(base_tables[view.root.table]).distinct()
     for lookup in view.lookups:
-        codes = lookup.select_from(base_tables[lookup.table])
-        variants = codes.groupBy(codes.columns).count()
-        preference = [F.desc(name) for name in ("count", *lookup.columns)]
-        chosen = first_per_key(variants, [lookup.key], preference).drop("count")
-        rows = lookup_join(rows, chosen, [lookup.key], "left")
+        if lookup.table in base_tables and lookup.key in rows.columns:
+            rows = _look_up(rows, lookup, base_tables[lookup.table])
     return rows.select("id", *view.columns)
 
 
-def loaded_base_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The vehicle dataset's tables as last loaded, by name."""
+def _conflicts(part: ViewPart, base_table: DataFrame) -> DataFrame:
+    versions = part.select_from(base_table).distinct().groupBy(part.key).count()
+    return versions.where("count > 1").selectExpr(
+        f"'{part.table}' AS table_name", f"{part.key} AS id", "count AS versions"
+    )
+
+
+def _base_tables(warehouse: Warehouse, names: Sequence[str]) -> dict[str, DataFrame]:
+    """The named tables as last loaded; a small one is one partition, so it needs no shuffle."""
     history = warehouse.tables(Namespace.history(VEHICLE_DATASET))
-    return {table.name: warehouse.read(table) for table in history}
+    loaded = {table.name: warehouse.read(table) for table in history if table.name in names}
+    small = {name: rows.coalesce(1) for name, rows in loaded.items() if fits_broadcast(rows)}
+    return loaded | small
 
 
-def rebuild_views(warehouse: Warehouse, base_tables: Mapping[str, DataFrame]) -> list[Outcome]:
-    """Replace the eleven live views; one that can't be built is reported and stays as it is."""
+def rebuild_views(warehouse: Warehouse) -> list[Outcome]:
+    """Replace the eleven live views from the loaded tables; one that fails stays as it is.
 
-    def rebuild(view: Table) -> None:
-        warehouse.replace_view(view, build_view(VIEWS[view.name], base_tables))
+    The audit table VIEW_SOURCES says which base tables each view had, and VIEW_CONFLICTS lists the
+    ids that have several different rows in one.
+    """
+    live, audit = Namespace.live(VEHICLE_DATASET), Namespace.audit(VEHICLE_DATASET)
+    parts = {name: part for view in VIEWS.values() for name, part in view.parts.items()}
+    base_tables = _base_tables(warehouse, list(parts))
 
-    views = map(Namespace.live(VEHICLE_DATASET).table, VIEWS)
-    return for_each_table(warehouse, "view", views, rebuild)
+    def rebuild(view: Table) -> None:
+        current = warehouse.read(view) if warehouse.exists(view) else None
+        warehouse.replace_view(view, build_view(VIEWS[view.name], base_tables, current))
+
+    def report(table: Table) -> None:
+        warehouse.replace(table, reports[table.name])
+
+    uses = [(view, name, name in base_tables) for view in VIEWS for name in VIEWS[view].parts]
+    none = metadata_frame(warehouse.spark, [], "table_name string, id string, versions bigint")
+    conflicts = (_conflicts(parts[name], rows) for name, rows in base_tables.items())
+    reports = {
+        "VIEW_SOURCES": metadata_frame(warehouse.spark, uses, _SOURCES),
+        "VIEW_CONFLICTS": union_all([none, *conflicts]),
+    }
+    outcomes = for_each_table(warehouse, "view", map(live.table, VIEWS), rebuild)
+    return outcomes + for_each_table(warehouse, "report", map(audit.table, reports), report)

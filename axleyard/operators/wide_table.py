@@ -7,18 +7,21 @@ ten results on one key, so those joins share a partitioning and the wide rows ar
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.datasets import VEHICLE_DATASET, Namespace, Table
+from axleyard.datasets import VEHICLE_DATASET, Namespace
 from axleyard.operators.fanout import match_counts
-from axleyard.operators.publishing import publish_tables
-from axleyard.scaling.joins import balanced_left_join, lookup_join
-from axleyard.scaling.sizing import shuffle_partitions
+from axleyard.operators.publishing import build_and_publish
+from axleyard.scaling.joins import balanced_left_join, hot_keys_by_part, lookup_join
+from axleyard.scaling.scratch import materialize
+from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions
 from axleyard.scaling.slicing import split_ways, with_slices
-from axleyard.sinks.table_jobs import Outcome, Progress, for_each_table
+from axleyard.sinks.table_jobs import Outcome, Progress
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.vehicle_model import (
     BRANCHES,
@@ -32,40 +35,56 @@ from axleyard.vehicle_model import (
 WIDE_HISTORY = Namespace.history(VEHICLE_DATASET).table(WIDE_TABLE)
 NESTED_HISTORY = Namespace.history(VEHICLE_DATASET).table(f"{WIDE_TABLE}_NESTED")
 ROWS_PER_SLICE = 100_000
-# Only this many vehicles are sliced. Any other gives less than a thousandth of the rows, and
-# goes through the same joins in one piece.
-MAX_SLICED_VEHICLES = 1_000
+# Only this many vehicles per partition are sliced. Any other gives a small part of one task's
+# rows, and goes through the same joins in one piece.
+SLICED_VEHICLES_PER_PARTITION = 8
 _FEWEST_ROWS_PER_TASK = 10_000
 
 
-def _matches(tables: VehicleTables, branch: Branch, columns: Sequence[str]) -> DataFrame:
-    """A branch's links, each with its configuration as one struct that is named after the branch.
+def _matches(
+    tables: VehicleTables, columns: Mapping[Branch, Sequence[str]]
+) -> Iterator[tuple[Branch, DataFrame]]:
+    """Each branch's links, with their configuration as one struct that is named after the branch.
 
     Later joins copy a struct in one piece, where they would copy its columns one by one.
     """
-    links = tables.links_of(branch.name).where("vehicle_id IS NOT NULL")
-    configs = tables.view_of(branch).selectExpr("id AS config_id", "true AS resolved", *columns)
-    match = f"struct(config_id AS {branch.config_key}, resolved, {', '.join(columns)})"
-    return balanced_left_join(links, configs, ["config_id"]).selectExpr(
-        "vehicle_id AS vehicleid", f"{match} AS {branch.name}"
-    )
+    key = ["config_id"]
+    hot_links = hot_keys_by_part(tables.links, "branch", key)
+    hot_configs = hot_keys_by_part(tables.configs.where("id IS NOT NULL"), "branch", ["id"])
+    for branch, own in columns.items():
+        links = tables.links_of(branch.name).where("vehicle_id IS NOT NULL")
+        configs = tables.view_of(branch).selectExpr("id AS config_id", "true AS resolved", *own)
+        hot = hot_links(branch.name), hot_configs(branch.name)
+        match = f"struct(config_id AS {branch.config_key}, resolved, {', '.join(own)})"
+        joined = balanced_left_join(links, configs, key, *hot)
+        yield branch, joined.selectExpr("vehicle_id AS vehicleid", f"{match} AS {branch.name}")
+
+
+def _split_by_branch(tables: VehicleTables) -> VehicleTables:
+    """Store many links by branch, so that each join scans only its own."""
+    if fits_broadcast(tables.links):
+        return tables
+    needed = tables.links.select("vehicle_id", "config_id", "branch")
+    return replace(tables, links=materialize(needed, "links", "branch"))
 
 
 def _plan_slices(
     tables: VehicleTables, branches: Sequence[Branch], rows_per_slice: int
 ) -> tuple[int, dict[str, list[int]]]:
     """The number of tasks worth using, and for each oversized vehicle its ``split_ways``."""
+    partitions = shuffle_partitions(tables.hub.sparkSession)
     counts = F.array("hub_rows", *(branch.name for branch in branches))
     oversized = (F.col("wide_rows") > rows_per_slice) & F.col("vehicleid").isNotNull()
     groups = (
-        match_counts(tables.restricted_to(branches))
+        match_counts(tables)
+        .withColumn("wide_rows", F.coalesce("wide_rows", F.lit(sys.maxsize)))
         .groupBy(F.when(oversized, F.struct("vehicleid", counts)).alias("vehicle"))
         .agg(F.sum(F.col("wide_rows").cast("double")).alias("wide_rows"))
         .orderBy(F.desc("wide_rows"))
-        .take(MAX_SLICED_VEHICLES)
+        .take(SLICED_VEHICLES_PER_PARTITION * partitions)
     )
     wanted_tasks = math.ceil(sum(rows for _, rows in groups) / _FEWEST_ROWS_PER_TASK)
-    tasks = max(1, min(wanted_tasks, shuffle_partitions(tables.hub.sparkSession)))
+    tasks = max(1, min(wanted_tasks, partitions))
     return tasks, {
         vehicle[0]: split_ways(vehicle[1], min(math.ceil(rows / rows_per_slice), 8 * tasks))
         for vehicle, rows in groups
@@ -81,9 +100,10 @@ def _join_branches(
 ) -> DataFrame:
     """Left-join the struct ``hub`` to a struct per branch, which is null where there is no link."""
     branches = sorted(columns, key=lambda branch: len(columns[branch]))
+    tables = _split_by_branch(tables) if len(branches) > 1 else tables.restricted_to(branches)
     hub = tables.hub.selectExpr("id AS vehicleid", f"struct({', '.join(hub_columns)}) AS hub")
     sides = [hub.where("vehicleid IS NOT NULL")]
-    sides += [_matches(tables, branch, columns[branch]) for branch in branches]
+    sides += map(dict(_matches(tables, columns)).get, branches)
     tasks, oversized = _plan_slices(tables, branches, rows_per_slice)
     keys = ["vehicleid", "slice"] if oversized else ["vehicleid"]
     if oversized:
@@ -147,14 +167,7 @@ def rebuild_wide_table(
     warehouse: Warehouse, tables: VehicleTables, progress: Progress | None = None
 ) -> list[Outcome]:
     """Write the wide table to history and, if that succeeds, publish it over the live one."""
-
-    def build(table: Table) -> None:
-        warehouse.replace(table, denormalise(tables))
-
-    outcomes = for_each_table(warehouse, "denormalise", [WIDE_HISTORY], build, progress)
-    if not outcomes[0].error:
-        outcomes += publish_tables(warehouse, [WIDE_HISTORY], progress)
-    return outcomes
+    return build_and_publish(warehouse, WIDE_HISTORY, lambda: denormalise(tables), progress)
 
 
 def summarise_by_make_and_year(wide: DataFrame) -> DataFrame:

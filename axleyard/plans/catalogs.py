@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from axleyard.operators import catalog, relationships
+from axleyard.datasets import LIVE
+from axleyard.operators import catalog, products, relationships
 from axleyard.operators.catalog import Criterion, Facet
+from axleyard.plans.workspace import import_warehouse
+from axleyard.sinks.table_jobs import raise_on_failure
 from axleyard.sources.tables import read_table, read_vehicle_tables
 
 _DIESEL_AUTOMATIC_ALL_WHEEL = (
@@ -54,3 +58,12 @@ def engine_sharing_families(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_supersessions(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each superseded product to the product that is current."""
     return relationships.current_products(read_table(spark, folder, "product_supersessions"))
+
+
+def product_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every product with its category, its attributes and their allowed values."""
+    names = [f"{table.dataset}.{table.name}" for table in products.SOURCES]
+    is_source = F.concat_ws(".", "dataset", "table_name").isin(names) & (F.col("kind") == "TABLE")
+    warehouse = import_warehouse(spark, folder, is_source & (F.col("layer") == LIVE))
+    raise_on_failure(products.rebuild_product_attributes(warehouse))
+    return warehouse.read(products.PRODUCT_ATTRIBUTES.live_twin())

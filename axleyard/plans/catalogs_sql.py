@@ -77,3 +77,26 @@ resolved AS (
 SELECT product_id, successor_id, current_product_id, hops, hops IS NULL AS never_ends
 FROM successors LEFT JOIN resolved USING (product_id)
 """
+
+
+def _live(dataset: str, table: str, columns: str) -> str:
+    cells = (f"cells[list_position(column_names, upper('{n}'))] AS {n}" for n in columns.split())
+    return f"""(SELECT {", ".join(cells)} FROM warehouse_rows JOIN warehouse_tables USING (table_id)
+        WHERE (dataset, table_name, layer, kind) = ('{dataset}', '{table}', 'live', 'TABLE'))"""
+
+
+PRODUCT_ATTRIBUTES = f"""
+SELECT p.*, categoryname, s.assignmentid, s.attributeid, required, attributename, datatype,
+    unitcode, coalesce(allowed, []) AS valid_values
+FROM {_live("PCDB", "PRODUCTS", "productid productname categoryid")} p
+LEFT JOIN {_live("PCDB", "CATEGORY", "categoryid categoryname")} c ON c.categoryid = p.categoryid
+LEFT JOIN {_live("PADB", "ATTRIBUTEASSIGNMENT", "productid assignmentid attributeid required")} s
+    ON s.productid = p.productid
+LEFT JOIN {_live("PADB", "ATTRIBUTE", "attributeid attributename datatype unitcode")} a
+    ON a.attributeid = s.attributeid
+LEFT JOIN (
+    SELECT assignmentid, list(DISTINCT validvalue ORDER BY validvalue) AS allowed
+    FROM {_live("PADB", "VALIDVALUE", "assignmentid validvalue")}
+    WHERE validvalue IS NOT NULL GROUP BY ALL
+) v ON v.assignmentid = s.assignmentid
+"""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axleyard.datasets import VEHICLE_DATASET, Namespace
 from axleyard.operators import link_checks
-from axleyard.operators.link_changes import merge_changes
+from axleyard.operators.link_changes import merge_changes, merged_links
 from axleyard.sinks.audit import save_report
+from axleyard.sinks.table_jobs import raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import read_table, read_vehicle_tables
+from axleyard.sources.vehicles import store_bridges
+from axleyard.vehicle_model import BRANCH_NAMES
 
 
 def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +48,9 @@ def config_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_link_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert, update and delete links by key, and return the stored result."""
-    links = read_table(spark, folder, "vehicle_links")
-    return merge_changes(Warehouse.scratch(spark), links, read_table(spark, folder, "link_changes"))
+    """Insert, update and delete links in the live bridges by key, and return all links."""
+    warehouse, links = Warehouse.scratch(spark), read_table(spark, folder, "vehicle_links")
+    store_bridges(warehouse, links)
+    raise_on_failure(merge_changes(warehouse, read_table(spark, folder, "link_changes")))
+    without_bridge = links.where(~links.branch.isin(*BRANCH_NAMES))
+    return merged_links(warehouse).unionByName(without_bridge, allowMissingColumns=True)

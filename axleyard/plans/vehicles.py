@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from axleyard.datasets import VEHICLE_DATASET, Namespace
 from axleyard.operators import fanout, wide_table
+from axleyard.operators.archive_load import load_archives
 from axleyard.operators.link_changes import IncrementalWideTable
 from axleyard.operators.typed_tables import ENGINE_CONVERSIONS, write_typed_table
+from axleyard.operators.vehicle_views import VIEWS, rebuild_views
 from axleyard.scaling.scratch import new_folder
+from axleyard.sinks.table_jobs import raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
-from axleyard.sources.tables import read_table, read_vehicle_tables
+from axleyard.sources.stacked import StackedTables
+from axleyard.sources.tables import read_all_landing_files, read_table, read_vehicle_tables
+from axleyard.sources.vehicles import store_views
 from axleyard.vehicle_model import BRANCH_BY_NAME
 
 # The engine columns that catalog listings show.
@@ -50,6 +55,17 @@ def full_vehicle_incremental(
     return wide_table.group_by_branch(table.read())
 
 
+def build_vehicle_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vehicle archives, rebuild the eleven live views and return their stored rows."""
+    warehouse = Warehouse.scratch(spark)
+    store_views(warehouse, read_vehicle_tables(spark, folder))
+    landing = read_all_landing_files(spark, folder)
+    raise_on_failure(load_archives(warehouse, landing, [VEHICLE_DATASET]))
+    raise_on_failure(rebuild_views(warehouse))
+    views = StackedTables.from_tables(warehouse, map(Namespace.live(VEHICLE_DATASET).table, VIEWS))
+    return views.rows_of(views.catalog).selectExpr("table_name view_name", "column_names", "cells")
+
+
 def vehicle_engines(spark: SparkSession, folder: str) -> DataFrame:
     """Join vehicles to engines, keeping vehicles without a link and links without an engine."""
     tables, engine = read_vehicle_tables(spark, folder), BRANCH_BY_NAME["engine"]

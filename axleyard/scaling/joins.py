@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from axleyard.scaling.sizing import (
@@ -14,12 +15,11 @@ from axleyard.scaling.sizing import (
     shuffle_partitions,
 )
 
-# At most this many keys are salted. Any further key holds less than 1/256 of the rows and goes
-# through the same join unsalted.
-MAX_HOT_KEYS = 256
 SAMPLE_BYTES = 1 << 20
 MIN_SAMPLE_FRACTION = 0.001
 
+HotKeyFinder = Callable[[DataFrame, Sequence[str]], list[int]]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name, pairwise so that long lists analyse quickly."""
@@ -30,19 +30,53 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill a shuffle partition, judged from a sample."""
+def _sample(rows: DataFrame, keys: Sequence[str], *others: str) -> DataFrame:
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(1, estimated_bytes(rows))))
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
-    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    if not counts:
-        return []
-    fair_share = counts[0]["count"] / shuffle_partitions(rows.sparkSession)
-    return [key for key, count in counts if key is not None and count > max(fair_share, 1)]
+    return rows.select(F.xxhash64(*keys).alias("key_hash"), *others).sample(fraction, seed=0)
+
+
+def _above_fair_share(counts: Sequence[Row], partitions: int) -> list[int]:
+    """The largest of the counts is the total, under a null hash."""
+    fair_share = max([1, *(row["count"] / partitions for row in counts)])
+    hot = (row.key_hash for row in counts if row["count"] > fair_share)
+    return [key_hash for key_hash in hot if key_hash is not None]
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of all keys that alone would fill a shuffle partition, judged from a sample."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = _sample(rows, keys).rollup("key_hash").count()
+    return _above_fair_share(counts.orderBy(F.desc("count")).take(partitions + 1), partitions)
+
+
+def hot_keys_by_part(
+    rows: DataFrame, part: str, keys: Sequence[str]
+) -> Callable[[str], HotKeyFinder]:
+    """Finders for a few joins that each take one ``part`` of the rows.
+
+    They share a single sample, which is drawn only if a join asks.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+
+    @cache
+    def leading() -> list[Row]:
+        counts = _sample(rows, keys, part).rollup(part, "key_hash").count()
+        place = F.row_number().over(Window.partitionBy(part).orderBy(F.desc("count")))
+        ranked = counts.where("count > 1").withColumn("place", place)
+        return ranked.where(F.col("place") <= partitions + 1).collect()
+
+    def finder(name: str) -> HotKeyFinder:
+        return lambda *_: _above_fair_share([r for r in leading() if r[part] == name], partitions)
+
+    return finder
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    find_hot: HotKeyFinder = hot_key_hashes,
 ) -> DataFrame:
     """Join facts that may have hot keys to a lookup that has few rows per key.
 
@@ -56,7 +90,7 @@ def lookup_join(
         if has_few_rows(lookup):
             return facts.join(F.broadcast(lookup), keys, how)
         lookup = lookup.hint("merge")
-    hot = [] if fits_broadcast(facts) else hot_key_hashes(facts, keys)
+    hot = [] if fits_broadcast(facts) else find_hot(facts, keys)
     if not hot:
         return facts.join(lookup, keys, how)
     salts = shuffle_partitions(facts.sparkSession)
@@ -68,21 +102,29 @@ def lookup_join(
     return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def balanced_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot_on_left: HotKeyFinder = hot_key_hashes,
+    hot_on_right: HotKeyFinder = hot_key_hashes,
+) -> DataFrame:
     """A left join in which either side may have hot keys.
 
     A key that is hot on the right is certain to match, so for it the two sides swap roles.
     """
     keys = list(keys)
     right = right.dropna(subset=keys)
-    hot = [] if fits_broadcast(right) else hot_key_hashes(right, keys)
+    hot = [] if fits_broadcast(right) else hot_on_right(right, keys)
     if not hot:
-        return lookup_join(left, right, keys, "left")
+        return lookup_join(left, right, keys, "left", hot_on_left)
     is_hot = F.xxhash64(*keys).isin(hot)
-    # There are no more of these than MAX_HOT_KEYS.
+    # The number of partitions bounds these.
     hot_keys = F.broadcast(right.where(is_hot).select(*keys).distinct())
-    others = lookup_join(left.join(hot_keys, keys, "left_anti"), right.where(~is_hot), keys, "left")
-    return others.unionByName(lookup_join(right.where(is_hot), left.where(is_hot), keys))
+    cool = left.join(hot_keys, keys, "left_anti")
+    others = lookup_join(cool, right.where(~is_hot), keys, "left", hot_on_left)
+    swapped = lookup_join(right.where(is_hot), left.where(is_hot), keys, "inner", lambda *_: hot)
+    return others.unionByName(swapped)
 
 
 def flag_matches(facts: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFrame:

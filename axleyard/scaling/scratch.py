@@ -35,12 +35,12 @@ def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute rows once and cut their lineage; the files stay for the caller's lazy result.
 
     Unlike a checkpoint, the copy tells the optimizer its true size and supports pruning.
     """
-    return store(rows, new_folder(rows.sparkSession, purpose))
+    return store(rows, new_folder(rows.sparkSession, purpose), *partition_by)
 
 
 def with_true_size(rows: DataFrame, purpose: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axleyard.scaling.folders import find_paths, last_part
+from axleyard.scaling.folders import find_paths, folder_bytes, last_part
 from axleyard.scaling.joins import keep_keys, without_keys
 from axleyard.scaling.scratch import Scratch
 
-_FULL = "full"
-_CHANGES = "changes"
+BUCKETS = 4096
+_BOOKKEEPING = ("_cleared", "_batch", "_bucket")
 
 
 class _Batches:
@@ -27,15 +27,20 @@ class _Batches:
         self._spark = spark
         self._folder = folder
         self._schema: StructType | None = None
+        self._known: dict[int, str] = {}
 
-    def _finished(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each finished batch, in batch order."""
-        folders = {}
-        for marker in find_paths(self._spark, self._folder, "batch-*/*/_SUCCESS"):
+    def _look_for(self, number: str) -> bool:
+        markers = find_paths(self._spark, self._folder, f"batch-{number}/*/_SUCCESS")
+        for marker in markers:
             batch_id = int(marker.split("/")[-3].removeprefix("batch-"))
-            if before is None or batch_id < before:
-                folders.setdefault(batch_id, marker.removesuffix("/_SUCCESS"))
-        return dict(sorted(folders.items()))
+            self._known.setdefault(batch_id, marker.removesuffix("/_SUCCESS"))
+        return bool(markers)
+
+    def _finished(self) -> dict[int, str]:
+        """The folder of each finished batch. After one listing, only the next is looked for."""
+        while self._look_for(f"{max(self._known) + 1:08d}" if self._known else "*"):
+            continue
+        return self._known
 
     def next_batch(self) -> int:
         """The number after that of the latest finished batch; 0 for a table without any."""
@@ -45,10 +50,12 @@ class _Batches:
         """Whether the batch is finished."""
         return batch_id in self._finished()
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
+    def _write(self, batch_id: int, since: int, rows: DataFrame) -> None:
+        """Write a batch that stands for all those from ``since`` on."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder}/batch-{batch_id:08d}/{kind}-{uuid4().hex}")
+        writer.parquet(f"{self._folder}/batch-{batch_id:08d}/since-{since}-{uuid4().hex}")
         self._schema = rows.schema
+        self._look_for(f"{batch_id:08d}")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -63,29 +70,39 @@ class BatchLog(_Batches):
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch is already in the table."""
         if not self.holds(batch_id):
-            self._write(batch_id, _CHANGES, rows)
+            self._write(batch_id, batch_id, rows)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
         return self._read(list(self._finished().values()))
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows of one finished batch."""
-        return self._read([self._finished()[batch_id]])
+
+def _since(layer: str) -> int:
+    return int(last_part(layer).split("-")[1])
 
 
 class KeyedTable(_Batches):
     """A table in which a batch replaces all rows of the keys that it names.
 
-    A batch writes only its own rows, and readers lay them over the last full copy. After
-    ``max_layers`` such batches, the next one writes a new full copy. Null is a key like any other.
+    A batch writes only its own rows, as a *layer* that readers lay over the earlier ones. Beyond
+    ``max_layers``, it also takes in the newest layers, as far back as they are of like size. So a
+    large layer is rewritten only once half as much has changed. Null is a key like any other.
+
+    Layers are sorted by a hash bucket of the key columns ``lookup_by``, if any are named, so that
+    ``rows_of`` reads only the Parquet pages of the buckets that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_layers: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        lookup_by: Sequence[str] = (),
+        max_layers: int = 16,
     ) -> None:
         super().__init__(spark, folder)
         self._keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*lookup_by), BUCKETS) if lookup_by else None
         self._max_layers = max_layers
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
@@ -95,20 +112,22 @@ class KeyedTable(_Batches):
             return
         if batch_id < max(finished, default=0):
             raise ValueError(f"batch {batch_id} comes before a batch that is already stored")
-        changes = rows.withColumn("_cleared", F.lit(False))
+        layer, since = rows.withColumn("_cleared", F.lit(False)), batch_id
         if finished and cleared is not None:
             markers = cleared.select(*self._keys, F.lit(True).alias("_cleared")).distinct()
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch_id))
-        if not finished:
-            self._write(batch_id, _FULL, changes)
-            return
-        base, *later = self._layers()
-        if len(later) < self._max_layers:
-            self._write(batch_id, _CHANGES, changes)
-        else:
-            all_changes = self._read(later).unionByName(changes)
-            self._write(batch_id, _FULL, self._overlay(self._read([base]), all_changes))
+            layer = layer.unionByName(markers, allowMissingColumns=True)
+        layer = layer.withColumn("_batch", F.lit(batch_id))
+        if self._bucket is not None:
+            layer = layer.withColumn("_bucket", self._bucket)
+        if absorbed := self._due_for_merging():
+            oldest, *later = absorbed
+            changes = layer.unionByName(self._read(later)) if later else layer
+            layer, since = self._overlay(self._read([oldest]), changes), _since(oldest)
+            if since == min(finished):
+                layer = layer.where("NOT _cleared")
+        if self._bucket is not None:
+            layer = layer.sortWithinPartitions("_bucket")
+        self._write(batch_id, since, layer)
 
     def accumulate(
         self, batch_id: int, rows: DataFrame, merges: Mapping[str, Callable[[str], Column]]
@@ -127,40 +146,60 @@ class KeyedTable(_Batches):
                 earlier = self.rows_of(news.select(*self._keys))
                 self.upsert(batch_id, merged(news.unionByName(earlier)))
 
-    def read(self, before: int | None = None, key_filter: Column | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch.
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The table as it is now; ``key_filter``, a condition on key columns, goes to each scan."""
+        return self._current(None, lambda rows: rows if key_filter is None else rows[key_filter])
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``keys``, now or before the given batch.
 
-        ``key_filter`` is a condition on key columns, and is applied to each batch's scan.
+        ``keys`` holds some of the key columns, and among them those of ``lookup_by``.
         """
-        return self._current(
-            before, lambda rows: rows if key_filter is None else rows.where(key_filter)
-        )
+        wanted = "true"
+        if self._bucket is not None:
+            buckets = [f"{number}L" for (number,) in keys.select(self._bucket).distinct().collect()]
+            # With more buckets than this, hardly a page could be skipped.
+            if len(buckets) < BUCKETS // 4:
+                wanted = f"_bucket IN ({', '.join(buckets) or 'NULL'})"
+        return self._current(before, lambda rows: keep_keys(rows.where(wanted), keys, keys.columns))
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, which holds some of the key columns."""
-        return self._current(None, lambda rows: keep_keys(rows, keys, keys.columns))
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one finished batch brought."""
+        layer = self._read([self._finished()[batch_id]])
+        return layer.where(f"_batch = {batch_id} AND NOT _cleared").drop(*_BOOKKEEPING)
 
     def groups_changed_by(self, batch_id: int, group_keys: Sequence[str]) -> DataFrame:
-        """All rows of the groups in which a batch wrote a row; a full copy counts as all."""
-        folder = self._finished()[batch_id]
-        if last_part(folder).startswith(_FULL):
+        """All rows of the groups in which a batch wrote a row."""
+        if list(self._finished()) == [batch_id]:
             return self.read()
-        return self.rows_of(self._read([folder]).select(*group_keys))
+        return self.rows_of(self.written_by(batch_id).select(*group_keys))
 
     def _layers(self, before: int | None = None) -> list[str]:
-        """The folder of the last full copy, then those of the batches after it."""
-        folders = list(self._finished(before).values())
-        full = [place for place, path in enumerate(folders) if last_part(path).startswith(_FULL)]
-        return folders[max(full, default=0) :]
+        """The folders that make up the table, oldest first."""
+        layers = []
+        for batch_id, folder in sorted(self._finished().items(), reverse=True):
+            if before is None or batch_id < before:
+                layers.append(folder)
+                before = _since(folder)
+        return layers[::-1]
+
+    def _due_for_merging(self) -> list[str]:
+        layers, taken, total = self._layers(), [], 0
+        for layer in reversed(layers if len(layers) > self._max_layers else []):
+            size = folder_bytes(self._spark, layer)
+            if taken and size > 2 * total:
+                break
+            taken, total = [layer, *taken], total + size
+        return taken
 
     def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         layers = self._layers(before)
         rows = narrow(self._read(layers[:1]))
         if len(layers) > 1:
-            rows = self._overlay(rows, narrow(self._read(layers[1:])))
-        return rows.drop("_cleared", "_batch")
+            rows = self._overlay(rows, narrow(self._read(layers[1:]))).where("NOT _cleared")
+        return rows.drop(*_BOOKKEEPING)
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        current = keep_keys(changes.where("NOT _cleared"), newest, newest.columns)
+        current = keep_keys(changes, newest, newest.columns)
         return without_keys(base, newest, self._keys).unionByName(current)

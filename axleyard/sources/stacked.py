@@ -13,7 +13,7 @@ from axleyard.functions.cells import cells_at, pack_cells, positions_of, unpack_
 from axleyard.functions.paths import date_stamp
 from axleyard.scaling.joins import lookup_join, union_all
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import fits_broadcast, metadata_frame
+from axleyard.scaling.sizing import MAX_BROADCAST_ROWS, fits_broadcast, metadata_frame
 from axleyard.sinks.table_jobs import collect_table_list, for_each_table, raise_on_failure
 from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import SCHEMAS, read_table
@@ -34,7 +34,7 @@ class StackedTables:
     """``catalog`` has one entry per table or view, and ``rows`` has ``table_id`` and ``cells``.
 
     ``small_catalog`` records that the catalog is within the broadcast threshold. Facts derived
-    from it are then broadcast to the rows, which never have to be shuffled by table.
+    from it are then counted and, if few, broadcast, so the rows are never shuffled by table.
     """
 
     catalog: DataFrame
@@ -123,13 +123,21 @@ class StackedTables:
 
     def annotate(self, rows: DataFrame, facts: DataFrame, key: str = "table_id") -> DataFrame:
         """Inner-join rows to facts that were derived from the catalog alone."""
-        if self.small_catalog:
+        if self.small_catalog and facts.count() <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(facts), key)
         return lookup_join(rows, facts, [key])
 
     def rows_of(self, entries: DataFrame) -> DataFrame:
-        """The rows of some catalog entries, each with its entry's columns."""
-        return self.annotate(self.rows, entries)
+        """The rows of some catalog entries, each with its entry's columns.
+
+        The ids of a small catalog go to the scan, which then skips the rows of other tables.
+        """
+        if not self.small_catalog:
+            return lookup_join(self.rows, entries, ["table_id"])
+        uses = dict(collect_table_list(entries.groupBy("table_id").count().dropna()))
+        rows = self.rows.where(f"table_id IN ({', '.join(f'{id_}L' for id_ in uses) or 'NULL'})")
+        is_few = sum(uses.values()) <= MAX_BROADCAST_ROWS
+        return rows.join(F.broadcast(entries) if is_few else entries.hint("merge"), "table_id")
 
     def select(self, table: Table, column_names: Sequence[str]) -> DataFrame:
         """One table's rows by column name; an absent column gives null, an absent table no rows."""

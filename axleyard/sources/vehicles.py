@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from axleyard.vehicle_model import BRANCHES, HUB_COLUMNS, HUB_VIEW, Branch, Vehi
 _LIVE = Namespace.live(VEHICLE_DATASET)
 
 
-def _bridge_columns(branch: Branch) -> dict[str, str]:
+def bridge_columns(branch: Branch) -> dict[str, str]:
     """A bridge's stored column names, by their names among the stacked links."""
     return {
         "link_id": f"{branch.bridge}ID",
@@ -36,7 +36,7 @@ def read_bridges(
     """Stack the bridges of a namespace as links; an absent column gives null, a bridge no links."""
     stacked = []
     for branch in branches:
-        bridge, columns = namespace.table(branch.bridge), _bridge_columns(branch)
+        bridge, columns = namespace.table(branch.bridge), bridge_columns(branch)
         if warehouse.exists(bridge):
             links = select_by_name(warehouse.read(bridge), list(columns.values())).toDF(*columns)
             stacked.append(
@@ -67,18 +67,31 @@ def read_live_vehicle_tables(warehouse: Warehouse) -> VehicleTables:
     return VehicleTables(view(HUB_VIEW, HUB_COLUMNS), read_bridges(warehouse, _LIVE), configs)
 
 
-def store_vehicle_tables(warehouse: Warehouse, tables: VehicleTables) -> None:
-    """Set up the live layer from stacked tables: ten bridge tables and eleven views."""
-    views, bridges = tables.views(), {}
-    for branch in BRANCHES:
-        renamed = [f"{name} AS {stored}" for name, stored in _bridge_columns(branch).items()]
-        bridges[branch.bridge] = tables.links_of(branch.name).selectExpr(*renamed)
-
+def _store(
+    warehouse: Warehouse, rows: Mapping[str, DataFrame], write: Callable[[Table, DataFrame], None]
+) -> None:
     def store(table: Table) -> None:
-        if table.name in views:
-            warehouse.replace_view(table, views[table.name])
-        else:
-            warehouse.replace(table, bridges[table.name])
+        write(table, rows[table.name])
 
     warehouse.ensure(_LIVE)
-    raise_on_failure(for_each_table(warehouse, "import", map(_LIVE.table, bridges | views), store))
+    raise_on_failure(for_each_table(warehouse, "import", map(_LIVE.table, rows), store))
+
+
+def store_bridges(warehouse: Warehouse, links: DataFrame) -> None:
+    """Set up the ten live bridge tables from stacked links."""
+    bridges = {}
+    for branch in BRANCHES:
+        renamed = [f"{name} AS {stored}" for name, stored in bridge_columns(branch).items()]
+        bridges[branch.bridge] = links.where(F.col("branch") == branch.name).selectExpr(*renamed)
+    _store(warehouse, bridges, warehouse.replace)
+
+
+def store_views(warehouse: Warehouse, tables: VehicleTables) -> None:
+    """Set up the eleven live views from stacked tables."""
+    _store(warehouse, tables.views(), warehouse.replace_view)
+
+
+def store_vehicle_tables(warehouse: Warehouse, tables: VehicleTables) -> None:
+    """Set up the live layer from stacked tables: ten bridge tables and eleven views."""
+    store_bridges(warehouse, tables.links)
+    store_views(warehouse, tables)

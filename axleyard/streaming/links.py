@@ -23,7 +23,7 @@ class LinkState(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.invalid_changes = BatchLog(spark, f"{folder}/invalid")
-        self._links = KeyedTable(spark, f"{folder}/links", LINK_KEY)
+        self._links = KeyedTable(spark, f"{folder}/links", LINK_KEY, LINK_KEY)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """Remove the repeats from a stream of link changes."""
@@ -66,7 +66,7 @@ class ChangesByMake(StreamJob):
         by_vehicle = hub.groupBy(F.col("id").alias("vehicle_id"))
         self._makes = by_vehicle.agg(F.min("make_id").alias("make_id"))
         self._grace = F.make_dt_interval(hours=F.lit(late_after_hours))
-        self._counts = KeyedTable(spark, f"{folder}/counts", self._GROUP)
+        self._counts = KeyedTable(spark, f"{folder}/counts", self._GROUP, ["changed_day"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         """Turn a stream of link changes into first sightings of changes and vehicles."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.ordering import first_per_key, with_previous
 from axleyard.scaling.scratch import Scratch
-from axleyard.sinks.batches import BatchLog, KeyedTable
+from axleyard.sinks.batches import KeyedTable
 from axleyard.sources.json_files import loadable_files
 from axleyard.sources.stacked import TABLE_KEY
 from axleyard.streaming.job import StreamJob
@@ -21,13 +21,13 @@ class SchemaChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._layouts = BatchLog(spark, f"{folder}/layouts")
+        self._layouts = KeyedTable(spark, f"{folder}/layouts", [*TABLE_KEY, "file_id"], TABLE_KEY)
         self._changes = KeyedTable(spark, f"{folder}/changes", ["file_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of JSON files; a late one also corrects the row of its successor."""
         columns = F.sort_array("column_names").alias("columns")
-        self._layouts.append(batch_id, loadable_files(batch).select(*TABLE_KEY, *_ORDER, columns))
+        self._layouts.upsert(batch_id, loadable_files(batch).select(*TABLE_KEY, *_ORDER, columns))
         with Scratch(self.spark) as scratch:
             compared = with_previous(self._affected_by(batch_id), TABLE_KEY, _ORDER, scratch)
             rechecked = compared.where("is_affected")
@@ -45,7 +45,7 @@ class SchemaChanges(StreamJob):
         place = F.struct(*_ORDER)
         arrivals = self._layouts.written_by(batch_id).groupBy(*TABLE_KEY)
         starts = arrivals.agg(F.min(place).alias("start"))
-        files = lookup_join(self._layouts.read(), starts, TABLE_KEY)
+        files = lookup_join(self._layouts.groups_changed_by(batch_id, TABLE_KEY), starts, TABLE_KEY)
         files = files.withColumn("is_affected", place >= F.col("start")).drop("start")
         before = first_per_key(files.where("NOT is_affected"), TABLE_KEY, [place.desc()])
         return files.where("is_affected").unionByName(before)

@@ -74,7 +74,8 @@ class RejectRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._words = KeyedTable(spark, f"{folder}/words", [*self._GROUP, "file_name", "word_no"])
+        word_key = [*self._GROUP, "file_name", "word_no"]
+        self._words = KeyedTable(spark, f"{folder}/words", word_key, self._GROUP)
         self._rates = KeyedTable(spark, f"{folder}/rates", self._GROUP)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +137,7 @@ class FileCompleteness(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._words = KeyedTable(spark, f"{folder}/words", ["file_name", "word_no"])
+        self._words = KeyedTable(spark, f"{folder}/words", ["file_name", "word_no"], ["file_name"])
         self._statuses = KeyedTable(spark, f"{folder}/statuses", ["file_name"])
 
     def prepare(self, source: DataFrame) -> DataFrame:

@@ -78,6 +78,7 @@ EXACT = {
     catalogs.model_year_ranges: catalogs_sql.MODEL_YEAR_RANGES,
     catalogs.identical_vehicles: catalogs_sql.IDENTICAL_VEHICLES,
     catalogs.resolve_supersessions: catalogs_sql.RESOLVE_SUPERSESSIONS,
+    catalogs.product_attributes: catalogs_sql.PRODUCT_ATTRIBUTES,
     streams.stream_distinct_load: streams_sql.STREAM_DISTINCT_LOAD,
     streams.stream_reject_rates: streams_sql.STREAM_REJECT_RATES,
     streams.stream_file_completeness: streams_sql.STREAM_FILE_COMPLETENESS,

@@ -141,6 +141,35 @@ def test_a_failed_snapshot_holds_back_its_own_dataset_only(stocked, landing):
     assert log.where("error IS NOT NULL").count() == 1
 
 
+def test_a_dataset_that_fails_as_a_whole_is_logged(stocked, landing):
+    unreadable = landing.drop("content")
+    (outcome,) = refresh_several(stocked, unreadable, ["QDB"], DAY)
+    log = stocked.read(Namespace.audit("QDB").table("RUN_LOG"))
+    assert_same_rows(log.select("step", "table_name", "error"), [("refresh", None, outcome.error)])
+    assert outcome.error and contents(stocked, LIVE) == BEFORE
+
+
+def test_a_table_that_fails_to_publish_is_reported_and_the_others_go_on(stocked, monkeypatch):
+    def all_but_a(source, target, mirror=stocked.mirror):
+        if source.name == "A":
+            raise RuntimeError("failed on purpose")
+        mirror(source, target)
+
+    for name in "AB":
+        put(stocked, HISTORY.table(name), "X", ("new",))
+    monkeypatch.setattr(stocked, "mirror", all_but_a)
+    errors = {outcome.table_name: outcome.error for outcome in publish_history(stocked, ["QDB"])}
+    assert errors == {"A": "RuntimeError: failed on purpose", "B": None}
+    assert contents(stocked, LIVE) == BEFORE | {"B": [("new",)]}
+
+
+def test_an_append_never_writes_into_the_folder_that_readers_see(stocked):
+    folder = files_of(stocked.read(LIVE.table("B")))[0].parent
+    files = set(folder.iterdir())
+    stocked.append(LIVE.table("B"), stocked.read(LIVE.table("A")))
+    assert set(folder.iterdir()) == files and stocked.read(LIVE.table("B")).count() == 3
+
+
 def test_the_gate_publishes_only_sound_datasets(stocked):
     put(stocked, HISTORY.table("A"), "X", ("shrunk",))
     put(stocked, HISTORY.table("B"), "X", ("fine",))
@@ -175,3 +204,6 @@ def test_expiry_deletes_its_own_files_and_lists_those_of_earlier_runs(spark, sto
     assert all(map(Path.exists, earlier_files)) and not any(map(Path.exists, own_files))
     assert ["20260501" in folder for folder in stocked.unused_folders()] == [True] * len(BEFORE)
     assert expire_snapshots(stocked, keep=1).where("action = 'dropped'").isEmpty()
+    pending = stocked.read(Namespace.audit().table("PENDING_PURGE")).collect()
+    assert {(row.snapshot_date, row.table_name) for row in pending} == {(may, n) for n in BEFORE}
+    assert all(row.bytes > 0 and "20260501" in row.folder for row in pending)

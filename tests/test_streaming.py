@@ -14,7 +14,7 @@ from axleyard.streaming.links import ChangesByMake, LinkState
 from axleyard.streaming.schemas import SchemaChanges
 from axleyard.streaming.staged import DistinctLoad, FileCompleteness, RejectRates
 from tests import brute_force
-from tests.helpers import assert_same_rows, read_rows, run_sql, write_rows
+from tests.helpers import assert_same_rows, files_of, physical_plan, read_rows, run_sql, write_rows
 
 
 @pytest.fixture
@@ -116,7 +116,7 @@ def test_a_failed_write_leaves_no_rows_behind(spark, tmp_path):
 
 
 def test_keyed_table_agrees_with_a_dictionary_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], max_layers=2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], lookup_by=["k"], max_layers=2)
     keys, expected, rng = [None, *"abcde"], {}, random.Random(5)
     for batch_id in range(6):
         rows = [(key, batch_id) for key in rng.choices(keys, k=4)]
@@ -129,3 +129,21 @@ def test_keyed_table_agrees_with_a_dictionary_across_compactions(spark, tmp_path
         expected.pop(cleared, None)
         expected |= {key: [row for row in rows if row[0] == key] for key, _ in rows}
         assert_same_rows(table.read(), [row for group in expected.values() for row in group])
+
+
+def test_a_one_key_batch_reads_one_bucket_and_leaves_the_large_layer_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], lookup_by=["id"], max_layers=2)
+    table.upsert(0, spark.range(400_000, numPartitions=1).selectExpr("id", "0 AS batch"))
+    large = set(files_of(table.read()))
+    for batch_id in range(1, 5):
+        changed = spark.range(7, 8).selectExpr("id", f"{batch_id} AS batch")
+        table.upsert(batch_id, changed, cleared=spark.range(batch_id, batch_id + 1))
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], lookup_by=["id"])
+    layers = files_of(reopened.read())
+    assert large <= set(layers) and len({file.parent for file in layers}) <= 3
+    assert reopened.read().count() == 400_000 - 4
+    found = reopened.rows_of(spark.range(7, 8))
+    assert_same_rows(found, [(7, 4)])
+    assert_same_rows(reopened.rows_of(spark.range(7, 8), before=3), [(7, 2)])
+    scans = [line for line in physical_plan(found).splitlines() if "PushedFilters" in line]
+    assert scans and all("EqualTo(_bucket," in line for line in scans)

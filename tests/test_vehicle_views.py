@@ -1,9 +1,20 @@
 """Views are rebuilt from base tables without losing or multiplying rows."""
 
+from collections import Counter, defaultdict
+from datetime import date
+
 from axleyard.datasets import Namespace
-from axleyard.operators.vehicle_views import VIEWS, loaded_base_tables, rebuild_views
-from tests.helpers import assert_same_rows, put
+from axleyard.operators.refresh import refresh
+from axleyard.operators.vehicle_views import VIEWS, rebuild_views
+from axleyard.plans.vehicles import build_vehicle_views
+from axleyard.sinks.table_jobs import raise_on_failure
+from axleyard.sources.tables import read_vehicle_tables
+from axleyard.sources.vehicles import store_views
+from axleyard.vehicle_model import HUB_VIEW
+from tests.brute_force import loaded_tables
+from tests.helpers import assert_same_rows, landing_frame, put, read_rows, write_tables, zipped
 
+AUDIT = Namespace.audit("VCDB")
 HISTORY, LIVE = Namespace.history("VCDB"), Namespace.live("VCDB")
 
 
@@ -13,7 +24,8 @@ def test_every_column_has_one_source_and_every_code_is_known_before_its_lookup()
         for lookup in view.lookups:
             assert lookup.key in known
             known += lookup.columns
-        assert sorted(known) == sorted(view.columns)
+        assert len(set(known)) == len(known) and set(view.columns) <= set(known)
+        assert set(known) - set(view.columns) <= {lookup.key for lookup in view.lookups}
 
 
 def test_views_with_base_tables_are_rebuilt_and_the_others_reported(warehouse):
@@ -24,12 +36,12 @@ def test_views_with_base_tables_are_rebuilt_and_the_others_reported(warehouse):
         "BRAKETYPE": [("d", "Disc"), ("d", "DISC"), ("r", "Drum"), (None, "Lost")],
         "BRAKESYSTEM": [("p", "Power"), ("p", "Power"), ("p", "U/K")],
         "BRAKEABS": [("y", "ABS")],
-        "DRIVETYPE": [("4", "AWD")],
     }
     for name, rows in labels.items():
         put(warehouse, HISTORY.table(name), f"{name}ID {name}NAME", *rows)
+    put(warehouse, HISTORY.table("DRIVETYPE"), "DRIVETYPEID DRIVETYPE", ("4", "AWD"))
 
-    outcomes = rebuild_views(warehouse, loaded_base_tables(warehouse))
+    outcomes = rebuild_views(warehouse)
 
     assert_same_rows(
         warehouse.read(LIVE.table("VIEW_BRAKE_CONFIGS")),
@@ -39,3 +51,58 @@ def test_views_with_base_tables_are_rebuilt_and_the_others_reported(warehouse):
     errors = {outcome.table_name: outcome.error for outcome in outcomes if outcome.error}
     assert len(errors) == 9 and "BEDCONFIG, BEDLENGTH, BEDTYPE" in errors["VIEW_BED_CONFIGS"]
     assert warehouse.tables(LIVE) == []
+    conflicts = warehouse.read(AUDIT.table("VIEW_CONFLICTS"))
+    assert_same_rows(conflicts, [("BRAKETYPE", "d", 2), ("BRAKESYSTEM", "p", 2)])
+
+
+def test_one_delivered_lookup_changes_its_labels_and_nothing_else(spark, warehouse, awkward_folder):
+    tables = read_vehicle_tables(spark, awkward_folder)
+    store_views(warehouse, tables)
+    code = tables.hub.where("make_id RLIKE '^[0-9]+$'").first().make_id
+    makes = zipped(("Make.json", f'[{{"MakeID":"{code}","MakeName":"Delivered"}}]'))
+    landing = landing_frame(spark, ("VCDB", makes))
+    raise_on_failure(refresh(warehouse, landing, "VCDB", date(2026, 7, 31), with_views=True))
+
+    hub = [row.asDict() for row in tables.hub.collect()]
+    relabelled = [row | {"make": "Delivered"} if row["make_id"] == code else row for row in hub]
+    for name, rows in (tables.views() | {HUB_VIEW: [[*r.values()] for r in relabelled]}).items():
+        assert_same_rows(warehouse.read(LIVE.table(name)), rows)
+    loaded = warehouse.read(AUDIT.table("VIEW_SOURCES")).where("was_loaded")
+    assert_same_rows(loaded, [(HUB_VIEW, "MAKE", True)])
+
+
+def test_no_wide_table_is_built_while_a_view_fails(spark, warehouse):
+    outcomes = refresh(warehouse, landing_frame(spark), "VCDB", date(2026, 7, 31), with_views=True)
+    assert {outcome.step for outcome in outcomes if outcome.error} == {"view"}
+    assert "denormalise" not in {outcome.step for outcome in outcomes}
+
+
+def test_views_from_the_sample_archives_equal_plain_python(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    files = read_rows(folder, "landing_files")
+    later = read_rows(folder, "vehicle_base_files")
+    files += [file | {"file_id": file["file_id"] + 10**9} for file in later]
+    loaded = loaded_tables(write_tables(tmp_path, landing_files=files))
+
+    def rows_of(part):
+        columns, rows = loaded["VCDB", part.table]
+        places = [columns.index(name) for name in part.stored_columns]
+        return [[row[place] for place in places] for row in rows if row[places[0]] is not None]
+
+    expected = []
+    for name, view in VIEWS.items():
+        roots = set(map(tuple, rows_of(view.root)))
+        rows = [dict(zip(["id", *view.root.columns], values)) for values in roots]
+        for lookup in view.lookups:
+            variants = defaultdict(Counter)
+            for code, *values in rows_of(lookup):
+                variants[code][tuple((value is not None, value) for value in values)] += 1
+            for row in rows:
+                absent = 0, [(False, None)] * len(lookup.columns)
+                counted = variants[row[lookup.key]]
+                _, best = max(zip(counted.values(), counted), default=absent)
+                row |= {column: value for column, (_, value) in zip(lookup.columns, best)}
+        columns = ["id", *view.columns]
+        assert all(any(row[column] for row in rows) for column in columns)
+        expected += [(name, columns, [row[column] for column in columns]) for row in rows]
+    assert_same_rows(build_vehicle_views(spark, folder), expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axleyard.datasets import Namespace
+from axleyard.operators.fanout import fanout_quantiles, fanout_report
 from axleyard.operators.link_changes import IncrementalWideTable, merge_changes
 from axleyard.operators.wide_table import (
     WIDE_HISTORY,
@@ -16,8 +17,12 @@ from axleyard.operators.wide_table import (
     rebuild_wide_table,
 )
 from axleyard.plans.vehicles_sql import FULL_VEHICLE, FULL_VEHICLE_INCREMENTAL
-from axleyard.sinks.table_jobs import raise_on_failure
+from axleyard.scaling import joins
+from axleyard.sinks.table_jobs import Paused, pause_after, raise_on_failure
+from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import read_table, read_vehicle_tables
+from axleyard.sources.vehicles import read_live_vehicle_tables, store_vehicle_tables
+from axleyard.vehicle_model import BRANCH_NAMES
 from tests.helpers import assert_same_rows, frame, put, run_sql
 
 
@@ -64,16 +69,49 @@ def test_publishing_replaces_an_outdated_table_and_nothing_else(warehouse, table
     assert_same_rows(warehouse.read(other), [("1",)])
 
 
-def test_merging_changes_again_changes_nothing(spark, warehouse, tables, awkward_folder):
+def test_an_interrupted_merge_is_repeated_and_reaches_the_wide_table(
+    spark, warehouse, tables, awkward_folder
+):
     changes = read_table(spark, awkward_folder, "link_changes")
     quarantined = Namespace.audit("VCDB").table("INVALID_CHANGES")
-    once = merge_changes(warehouse, tables.links, changes)
-    rows, invalid = once.collect(), warehouse.read(quarantined).collect()
-    assert_same_rows(merge_changes(warehouse, once, changes), rows)
+    store_vehicle_tables(warehouse, tables)
+    one_by_one = Warehouse(spark, warehouse.root, warehouse.prefix, parallel_tables=1)
+    with pytest.raises(Paused):
+        merge_changes(one_by_one, changes, pause_after("merge"))
+    invalid = warehouse.read(quarantined).collect()
+    raise_on_failure(merge_changes(warehouse, changes))
+    wide = group_by_branch(denormalise(read_live_vehicle_tables(warehouse)))
+    assert_same_rows(wide, run_sql(awkward_folder, FULL_VEHICLE_INCREMENTAL)[1])
     assert invalid
     assert_same_rows(warehouse.read(quarantined), invalid)
 
 
+def test_a_merge_keeps_the_other_columns_of_a_bridge(spark, warehouse):
+    bridge, moment = Namespace.live("VCDB").table("VEHICLETOBEDCONFIG"), datetime(2026, 7, 1)
+    put(warehouse, bridge, "NOTE VEHICLETOBEDCONFIGID", ("kept", "1"), ("gone", "2"))
+    change = (1, moment, moment, "upsert", "2", "bed", "7", "new")
+    raise_on_failure(merge_changes(warehouse, frame(spark, "link_changes", [change])))
+    expected = [("kept", "1", None, None, None), (None, "2", "7", "new", None)]
+    assert_same_rows(warehouse.read(bridge), expected)
+    assert warehouse.tables(bridge.namespace) == [bridge]
+
+
+def test_all_branches_share_one_sample_of_each_side(tables, as_if_large, monkeypatch):
+    samples, sample = [], joins._sample
+    monkeypatch.setattr(joins, "_sample", lambda *given: samples.append(given) or sample(*given))
+    assert not any("vehicle_links" in file for file in denormalise(tables).inputFiles())
+    # One of the links and one of the configurations, and one to count the combinations.
+    assert len(samples) == 3
+
+
+@pytest.mark.parametrize("report", [fanout_report, fanout_quantiles])
+def test_a_count_beyond_64_bits_fails_clearly(spark, tables, report):
+    links = [(str(n), branch, "7", "1") for branch in BRANCH_NAMES for n in range(100)]
+    hub, links = frame(spark, "vehicles", [("7",)]), frame(spark, "vehicle_links", links)
+    with pytest.raises(Exception, match="vehicle 7 has more combinations"):
+        report(replace(tables, hub=hub, links=links)).collect()
+
+
 def test_a_batch_rewrites_only_the_vehicles_that_it_changes(spark, tables, tmp_path):
     def change(change_id, day, kind, link_id, vehicle_id=None):
         moment = datetime(2026, 7, day)
@@ -89,13 +127,16 @@ def test_a_batch_rewrites_only_the_vehicles_that_it_changes(spark, tables, tmp_p
     moved_and_deleted = [change(1, 5, "upsert", "a", "b"), change(2, 5, "delete", "c")]
     table.apply(1, frame(spark, "link_changes", moved_and_deleted))
     repeated_and_older = [*moved_and_deleted, change(3, 4, "upsert", "c", "c")]
-    table.apply(2, frame(spark, "link_changes", repeated_and_older))
+    table.apply(2, frame(spark, "link_changes", [*repeated_and_older, change(4, 6, "undo", "d")]))
 
     assert (written_by(1), written_by(2)) == ({"a", "b", "c"}, set())
     beds = table.read().select("vehicleid", "bedconfigid")
     assert_same_rows(beds, [("a", None), ("b", "new"), ("c", None), ("d", "old")])
+    assert_same_rows(table.invalid_changes.read().select("change_id"), [(4,)])
     with pytest.raises(ValueError, match="batch 3"):
         table.apply(4, frame(spark, "link_changes", []))
+    table.apply(3, frame(spark, "link_changes", [change(5, 7, "upsert", "a", "c")]))
+    assert written_by(3) == {"b", "c"}
 
 
 def test_an_interrupted_batch_can_be_repeated(spark, tables, awkward_folder, tmp_path, monkeypatch):
