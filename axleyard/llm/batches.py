@@ -62,6 +62,8 @@ def map_slices(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, max_rows))
+            # Workers outlive their tasks, and Arrow would keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(values)
 

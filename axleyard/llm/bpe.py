@@ -9,7 +9,7 @@ import base64
 import codecs
 import struct
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -121,6 +121,20 @@ class _Encoder(dict):
         return to_lists(ids, offsets_of([len(text) // ids.itemsize for text in packed]))
 
 
+def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Maps the model's pieces back to bytes once, and then gathers those for lists of ids."""
+    processor = SentencePieceProcessor(model_proto=tokenizer.model)
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    tokens = pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces])
+
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+        return pc.binary_join(to_lists(parts, offsets_of(lists.value_lengths().to_numpy())), b"")
+
+    return to_bytes
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``, without special tokens.
 
@@ -135,14 +149,18 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     A null list gives no bytes. A list with a null or an id outside the vocabulary gives null.
     """
-    processor = SentencePieceProcessor(model_proto=tokenizer.model)
-    pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    tokens = pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces])
+    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", map_slices(_decoder(tokenizer), ids, "binary"))
 
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        return pc.binary_join(to_lists(parts, offsets_of(lists.value_lengths().to_numpy())), b"")
 
-    ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", map_slices(to_bytes, ids, "binary"))
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task where those need two."""
+    to_ids, to_bytes = _Encoder(tokenizer), _decoder(tokenizer)
+    names = ["token_ids", "decoded"]
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_bytes(ids)], names)
+
+    both = map_texts(there_and_back, "text", "struct<token_ids: array<int>, decoded: binary>")
+    return docs.withColumns({name: both[name] for name in names})

@@ -51,9 +51,8 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of ids and bytes."""
-    tokenizer = default_tokenizer()
     docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _joined_sha256(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
