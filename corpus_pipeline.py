@@ -54,9 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text again."""
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(spread(docs.select("doc_id", "text")), tokenizer)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.round_trip(spread(docs.select("doc_id", "text")), default_tokenizer()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",
