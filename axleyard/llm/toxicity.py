@@ -87,5 +87,6 @@ def flag_toxic(
     joined = lookup_join(packed, thresholds, ["lang"], "left")
     threshold = F.coalesce("threshold", F.lit(default))
     row = F.col("row").withField("threshold", threshold)
-    row = row.withField("rejected", F.col("row.toxicity") >= threshold)
+    # Were null possible, a filter on the verdict would score every text again to test for it.
+    row = row.withField("rejected", F.coalesce("row.toxicity", F.lit(0.0)) >= threshold)
     return joined.select(row.alias("row")).select("row.*")
