@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from axleyard.llm.batches import map_slices
 from axleyard.llm.bit_slices import first_connected
+from axleyard.llm.expressions import longs
 from axleyard.llm.tables import document_key, or_empty
 from axleyard.scaling.graphs import connected_components
 from axleyard.scaling.joins import lookup_join, union_all
@@ -62,19 +63,23 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
     return [mask | sum(free[part :: radius + 1]) for part in range(radius + 1)]
 
 
+def _in_buckets(members: DataFrame, masks: Column) -> DataFrame:
+    """Each fingerprint once for every mask in an array."""
+    masked = members.select(F.explode(masks).alias("mask"), "fingerprint")
+    return masked.selectExpr("mask", "mask & fingerprint AS bits", "fingerprint")
+
+
 def _subdivide(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    steps = [(mask, finer) for mask in masks for finer in _finer_masks(mask, radius)]
-    plan = metadata_frame(members.sparkSession, steps, "mask bigint, finer bigint")
-    return lookup_join(members, plan, ["mask"]).selectExpr(
-        "finer AS mask", "finer & fingerprint AS bits", "fingerprint"
-    )
+    steps = [(mask, _finer_masks(mask, radius)) for mask in masks]
+    plan = metadata_frame(members.sparkSession, steps, "mask bigint, finer array<bigint>")
+    return _in_buckets(lookup_join(members, plan, ["mask"]), F.col("finer"))
 
 
 def _buckets(distinct: DataFrame, radius: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """Buckets of bounded size such that every two fingerprints within the radius share one."""
     # A larger bucket is sure to have a free bit for each of its parts, so division always ends.
     limit = max(bucket_size, 1 << radius)
-    members = _subdivide(distinct.selectExpr("0L AS mask", "fingerprint"), [0], radius)
+    members = _in_buckets(distinct, longs(_finer_masks(0, radius)))
     finished = []
     while True:
         sizes = members.groupBy(*_BUCKET).count()
@@ -156,4 +161,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     packed = docs.select(key, F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields("text"))
     once_each = first_per_key(packed, ["document"], [others])
-    return once_each.join(kept.select("document"), "document", "left_semi").select("row.*")
+    # An inner join reuses the window's partitioning; a semi join would be moved below it.
+    return once_each.join(kept.select("document"), "document").select("row.*")

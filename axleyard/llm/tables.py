@@ -24,4 +24,6 @@ def or_empty(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ``doc_id`` is null or repeated: id and text hash."""
-    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(or_empty("text")))
+    # With the type that a stored key has, joining the two needs no cast and so no further shuffle.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
