@@ -33,8 +33,11 @@ def _reading(source: Source, read: Callable[[zipfile.ZipFile], Iterator[dict]])
         return
     system, path = locate(source) if isinstance(source, str) else (None, None)
     try:
-        with system.open_input_file(path) if system else io.BytesIO(source) as file:
-            yield from read(zipfile.ZipFile(file))
+        with system.open_input_file(path) if system else pa.BufferReader(source) as file:
+            # A small file is fetched in one request. Arrow would also refuse the seeks before its
+            # start with which zipfile probes an archive that has no members.
+            is_small = file.size() <= BLOCK_BYTES
+            yield from read(zipfile.ZipFile(io.BytesIO(file.read()) if is_small else file))
     except MemoryError:
         raise
     except FileNotFoundError:

@@ -27,6 +27,7 @@ from axleyard.sinks.audit import SHARED, quarantine
 from axleyard.sources.archives import UnpackedArchives
 from axleyard.sources.landing import current_archives, scan_landing_folders
 from axleyard.sources.tables import read_table
+from axleyard.sources.unzip import member_digests
 from axleyard.streaming.archives import ArchiveIntake
 from tests.helpers import (
     assert_same_rows,
@@ -102,6 +103,15 @@ def test_any_folder_loads_into_any_namespace(warehouse, landing_root):
     assert_same_rows(account, [("VCDB", "z current.zip", "A", "loaded", 1, 1), *expected])
 
 
+@pytest.mark.parametrize("members", [[], [("large", bytes(3 << 20)), ("small", b"[]")]])
+def test_a_file_reads_like_its_bytes_whether_it_is_empty_or_large(tmp_path, members):
+    content, path = zipped(*members), tmp_path / "current.zip"
+    path.write_bytes(content)
+    rows = list(member_digests(f"file://{path}"))
+    assert rows == list(member_digests(content))
+    assert rows[0] == {"status": "ok"} and len(rows) == 1 + len(members)
+
+
 def test_damage_in_the_last_member_withdraws_the_whole_archive(spark, warehouse):
     # Made up for the test, and altered on purpose so that the last checksum fails.
     spoiled = zipped(("A.2.json", '[{"X":2},0]'), ("z.txt", "sound")).replace(b"sound", b"wrong")
