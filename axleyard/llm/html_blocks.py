@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # A class that starts with one of these words, such as has-sidebar, doesn't say what an element is.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# Nor does one that ends with one of these, such as comments-open.
+_STATES = frozenset("closed disabled enabled free open".split())
 # Replaces the names of what looks like furniture but holds the article, such as a page-wide form.
 _AROUND_ARTICLE = ("#frame",)
 # Deeper elements are dissolved into their ancestor at this depth, with all their text.
@@ -50,7 +52,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(
-    r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.IGNORECASE
+    r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.IGNORECASE
 )
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*+")
 
@@ -71,15 +73,25 @@ def is_furniture(tag: str, names: tuple[str, ...]) -> bool:
     """Whether an element's markup says that it is a menu, advert, form, comment or the like."""
     if names == _AROUND_ARTICLE:
         return False
-    phrases = (re.split("[-_]+", name) for name in names)
-    return tag in _FURNITURE_TAGS or any(
-        words[0] not in _MODIFIERS and not _FURNITURE_WORDS.isdisjoint(words) for words in phrases
-    )
+    return tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
+
+
+def _names_furniture(name: str) -> bool:
+    words = re.split("[-_]+", name)
+    only_describes = words[0] in _MODIFIERS or words[-1] in _STATES
+    return not (only_describes or _FURNITURE_WORDS.isdisjoint(words))
 
 
-def _names(attributes: str) -> tuple[str, ...]:
-    """An element's classes, id and role, without the digits that differ from page to page."""
-    values = " ".join("".join(match) for match in _NAMING.findall(attributes))
+def _names(tag: str, attributes: str) -> tuple[str, ...]:
+    """An element's classes, id and role, without the digits that differ from page to page.
+
+    A heading's id is left out, because it usually just spells the heading.
+    """
+    values = " ".join(
+        "".join(value)
+        for attribute, *value in _NAMING.findall(attributes)
+        if tag not in HEADINGS or attribute.lower() != "id"
+    )
     return tuple(sorted(set(re.sub(r"\d+", "", values).lower().split())))
 
 
@@ -116,7 +128,7 @@ class _Balancer:
         self._pieces, self._linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        names = _names(attributes) if attributes else ()
+        names = _names(tag, attributes) if attributes else ()
         self._in_link |= tag == "a" and "href" in attributes.lower()
         if tag in _BLOCKS or tag in _FURNITURE_TAGS or self._open[tag] or is_furniture(tag, names):
             self.end_text()

@@ -5,6 +5,7 @@ takes part in inferring its cohort's wrapper, which shows where that site keeps
 """
 
 from collections.abc import Iterator
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,9 @@ from axleyard.scaling.scratch import materialize
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Elements that are part of an article's flow, as opposed to boxes of the page's layout.
 _FLOW = HEADINGS | {TEXT, "p", "blockquote", "pre", "ul", "ol", "dl", "figure"}
-# A text that is the same on this many pages, around prose that isn't, belongs to the template.
+# Elements that are a menu if nearly all their text is linked.
+_LISTING = frozenset({"div", "section", "ul", "ol", "table"})
+# A text that is the same on this many pages, outside the article's flow, belongs to the template.
 _TEMPLATE_PAGES = 3
 # A box holds the article if it has this share of the prose among its siblings.
 _DOMINANT_SHARE = 0.6
@@ -36,7 +39,7 @@ class _Reader:
         self._declared: list[Term] = []
         self._weigh(wrapper)
 
-    def _weigh(self, term: Term) -> tuple[float, float]:
+    def _weigh(self, term: Term, in_article: bool = False) -> tuple[float, float]:
         """Note and return the varying characters per page in a term, outside and inside links."""
         if is_furniture(term.tag, term.names):
             self._skipped.add(term)
@@ -48,13 +51,13 @@ class _Reader:
         linked = sum(block.linked for block in blocks) / len(term.pages)
         prose = sum(len(block.text) for block in blocks) / len(term.pages) - linked
         for child in term.children:
-            child_prose, child_linked = self._weigh(child)
+            child_prose, child_linked = self._weigh(child, in_article or _is_article(term))
             # A list of boxes, such as teasers or comments, weighs only as much as one of them.
             is_list = (child.repeated or term.tag == GROUP) and child.tag in ("div", "article")
             share = len(child.pages) / len(term.pages)
             share *= len(child.pages) / child.matches if is_list else 1
             prose, linked = prose + share * child_prose, linked + share * child_linked
-        if term.tag in ("div", "section", "ul", "ol", "table") and linked > 4 * prose:
+        if term.tag in _LISTING and linked > 4 * prose and not (in_article and _is_plain(term)):
             self._skipped.add(term)
             return 0, 0
         if _is_article(term) or _is_main(term):
@@ -70,29 +73,42 @@ class _Reader:
             if page in child.pages and child not in self._skipped:
                 yield child
 
-    def _blocks(self, term: Term, page: int) -> Iterator[tuple[Term, Block]]:
-        yield from ((term, block) for block in term.texts.get(page, ()))
+    def _blocks(self, term: Term, page: int, in_flow: bool) -> Iterator[tuple[Block, bool]]:
+        """A page's texts in a term, and whether each is the author's rather than the template's."""
+        authored = in_flow or term not in self._template
+        yield from ((block, authored) for block in term.texts.get(page, ()))
         for child in self._children(term, page):
-            yield from self._blocks(child, page)
+            flows_on = in_flow and (_is_plain(child) or self._weight(child) > 0)
+            yield from self._blocks(child, page, flows_on or term.tag == "h1")
 
     def _narrow(self, term: Term, page: int) -> list[Term]:
-        """Follow the box that dominates its siblings, and keep the flow that stands beside it."""
+        """The flow beside each box that dominates its siblings, and last the innermost such box."""
         children = list(self._children(term, page))
         boxes = [child for child in children if child.tag not in _FLOW and not child.repeated]
         heaviest = max(boxes, key=self._weight, default=None)
         total = sum(map(self._weight, children))
         if _is_article(term) or self._weight(heaviest) <= _DOMINANT_SHARE * total:
             return [term]
-        return [child for child in children if child.tag in _FLOW] + self._narrow(heaviest, page)
+        is_titled = any(child.tag == "h1" and self._weight(child) for child in children)
+        # Sections under one title are its chapters, however much longer one of them is.
+        flow = _FLOW | {"section"} if is_titled and heaviest.tag == "section" else _FLOW
+        beside = [child for child in children if child.tag in flow and child is not heaviest]
+        return beside + self._narrow(heaviest, page)
 
     def main_text(self, page: int) -> str:
         declared = [term for term in self._declared if page in term.pages]
         start = max(declared, key=self._weight, default=self._wrapper)
-        found = [pair for term in self._narrow(start, page) for pair in self._blocks(term, page)]
-        if not all(term in self._template for term, _ in found):
-            titles = {part for term in start.walk() if term.tag == "h1" for part in term.children}
-            found = [pair for pair in found if pair[0] not in self._template or pair[0] in titles]
-        return " ".join(text for _, text in sorted((block.place, block.text) for _, block in found))
+        *beside, article = self._narrow(start, page)
+        found = list(self._blocks(article, page, in_flow=article is not self._wrapper))
+        for term in beside:
+            found += self._blocks(term, page, in_flow=term.tag == "section")
+        kept = [block for block, authored in found if authored] or [block for block, _ in found]
+        return " ".join(block.text for block in sorted(kept, key=attrgetter("place")))
+
+
+def _is_plain(term: Term) -> bool:
+    """Whether an element is as authors write it; a layout names its parts or boxes them."""
+    return not term.names and term.tag != "div"
 
 
 def _is_article(term: Term) -> bool:
@@ -119,7 +135,8 @@ def extract_main_text(
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in
     page order by a space. Left out are scripts and styles, whatever the markup declares to be
-    furniture, lists of links, the template's constant texts, and boxes beside the article.
+    furniture, lists of links, the template's constant texts, and boxes beside the article. The
+    article's own plain headings, paragraphs and lists stay, even if every page has the same.
 
     A null or empty page has the empty text. Pages without a URL count as one host, and a host's
     only page is read through a wrapper of its own. Repeated rows stay, other columns are ignored,

@@ -75,6 +75,35 @@ def test_a_template_is_learned_where_the_markup_gives_no_hint(spark, as_if_large
     assert_extracts(spark, list(map(page, range(60))), cohort_pages=20)
 
 
+def test_an_article_keeps_what_only_looks_like_template_or_furniture(spark):
+    long = one_line(prose(1, 60))
+    layouts = [
+        ("<article><h1>Title {n}</h1><p>One story</p></article>", "Title {n} One story"),
+        (
+            "<p>Welcome<div><h2>Ingredients</h2><p>{n} eggs<table><tr><th>Serves<tr><td>{n}</table>"
+            "<p class=z>Print me</p><div>Tell a friend</div></div>",
+            "Ingredients {n} eggs Serves {n}",
+        ),
+        (
+            "<article><p>Claim {n}<ul><li><a href=/s>Source {n}</a></ul>"
+            "<ul class=z><li><a href=/t>Next {n}</a></ul></article>",
+            "Claim {n} Source {n}",
+        ),
+        (
+            "<main><h1>Title {n}</h1><section><p>{long} {n}</section>"
+            "<section><h2>End</h2><p>So {n}</section><div>Seen {n} times</div></main>",
+            "Title {n} {long} {n} End So {n}",
+        ),
+        ("<article class=comments-open><h2 id=social-life>Life {n}</h2></article>", "Life {n}"),
+    ]
+    cases = [
+        (f"https://host{host}.example/{n}", *(part.format(n=n, long=long) for part in layout))
+        for host, layout in enumerate(layouts)
+        for n in range(5)
+    ]
+    assert_extracts(spark, cases)
+
+
 def test_odd_pages(spark):
     furniture = (
         "<nav>menu</nav><aside>side</aside><form>form</form><span class='ad-box'>buy</span>"
