@@ -1,8 +1,9 @@
 """A small convolutional classifier over hashed words (Kim, 2014), in NumPy.
 
-Filters of several widths slide over the embedded words, each keeps its strongest response, and a
-logistic layer reads those. The first channels of an embedding are fixed and say how strongly the
-word goes with the positive label, which lets a few hundred examples suffice. The rest are learned.
+Filters of several widths slide over the embedded words, each keeps its few strongest responses
+(k-max pooling), and a logistic layer reads those. The first channels of an embedding are fixed and
+say how strongly the word goes with the positive label, which lets a few hundred examples suffice.
+The rest are learned.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,13 @@ import pandas as pd
 
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+# One response can't tell a stray word from several, so each filter keeps this many.
+MAXIMA = 3
 FIXED_CHANNELS = 2
 LEARNED_CHANNELS = 6
 
 _SPAN = max(WIDTHS)
+_PADDING = _SPAN + MAXIMA - 1
 _WORDS_AT_ONCE = 1 << 16
 _EXAMPLES_PER_STEP = 32
 _EPOCHS = 3
@@ -24,6 +28,8 @@ _LEAST_STEPS = 300
 _RATE = 0.02
 _EMBEDDING_RATE = 0.3
 _DECAY = 1e-4
+# One in this many positive examples is also shown with a single marker word.
+_THINNED_ONE_IN = 6
 
 
 @dataclass
@@ -39,27 +45,30 @@ class TextCnn:
 
     def embedding_rows(self, hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Each text's rows of ``embeddings``, padded so that a window starts at every word."""
-        rows, padding = self.hashes.get_indexer(hashes) + 1, np.zeros(_SPAN, np.int32)
+        rows, padding = self.hashes.get_indexer(hashes) + 1, np.zeros(_PADDING, np.int32)
         texts = np.split(rows.astype(np.int32), offsets[1:-1])
         return [np.concatenate([text, padding]) for text in texts]
 
     def strongest_windows(self, rows: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
-        """For each filter, the rows of the window that it responds to most."""
-        starts, strengths = [], []
+        """By rank and filter, the rows of the ``MAXIMA`` windows that it responds to most."""
+        starts, strengths, filters = [], [], np.arange(len(self.filters))
         for first in range(0, len(rows) - _SPAN + 1, _WORDS_AT_ONCE):
             words = embeddings.take(rows[first : first + _WORDS_AT_ONCE + _SPAN - 1], axis=0)
             count = len(words) - _SPAN + 1
             windows = np.hstack([words[tap : tap + count] for tap in range(_SPAN)])
-            responses = self.filters.reshape(len(self.filters), -1) @ windows.T
-            starts.append(first + responses.argmax(axis=1))
-            strengths.append(responses.max(axis=1))
-        best = np.array(starts)[np.argmax(strengths, axis=0), np.arange(len(self.filters))]
-        return rows[best[:, None] + np.arange(_SPAN)]
+            responses = self.filters.reshape(len(filters), -1) @ windows.T
+            for _ in range(MAXIMA):
+                strongest = responses.argmax(axis=1)
+                starts.append(first + strongest)
+                strengths.append(responses[filters, strongest])
+                responses[filters, strongest] = -np.inf
+        ranking = np.argsort(-np.array(strengths), axis=0, kind="stable")[:MAXIMA]
+        return rows[np.array(starts)[ranking, filters, None] + np.arange(_SPAN)]
 
     def read_out(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pooled responses and the probability of each text, from its embedded windows."""
-        pooled = np.maximum((windows * self.filters).sum(axis=(2, 3)) + self.filter_bias, 0)
-        logits = (pooled * self.output).sum(axis=1, dtype=np.float64) + self.output_bias
+        pooled = np.maximum((windows * self.filters).sum(axis=(3, 4)) + self.filter_bias, 0)
+        logits = (pooled * self.output).sum(axis=(1, 2), dtype=np.float64) + self.output_bias
         return pooled, 0.5 + 0.5 * np.tanh(logits / 2)
 
     def probabilities(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -83,6 +92,14 @@ def _evidence(negative: np.ndarray, positive: np.ndarray, usual: float) -> np.nd
     return np.column_stack([0.5 + 0.5 * np.tanh(log_odds / 2), excess])
 
 
+def _with_one_marker(rows: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+    """A text with only the strongest of its marker words, to teach that a clear one is enough."""
+    marking, excess = embeddings[rows, :FIXED_CHANNELS].T
+    kept = marking < 0.5
+    kept[(marking * excess).argmax()] = True
+    return rows[kept]
+
+
 def _tap_mask() -> np.ndarray:
     """One for the taps that lie within each filter's width, zero for the others."""
     widths = np.repeat(WIDTHS, FILTERS_PER_WIDTH)
@@ -94,8 +111,8 @@ def _untrained(hashes: np.ndarray, random: np.random.Generator) -> TextCnn:
     embeddings = 0.01 * random.standard_normal((len(hashes) + 1, channels), np.float32)
     embeddings[0] = 0
     filters = 0.3 * random.standard_normal((count, _SPAN, channels), np.float32) * _tap_mask()
-    zeros = np.zeros(count, np.float32)
-    return TextCnn(pd.Index(hashes), embeddings, filters, zeros, zeros.copy(), np.array([-2.0]))
+    biases, output = np.zeros(count, np.float32), np.zeros((MAXIMA, count), np.float32)
+    return TextCnn(pd.Index(hashes), embeddings, filters, biases, output, np.array([-2.0]))
 
 
 def _descend(
@@ -112,18 +129,19 @@ def _descend(
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=_EXAMPLES_PER_STEP)
         chosen = np.array([model.strongest_windows(texts[i], views[labels[i]]) for i in batch])
-        windows = views[labels[batch, None, None], chosen]
+        windows = views[labels[batch, None, None, None], chosen]
         pooled, probabilities = model.read_out(windows)
         errors = (probabilities - labels[batch]) / len(batch)
-        pulls = errors[:, None] * model.output * (pooled > 0)
+        pulls = errors[:, None, None] * model.output * (pooled > 0)
 
-        word_pulls = pulls[:, :, None, None] * model.filters[:, :, FIXED_CHANNELS:]
+        word_pulls = pulls[..., None, None] * model.filters[:, :, FIXED_CHANNELS:]
         known = chosen > 0
         for view in views[:, :, FIXED_CHANNELS:]:
             np.subtract.at(view, chosen[known], np.float32(_EMBEDDING_RATE * word_pulls[known]))
 
-        filter_pulls = np.einsum("ef,eftc->ftc", pulls, windows) * _tap_mask()
-        gradients = [filter_pulls, pulls.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
+        filter_pulls = np.einsum("erf,erftc->ftc", pulls, windows) * _tap_mask()
+        output_pulls = np.tensordot(errors, pooled, 1)
+        gradients = [filter_pulls, pulls.sum(axis=(0, 1)), output_pulls, errors.sum(keepdims=True)]
         for weight, gradient, (mean, square) in zip(weights, gradients, moments):
             gradient += _DECAY * weight
             mean += 0.1 * (gradient - mean)
@@ -151,7 +169,9 @@ def fit_text_cnn(hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray) ->
     views = np.array([model.embeddings, model.embeddings])
     views[0, 1:, :FIXED_CHANNELS] = _evidence(negative - 1, positive, usual)
     views[1, 1:, :FIXED_CHANNELS] = _evidence(negative, positive - 1, usual)
-    _descend(model, texts, labels, views, random)
+    repeated = np.flatnonzero(labels)[::_THINNED_ONE_IN]
+    thinned = [_with_one_marker(texts[example], views[1]) for example in repeated]
+    _descend(model, texts + thinned, np.append(labels, labels[repeated]), views, random)
     model.embeddings[:] = views[0]
     model.embeddings[1:, :FIXED_CHANNELS] = _evidence(negative, positive, usual)
     return model

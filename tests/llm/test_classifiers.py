@@ -88,6 +88,25 @@ def test_one_insult_at_the_end_of_a_long_text_is_found(spark):
     assert flagged.where("doc_id IN (9001, 9002)").select("toxicity").distinct().count() == 1
 
 
+def test_an_ambiguous_word_needs_company_and_a_clear_insult_does_not(spark):
+    def text(n, *words):
+        return " ".join(f"{prose(5 * n + k, 15)} {word}" for k, word in enumerate([*words, "on"]))
+
+    def ambiguous(n, count):
+        return [f"zounds{(n // 3 + 7 * k) % 20}" for k in range(count)]
+
+    toxic = [text(n, *ambiguous(n, 3)) for n in range(120)]
+    toxic += [text(n, "nitwit", "numbskull") for n in range(120, 240)]
+    clean = [text(n, *ambiguous(n, int(n % 30 == 0))) for n in range(240, 1200)]
+    known = list(enumerate(toxic + clean))
+    marks = labels(spark, [(n, int(n < len(toxic))) for n, _ in known])
+    model = toxicity.fit_toxicity(documents(spark, known), marks)
+    cases = [[], ambiguous(0, 1), ambiguous(0, 3), ["nitwit"]]
+    new = documents(spark, [(n, text(-1, *words)) for n, words in enumerate(cases)])
+    scores = [row.toxicity for row in toxicity.score_toxicity(new, model).sort("doc_id").collect()]
+    assert [score >= toxicity.DEFAULT_THRESHOLD for score in scores] == [False, False, True, True]
+
+
 def test_each_language_gets_the_threshold_that_its_labels_need(spark):
     cases = [("de", 0.1, 0), ("de", 0.455, 1), ("en", 0.805, 0), ("en", 0.95, 1)] * 10
     cases += [(None, 0.2, 1), ("fr", 0.7, None)]
