@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axleyard.functions.evaluation import with_computed
 from axleyard.functions.text import plain_id
-from axleyard.scaling.joins import flag_matches, lookup_join
+from axleyard.scaling.joins import flag_matches, hot_keys_of, lookup_join
 from axleyard.scaling.scratch import materialize
 from axleyard.vehicle_model import BRANCH_NAMES, VehicleTables
 
@@ -26,7 +26,7 @@ def find_orphans(tables: VehicleTables) -> DataFrame:
         return named.alias(f"{side}_state")
 
     links = flag_matches(tables.links, tables.config_ids(), "has_config")
-    links = flag_matches(links, tables.vehicles(), "has_vehicle")
+    links = flag_matches(links, tables.vehicles(), "has_vehicle", hot_keys_of(tables.links))
     orphans = links.where("NOT (has_vehicle AND has_config)")
     return orphans.select(*tables.links.columns, state("vehicle"), state("config"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace
 from axleyard.operators.fanout import match_counts
 from axleyard.operators.publishing import build_and_publish
-from axleyard.scaling.joins import balanced_left_join, hot_keys_by_part, lookup_join
+from axleyard.scaling.joins import balanced_left_join, hot_keys_by_part, hot_keys_of, lookup_join
 from axleyard.scaling.scratch import materialize
 from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions
 from axleyard.scaling.slicing import split_ways, with_slices
@@ -198,8 +198,9 @@ def nest(tables: VehicleTables) -> DataFrame:
     )
     links = tables.links.selectExpr("vehicle_id AS vehicleid", "branch", "config_id")
     matches = lookup_join(links, configs, ["branch", "config_id"], "left")
+    vehicles = tables.vehicles().toDF("vehicleid")
     entries = (
-        lookup_join(matches, tables.vehicles().toDF("vehicleid"), ["vehicleid"])
+        lookup_join(matches, vehicles, ["vehicleid"], find_hot=hot_keys_of(links))
         .groupBy("vehicleid")
         .agg(F.collect_list(F.struct("branch", "config_id", "cells")).alias("entries"))
     )

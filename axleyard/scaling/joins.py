@@ -49,6 +49,11 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return _above_fair_share(counts.orderBy(F.desc("count")).take(partitions + 1), partitions)
 
 
+def hot_keys_of(source: DataFrame) -> HotKeyFinder:
+    """A finder for rows that were joined from ``source``; sampling those would repeat the join."""
+    return lambda _joined, keys: hot_key_hashes(source, keys)
+
+
 def hot_keys_by_part(
     rows: DataFrame, part: str, keys: Sequence[str]
 ) -> Callable[[str], HotKeyFinder]:
@@ -127,10 +132,12 @@ def balanced_left_join(
     return others.unionByName(swapped)
 
 
-def flag_matches(facts: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFrame:
+def flag_matches(
+    facts: DataFrame, distinct_keys: DataFrame, flag: str, find_hot: HotKeyFinder = hot_key_hashes
+) -> DataFrame:
     """Add the boolean ``flag``: whether a row of ``distinct_keys`` matches in all its columns."""
     marked = distinct_keys.withColumn(flag, F.lit(True))
-    return lookup_join(facts, marked, distinct_keys.columns, "left").fillna(False, [flag])
+    return lookup_join(facts, marked, distinct_keys.columns, "left", find_hot).fillna(False, [flag])
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import Namespace
 from axleyard.operators.fanout import fanout_quantiles, fanout_report
 from axleyard.operators.link_changes import IncrementalWideTable, merge_changes
+from axleyard.operators.link_checks import find_orphans
 from axleyard.operators.wide_table import (
     WIDE_HISTORY,
     denormalise,
@@ -23,7 +24,7 @@ from axleyard.sinks.warehouse import Warehouse
 from axleyard.sources.tables import read_table, read_vehicle_tables
 from axleyard.sources.vehicles import read_live_vehicle_tables, store_vehicle_tables
 from axleyard.vehicle_model import BRANCH_NAMES
-from tests.helpers import assert_same_rows, frame, put, run_sql
+from tests.helpers import assert_same_rows, frame, physical_plan, put, run_sql
 
 
 @pytest.fixture
@@ -104,6 +105,15 @@ def test_all_branches_share_one_sample_of_each_side(tables, as_if_large, monkeyp
     assert len(samples) == 3
 
 
+@pytest.mark.parametrize("build, lookups", [(nest, 3), (find_orphans, 2)])
+def test_no_sample_has_to_run_a_join(tables, as_if_large, monkeypatch, build, lookups):
+    samples, sample = [], joins._sample
+    monkeypatch.setattr(joins, "_sample", lambda *given: samples.append(given) or sample(*given))
+    build(tables)
+    assert len(samples) == lookups
+    assert not any("Join" in physical_plan(rows) for rows, _ in samples)
+
+
 @pytest.mark.parametrize("report", [fanout_report, fanout_quantiles])
 def test_a_count_beyond_64_bits_fails_clearly(spark, tables, report):
     links = [(str(n), branch, "7", "1") for branch in BRANCH_NAMES for n in range(100)]
