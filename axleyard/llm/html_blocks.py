@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -38,6 +39,12 @@ _FURNITURE_WORDS = frozenset(
 _MODIFIERS = frozenset("category has no tag with without".split())
 # Nor does one that ends with one of these, such as comments-open.
 _STATES = frozenset("closed disabled enabled free open".split())
+# On these elements, the word "header" means that of a chapter or a table, not that of the page.
+_CAPTIONS = HEADINGS | {"th", "thead", "tr"}
+# Names that publishing systems give to the text of an article.
+_BODY_NAMES = frozenset("article-body entry-content post-body post-content".split())
+# Fewer characters than this may be a motto or a byline, and are no sign of an article.
+SHORTEST_STORY = 80
 # Replaces the names of what looks like furniture but holds the article, such as a page-wide form.
 _AROUND_ARTICLE = ("#frame",)
 # Deeper elements are dissolved into their ancestor at this depth, with all their text.
@@ -54,12 +61,16 @@ _MARKUP = re.compile(
 _NAMING = re.compile(
     r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.IGNORECASE
 )
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z])")
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*+")
 
 
 @dataclass(slots=True)
 class Block:
-    """An element with its ``names`` and children, or a run of text with its place on the page."""
+    """An element with its ``names`` and children, or a run of text with its place on the page.
+
+    An element ``leads`` if it is or holds an ``h1`` or something named as an article's body.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
@@ -67,32 +78,36 @@ class Block:
     text: str = ""
     place: int = 0
     linked: int = 0
+    leads: bool = False
 
 
 def is_furniture(tag: str, names: tuple[str, ...]) -> bool:
     """Whether an element's markup says that it is a menu, advert, form, comment or the like."""
     if names == _AROUND_ARTICLE:
         return False
-    return tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
+    return tag in _FURNITURE_TAGS or any(_names_furniture(tag, name) for name in names)
 
 
-def _names_furniture(name: str) -> bool:
-    words = re.split("[-_]+", name)
-    only_describes = words[0] in _MODIFIERS or words[-1] in _STATES
-    return not (only_describes or _FURNITURE_WORDS.isdisjoint(words))
+def _names_furniture(tag: str, name: str) -> bool:
+    words = re.split("[-_]+", re.sub(r"\d+", "", name))
+    if words[0] in _MODIFIERS or words[-1] in _STATES:
+        return False
+    telling = _FURNITURE_WORDS.intersection(words)
+    return bool(telling - {"header"} if tag in _CAPTIONS else telling)
 
 
 def _names(tag: str, attributes: str) -> tuple[str, ...]:
-    """An element's classes, id and role, without the digits that differ from page to page.
+    """An element's classes, id and role, without the numbers that differ from page to page.
 
-    A heading's id is left out, because it usually just spells the heading.
+    A class keeps a short number, which tells columns apart. A heading's id is left out, because it
+    usually just spells the heading. Camel case is respelled with hyphens.
     """
     values = " ".join(
-        "".join(value)
+        re.sub(r"\d+" if attribute.lower() == "id" else r"\d{3,}", "", "".join(value))
         for attribute, *value in _NAMING.findall(attributes)
         if tag not in HEADINGS or attribute.lower() != "id"
     )
-    return tuple(sorted(set(re.sub(r"\d+", "", values).lower().split())))
+    return tuple(sorted(set(_CAMEL_HUMP.sub("-", values).lower().split())))
 
 
 def _decode(text: str) -> str:
@@ -128,7 +143,8 @@ class _Balancer:
         self._pieces, self._linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        names = _names(tag, attributes) if attributes else ()
+        colours_code = tag == "span" and self._open["pre"]
+        names = _names(tag, attributes) if attributes and not colours_code else ()
         self._in_link |= tag == "a" and "href" in attributes.lower()
         if tag in _BLOCKS or tag in _FURNITURE_TAGS or self._open[tag] or is_furniture(tag, names):
             self.end_text()
@@ -138,6 +154,9 @@ class _Balancer:
             self._attach(block)
             self.path.append(block)
             self._open[tag] += 1
+        if tag == "h1" or not _BODY_NAMES.isdisjoint(names):
+            for outer in self.path[:_MAX_DEPTH]:
+                outer.leads = True
         if tag == "main" or tag == "h1" and self._open["article"]:
             for outer in self.path[:_MAX_DEPTH]:
                 if outer.tag in _WRAPPING and is_furniture(outer.tag, outer.names):
@@ -151,6 +170,30 @@ class _Balancer:
             continue
 
 
+def _prose(block: Block) -> int:
+    """The unlinked characters in a block, without those of the headings and furniture in it."""
+    inside = (c for c in block.children if not (c.tag in HEADINGS or is_furniture(c.tag, c.names)))
+    return len(block.text) - block.linked + sum(map(_prose, inside))
+
+
+def _possible_frames(block: Block, around: list[Block]) -> Iterator[list[Block]]:
+    """Each piece of furniture that leads to an article, after the furniture around it."""
+    for child in (child for child in block.children if child.leads):
+        if not is_furniture(child.tag, child.names):
+            yield from _possible_frames(child, around)
+        elif child.tag != "aside":
+            yield [*around, child]
+            yield from _possible_frames(child, [*around, child])
+
+
+def _open_frames(page: Block) -> None:
+    """Furniture with the title and most of the prose is misnamed, or was never closed."""
+    frames = max(_possible_frames(page, []), key=lambda nested: _prose(nested[-1]), default=[])
+    if frames and _prose(frames[-1]) > max(_prose(page), SHORTEST_STORY):
+        for frame in frames:
+            frame.names = _AROUND_ARTICLE
+
+
 def parse_blocks(html: str) -> Block:
     """The blocks of a page. Scripts, styles, the title, comments and inline markup are gone."""
     page, position = _Balancer(), 0
@@ -167,4 +210,5 @@ def parse_blocks(html: str) -> Block:
                 page.end(tag)
     page.add_text(html[position:])
     page.end_text()
+    _open_frames(page.path[0])
     return page.path[0]

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.llm.html_blocks import HEADINGS, TEXT, Block, is_furniture, parse_blocks
+from axleyard.llm.html_blocks import (
+    HEADINGS,
+    SHORTEST_STORY,
+    TEXT,
+    Block,
+    is_furniture,
+    parse_blocks,
+)
 from axleyard.llm.tables import or_empty
 from axleyard.llm.wrappers import GROUP, Term, infer_wrapper
 from axleyard.scaling.joins import lookup_join
@@ -26,6 +33,8 @@ _LISTING = frozenset({"div", "section", "ul", "ol", "table"})
 _TEMPLATE_PAGES = 3
 # A box holds the article if it has this share of the prose among its siblings.
 _DOMINANT_SHARE = 0.6
+# A title slot followed by repeated paragraphs is how articles look, so those count several times.
+_TITLED_WEIGHT = 4
 
 
 class _Reader:
@@ -50,12 +59,19 @@ class _Reader:
         blocks = [block for found in term.texts.values() for block in found]
         linked = sum(block.linked for block in blocks) / len(term.pages)
         prose = sum(len(block.text) for block in blocks) / len(term.pages) - linked
+        inside, is_titled, story = in_article or _is_article(term), False, 0
         for child in term.children:
-            child_prose, child_linked = self._weigh(child, in_article or _is_article(term))
+            if inside and story > SHORTEST_STORY and _holds_replies(child):
+                self._skipped.add(child)
+                continue
+            child_prose, child_linked = self._weigh(child, inside)
+            is_titled |= child.tag == "h1" and child_prose > 0
+            story += 0 if child.tag in HEADINGS else child_prose
             # A list of boxes, such as teasers or comments, weighs only as much as one of them.
             is_list = (child.repeated or term.tag == GROUP) and child.tag in ("div", "article")
             share = len(child.pages) / len(term.pages)
             share *= len(child.pages) / child.matches if is_list else 1
+            share *= _TITLED_WEIGHT if is_titled and child.tag == "p" and child.repeated else 1
             prose, linked = prose + share * child_prose, linked + share * child_linked
         if term.tag in _LISTING and linked > 4 * prose and not (in_article and _is_plain(term)):
             self._skipped.add(term)
@@ -81,6 +97,17 @@ class _Reader:
             flows_on = in_flow and (_is_plain(child) or self._weight(child) > 0)
             yield from self._blocks(child, page, flows_on or term.tag == "h1")
 
+    def _titles(self, term: Term, page: int) -> Iterator[Term]:
+        """The ``h1`` elements inside a term that are known to vary from page to page."""
+        for child in self._children(term, page):
+            if child.tag != "h1":
+                yield from self._titles(child, page)
+            elif self._weight(child) and len(child.pages) >= _TEMPLATE_PAGES:
+                yield child
+
+    def _names_site(self, term: Term) -> bool:
+        return term.tag == "h1" and self._template.issuperset(term.children)
+
     def _narrow(self, term: Term, page: int) -> list[Term]:
         """The flow beside each box that dominates its siblings, and last the innermost such box."""
         children = list(self._children(term, page))
@@ -92,7 +119,10 @@ class _Reader:
         is_titled = any(child.tag == "h1" and self._weight(child) for child in children)
         # Sections under one title are its chapters, however much longer one of them is.
         flow = _FLOW | {"section"} if is_titled and heaviest.tag == "section" else _FLOW
-        beside = [child for child in children if child.tag in flow and child is not heaviest]
+        beside = []
+        for child in children:
+            if child is not heaviest and not self._names_site(child):
+                beside += [child] if child.tag in flow else self._titles(child, page)
         return beside + self._narrow(heaviest, page)
 
     def main_text(self, page: int) -> str:
@@ -100,6 +130,9 @@ class _Reader:
         start = max(declared, key=self._weight, default=self._wrapper)
         *beside, article = self._narrow(start, page)
         found = list(self._blocks(article, page, in_flow=article is not self._wrapper))
+        if start.tag != "article" and _is_article(start):
+            # What is declared as an article's body has its title elsewhere.
+            beside = set(self._titles(self._wrapper, page)) - set(self._titles(start, page))
         for term in beside:
             found += self._blocks(term, page, in_flow=term.tag == "section")
         kept = [block for block, authored in found if authored] or [block for block, _ in found]
@@ -112,7 +145,15 @@ def _is_plain(term: Term) -> bool:
 
 
 def _is_article(term: Term) -> bool:
-    return term.tag == "article" or "articlebody" in term.names
+    return term.tag == "article" or not {"article-body", "articlebody"}.isdisjoint(term.names)
+
+
+def _holds_replies(term: Term) -> bool:
+    """Whether a term is a list of articles, or has nothing else but headings and furniture."""
+    if term.tag == "article":
+        return term.matches > len(term.pages)
+    content = [c for c in term.children if not (c.tag in HEADINGS or is_furniture(c.tag, c.names))]
+    return bool(content) and all(map(_holds_replies, content))
 
 
 def _is_main(term: Term) -> bool:
@@ -135,8 +176,9 @@ def extract_main_text(
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in
     page order by a space. Left out are scripts and styles, whatever the markup declares to be
-    furniture, lists of links, the template's constant texts, and boxes beside the article. The
-    article's own plain headings, paragraphs and lists stay, even if every page has the same.
+    furniture, lists of links, the template's constant texts, boxes beside the article, and the
+    replies nested in it. The article's own plain headings, paragraphs and lists stay, even if every
+    page has the same, and so does an article that lies inside misnamed or unclosed furniture.
 
     A null or empty page has the empty text. Pages without a URL count as one host, and a host's
     only page is read through a wrapper of its own. Repeated rows stay, other columns are ignored,

@@ -129,7 +129,8 @@ def _term(block: Block, page: int) -> Term:
         return Term(TEXT, (), [], {page}, 0, {page: [block]})
     children = _fold_repeats([_term(child, page) for child in block.children])
     inside = frozenset((child.tag, child.names) for child in block.children)
-    return Term(block.tag, block.names, children, {page}, hash((block.tag, block.names, inside)))
+    shape = hash((block.tag, block.names, block.leads, inside))
+    return Term(block.tag, block.names, children, {page}, shape)
 
 
 def infer_wrapper(pages: Sequence[Block]) -> Term:

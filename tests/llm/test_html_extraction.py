@@ -75,8 +75,55 @@ def test_a_template_is_learned_where_the_markup_gives_no_hint(spark, as_if_large
     assert_extracts(spark, list(map(page, range(60))), cohort_pages=20)
 
 
-def test_an_article_keeps_what_only_looks_like_template_or_furniture(spark):
+def assert_layouts(spark, layouts):
+    """Each layout is a page and its expected text, and gets a host with five such pages."""
     long = one_line(prose(1, 60))
+    cases = [
+        (f"https://host{host}.example/{n}", *(part.format(n=n, long=long) for part in layout))
+        for host, layout in enumerate(layouts)
+        for n in range(5)
+    ]
+    assert_extracts(spark, cases)
+
+
+def assert_story_is_found(spark, surroundings):
+    story = "<h1>Title {n}</h1><p>{long} {n}</p><p>End {n}</p>"
+    text = "Title {n} {long} {n} End {n}"
+    assert_layouts(spark, [(page.replace("STORY", story), text) for page in surroundings])
+
+
+def test_an_article_is_found_inside_misnamed_or_unclosed_furniture(spark):
+    surroundings = [
+        "<div class=content-sidebar-wrap><div>STORY</div><div class=sidebar>Side {n}</div></div>",
+        "<form><div id=nav>Menu {n}</div><div class=right-sidebar><div>STORY</div></div></form>",
+        "<nav><a href=/>Home</a><article>STORY</article>",
+        "<div class=widget><h1>Title {n}</h1><div class=post-body>{long} {n}<br>End {n}</div>",
+        "<div class=header><h1>Site {n}</h1><p>Motto {n}</div><div>STORY</div>",
+    ]
+    assert_story_is_found(spark, surroundings)
+
+
+def test_replies_and_layout_cells_are_left_out_however_long(spark):
+    surroundings = [
+        "<div class=a>STORY</div><div class=b>" + "<div><b>Reader {n}</b><p>{n} {long}</div>" * 3,
+        "<article>STORY<section><h2>Replies</h2>" + "<article><p>{n} {long}</article>" * 2,
+        "<article>STORY<div class=adSlot>Buy {n}</div><div id=commentList><p>{n} {long}",
+        "<table><tr><td><a href=/>Home</a><td>STORY<td>Buy {n}<tr><td>All rights reserved</table>",
+        "<h1>Title {n}</h1><div class=col-8><p>{long} {n}<p>End {n}</div><div class=col-4><p>{n}",
+    ]
+    assert_story_is_found(spark, surroundings)
+
+
+def test_a_title_apart_from_its_text_stays_and_the_name_of_the_site_goes(spark):
+    surroundings = [
+        "<div class=a><h1>Title {n}</h1></div><div class=b><p>{long} {n}<p>End {n}</div>",
+        "<h1>Title {n}</h1><div itemprop=articleBody><p>{long} {n}<p>End {n}</div><p>Buy {n}",
+        "<h1>My diary</h1><div><h2>Title {n}</h2><p>{long} {n}<p>End {n}</div>",
+    ]
+    assert_story_is_found(spark, surroundings)
+
+
+def test_an_article_keeps_what_only_looks_like_template_or_furniture(spark):
     layouts = [
         ("<article><h1>Title {n}</h1><p>One story</p></article>", "Title {n} One story"),
         (
@@ -95,13 +142,13 @@ def test_an_article_keeps_what_only_looks_like_template_or_furniture(spark):
             "Title {n} {long} {n} End So {n}",
         ),
         ("<article class=comments-open><h2 id=social-life>Life {n}</h2></article>", "Life {n}"),
+        ("<article><pre>x = {n} <span class=comment># why</span></pre></article>", "x = {n} # why"),
+        (
+            "<article><h2 class=section-header>Part {n}</h2><table><tr class=header><th>Year {n}",
+            "Part {n} Year {n}",
+        ),
     ]
-    cases = [
-        (f"https://host{host}.example/{n}", *(part.format(n=n, long=long) for part in layout))
-        for host, layout in enumerate(layouts)
-        for n in range(5)
-    ]
-    assert_extracts(spark, cases)
+    assert_layouts(spark, layouts)
 
 
 def test_odd_pages(spark):
