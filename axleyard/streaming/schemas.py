@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axleyard.scaling.joins import lookup_join
+from axleyard.scaling.joins import lookup_join, union_all
 from axleyard.scaling.ordering import first_per_key, with_previous
 from axleyard.scaling.scratch import Scratch
 from axleyard.sinks.batches import KeyedTable
@@ -17,20 +17,33 @@ _ORDER = ("received_at", "file_id")
 
 
 class SchemaChanges(StreamJob):
-    """Keeps a row for each loadable file whose set of columns differs from its predecessor's."""
+    """Keeps a row for each loadable file whose set of columns differs from its predecessor's.
+
+    Files that come in order need only their table's newest layout. A table's earlier layouts are
+    read only when one of its files is late.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._layouts = KeyedTable(spark, f"{folder}/layouts", [*TABLE_KEY, "file_id"], TABLE_KEY)
+        self._newest = KeyedTable(spark, f"{folder}/newest", TABLE_KEY, TABLE_KEY)
         self._changes = KeyedTable(spark, f"{folder}/changes", ["file_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of JSON files; a late one also corrects the row of its successor."""
         columns = F.sort_array("column_names").alias("columns")
         self._layouts.upsert(batch_id, loadable_files(batch).select(*TABLE_KEY, *_ORDER, columns))
+        arrivals = self._layouts.written_by(batch_id)
+        if not self._changes.holds(batch_id):
+            self._record_changes(arrivals, batch_id)
+        # Written last, so that a replayed comparison still finds the state before its batch.
+        layouts = arrivals.select(*TABLE_KEY, F.struct(*_ORDER, "columns").alias("layout"))
+        self._newest.accumulate(batch_id, layouts, {"layout": F.max})
+
+    def _record_changes(self, arrivals: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
-            compared = with_previous(self._affected_by(batch_id), TABLE_KEY, _ORDER, scratch)
-            rechecked = compared.where("is_affected")
+            affected = self._affected_by(arrivals, scratch)
+            rechecked = with_previous(affected, TABLE_KEY, _ORDER, scratch).where("is_affected")
             changes = rechecked.where("columns != previous.columns").select(
                 "file_id",
                 *TABLE_KEY,
@@ -40,16 +53,29 @@ class SchemaChanges(StreamJob):
             )
             self._changes.upsert(batch_id, changes, cleared=rechecked)
 
-    def _affected_by(self, batch_id: int) -> DataFrame:
-        """Each table's files from the batch's earliest on, and the one file before those."""
+    def _affected_by(self, arrivals: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each table's files from its earliest arrival on, and the one file before those."""
         place = F.struct(*_ORDER)
-        arrivals = self._layouts.written_by(batch_id).groupBy(*TABLE_KEY)
-        starts = arrivals.agg(F.min(place).alias("start"))
-        files = lookup_join(self._layouts.groups_changed_by(batch_id, TABLE_KEY), starts, TABLE_KEY)
+        starts = arrivals.groupBy(*TABLE_KEY).agg(F.min(place).alias("start"))
+        files = lookup_join(self._with_neighbours(arrivals, starts, scratch), starts, TABLE_KEY)
         files = files.withColumn("is_affected", place >= F.col("start")).drop("start")
         before = first_per_key(files.where("NOT is_affected"), TABLE_KEY, [place.desc()])
         return files.where("is_affected").unionByName(before)
 
+    def _with_neighbours(
+        self, arrivals: DataFrame, starts: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """The arrivals, and the stored layouts that may lie next to them."""
+        if not self._newest.next_batch():
+            return self._layouts.read()
+        keys = list(TABLE_KEY)
+        newest = self._newest.rows_of(starts.select(keys)).select(*keys, "layout.*")
+        followed = newest.join(starts, keys).where(F.struct(*_ORDER) < F.col("start"))
+        followed = scratch.store(followed.drop("start"))
+        in_order = lookup_join(arrivals, followed.select(keys), keys, "left_semi")
+        histories = self._layouts.rows_of(starts.join(followed, keys, "left_anti").select(keys))
+        return scratch.store(union_all([followed, in_order, histories]))
+
     def result(self) -> DataFrame:
         """The files that changed their table's columns, with those ``added`` and ``removed``."""
         return self._changes.read()

@@ -1,6 +1,8 @@
 """Continuous jobs give the same result however their input is cut, ordered and interrupted."""
 
+import json
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,6 +64,28 @@ def test_monitors(feed, awkward_folder, table, job_type, statement):
     assert_same_rows(feed(table, job_type).result(), run_sql(awkward_folder, statement)[1])
 
 
+def test_only_a_late_file_makes_schema_changes_read_earlier_layouts(spark, tmp_path):
+    job = SchemaChanges(spark, str(tmp_path / "job"))
+
+    def deliver(batch_id, day, key):
+        file = {"file_id": day, "dataset": "QDB", "file_path": "T.json"}
+        file |= {"received_at": datetime(2026, 1, day), "body": json.dumps([{key: 1}])}
+        write_rows(tmp_path / str(day) / "json_files.parquet", "json_files", [file])
+        job.process(read_table(spark, str(tmp_path / str(day)), "json_files"), batch_id)
+        return job.result().select("file_id", "previous_file_id", "added")
+
+    deliver(0, 1, "a")
+    # The stored layouts are spoiled on purpose, so that reading them would fail.
+    stored = {path: path.read_bytes() for path in tmp_path.glob("job/layouts/**/*.parquet")}
+    assert stored
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    assert_same_rows(deliver(1, 3, "b"), [(3, 1, ["B"])])
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert_same_rows(deliver(2, 2, "b"), [(2, 1, ["B"])])
+
+
 def test_distinct_load(feed, awkward_folder):
     job = feed("staged_records", DistinctLoad, "ATTRIBUTEASSIGNMENT", streams.ASSIGNMENT_COLUMNS)
     assert_same_rows(job.result(), run_sql(awkward_folder, streams_sql.STREAM_DISTINCT_LOAD)[1])
