@@ -3,6 +3,9 @@
 Every byte stands for one letter, every token becomes a piece spelled in those letters, and a
 piece's score is its negative rank. SentencePiece merges the best-scoring pair first, and of equal
 ones the leftmost, which is just what byte-level BPE does.
+
+The installed ``regex`` package decides what is a letter or digit. A tokenizer built on an older
+Unicode version splits differently around the characters that were assigned since.
 """
 
 import base64

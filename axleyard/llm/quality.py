@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axleyard.llm.batches import Characters, lists_to_matrix, map_texts, matrix_to_lists, mix
+from axleyard.llm.sampling import draw
 from axleyard.scaling.sizing import metadata_frame
 
 # Each of these characters is counted on its own, and any other under its Unicode category.
@@ -121,8 +122,7 @@ def preferences_from_labels(
     """
     known = labels.select("doc_id", (F.col("label") != 0).alias("good")).dropna().distinct()
     good, bad = (
-        known.where(side).orderBy(F.xxhash64("doc_id")).take(max_examples // 2)
-        for side in ("good", "NOT good")
+        draw(known.where(side), max_examples // 2, "doc_id") for side in ("good", "NOT good")
     )
     pairs = {
         (good[place % len(good)].doc_id, bad[(place + shift) % len(bad)].doc_id)
@@ -141,7 +141,7 @@ def fit_ranker(
     Of several texts under one id, the one with the least hash stands for it.
     """
     distinct = preferences.select("winner", "loser").dropna().distinct()
-    drawn = distinct.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").take(max_pairs)
+    drawn = draw(distinct, max_pairs, "winner", "loser")
     pairs = np.array([tuple(pair) for pair in drawn], np.int64).reshape(-1, 2)
     named = metadata_frame(docs.sparkSession, np.unique(pairs)[:, None].tolist(), "doc_id bigint")
     features = map_texts(lambda part: matrix_to_lists(text_features(part)), "text", "array<double>")

@@ -1,6 +1,6 @@
 """Folds, and bounded samples of labelled texts to fit a classifier on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from axleyard.llm.tables import or_empty
@@ -19,6 +19,21 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def _may_come_first(expected_place: Column, count: int) -> Column:
+    """Whether a row can be among the first ``count`` of a random order, with a wide margin.
+
+    Without this filter, ``take`` would fetch that many rows from every partition.
+    """
+    return expected_place < 2 * count + 100
+
+
+def draw(rows: DataFrame, count: int, *columns: str) -> list[Row]:
+    """The ``count`` rows whose columns hash lowest. No two rows may agree in those columns."""
+    hashed = F.xxhash64(*columns)
+    expected_place = (hashed / float(1 << 64) + 0.5) * rows.count()
+    return rows.where(_may_come_first(expected_place, count)).orderBy(hashed, *columns).take(count)
+
+
 def sample_texts(
     docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> DataFrame:
@@ -35,7 +50,8 @@ def sample_texts(
         examples = scratch.store(labelled.drop("doc_id").distinct())
         counted = lookup_join(examples, scratch.store(examples.groupBy("label").count()), ["label"])
         turn = uniform("text_hash") * F.col("count")
-        candidates = counted.orderBy(turn, "text_hash", "label").take(max_examples)
+        early = counted.where(_may_come_first(turn, max_examples))
+        candidates = early.orderBy(turn, "text_hash", "label").take(max_examples)
     chosen, room = [], max_bytes
     for candidate in candidates:
         if candidate.size <= room:

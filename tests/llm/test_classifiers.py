@@ -6,10 +6,10 @@ from statistics import mean
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from axleyard.llm import language, quality, queries, toxicity
+from axleyard.llm import language, quality, queries, sampling, toxicity
 from axleyard.llm.batches import Characters
-from axleyard.llm.sampling import sample_texts
 from axleyard.scaling.sizing import metadata_frame
 from tests.helpers import assert_same_rows, read_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, insulting, junk, labels, prose, table
@@ -64,12 +64,18 @@ def test_empty_tables_stay_empty(spark, empty_corpus, query):
 def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
     rows = [(n, prose(min(n, 200), 10)) for n in range(300)] + [(300, LONG_TEXT)]
     marks = labels(spark, [(n, int(n < 20 or n == 300)) for n, _ in rows] + [(None, 1), (5, None)])
-    drawn = sample_texts(documents(spark, rows), marks, 30, 1500).collect()
+    drawn = sampling.sample_texts(documents(spark, rows), marks, 30, 1500).collect()
     assert len({row.text for row in drawn}) == len(drawn) <= 30
     assert 1400 < sum(len(row.text.encode()) for row in drawn) <= 1500
     assert 0.3 < mean(row.label for row in drawn) < 0.7
 
 
+@pytest.mark.parametrize(("rows", "count"), [(0, 5), (3, 5), (50_000, 1), (50_000, 700)])
+def test_a_draw_equals_the_start_of_the_full_random_order(spark, rows, count):
+    ids = spark.range(rows)
+    assert sampling.draw(ids, count, "id") == ids.orderBy(F.xxhash64("id")).take(count)
+
+
 def test_word_hashes_depend_on_the_word_alone():
     hashes, lengths, offsets = Characters(pa.array(["Été, ab", "", "x—ÉTÉ… ba"])).words()
     assert list(offsets) == [0, 2, 2, 5] and list(lengths) == [3, 2, 1, 3, 2]
