@@ -45,7 +45,7 @@ def _above_fair_share(counts: Sequence[Row], partitions: int) -> list[int]:
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of all keys that alone would fill a shuffle partition, judged from a sample."""
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = _sample(rows, keys).rollup("key_hash").count()
+    counts = _sample(rows, keys).rollup("key_hash").count().where("count > 1")
     return _above_fair_share(counts.orderBy(F.desc("count")).take(partitions + 1), partitions)
 
 
