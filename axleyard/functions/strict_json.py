@@ -81,29 +81,33 @@ def kind_of_element(element: Column) -> Column:
     return F.coalesce(kinds[F.substring(element, 1, 1)], F.lit("number"))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without the white space that JSON allows around a value."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def json_kind(text: Column) -> Column:
     """Like ``kind_of_element``, for any text: 'missing' if null or blank, else 'malformed'."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    is_value = (trimmed == "null") | _parse(text, "string").isNotNull()
+    bare = trimmed(text)
+    is_value = (bare == "null") | _parse(text, "string").isNotNull()
     return (
-        F.when(text.isNull() | (trimmed == ""), "missing")
-        .when(is_value | vast_json.is_value(_if_vast(text)), kind_of_element(trimmed))
+        F.when(text.isNull() | (bare == ""), "missing")
+        .when(is_value | vast_json.is_value(_if_vast(text)), kind_of_element(bare))
         .otherwise("malformed")
     )
 
 
-def json_entries(text: Column, any_vast: bool = True) -> Column:
+def json_entries(text: Column) -> Column:
     """A JSON object as a map of text, with repeated keys kept in written order; else null.
 
     Strings are decoded and JSON null is null. Other values become their JSON text, without white
-    space between tokens and with every digit as it was written. A caller who knows that no text
-    ``may_be_vast`` can say so, which keeps Python out of the plan.
+    space between tokens and with every digit as it was written.
     """
     entries = "map<string, string>"
     boxed = _parse(_box_fractions(text), entries)
     exact = F.transform_values(boxed, lambda _key, value: _unbox(value))
     parsed = F.when(text.rlike(_MAY_HOLD_FRACTION), exact).otherwise(_parse(text, entries))
-    return F.coalesce(parsed, vast_json.entries(_if_vast(text))) if any_vast else parsed
+    return F.coalesce(parsed, vast_json.entries(_if_vast(text)))
 
 
 def with_elements(rows: DataFrame, name: str, text: Column) -> DataFrame:

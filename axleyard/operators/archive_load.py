@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from axleyard.datasets import DATASETS, HISTORY, LIVE, Namespace, Table
-from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import base_name, table_name_of
-from axleyard.functions.records import decode_record, matched_columns
+from axleyard.functions.records import matched_columns
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import flag_matches, lookup_join
 from axleyard.scaling.scratch import Scratch
@@ -48,7 +47,7 @@ def _table_layouts(members: DataFrame, targets: Mapping[str, Namespace]) -> dict
     """Each table takes its ``column_names`` from the first record of its first chunk."""
     first_chunk = F.min_by("column_names", F.struct(*MEMBER_KEY)).alias("column_names")
     tables = members.where(F.col("status") == "loadable").groupBy(*TABLE_KEY)
-    layouts = tables.agg(first_chunk, F.bool_or("any_vast").alias("any_vast"))
+    layouts = tables.agg(first_chunk)
     return {
         targets[layout.dataset].table(layout.table_name): layout
         for layout in sorted(collect_table_list(layouts))
@@ -69,12 +68,10 @@ def _load(
     skipped = members.where(~F.col("status").isin("loadable", "folder"))
     counted = unpacked.without(skipped, scratch)
     layouts = _table_layouts(members, targets)
-    record = cache(partial(decode_record, F.col("record_text")))
 
     def load(table: Table) -> None:
         layout = layouts[table]
-        texts = counted.records_of(layout.dataset, table.name)
-        records = with_computed(texts, "record", record(layout.any_vast))
+        records = counted.records_of(layout.dataset, table.name)
         warehouse.replace(table, records.select(*matched_columns(layout.column_names)).distinct())
 
     files = skipped.select(*_ARCHIVE, "member_no", "member_name", "status")

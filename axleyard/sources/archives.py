@@ -2,6 +2,8 @@
 
 Members leave their archive as blocks of about a megabyte, which are shuffled before they are
 parsed. So a member may exceed an executor's memory, and a huge archive occupies the whole cluster.
+A block already marks where its elements end, so a record is parsed once, and not also as part of
+its array.
 """
 
 from __future__ import annotations
@@ -12,13 +14,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import table_name_of
-from axleyard.functions.vast_json import may_be_vast
+from axleyard.functions.records import decode_record
+from axleyard.functions.strict_json import json_kind, trimmed
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
 from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions, spread, task_count
-from axleyard.sources.json_files import array_status, is_object_element, split_arrays
-from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
+from axleyard.sources.json_files import array_status, is_object_element
+from axleyard.sources.unzip import BLOCK_BYTES, SEPARATOR, expand, member_blocks, member_digests
 
 MEMBER_KEY = ("file_id", "member_no")
 
@@ -26,9 +30,8 @@ MEMBER_KEY = ("file_id", "member_no")
 _FEW_ARCHIVES_BYTES = 1 << 30
 _MEMBER_FIELDS = "status string, member_no int, member_name string"
 _ELEMENT_ORIGIN = ("dataset", "table_name", *MEMBER_KEY)
-_ELEMENT = ("element_no", "record_text")
 _MEMBER_DETAILS = ("file_name", "modified_at", "member_name", "status")
-_BLOCK_SUMMARY = ("first_element", "elements", "objects", "column_names", "any_vast")
+_BLOCK_COUNTS = ("first_element", "elements", "objects")
 
 
 def _shared_out(archives: DataFrame) -> tuple[DataFrame, int]:
@@ -51,13 +54,53 @@ def list_archives(archives: DataFrame) -> DataFrame:
 
 
 def _split_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per block, with the ``texts`` of its elements; null if it can't be JSON."""
     read = partial(member_blocks, block_bytes=block_bytes)
     fields = f"{_MEMBER_FIELDS}, first_element bigint, block binary"
     archives, tasks = _shared_out(archives)
     balanced = expand(archives, read, fields).repartition(tasks, *MEMBER_KEY, "first_element")
     body = F.try_validate_utf8(F.col("block").cast("string"))
-    named = balanced.withColumns({"body": body, "table_name": table_name_of("member_name")})
-    return split_arrays(named).withColumn("any_vast", F.exists("texts", may_be_vast))
+    pieces = F.transform(F.split(body, SEPARATOR), trimmed)
+    texts = F.when(F.length("block") == 0, F.array()).otherwise(pieces)
+    named = balanced.withColumn("table_name", table_name_of("member_name"))
+    return with_computed(named, "texts", texts).drop("block")
+
+
+def _records_section(dataset: Column, table_name: Column) -> Column:
+    return F.md5(F.concat_ws("/", dataset, table_name))
+
+
+def _parse_elements(blocks: DataFrame) -> DataFrame:
+    """Each element, from ``place`` 1 on, and at place 0 its block's first object once more."""
+    objects, text = F.filter("texts", is_object_element), F.col("record_text")
+    counted = blocks.select(
+        "*",
+        F.array_size("texts").cast("bigint").alias("elements"),
+        F.array_size(objects).cast("bigint").alias("objects"),
+        _records_section(F.col("dataset"), F.col("table_name")).alias("section"),
+    )
+    texts = F.array_prepend(F.coalesce("texts", F.array()), F.get(objects, 0))
+    rows = counted.select("*", F.posexplode(texts).alias("place", "record_text"))
+    is_stray = ~json_kind(F.when(~is_object_element(text), text)).isin("missing", "malformed")
+    parsed = F.struct(decode_record(text).alias("record"), is_stray.alias("is_stray"))
+    return with_computed(rows, "parsed", parsed).select("*", "parsed.*")
+
+
+def _in_sections(archives: DataFrame, block_bytes: int, as_text: bool = False) -> DataFrame:
+    """Rows for blocks, strays and records. A malformed element counts as an unsound block."""
+    is_summary, is_stray = F.col("place") == 0, F.col("is_stray")
+    is_block = is_summary | (F.col("record").isNull() & ~is_stray)
+    section = F.when(is_block, "blocks").when(is_stray, "strays").otherwise(F.col("section"))
+    return _parse_elements(_split_blocks(archives, block_bytes)).select(
+        *_ELEMENT_ORIGIN,
+        *(F.when(is_block, F.col(name)).alias(name) for name in _MEMBER_DETAILS),
+        *(F.when(is_summary, F.col(name)).alias(name) for name in _BLOCK_COUNTS),
+        F.when(is_summary, F.array_distinct(F.reverse("record.names"))).alias("column_names"),
+        (F.col("first_element") + F.col("place") - 1).alias("element_no"),
+        F.when(~is_block if as_text else is_stray, F.col("record_text")).alias("record_text"),
+        *([] if as_text else [F.when(~is_summary, F.col("record")).alias("record")]),
+        section.alias("section"),
+    )
 
 
 def _members_of(blocks: DataFrame) -> DataFrame:
@@ -69,7 +112,6 @@ def _members_of(blocks: DataFrame) -> DataFrame:
         F.sum("elements").alias("elements"),
         F.sum("objects").alias("objects"),
         F.min_by("column_names", with_objects).alias("column_names"),
-        F.bool_or("any_vast").alias("any_vast"),
     )
     # Of an archive that turned out to be damaged, only the row that says so remains.
     archive = Window.partitionBy("file_id")
@@ -93,11 +135,7 @@ def inspect_members(archives: DataFrame) -> DataFrame:
     A member's ``status`` is 'folder', 'malformed' (not a strict UTF-8 JSON array), 'empty',
     'no_columns' or 'loadable'. A 'missing' or 'damaged' archive gives one row without a member.
     """
-    return _members_of(_split_blocks(archives, BLOCK_BYTES))
-
-
-def _records_section(dataset: Column, table_name: Column) -> Column:
-    return F.md5(F.concat_ws("/", dataset, table_name))
+    return _members_of(_in_sections(archives, BLOCK_BYTES).where(F.col("section") == "blocks"))
 
 
 @dataclass(frozen=True)
@@ -113,27 +151,18 @@ class UnpackedArchives:
 
     @classmethod
     def stage(
-        cls, archives: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES
+        cls,
+        archives: DataFrame,
+        scratch: Scratch,
+        block_bytes: int = BLOCK_BYTES,
+        as_text: bool = False,
     ) -> UnpackedArchives:
-        """Unpack the archives into the scratch area: a row per block, then one per element."""
-        texts = F.array_prepend(F.coalesce("texts", F.array()), F.lit(None).cast("string"))
-        blocks = _split_blocks(archives, block_bytes)
-        rows = blocks.select("*", F.posexplode(texts).alias("place", "record_text"))
-        is_summary = F.col("place") == 0
-        section = (
-            F.when(is_summary, "blocks")
-            .when(~is_object_element(F.col("record_text")), "strays")
-            .otherwise(_records_section(F.col("dataset"), F.col("table_name")))
-        )
-        summary = (*_MEMBER_DETAILS, *_BLOCK_SUMMARY)
-        sectioned = rows.select(
-            *_ELEMENT_ORIGIN,
-            *(F.when(is_summary, F.col(name)).alias(name) for name in summary),
-            (F.col("first_element") + F.col("place") - 1).alias("element_no"),
-            "record_text",
-            section.alias("section"),
-        )
-        return cls(scratch.store(sectioned, "section"))
+        """Unpack the archives into the scratch area.
+
+        An object is kept as its decoded ``record`` or, ``as_text``, as the ``record_text`` that
+        was delivered.
+        """
+        return cls(scratch.store(_in_sections(archives, block_bytes, as_text), "section"))
 
     def members(self) -> DataFrame:
         """What ``inspect_members`` gives."""
@@ -148,19 +177,23 @@ class UnpackedArchives:
 
     def strays(self) -> DataFrame:
         """The elements that aren't objects."""
-        return self._elements(F.col("section") == "strays")
+        return self._elements(F.col("section") == "strays", "record_text")
 
     def records(self) -> DataFrame:
         """The elements that are objects."""
-        return self._elements(~F.col("section").isin("blocks", "strays"))
+        return self._objects(~F.col("section").isin("blocks", "strays"))
 
     def records_of(self, dataset: str, table_name: str) -> DataFrame:
         """The object elements of one table, read without touching those of other tables."""
         section = _records_section(F.lit(dataset), F.lit(table_name))
-        return self._elements(F.col("section") == section)
+        return self._objects(F.col("section") == section)
+
+    def _objects(self, chosen: Column) -> DataFrame:
+        is_decoded = "record" in self.staged.columns
+        return self._elements(chosen, "record" if is_decoded else "record_text")
 
-    def _elements(self, chosen: Column) -> DataFrame:
-        elements = self.staged.where(chosen).selectExpr(*_ELEMENT_ORIGIN, *_ELEMENT)
+    def _elements(self, chosen: Column, content: str) -> DataFrame:
+        elements = self.staged.where(chosen).selectExpr(*_ELEMENT_ORIGIN, "element_no", content)
         if self.excluded is None:
             return elements
         return lookup_join(elements, self.excluded, MEMBER_KEY, "left_anti")

@@ -20,6 +20,9 @@ from axleyard.sources.storage import locate
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+# Stands between the elements of a block. JSON allows this control character nowhere.
+SEPARATOR = "\x1e"
+_WHITE_SPACE = b" \t\n\r"
 _BYTES_PER_BATCH = 8 << 20
 _ROWS_PER_BATCH = 2_000
 # An archive is given as its bytes, or as the path of its file.
@@ -50,33 +53,45 @@ def _reading(source: Source, read: Callable[[zipfile.ZipFile], Iterator[dict]])
 
 
 def _outer_commas(text: bytes) -> np.ndarray:
-    """Where the commas stand that lie outside strings and directly inside the outer brackets."""
+    """Where the commas stand that lie outside all strings and brackets."""
     codes = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
     outside = ~np.logical_xor.accumulate(codes == ord('"'))
     opens = outside & ((codes == ord("[")) | (codes == ord("{")))
     closes = outside & ((codes == ord("]")) | (codes == ord("}")))
     depth = np.cumsum(opens.view(np.int8) - closes.view(np.int8), dtype=np.int32)
-    return np.flatnonzero(outside & (codes == ord(",")) & (depth == 1))
+    return np.flatnonzero(outside & (codes == ord(",")) & (depth == 0))
 
 
-def cut_array(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a JSON array into shorter arrays, each with the number of its first element.
+def _block(text: bytes, commas: np.ndarray) -> bytes | None:
+    if SEPARATOR.encode() in text:
+        return None
+    codes = np.frombuffer(text, np.uint8).copy()
+    codes[commas] = ord(SEPARATOR)
+    return codes.tobytes().strip(_WHITE_SPACE)
 
-    Nothing is validated here. The text is a sound array exactly if every block is one and, where
-    there are several, none is empty.
+
+def cut_array(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[int, bytes | None]]:
+    """Cut a JSON array into blocks of separated elements, each with the number of its first one.
+
+    Nothing is parsed here. The text is a sound array exactly if no block is None, every element is
+    one JSON value and, where there are several blocks, none is empty.
     """
-    first_element, text = 0, stream.read(block_bytes)
-    may_be_array = text.lstrip()[:1] in (b"[", b"")
-    while may_be_array and len(text) >= block_bytes:
-        commas = _outer_commas(text)
-        if len(commas):
-            yield first_element, text[: commas[-1]] + b"]"
-            first_element, text = first_element + len(commas), b"[" + text[commas[-1] + 1 :]
+    text = b""
+    while not text and (more := stream.read(block_bytes)):
+        text = more.lstrip(_WHITE_SPACE)
+    if not text.startswith(b"["):
+        yield 0, None
+        return
+    first_element, text = 0, text[1:]
+    while more:
+        if 2 * len(text) >= block_bytes and len(commas := _outer_commas(text)):
+            yield first_element, _block(text[: commas[-1]], commas[:-1])
+            first_element, text = first_element + len(commas), text[commas[-1] + 1 :]
         more = stream.read(max(block_bytes, len(text)))
-        if not more:
-            break
         text += more
-    yield first_element, text
+    rest, bracket, after = text.rpartition(b"]")
+    is_closed = bracket and not after.strip(_WHITE_SPACE)
+    yield first_element, _block(rest, _outer_commas(rest)) if is_closed else None
 
 
 def member_digests(source: Source) -> Iterator[dict]:
@@ -137,7 +152,7 @@ def expand(archives: DataFrame, read: Callable[[Source], Iterator[dict]], fields
                 for row in read(content.as_py()):
                     origins.append(origin)
                     rows.append(row)
-                    size += len(row.get("block", b""))
+                    size += len(row.get("block") or b"")
                     if len(rows) >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
                         yield assemble(batch, origins, rows)
                         origins, rows, size = [], [], 0

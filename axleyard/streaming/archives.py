@@ -42,7 +42,7 @@ class ArchiveIntake(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Unpack the batch's archives once, and write the three tables from that."""
         with Scratch(self.spark) as scratch:
-            unpacked = UnpackedArchives.stage(batch, scratch)
+            unpacked = UnpackedArchives.stage(batch, scratch, as_text=True)
             members = scratch.store(unpacked.members())
             unusable = members.where(F.col("status") != "loadable")
             records = unpacked.without(unusable, scratch).records()

@@ -1,5 +1,6 @@
 """The JSON functions agree with the standard library's decoder, on sound and damaged text."""
 
+import io
 import json
 import random
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from axleyard.functions import vast_json
 from axleyard.functions.records import column_names_of, decode_objects, matched_columns
 from axleyard.functions.strict_json import is_json_object, json_entries, json_kind, with_elements
+from axleyard.sources.unzip import SEPARATOR, cut_array
 
 KINDS = {tuple: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 # Made up for the test, and damaged on purpose.
@@ -71,10 +73,14 @@ def damaged(rng, text):
 
 
 @pytest.fixture(scope="module")
-def results(spark):
+def texts():
     rng = random.Random(7)
     sound = [random_json(rng) for _ in range(1500)]
-    texts = [*AWKWARD, *sound, *(damaged(rng, text) for text in sound * 4)]
+    return [*AWKWARD, *sound, *(damaged(rng, text) for text in sound * 4)]
+
+
+@pytest.fixture(scope="module")
+def results(spark, texts):
     text = F.col("text")
     rows = spark.createDataFrame([(item,) for item in texts], "text string")
     return (
@@ -122,6 +128,17 @@ def test_the_decoder_for_vast_texts_gives_the_same(results):
         assert (row.vast_entries, row.vast_elements) == (row.entries, row.elements), row.text
 
 
+@pytest.mark.parametrize("block_bytes", [1, 9, 1000])
+def test_an_array_is_sound_exactly_if_the_elements_cut_from_it_are(texts, block_bytes):
+    for text in [*filter(None, texts), "", "[ ]", "[ ,]", "[1, ]", f"[1{SEPARATOR}2]", "[\f1]"]:
+        blocks = [block for _, block in cut_array(io.BytesIO(text.encode()), block_bytes)]
+        pieces = [piece for block in blocks if block for piece in block.decode().split(SEPARATOR)]
+        are_values = {"missing", "malformed"}.isdisjoint(map(expected_kind, pieces))
+        is_sound = blocks == [b""] or all(blocks) and are_values
+        assert is_sound == (expected_kind(text) == "array"), text
+        assert not is_sound or list(map(decode, pieces)) == decode(text), text
+
+
 def test_long_texts_are_decoded_whole(spark):
     value = 'a "quoted" 1.5 \\ ' * 200_000
     body = json.dumps([{"n": 0.5, "text": value}, *["x", 1] * 50_000])
