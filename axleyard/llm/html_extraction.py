@@ -1,7 +1,8 @@
 """The main text of web pages, read through wrappers that are inferred from each host's pages.
 
 A host is dealt into *cohorts* of bounded size, so a huge one uses the whole cluster. Every page
-takes part in inferring its cohort's wrapper, which shows where that site keeps varying prose.
+takes part in inferring its cohort's wrapper, which shows the stretches that the site repeats.
+Which texts are the template's, and how long the others are, is counted over the whole host.
 """
 
 from collections.abc import Iterator
@@ -11,16 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axleyard.llm.html_blocks import (
-    HEADINGS,
-    SHORTEST_STORY,
-    TEXT,
-    Block,
-    is_furniture,
-    parse_blocks,
-)
+from axleyard.llm.html_blocks import HEADINGS, SHORTEST_STORY, TEXT, Block, is_furniture
+from axleyard.llm.html_tallies import TEMPLATE_PAGES, Tally, host_tallies, located_wrapper
 from axleyard.llm.tables import or_empty
-from axleyard.llm.wrappers import GROUP, Term, infer_wrapper
+from axleyard.llm.wrappers import GROUP, Term, merge_wrappers
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import materialize
 
@@ -29,8 +24,6 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _FLOW = HEADINGS | {TEXT, "p", "blockquote", "pre", "ul", "ol", "dl", "figure"}
 # Elements that are a menu if nearly all their text is linked.
 _LISTING = frozenset({"div", "section", "ul", "ol", "table"})
-# A text that is the same on this many pages, outside the article's flow, belongs to the template.
-_TEMPLATE_PAGES = 3
 # A box holds the article if it has this share of the prose among its siblings.
 _DOMINANT_SHARE = 0.6
 # A title slot followed by repeated paragraphs is how articles look, so those count several times.
@@ -38,40 +31,55 @@ _TITLED_WEIGHT = 4
 
 
 class _Reader:
-    """Weighs the terms of a wrapper over all its pages, and then reads single pages through it."""
+    """Reads one page through a wrapper, and weighs its terms by the tallies of the whole host."""
 
-    def __init__(self, wrapper: Term) -> None:
-        self._wrapper = wrapper
+    def __init__(self, wrapper: Term, tallies: dict[int, Tally], page: int) -> None:
+        self._wrapper, self._tallies, self._page = wrapper, tallies, page
         self._prose: dict[Term, float] = {}
         self._skipped: set[Term] = set()
         self._template: set[Term] = set()
         self._declared: list[Term] = []
         self._weigh(wrapper)
 
+    def _tallies_of(self, term: Term) -> list[Tally]:
+        return [self._tallies[path] for path in term.paths[self._page]]
+
+    def _is_repeated(self, term: Term) -> bool:
+        return term.tag == GROUP or self._tallies_of(term)[0].repeats > 0
+
+    def _holds_replies(self, term: Term) -> bool:
+        """Whether a term is a list of articles, or has nothing else but headings and furniture."""
+        if term.tag == "article":
+            (tally,) = self._tallies_of(term)
+            return tally.matches > tally.pages
+        content = [child for child in self._children(term) if child.tag not in HEADINGS]
+        return bool(content) and all(map(self._holds_replies, content))
+
     def _weigh(self, term: Term, in_article: bool = False) -> tuple[float, float]:
         """Note and return the varying characters per page in a term, outside and inside links."""
-        if is_furniture(term.tag, term.names):
-            self._skipped.add(term)
-            return 0, 0
-        if term.tag == TEXT and len(term.pages) >= _TEMPLATE_PAGES and term.constant():
-            self._template.add(term)
-            return 0, 0
-        blocks = [block for found in term.texts.values() for block in found]
-        linked = sum(block.linked for block in blocks) / len(term.pages)
-        prose = sum(len(block.text) for block in blocks) / len(term.pages) - linked
+        prose = linked = 0
+        if term.tag == TEXT:
+            tally, *others = self._tallies_of(term)
+            if any(other.is_template for other in others):
+                self._template.add(term)
+                return 0, 0
+            linked = tally.linked / tally.pages
+            prose = tally.characters / tally.pages - linked
         inside, is_titled, story = in_article or _is_article(term), False, 0
-        for child in term.children:
-            if inside and story > SHORTEST_STORY and _holds_replies(child):
+        for child in self._children(term):
+            if inside and story > SHORTEST_STORY and self._holds_replies(child):
                 self._skipped.add(child)
                 continue
             child_prose, child_linked = self._weigh(child, inside)
             is_titled |= child.tag == "h1" and child_prose > 0
             story += 0 if child.tag in HEADINGS else child_prose
+            share = 1
+            if is_titled and child.tag == "p" and self._is_repeated(child):
+                share = _TITLED_WEIGHT
             # A list of boxes, such as teasers or comments, weighs only as much as one of them.
-            is_list = (child.repeated or term.tag == GROUP) and child.tag in ("div", "article")
-            share = len(child.pages) / len(term.pages)
-            share *= len(child.pages) / child.matches if is_list else 1
-            share *= _TITLED_WEIGHT if is_titled and child.tag == "p" and child.repeated else 1
+            if child.tag in ("div", "article") and (term.tag == GROUP or self._is_repeated(child)):
+                (tally,) = self._tallies_of(child)
+                share = tally.pages / tally.matches
             prose, linked = prose + share * child_prose, linked + share * child_linked
         if term.tag in _LISTING and linked > 4 * prose and not (in_article and _is_plain(term)):
             self._skipped.add(term)
@@ -84,34 +92,36 @@ class _Reader:
     def _weight(self, term: Term) -> float:
         return self._prose.get(term, 0)
 
-    def _children(self, term: Term, page: int) -> Iterator[Term]:
+    def _children(self, term: Term) -> Iterator[Term]:
+        """The page's terms in a term, but for skipped ones and furniture, which has no paths."""
         for child in term.children:
-            if page in child.pages and child not in self._skipped:
+            pages = child.pages if child.tag == GROUP else child.paths
+            if self._page in pages and child not in self._skipped:
                 yield child
 
-    def _blocks(self, term: Term, page: int, in_flow: bool) -> Iterator[tuple[Block, bool]]:
+    def _blocks(self, term: Term, in_flow: bool) -> Iterator[tuple[Block, bool]]:
         """A page's texts in a term, and whether each is the author's rather than the template's."""
         authored = in_flow or term not in self._template
-        yield from ((block, authored) for block in term.texts.get(page, ()))
-        for child in self._children(term, page):
+        yield from ((block, authored) for block in term.texts.get(self._page, ()))
+        for child in self._children(term):
             flows_on = in_flow and (_is_plain(child) or self._weight(child) > 0)
-            yield from self._blocks(child, page, flows_on or term.tag == "h1")
+            yield from self._blocks(child, flows_on or term.tag == "h1")
 
-    def _titles(self, term: Term, page: int) -> Iterator[Term]:
+    def _titles(self, term: Term) -> Iterator[Term]:
         """The ``h1`` elements inside a term that are known to vary from page to page."""
-        for child in self._children(term, page):
+        for child in self._children(term):
             if child.tag != "h1":
-                yield from self._titles(child, page)
-            elif self._weight(child) and len(child.pages) >= _TEMPLATE_PAGES:
+                yield from self._titles(child)
+            elif self._weight(child) and self._tallies_of(child)[1].pages >= TEMPLATE_PAGES:
                 yield child
 
     def _names_site(self, term: Term) -> bool:
-        return term.tag == "h1" and self._template.issuperset(term.children)
+        return term.tag == "h1" and self._template.issuperset(self._children(term))
 
-    def _narrow(self, term: Term, page: int) -> list[Term]:
+    def _narrow(self, term: Term) -> list[Term]:
         """The flow beside each box that dominates its siblings, and last the innermost such box."""
-        children = list(self._children(term, page))
-        boxes = [child for child in children if child.tag not in _FLOW and not child.repeated]
+        children = list(self._children(term))
+        boxes = [c for c in children if c.tag not in _FLOW and not self._is_repeated(c)]
         heaviest = max(boxes, key=self._weight, default=None)
         total = sum(map(self._weight, children))
         if _is_article(term) or self._weight(heaviest) <= _DOMINANT_SHARE * total:
@@ -122,19 +132,18 @@ class _Reader:
         beside = []
         for child in children:
             if child is not heaviest and not self._names_site(child):
-                beside += [child] if child.tag in flow else self._titles(child, page)
-        return beside + self._narrow(heaviest, page)
-
-    def main_text(self, page: int) -> str:
-        declared = [term for term in self._declared if page in term.pages]
-        start = max(declared, key=self._weight, default=self._wrapper)
-        *beside, article = self._narrow(start, page)
-        found = list(self._blocks(article, page, in_flow=article is not self._wrapper))
+                beside += [child] if child.tag in flow else self._titles(child)
+        return beside + self._narrow(heaviest)
+
+    def main_text(self) -> str:
+        start = max(self._declared, key=self._weight, default=self._wrapper)
+        *beside, article = self._narrow(start)
+        found = list(self._blocks(article, in_flow=article is not self._wrapper))
         if start.tag != "article" and _is_article(start):
             # What is declared as an article's body has its title elsewhere.
-            beside = set(self._titles(self._wrapper, page)) - set(self._titles(start, page))
+            beside = set(self._titles(self._wrapper)) - set(self._titles(start))
         for term in beside:
-            found += self._blocks(term, page, in_flow=term.tag == "section")
+            found += self._blocks(term, in_flow=term.tag == "section")
         kept = [block for block, authored in found if authored] or [block for block, _ in found]
         return " ".join(block.text for block in sorted(kept, key=attrgetter("place")))
 
@@ -148,24 +157,26 @@ def _is_article(term: Term) -> bool:
     return term.tag == "article" or not {"article-body", "articlebody"}.isdisjoint(term.names)
 
 
-def _holds_replies(term: Term) -> bool:
-    """Whether a term is a list of articles, or has nothing else but headings and furniture."""
-    if term.tag == "article":
-        return term.matches > len(term.pages)
-    content = [c for c in term.children if not (c.tag in HEADINGS or is_furniture(c.tag, c.names))]
-    return bool(content) and all(map(_holds_replies, content))
-
-
 def _is_main(term: Term) -> bool:
     return term.tag == "main" or "main" in term.names
 
 
 def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only masses of repeated rows overflow one batch, and each batch then has its own wrapper."""
+    """Read a cohort's tallies, which come first, and then its pages.
+
+    Only masses of repeated rows overflow one batch, and each batch then has its own wrapper.
+    """
+    tallies = {}
     for batch in batches:
-        pages = batch.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
-        reader = _Reader(infer_wrapper([parse_blocks(html) for html in pages["html"].to_pylist()]))
-        texts = pa.array([reader.main_text(page) for page in range(len(pages))], pa.string())
+        for found in batch["tallies"].flatten().to_pylist():
+            tallies[found["path"]] = Tally(**found["tally"])
+        pages = batch.drop_columns("tallies").filter(batch["html"].is_valid())
+        if not len(pages):
+            continue
+        pages = pages.sort_by([(name, "ascending") for name in ("page_id", "url", "html")])
+        numbers = range(len(pages))
+        wrapper = merge_wrappers(map(located_wrapper, pages["html"].to_pylist(), numbers))
+        texts = pa.array([_Reader(wrapper, tallies, n).main_text() for n in numbers], pa.string())
         yield pages.select(["page_id", "url"]).append_column("text", texts)
 
 
@@ -182,7 +193,8 @@ def extract_main_text(
 
     A null or empty page has the empty text. Pages without a URL count as one host, and a host's
     only page is read through a wrapper of its own. Repeated rows stay, other columns are ignored,
-    and an empty table gives an empty one. The two limits are the mean size of a cohort.
+    and an empty table gives an empty one. The two limits are the mean size of a cohort, and have
+    no bearing on which texts are the template's. The rows must be the same whenever they are read.
     """
     hosted = pages.select(
         F.regexp_extract(F.lower(or_empty("url")), _HOST, 1).alias("host"),
@@ -194,6 +206,11 @@ def extract_main_text(
     large = hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
     sized = lookup_join(hosted, materialize(large, "large-hosts"), ["host"], "left")
     number = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    cohorts = sized.select(F.xxhash64("host", number).alias("cohort"), "page_id", "url", "html")
+    cohorts = sized.withColumn("cohort", F.xxhash64("host", number))
+    tallies = host_tallies(cohorts.withColumn("host", F.xxhash64("host")))
+    heads = tallies.groupBy("cohort").agg(F.expr("collect_list(struct(path, tally)) AS tallies"))
+    rows = cohorts.select("cohort", "page_id", "url", "html")
+    rows = rows.unionByName(heads, allowMissingColumns=True).repartition("cohort")
+    in_order = rows.sortWithinPartitions("cohort", F.isnull("tallies"))
     schema = hosted.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return cohorts.groupBy("cohort").applyInArrow(_extract_cohort, schema)
+    return in_order.groupBy("cohort").applyInArrow(_extract_cohort, schema)

@@ -5,7 +5,7 @@ become a *slot*, a stretch that follows itself becomes *repeated*, and a stretch
 lacks becomes *optional*. Every term keeps the texts that it matched, so inference also extracts.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from operator import attrgetter
@@ -31,6 +31,8 @@ class Term:
     matches: int = 1
     optional: bool = False
     repeated: bool = False
+    leads: bool = False
+    paths: dict[int, list[int]] = field(default_factory=dict)
 
     def constant(self) -> str | None:
         """The text that this term has wherever it occurs; none if it is a slot."""
@@ -47,6 +49,7 @@ class Term:
         """Generalise this term so that it also matches what the other one does."""
         self.children = _align(self.children, other.children, _LIKENESSES)
         self.pages |= other.pages
+        self.paths |= other.paths
         self.matches += other.matches
         self.optional |= other.optional
         self.repeated |= other.repeated
@@ -124,18 +127,25 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
     return folded
 
 
-def _term(block: Block, page: int) -> Term:
+def page_wrapper(block: Block, page: int) -> Term:
+    """The wrapper of a single page with the given number; its repeats are folded."""
     if block.tag == TEXT:
         return Term(TEXT, (), [], {page}, 0, {page: [block]})
-    children = _fold_repeats([_term(child, page) for child in block.children])
+    children = _fold_repeats([page_wrapper(child, page) for child in block.children])
     inside = frozenset((child.tag, child.names) for child in block.children)
     shape = hash((block.tag, block.names, block.leads, inside))
-    return Term(block.tag, block.names, children, {page}, shape)
+    return Term(block.tag, block.names, children, {page}, shape, leads=block.leads)
+
+
+def merge_wrappers(wrappers: Iterable[Term]) -> Term:
+    """The first of one or more wrappers, once all others have been aligned with it."""
+    others = iter(wrappers)
+    wrapper = next(others)
+    for other in others:
+        wrapper.absorb(other)
+    return wrapper
 
 
 def infer_wrapper(pages: Sequence[Block]) -> Term:
     """A wrapper that matches all of one or more pages, which it numbers from 0."""
-    wrapper = _term(pages[0], 0)
-    for number, page in enumerate(pages[1:], 1):
-        wrapper.absorb(_term(page, number))
-    return wrapper
+    return merge_wrappers(page_wrapper(page, number) for number, page in enumerate(pages))

@@ -75,6 +75,46 @@ def test_a_template_is_learned_where_the_markup_gives_no_hint(spark, as_if_large
     assert_extracts(spark, list(map(page, range(60))), cohort_pages=20)
 
 
+@pytest.mark.parametrize(
+    "limits", [{"cohort_pages": 1}, {"cohort_pages": 7}, {"cohort_pages": 64}, {"cohort_bytes": 99}]
+)
+def test_the_whole_host_decides_whatever_the_size_of_its_cohorts(spark, as_if_large, limits):
+    long = one_line(prose(1, 60))
+
+    def rare_notice(n):
+        notice = "<div class=e>Tell a friend</div>" * (n % 20 == 0)
+        too_rare = "<div class=f>Corrected</div>" * (n < 2)
+        html = f"<article><h1>Title {n}</h1><p>Story {n}</p>{notice}{too_rare}"
+        return html, f"Title {n} Story {n}" + " Corrected" * (n < 2)
+
+    def moved_notice(n):
+        parts = "".join(f"<h{k}>Part {n}</h{k}><div>Text {n}</div>" for k in range(2, 2 + n % 4))
+        html = f"<article>{parts}<p>End {n}</p><div>Tell a friend</div>"
+        return html, f"Part {n} Text {n} " * (n % 4) + f"End {n}"
+
+    def copies(n):
+        n //= 59
+        html = f"<article><h1>Title {n}</h1><div class=e>Story {n}</div><div class=f>Print</div>"
+        return html, f"Title {n} Story {n}"
+
+    def short_story(n):
+        story = f"{long} {n}" if n else "Brief"
+        html = f"<div class=a><p>{story}</div><div class=b><p>Seen by {n} of our readers</div>"
+        return html, story
+
+    cases = [
+        (f"https://host{host}.example/{n}", *page(n))
+        for host, page in enumerate([rare_notice, moved_notice, copies, short_story])
+        for n in range(60)
+    ]
+    assert_extracts(spark, cases, **limits)
+
+
+def test_copies_alone_make_no_template(spark):
+    page = "<article><h1>Title</h1><div class=e>Story</div>"
+    assert_extracts(spark, [(f"https://a.example/{n}", page, "Title Story") for n in range(5)])
+
+
 def assert_layouts(spark, layouts):
     """Each layout is a page and its expected text, and gets a host with five such pages."""
     long = one_line(prose(1, 60))
