@@ -47,8 +47,12 @@ _BODY_NAMES = frozenset("article-body entry-content post-body post-content".spli
 SHORTEST_STORY = 80
 # Replaces the names of what looks like furniture but holds the article, such as a page-wide form.
 _AROUND_ARTICLE = ("#frame",)
-# Deeper elements are dissolved into their ancestor at this depth, with all their text.
+# Beyond this depth, long chains of boxes are dissolved into their ancestor, with all their text.
 _MAX_DEPTH = 64
+# An element with no more levels than this inside it is no such chain, and stays whole at any depth.
+_WHOLE_LEVELS = 16
+# Tags and names by which markup declares where its article is.
+_CONTENT = frozenset("article article-body articlebody main".split())
 
 # Every branch can run to the end of the page, so broken markup never causes backtracking.
 _MARKUP = re.compile(
@@ -70,6 +74,7 @@ class Block:
     """An element with its ``names`` and children, or a run of text with its place on the page.
 
     An element ``leads`` if it is or holds an ``h1`` or something named as an article's body.
+    Its ``levels`` say how deeply the page nests other elements in it.
     """
 
     tag: str
@@ -79,6 +84,7 @@ class Block:
     place: int = 0
     linked: int = 0
     leads: bool = False
+    levels: int = 0
 
 
 def is_furniture(tag: str, names: tuple[str, ...]) -> bool:
@@ -123,14 +129,19 @@ class _Balancer:
         self._open = Counter()
         self._pieces, self._linked, self._places = [], 0, 0
         self._in_link = False
+        # So many of the open elements are already known to lie around an article.
+        self._framed = 0
 
     def _attach(self, block: Block) -> None:
-        self.path[min(len(self.path), _MAX_DEPTH) - 1].children.append(block)
+        self.path[-1].children.append(block)
 
     def _pop(self) -> str:
-        tag = self.path.pop().tag
-        self._open[tag] -= 1
-        return tag
+        block, outer = self.path.pop(), self.path[-1]
+        outer.leads |= block.leads
+        outer.levels = max(outer.levels, block.levels + 1)
+        self._open[block.tag] -= 1
+        self._framed = min(self._framed, len(self.path))
+        return block.tag
 
     def add_text(self, text: str) -> None:
         self._pieces.append(_decode(text))
@@ -155,12 +166,12 @@ class _Balancer:
             self.path.append(block)
             self._open[tag] += 1
         if tag == "h1" or not _BODY_NAMES.isdisjoint(names):
-            for outer in self.path[:_MAX_DEPTH]:
-                outer.leads = True
+            self.path[-1].leads = True
         if tag == "main" or tag == "h1" and self._open["article"]:
-            for outer in self.path[:_MAX_DEPTH]:
+            for outer in self.path[self._framed :]:
                 if outer.tag in _WRAPPING and is_furniture(outer.tag, outer.names):
                     outer.names = _AROUND_ARTICLE
+            self._framed = len(self.path)
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a" and not self._open[tag]
@@ -169,6 +180,40 @@ class _Balancer:
         while self._open[tag] and self._pop() != tag:
             continue
 
+    def finish(self) -> Block:
+        self.end_text()
+        while len(self.path) > 1:
+            self._pop()
+        return self.path[0]
+
+
+def _limit_depth(page: Block) -> None:
+    """Make a page shallow enough for recursion, while all furniture keeps the text that it holds.
+
+    Furniture is never dissolved, but a long chain of it ends in siblings. An article is dissolved
+    only into another one.
+    """
+    pending = [(child, page, page, 1, False) for child in reversed(page.children)]
+    page.children = []
+    while pending:
+        block, outer, anchor, depth, in_content = pending.pop()
+        if block.levels <= _WHOLE_LEVELS:
+            outer.children.append(block)
+            continue
+        children, block.children = block.children, []
+        hides = is_furniture(block.tag, block.names)
+        is_content = not _CONTENT.isdisjoint((block.tag, *block.names))
+        is_first = not (is_furniture(anchor.tag, anchor.names) if hides else in_content)
+        has_room = is_first or depth < _MAX_DEPTH + _WHOLE_LEVELS
+        if depth < _MAX_DEPTH or (hides or is_content) and has_room and outer is anchor:
+            anchor.children.append(block)
+            outer, anchor, depth = block, block, depth + 1
+        elif hides:
+            anchor.children.append(block)
+            outer = block
+        in_content |= is_content
+        pending += [(child, outer, anchor, depth, in_content) for child in reversed(children)]
+
 
 def _prose(block: Block) -> int:
     """The unlinked characters in a block, without those of the headings and furniture in it."""
@@ -209,6 +254,7 @@ def parse_blocks(html: str) -> Block:
             if match[2] or match[4].endswith(('"/', "'/", " /")) or match[4] == "/":
                 page.end(tag)
     page.add_text(html[position:])
-    page.end_text()
-    _open_frames(page.path[0])
-    return page.path[0]
+    root = page.finish()
+    _limit_depth(root)
+    _open_frames(root)
+    return root

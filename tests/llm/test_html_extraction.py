@@ -214,6 +214,22 @@ def test_odd_pages(spark):
     assert_extracts(spark, alone + [(None, *case) for case in cases] + [copy] * 5)
 
 
+def test_a_deep_page_loses_its_furniture_and_keeps_its_article(spark):
+    long = one_line(prose(1, 60))
+    story, chain = f"<h1>Title</h1><p>{long}</p>", "<div>" * 100
+    layouts = [
+        f"<nav><ul><li>Menu</ul></nav>{story}<div class=ad>Buy</div><footer><p>End</footer>",
+        f"<nav>{chain}Menu</nav>{story}<footer>{chain}End",
+        f"<p>Welcome</p><article>{chain}{story}</article><footer>End",
+        f"<form><nav>Menu</nav><main>{story}</main><footer>End",
+        f"<div class=sidebar-wrap>{story}<footer>End",
+        story + "<div class=comment><p>Rude" * 500,
+    ]
+    pages = ["<div>" * depth + layout for depth in (0, 63, 70, 3000) for layout in layouts]
+    cases = [(f"http://host{n}.example/", page, f"Title {long}") for n, page in enumerate(pages)]
+    assert_extracts(spark, cases)
+
+
 def test_repeated_rows_and_null_ids_stay(spark):
     pages = table(spark, "pages", [(1, "a", "<p>x")] * 4 + [(None, "a", "<p>y")])
     assert_same_rows(extract_main_text(pages), [(1, "a", "x")] * 4 + [(None, "a", "y")])
