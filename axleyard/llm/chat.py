@@ -20,6 +20,7 @@ TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 # Applied in this order. Afterwards every backslash starts an escape, so they undo in reverse.
 TEXT_ESCAPES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 ROLE_ESCAPES = {**TEXT_ESCAPES, ":": r"\c"}
+PART_TURNS = 4096
 
 _MARKUP_BYTES = len(TURN_START + ROLE_END + TURN_END)
 _FORMATTED = "struct<text: string, loss_spans: array<struct<start: int, end: int>>>"
@@ -81,7 +82,7 @@ def _assemble(conversations: pa.Array, learned_roles: Sequence[str]) -> pa.Array
 def format_conversations(
     turns: DataFrame,
     learned_roles: Sequence[str] = ("assistant",),
-    part_turns: int = 4096,
+    part_turns: int = PART_TURNS,
     part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` to formatted conversations.

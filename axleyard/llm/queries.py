@@ -21,6 +21,7 @@ from axleyard.llm.decontamination import find_contamination
 from axleyard.llm.html_extraction import extract_main_text
 from axleyard.llm.sampling import in_fold
 from axleyard.llm.tables import or_empty, read_table
+from axleyard.scaling.joins import keep_keys, without_keys
 from axleyard.scaling.scratch import materialize
 from axleyard.scaling.sizing import spread
 
@@ -173,10 +174,32 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {"conv_id": conv_id, **counts, **in_hex}
 
 
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Format conversations, and give the counts and the bytes to digest for each ``part``."""
+    read_back = chat.format_conversations(turns).select(
+        "conv_id",
+        "part",
+        chat.parse_turns("text").alias("turns"),
+        F.array_join(chat.texts_under_loss("text", "loss_spans"), "").alias("loss"),
+        F.length("text").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(lines, "").cast("binary").alias("turns"),
+        F.length("loss").alias("loss_chars"),
+        F.col("loss").cast("binary"),
+        "formatted_chars",
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read turns and loss mask back from the output, and digest both.
 
-    SHA-256 is sequential, so here all parts of a conversation stream through the same task.
+    Different tasks format and read back the parts of a long conversation. SHA-256 is sequential,
+    so for that last step alone they stream through the same task.
     """
     schema = StructType.fromDDL(
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
@@ -189,19 +212,12 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         while some := list(islice(digests, 4096)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    parts = chat.format_conversations(turns.repartition("conv_id"))
-    read_back = parts.sortWithinPartitions("conv_id", "part").select(
-        "conv_id",
-        chat.parse_turns("text").alias("turns"),
-        F.array_join(chat.texts_under_loss("text", "loss_spans"), "").alias("loss"),
-        F.length("text").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t.role, t.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").cast("binary").alias("turns"),
-        F.length("loss").alias("loss_chars"),
-        F.col("loss").cast("binary"),
-        "formatted_chars",
-    ).mapInArrow(digest, schema)
+    def digests_of(parts: DataFrame) -> DataFrame:
+        return parts.sortWithinPartitions("conv_id", "part").drop("part").mapInArrow(digest, schema)
+
+    late_turns = turns.where(F.col("turn") >= chat.PART_TURNS)
+    long_ids = materialize(late_turns.select("conv_id").distinct(), "long-conversations")
+    long = _read_back(keep_keys(turns, long_ids, ["conv_id"])).repartition("conv_id")
+    # One task formats a short conversation anyway, so its texts need no second shuffle.
+    short = _read_back(without_keys(turns, long_ids, ["conv_id"]).repartition("conv_id"))
+    return digests_of(long).unionByName(digests_of(short))

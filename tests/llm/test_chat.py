@@ -3,6 +3,8 @@
 from collections import defaultdict
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from axleyard.llm.chat import format_conversations
 from axleyard.llm.queries import conversation_digests
 from axleyard.llm.tables import read_table
@@ -54,5 +56,22 @@ def test_a_long_conversation_comes_in_bounded_parts(spark):
     assert "".join(part.text for part in parts) == format_conversations(turns).first().text
 
 
+def test_a_long_conversation_is_gathered_only_for_its_digest(spark, as_if_large, monkeypatch):
+    tasks = set()
+
+    def format_and_note_tasks(turns):
+        parts = format_conversations(turns)
+        tasks.update(parts.select(F.spark_partition_id()).collect())
+        return parts
+
+    monkeypatch.setattr("axleyard.llm.chat.format_conversations", format_and_note_tasks)
+    rows = [(1, n * 4096, "assistant", f"turn {n}") for n in range(40)]
+    digests = conversation_digests(table(spark, "conversations", rows))
+    assert len(tasks) > 1
+    last_stage, *_ = digests._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "ArrowEvalPython" not in last_stage and "split(" not in last_stage
+    assert_same_rows(digests.drop("formatted_chars"), expected_digests(rows))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert conversation_digests(table(spark, "conversations", [])).collect() == []
