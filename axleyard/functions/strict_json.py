@@ -38,6 +38,12 @@ _MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 # Each pattern skips whole tokens from the end of its last match, so it never starts in a string.
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)({_NUMBER})'
 _NEXT_STRING_IN_ARRAY = rf'\G((?:[^"]++|{_STRING}\s*+:\s*+(?:{_STRING})?+)*+)({_STRING})'
+# A whole object without nested values, which is far cheaper to recognise than to parse.
+_GAP = r"[ \t\n\r]*+"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_VALID_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_FLAT_ENTRY = rf"{_VALID_STRING}{_GAP}:{_GAP}(?>{_VALID_STRING}|{_NUMBER}|null|true|false){_GAP}"
+_FLAT_OBJECT = rf"\A{_GAP}\{{{_GAP}{_FLAT_ENTRY}(?:,{_GAP}{_FLAT_ENTRY})*+\}}{_GAP}\z"
 
 
 def _box_fractions(text: Column) -> Column:
@@ -69,10 +75,16 @@ def _if_vast(text: Column) -> Column:
     return F.when(vast_json.may_be_vast(text), text)
 
 
+def is_ordinary_object(text: Column) -> Column:
+    """Like ``is_json_object`` without its Python step, so a vast object may count as none."""
+    is_flat = F.coalesce(text.rlike(_FLAT_OBJECT), F.lit(False))
+    return is_flat | _parse(text, "struct<unused: string>").isNotNull()
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is a JSON object; cheaper than decoding it, and never null."""
     is_vast_object = vast_json.entries(_if_vast(text)).isNotNull()
-    return _parse(text, "struct<unused: string>").isNotNull() | is_vast_object
+    return is_ordinary_object(text) | is_vast_object
 
 
 def kind_of_element(element: Column) -> Column:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from axleyard.functions.bitmaps import WORD_BITS, bit_of, bits_below, word_no
+from axleyard.functions.strict_json import is_ordinary_object
 from axleyard.operators.staged_load import (
     RECORD_KEY,
     StagedLoad,
@@ -15,23 +16,26 @@ from axleyard.operators.staged_load import (
     load_staged_files,
     with_validity,
 )
+from axleyard.scaling.folders import qualified
 from axleyard.scaling.joins import flag_matches, lookup_join
 from axleyard.scaling.ordering import with_total_before
 from axleyard.scaling.scratch import Scratch
-from axleyard.scaling.sizing import metadata_frame, shuffle_partitions, spread
+from axleyard.scaling.sizing import hashed_if_modest, shuffle_partitions, spread, task_count
 from axleyard.sinks.audit import quarantine, save_report
+from axleyard.sinks.gzip_files import with_line_count, with_text, write_gzip_files
 from axleyard.sinks.warehouse import Warehouse
 
 _CHUNK = ("file_name", "chunk_no")
-_CHUNK_PATH = r"/shelf=(\d+)/[^/]*c(\d+)\.txt\.gz$"
 
 
 def _validated(warehouse: Warehouse, records: DataFrame, scratch: Scratch) -> DataFrame:
     """Store the records with ``is_object``, and add those that aren't to REJECTED_RECORDS."""
     texts = spread(records.select(*RECORD_KEY, "record_text"))
-    validated = scratch.store(with_validity(texts))
-    quarantine(warehouse, "REJECTED_RECORDS", describe_rejects(validated.where("NOT is_object")))
-    return validated
+    screened = scratch.store(texts.withColumn("is_object", is_ordinary_object(texts.record_text)))
+    # Only the records that were refused take the detour through Python that vast ones need.
+    doubtful = scratch.store(with_validity(screened.where("NOT is_object")))
+    quarantine(warehouse, "REJECTED_RECORDS", describe_rejects(doubtful.where("NOT is_object")))
+    return screened.where("is_object").unionByName(doubtful)
 
 
 def _bitmaps(objects: DataFrame, scratch: Scratch) -> DataFrame:
@@ -58,26 +62,22 @@ def _by_chunk(placed: DataFrame, records_per_chunk: int) -> GroupedData:
     return ranked.withColumn("chunk_no", F.expr(f"rank DIV {records_per_chunk}")).groupBy(*_CHUNK)
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per chunk file with its ``path`` and ``lines``."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = F.split(F.btrim("value", F.lit("\n")), "\n").alias("lines")
-    return files.select(F.col("_metadata.file_path").alias("path"), lines)
+def _path(spark: SparkSession, shelf: Column, folder: str) -> Column:
+    """Where a chunk lies. A digest stands for the file's name, which may be any text."""
+    parts = F.lit(qualified(spark, folder)), shelf, F.sha2("file_name", 256), "chunk_no"
+    return F.format_string("%s/shelf=%d/%s-%d.txt.gz", *parts).alias("path")
 
 
 def _write_files(chunks: GroupedData, shelf: Column, folder: str) -> None:
-    """Write a file per chunk. Spark numbers the files of a shelf in the order of its chunks."""
+    """Write a file per chunk."""
     # In valid JSON, a raw line break can only be white space between tokens.
-    line = F.regexp_replace("record_text", "[\r\n]", " ").alias("line")
+    line = F.expr("replace(replace(record_text, chr(13), ' '), chr(10), ' ') AS line")
     lines = F.sort_array(F.collect_set(F.struct("record_no", line)))["line"]
-    texts = chunks.agg(F.array_join(lines, "\n").alias("text")).withColumn("shelf", shelf)
-    # A shelf is a partition of the shuffle that grouped the chunks, so one task holds all of it.
-    in_order = texts.sortWithinPartitions("shelf", *_CHUNK)
-    writer = in_order.select("shelf", "text").write.partitionBy("shelf")
-    writer.option("maxRecordsPerFile", 1).text(folder, compression="gzip")
+    texts = chunks.agg(F.concat_ws("\n", lines, F.lit("")).alias("text"))
+    write_gzip_files(texts.select(_path(texts.sparkSession, shelf, folder), "text"))
 
 
-def _list_files(chunks: GroupedData, shelf: Column, folder: str) -> DataFrame:
+def _list_files(chunks: GroupedData, shelf: Column, folder: str, tasks: int) -> DataFrame:
     """Each chunk's range of record numbers, its ``path`` and the ``records`` found there.
 
     The query fails if a file doesn't hold as many records as its chunk was given.
@@ -87,21 +87,12 @@ def _list_files(chunks: GroupedData, shelf: Column, folder: str) -> DataFrame:
         F.max("record_no").alias("last_record_no"),
         (F.max("rank") - F.min("rank") + 1).alias("given"),
     )
-    place = F.row_number().over(Window.partitionBy("shelf").orderBy(*_CHUNK)) - 1
-    planned = ranges.withColumn("shelf", shelf).withColumn("place", place)
-    found = _read_files(ranges.sparkSession, folder).select(
-        F.regexp_extract("path", _CHUNK_PATH, 1).cast("int").alias("shelf"),
-        F.regexp_extract("path", _CHUNK_PATH, 2).cast("int").alias("place"),
-        "path",
-        F.size("lines").cast("bigint").alias("records"),
-    )
+    planned = ranges.select("*", _path(ranges.sparkSession, shelf, folder))
+    found = with_line_count(planned.repartition(tasks))
     complaint = F.format_string("chunk %d of %s was not written whole", "chunk_no", "file_name")
-    verified = F.when(F.col("records") == F.col("given"), F.col("records"))
-    return (
-        planned.join(found, ["shelf", "place"], "left")
-        .withColumn("records", verified.otherwise(F.raise_error(complaint)))
-        .drop("shelf", "place", "given")
-    )
+    verified = F.when(F.col("lines") == F.col("given"), F.col("lines"))
+    listed = found.withColumn("records", verified.otherwise(F.raise_error(complaint)))
+    return listed.drop("lines", "given")
 
 
 def _chunk(warehouse: Warehouse, objects: DataFrame, size: int, scratch: Scratch) -> DataFrame:
@@ -110,9 +101,10 @@ def _chunk(warehouse: Warehouse, objects: DataFrame, size: int, scratch: Scratch
     folder = warehouse.folder(f"chunks/{uuid4().hex}")
     shelf = F.pmod(F.hash(*_CHUNK), shuffle_partitions(warehouse.spark))
     words = _bitmaps(objects, scratch)
-    placed = lookup_join(objects.select("*", word_no("record_no")), words, ["file_name", "word_no"])
+    numbered = objects.select("*", word_no("record_no"))
+    placed = lookup_join(numbered, hashed_if_modest(words), ["file_name", "word_no"])
     _write_files(_by_chunk(placed, size), shelf, folder)
-    listed = _list_files(_by_chunk(_numbers_in(words), size), shelf, folder)
+    listed = _list_files(_by_chunk(_numbers_in(words), size), shelf, folder, task_count(objects))
     return save_report(warehouse, "CHUNKS", listed.withColumn("folder", F.lit(folder)))
 
 
@@ -125,8 +117,8 @@ def write_chunks(
     attempt writes a ``folder`` of its own and replaces CHUNKS last, so readers never meet a
     doubled or partial chunk. Records that aren't objects go to REJECTED_RECORDS.
 
-    Chunks are dealt onto one *shelf*, a subfolder, per shuffle partition, which keeps the listing
-    cheap however many there are.
+    Chunks are dealt onto one *shelf*, a subfolder, per shuffle partition. Their paths follow from
+    their keys, so no folder is ever listed. Tasks must reach the warehouse through Arrow.
     """
     with Scratch(warehouse.spark) as scratch:
         objects = _validated(warehouse, records, scratch).where("is_object")
@@ -138,11 +130,10 @@ def read_chunks(chunks: DataFrame) -> DataFrame:
 
     Lines carry no numbers, so ``record_no`` keeps a file's order but not the gaps inside a chunk.
     """
-    spark, listed = chunks.sparkSession, chunks.select("folder").first()
-    if listed is None:
-        return metadata_frame(spark, [], "file_name string, record_no bigint, record_text string")
-    files = lookup_join(_read_files(spark, listed.folder), chunks, ["path"])
-    lines = files.select("*", F.posexplode("lines").alias("line_no", "record_text"))
+    tasks = max(1, min(chunks.count(), shuffle_partitions(chunks.sparkSession)))
+    files = with_text(chunks.select("file_name", "first_record_no", "path").repartition(tasks))
+    texts = F.split(F.btrim("text", F.lit("\n")), "\n")
+    lines = files.select("*", F.posexplode(texts).alias("line_no", "record_text"))
     return lines.selectExpr("file_name", "first_record_no + line_no AS record_no", "record_text")
 
 

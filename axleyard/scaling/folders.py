@@ -13,6 +13,12 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, so all tasks read it alike."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob, on any file system Spark can read."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)

@@ -15,6 +15,7 @@ SMALLEST_TASK_BYTES = 64 << 10
 # Size estimates are of compressed files. Above this one, a broadcast's rows are counted as well.
 UNCOUNTED_BYTES = 1 << 20
 MAX_BROADCAST_ROWS = 2_000_000
+HASHED_BYTES_PER_PARTITION = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -45,6 +46,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def hashed_if_modest(lookup: DataFrame) -> DataFrame:
+    """Have a join hash a lookup of distinct keys, which spares sorting the larger side.
+
+    A hash table can't spill, so this is asked for only where each partition's share is small.
+    """
+    limit = HASHED_BYTES_PER_PARTITION * shuffle_partitions(lookup.sparkSession)
+    is_modest = not fits_broadcast(lookup) and estimated_bytes(lookup) <= limit
+    return lookup.hint("shuffle_hash") if is_modest else lookup
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks should share costly work on the rows: all partitions, unless rows are few."""
     worthwhile = estimated_bytes(rows) // SMALLEST_TASK_BYTES

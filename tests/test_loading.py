@@ -323,3 +323,21 @@ def test_a_decimal_is_typed_whenever_its_digits_fit(warehouse):
     typed = warehouse.read(Namespace.typed("QDB").table("A"))
     kinds = ["decimal(19,1)", "decimal(38,36)", "decimal(38,38)", "string"]
     assert [kind for _, kind in typed.dtypes] == kinds and tuple(map(str, typed.first())) == values
+
+
+def test_chunks_are_found_by_name_and_their_folder_is_never_listed(spark, warehouse):
+    rows = [(name, n, NOW, f'{{"n":{n}}}') for name in ("A.json", "a/%20 é") for n in range(5)]
+    chunks = write_chunks(warehouse, frame(spark, "staged_records", rows), records_per_chunk=2)
+    # Made up for the test: a damaged file that no chunk names.
+    Path(chunks.first().path.removeprefix("file:")).with_name("other.txt.gz").write_bytes(b"junk")
+    assert_same_rows(chunking.read_chunks(chunks), [(name, n, text) for name, n, _, text in rows])
+
+
+def test_writing_chunks_again_replaces_their_files(spark, warehouse, monkeypatch):
+    write = chunking._write_files
+    monkeypatch.setattr(chunking, "_write_files", lambda *given: write(*given) or write(*given))
+    texts = ['{"a":\r\n1}', '{"a":[{}]}', '{"a":' + "9" * 2_000 + "}", '{"a":1,}']
+    records = frame(spark, "staged_records", [("A.json", n, NOW, t) for n, t in enumerate(texts)])
+    (chunk,) = write_chunks(warehouse, records).collect()
+    (file,) = Path(chunk.folder.removeprefix("file:")).glob("*/*")
+    assert gzip.decompress(file.read_bytes()).decode().split("\n") == ['{"a":  1}', *texts[1:3], ""]
