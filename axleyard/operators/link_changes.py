@@ -119,13 +119,13 @@ class IncrementalWideTable:
             lambda: self._hub.upsert(0, self._release.hub),
             lambda: self._links.upsert(0, links),
             lambda: self._owners.upsert(0, links.select(*LINK_KEY, "vehicle_id")),
+            lambda: denormalise(self._release),
         ]
-        side_by_side(self._spark, jobs)
-        self._wide.upsert(0, denormalise(self._release))
+        self._wide.upsert(0, side_by_side(self._spark, jobs)[-1])
 
     def read(self) -> DataFrame:
         """The 97 columns, as of the last finished batch."""
-        return self._wide.read()
+        return self._wide.read_in_place()
 
     def apply(self, batch_id: int, changes: DataFrame) -> None:
         """Apply the next batch, counting from 1; a finished batch is skipped."""
@@ -134,21 +134,40 @@ class IncrementalWideTable:
             return
         if batch_id != self._wide.next_batch():
             raise ValueError(f"batch {self._wide.next_batch()} must be finished first")
-        self.invalid_changes.append(batch_id, changes.where(~is_valid_change()).distinct())
+        invalid = changes.where(~is_valid_change()).distinct()
         with Scratch(self._spark) as scratch:
-            self._winners.upsert(batch_id, self._overriding(batch_id, changes, scratch))
+            sorting = [
+                lambda: self.invalid_changes.append(batch_id, invalid),
+                lambda: self._overriding(batch_id, changes, scratch),
+            ]
+            self._winners.upsert(batch_id, side_by_side(self._spark, sorting)[-1])
             news = self._winners.written_by(batch_id)
             gaining = news.where("change_type = 'upsert'").select(*LINK_KEY, "vehicle_id").dropna()
             losing = self._owners.rows_of(news.select(*LINK_KEY), before=batch_id)
             touched = scratch.store(losing.unionByName(gaining).select("vehicle_id").distinct())
-            links = apply_changes(self._links.rows_of(touched, before=batch_id), news)
-            links = scratch.store(links.drop("change_id").dropna(subset=["vehicle_id"]))
-            hub = scratch.store(self._hub.rows_of(touched.toDF("id")))
-            self._owners.upsert(batch_id, gaining, cleared=news)
-            self._links.upsert(batch_id, links, cleared=touched)
-            rebuilt = denormalise(replace(self._release, hub=hub, links=links))
+            fetching = [
+                lambda: self._corrected_links(batch_id, touched, news, scratch),
+                lambda: scratch.store(self._hub.rows_of(touched.toDF("id"))),
+                lambda: self._owners.upsert(batch_id, gaining, cleared=news),
+            ]
+            links, hub, _ = side_by_side(self._spark, fetching)
+            preparing = [
+                lambda: self._links.upsert(batch_id, links, cleared=touched),
+                lambda: denormalise(replace(self._release, hub=hub, links=links)),
+            ]
+            rebuilt = side_by_side(self._spark, preparing)[-1]
+            # This write marks the batch as finished, so it comes after all the others.
             self._wide.upsert(batch_id, rebuilt, cleared=touched.toDF("vehicleid"))
 
+    def _corrected_links(
+        self, batch_id: int, vehicles: DataFrame, news: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """The vehicles' links after the batch."""
+        # Stored first, or the search for hot keys among them would run their lookup again.
+        earlier = scratch.store(self._links.rows_of(vehicles, before=batch_id))
+        links = apply_changes(earlier, news).drop("change_id")
+        return scratch.store(links.dropna(subset=["vehicle_id"]))
+
     def _overriding(self, batch_id: int, changes: DataFrame, scratch: Scratch) -> DataFrame:
         """The batch's winners that are newer than the earlier winner of their link."""
         if batch_id == 1:

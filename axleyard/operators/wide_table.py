@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from axleyard.datasets import VEHICLE_DATASET, Namespace
 from axleyard.operators.fanout import match_counts
 from axleyard.operators.publishing import build_and_publish
+from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import balanced_left_join, hot_keys_by_part, hot_keys_of, lookup_join
 from axleyard.scaling.scratch import materialize
 from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions
@@ -100,11 +101,14 @@ def _join_branches(
 ) -> DataFrame:
     """Left-join the struct ``hub`` to a struct per branch, which is null where there is no link."""
     branches = sorted(columns, key=lambda branch: len(columns[branch]))
-    tables = _split_by_branch(tables) if len(branches) > 1 else tables.restricted_to(branches)
+    tables = tables if len(branches) > 1 else tables.restricted_to(branches)
     hub = tables.hub.selectExpr("id AS vehicleid", f"struct({', '.join(hub_columns)}) AS hub")
-    sides = [hub.where("vehicleid IS NOT NULL")]
-    sides += map(dict(_matches(tables, columns)).get, branches)
-    tasks, oversized = _plan_slices(tables, branches, rows_per_slice)
+    jobs = [
+        lambda: dict(_matches(_split_by_branch(tables) if len(branches) > 1 else tables, columns)),
+        lambda: _plan_slices(tables, branches, rows_per_slice),
+    ]
+    matches, (tasks, oversized) = side_by_side(hub.sparkSession, jobs)
+    sides = [hub.where("vehicleid IS NOT NULL"), *map(matches.get, branches)]
     keys = ["vehicleid", "slice"] if oversized else ["vehicleid"]
     if oversized:
         sides = [with_slices(rows, "vehicleid", oversized, side) for side, rows in enumerate(sides)]

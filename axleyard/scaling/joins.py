@@ -12,6 +12,7 @@ from axleyard.scaling.sizing import (
     estimated_bytes,
     fits_broadcast,
     has_few_rows,
+    hashed_if_modest,
     shuffle_partitions,
 )
 
@@ -140,18 +141,28 @@ def flag_matches(
     return lookup_join(facts, marked, distinct_keys.columns, "left", find_hot).fillna(False, [flag])
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    # Structs are equal where their fields are both null, unlike the fields themselves.
+def _filter_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, find_hot: HotKeyFinder
+) -> DataFrame:
+    # Structs are equal where their fields are both null, unlike the fields themselves. They hash
+    # like their fields, so ``find_hot`` may judge either.
     key = F.struct(*keys).alias("_key")
-    kept = lookup_join(rows.select("*", key), others.select(key).distinct(), ["_key"], how)
-    return kept.drop("_key")
+    lookup = hashed_if_modest(others.select(key).distinct())
+    return lookup_join(rows.select("*", key), lookup, ["_key"], how, find_hot).drop("_key")
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], find_hot: HotKeyFinder = hot_key_hashes
+) -> DataFrame:
     """The rows whose key occurs in ``wanted``; null equals null."""
-    return _filter_by_keys(rows, wanted, keys, "left_semi")
+    return _filter_by_keys(rows, wanted, keys, "left_semi", find_hot)
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys(
+    rows: DataFrame,
+    unwanted: DataFrame,
+    keys: Sequence[str],
+    find_hot: HotKeyFinder = hot_key_hashes,
+) -> DataFrame:
     """The rows whose key doesn't occur in ``unwanted``; null equals null."""
-    return _filter_by_keys(rows, unwanted, keys, "left_anti")
+    return _filter_by_keys(rows, unwanted, keys, "left_anti", find_hot)

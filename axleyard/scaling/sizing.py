@@ -23,10 +23,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def may_broadcast_keys(keys: DataFrame) -> bool:
+    """Whether short keys are few enough to broadcast, in a session that broadcasts at all."""
+    return _broadcast_threshold(keys.sparkSession) > 0 and has_few_rows(keys)
 
 
 def has_few_rows(rows: DataFrame) -> bool:

@@ -8,6 +8,7 @@ afresh, and nothing is overwritten.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axleyard.scaling.folders import find_paths, folder_bytes, last_part
-from axleyard.scaling.joins import keep_keys, without_keys
+from axleyard.scaling.joins import HotKeyFinder, hot_key_hashes, keep_keys, without_keys
 from axleyard.scaling.scratch import Scratch
+from axleyard.scaling.sizing import may_broadcast_keys
 
 BUCKETS = 4096
 _BOOKKEEPING = ("_cleared", "_batch", "_bucket")
@@ -104,6 +106,7 @@ class KeyedTable(_Batches):
         self._keys = list(keys)
         self._bucket = F.pmod(F.xxhash64(*lookup_by), BUCKETS) if lookup_by else None
         self._max_layers = max_layers
+        self._hot_keys = lru_cache(lambda layer, keys: hot_key_hashes(self._read([layer]), keys))
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows`` or ``cleared``, unless the batch is finished."""
@@ -148,7 +151,25 @@ class KeyedTable(_Batches):
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The table as it is now; ``key_filter``, a condition on key columns, goes to each scan."""
-        return self._current(None, lambda rows: rows if key_filter is None else rows[key_filter])
+        wanted = F.lit(True) if key_filter is None else key_filter
+        return self._current(None, lambda layers: self._read(layers).where(wanted))
+
+    def read_in_place(self) -> DataFrame:
+        """What ``read`` gives, for rows that cost far more to shuffle than their keys to broadcast.
+
+        The changed keys are counted first. If they are too many, the rows are shuffled after all.
+        """
+        layers = self._layers()
+        if len(layers) < 2:
+            return self.read()
+        keys = [F.col(key).alias(f"_key_{place}") for place, key in enumerate(self._keys)]
+        newest = self._read(layers[1:]).groupBy(*keys).agg(F.max("_batch").alias("_newest"))
+        if not may_broadcast_keys(newest):
+            return self.read()
+        is_outdated = [F.col(key).eqNullSafe(newest[place]) for place, key in enumerate(self._keys)]
+        is_outdated.append(F.col("_batch") < F.col("_newest"))
+        rows = self._read(layers).where("NOT _cleared")
+        return rows.join(F.broadcast(newest), is_outdated, "left_anti").drop(*_BOOKKEEPING)
 
     def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a row of ``keys``, now or before the given batch.
@@ -161,7 +182,12 @@ class KeyedTable(_Batches):
             # With more buckets than this, hardly a page could be skipped.
             if len(buckets) < BUCKETS // 4:
                 wanted = f"_bucket IN ({', '.join(buckets) or 'NULL'})"
-        return self._current(before, lambda rows: keep_keys(rows.where(wanted), keys, keys.columns))
+
+        def matching(layers: Sequence[str]) -> DataFrame:
+            rows = self._read(layers).where(wanted)
+            return keep_keys(rows, keys, keys.columns, self._hot_in(layers, keys.columns))
+
+        return self._current(before, matching)
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that one finished batch brought."""
@@ -192,14 +218,25 @@ class KeyedTable(_Batches):
             taken, total = [layer, *taken], total + size
         return taken
 
-    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _hot_in(self, layers: Sequence[str], keys: Sequence[str]) -> HotKeyFinder:
+        """A finder for rows taken from the layers. These never change, so each is sampled once."""
+        return lambda *_: sorted({hot for one in layers for hot in self._hot_keys(one, (*keys,))})
+
+    def _current(self, before: int | None, read: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
         layers = self._layers(before)
-        rows = narrow(self._read(layers[:1]))
-        if len(layers) > 1:
-            rows = self._overlay(rows, narrow(self._read(layers[1:]))).where("NOT _cleared")
+        base, later = layers[:1], layers[1:]
+        rows = read(base)
+        if later:
+            changes = read(later)
+            rows = without_keys(rows, changes, self._keys, self._hot_in(base, self._keys))
+            if len(later) > 1:
+                changes = self._newest(changes, self._hot_in(later, [*self._keys, "_batch"]))
+            rows = rows.unionByName(changes).where("NOT _cleared")
         return rows.drop(*_BOOKKEEPING)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _newest(self, changes: DataFrame, find_hot: HotKeyFinder = hot_key_hashes) -> DataFrame:
         newest = changes.groupBy(*self._keys).agg(F.max("_batch").alias("_batch"))
-        current = keep_keys(changes, newest, newest.columns)
-        return without_keys(base, newest, self._keys).unionByName(current)
+        return keep_keys(changes, newest, newest.columns, find_hot)
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return without_keys(base, changes, self._keys).unionByName(self._newest(changes))

@@ -16,7 +16,15 @@ from axleyard.streaming.links import ChangesByMake, LinkState
 from axleyard.streaming.schemas import SchemaChanges
 from axleyard.streaming.staged import DistinctLoad, FileCompleteness, RejectRates
 from tests import brute_force
-from tests.helpers import assert_same_rows, files_of, physical_plan, read_rows, run_sql, write_rows
+from tests.helpers import (
+    assert_same_rows,
+    files_of,
+    physical_plan,
+    read_rows,
+    run_sql,
+    settings,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -171,3 +179,19 @@ def test_a_one_key_batch_reads_one_bucket_and_leaves_the_large_layer_alone(spark
     assert_same_rows(reopened.rows_of(spark.range(7, 8), before=3), [(7, 2)])
     scans = [line for line in physical_plan(found).splitlines() if "PushedFilters" in line]
     assert scans and all("EqualTo(_bucket," in line for line in scans)
+
+
+@pytest.mark.parametrize("most_keys", [100, 1])
+def test_reading_in_place_shuffles_rows_only_beyond_the_key_limit(
+    spark, tmp_path, monkeypatch, most_keys
+):
+    monkeypatch.setattr("axleyard.scaling.sizing.UNCOUNTED_BYTES", 0)
+    monkeypatch.setattr("axleyard.scaling.sizing.MAX_BROADCAST_ROWS", most_keys)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    for batch_id, keys in enumerate([[None, *"aabcd"], [None, *"bc"], "bb"]):
+        rows = spark.createDataFrame([(key, batch_id) for key in keys], "k string, batch int")
+        table.upsert(batch_id, rows, cleared=spark.sql("SELECT 'c' AS k"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        current = table.read_in_place()
+        assert ("BroadcastHashJoin" in physical_plan(current)) == (most_keys > 1)
+        assert_same_rows(current, [("a", 0), ("a", 0), ("d", 0), (None, 1), ("b", 2), ("b", 2)])

@@ -163,3 +163,16 @@ def test_an_interrupted_batch_can_be_repeated(spark, tables, awkward_folder, tmp
         table.apply(1, changes)
     _, expected = run_sql(awkward_folder, FULL_VEHICLE_INCREMENTAL)
     assert_same_rows(group_by_branch(table.read()), expected)
+
+
+def test_a_batch_runs_no_lookup_twice_and_reading_sorts_no_wide_rows(
+    spark, tables, awkward_folder, as_if_large, tmp_path, monkeypatch
+):
+    samples, sample = [], joins._sample
+    monkeypatch.setattr(joins, "_sample", lambda *given: samples.append(given[0]) or sample(*given))
+    changes = read_table(spark, awkward_folder, "link_changes")
+    table = IncrementalWideTable(tables, str(tmp_path))
+    for batch_id in (1, 2):
+        table.apply(batch_id, changes.where(F.col("change_id") % 2 == batch_id % 2))
+    assert "SortMergeJoin" not in physical_plan(table.read())
+    assert samples and not any("Join" in physical_plan(rows) for rows in samples)
