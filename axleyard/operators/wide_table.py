@@ -20,7 +20,7 @@ from axleyard.operators.publishing import build_and_publish
 from axleyard.scaling.jobs import side_by_side
 from axleyard.scaling.joins import balanced_left_join, hot_keys_by_part, hot_keys_of, lookup_join
 from axleyard.scaling.scratch import materialize
-from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions
+from axleyard.scaling.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 from axleyard.scaling.slicing import split_ways, with_slices
 from axleyard.sinks.table_jobs import Outcome, Progress
 from axleyard.sinks.warehouse import Warehouse
@@ -65,6 +65,10 @@ def _split_by_branch(tables: VehicleTables) -> VehicleTables:
     """Store many links by branch, so that each join scans only its own."""
     if fits_broadcast(tables.links):
         return tables
+    # Links that come from a table per branch are apart already.
+    scanned = sum(estimated_bytes(tables.links_of(branch.name)) for branch in BRANCHES)
+    if scanned <= 2 * estimated_bytes(tables.links):
+        return tables
     needed = tables.links.select("vehicle_id", "config_id", "branch")
     return replace(tables, links=materialize(needed, "links", "branch"))
 

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from axleyard.functions.evaluation import with_computed
 from axleyard.functions.paths import table_name_of
 from axleyard.functions.records import decode_record
-from axleyard.functions.strict_json import json_kind, trimmed
+from axleyard.functions.strict_json import json_kind
 from axleyard.scaling.joins import lookup_join
 from axleyard.scaling.scratch import Scratch
 from axleyard.scaling.sizing import fits_broadcast, shuffle_partitions, spread, task_count
+from axleyard.sources.blocks import plain_elements, with_other_texts
 from axleyard.sources.json_files import array_status, is_object_element
-from axleyard.sources.unzip import BLOCK_BYTES, SEPARATOR, expand, member_blocks, member_digests
+from axleyard.sources.unzip import BLOCK_BYTES, expand, member_blocks, member_digests
 
 MEMBER_KEY = ("file_id", "member_no")
 
@@ -53,45 +54,44 @@ def list_archives(archives: DataFrame) -> DataFrame:
     return expand(_shared_out(archives)[0], member_digests, fields)
 
 
-def _split_blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
-    """One row per block, with the ``texts`` of its elements; null if it can't be JSON."""
+def _records_section(dataset: Column, table_name: Column) -> Column:
+    return F.md5(F.concat_ws("/", dataset, table_name))
+
+
+def _blocks(archives: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per ``block``, with the ``section`` for its records; null if it can't be JSON."""
     read = partial(member_blocks, block_bytes=block_bytes)
     fields = f"{_MEMBER_FIELDS}, first_element bigint, block binary"
     archives, tasks = _shared_out(archives)
     balanced = expand(archives, read, fields).repartition(tasks, *MEMBER_KEY, "first_element")
-    body = F.try_validate_utf8(F.col("block").cast("string"))
-    pieces = F.transform(F.split(body, SEPARATOR), trimmed)
-    texts = F.when(F.length("block") == 0, F.array()).otherwise(pieces)
     named = balanced.withColumn("table_name", table_name_of("member_name"))
-    return with_computed(named, "texts", texts).drop("block")
-
-
-def _records_section(dataset: Column, table_name: Column) -> Column:
-    return F.md5(F.concat_ws("/", dataset, table_name))
+    return named.withColumn("section", _records_section(F.col("dataset"), F.col("table_name")))
 
 
 def _parse_elements(blocks: DataFrame) -> DataFrame:
-    """Each element, from ``place`` 1 on, and at place 0 its block's first object once more."""
-    objects, text = F.filter("texts", is_object_element), F.col("record_text")
-    counted = blocks.select(
+    """The elements left to the parser, from ``place`` 1 on, and at 0 each block's first object."""
+    parsed_here = F.array_compact("texts")
+    objects, text = F.filter(parsed_here, is_object_element), F.col("record_text")
+    plain = F.array_size("texts") - F.array_size(parsed_here)
+    counted = with_other_texts(blocks).select(
         "*",
         F.array_size("texts").cast("bigint").alias("elements"),
-        F.array_size(objects).cast("bigint").alias("objects"),
-        _records_section(F.col("dataset"), F.col("table_name")).alias("section"),
+        (F.array_size(objects) + plain).cast("bigint").alias("objects"),
     )
     texts = F.array_prepend(F.coalesce("texts", F.array()), F.get(objects, 0))
     rows = counted.select("*", F.posexplode(texts).alias("place", "record_text"))
+    rows = rows.where("place = 0 OR record_text IS NOT NULL")
     is_stray = ~json_kind(F.when(~is_object_element(text), text)).isin("missing", "malformed")
     parsed = F.struct(decode_record(text).alias("record"), is_stray.alias("is_stray"))
     return with_computed(rows, "parsed", parsed).select("*", "parsed.*")
 
 
-def _in_sections(archives: DataFrame, block_bytes: int, as_text: bool = False) -> DataFrame:
-    """Rows for blocks, strays and records. A malformed element counts as an unsound block."""
+def _in_sections(blocks: DataFrame, as_text: bool = False) -> DataFrame:
+    """Rows for blocks, strays and parsed records. A malformed element makes an unsound block."""
     is_summary, is_stray = F.col("place") == 0, F.col("is_stray")
     is_block = is_summary | (F.col("record").isNull() & ~is_stray)
     section = F.when(is_block, "blocks").when(is_stray, "strays").otherwise(F.col("section"))
-    return _parse_elements(_split_blocks(archives, block_bytes)).select(
+    return _parse_elements(blocks).select(
         *_ELEMENT_ORIGIN,
         *(F.when(is_block, F.col(name)).alias(name) for name in _MEMBER_DETAILS),
         *(F.when(is_summary, F.col(name)).alias(name) for name in _BLOCK_COUNTS),
@@ -135,7 +135,8 @@ def inspect_members(archives: DataFrame) -> DataFrame:
     A member's ``status`` is 'folder', 'malformed' (not a strict UTF-8 JSON array), 'empty',
     'no_columns' or 'loadable'. A 'missing' or 'damaged' archive gives one row without a member.
     """
-    return _members_of(_in_sections(archives, BLOCK_BYTES).where(F.col("section") == "blocks"))
+    sections = _in_sections(_blocks(archives, BLOCK_BYTES))
+    return _members_of(sections.where(F.col("section") == "blocks"))
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,11 @@ class UnpackedArchives:
         An object is kept as its decoded ``record`` or, ``as_text``, as the ``record_text`` that
         was delivered.
         """
-        return cls(scratch.store(_in_sections(archives, block_bytes, as_text), "section"))
+        # Both parts read the same shuffle of the blocks, so nothing is unzipped twice.
+        blocks = _blocks(archives, block_bytes)
+        plain = plain_elements(blocks, [*_ELEMENT_ORIGIN, "section"], as_text)
+        rows = _in_sections(blocks, as_text).unionByName(plain, allowMissingColumns=True)
+        return cls(scratch.store(rows, "section"))
 
     def members(self) -> DataFrame:
         """What ``inspect_members`` gives."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from axleyard.functions import vast_json
 from axleyard.functions.records import column_names_of, decode_objects, matched_columns
 from axleyard.functions.strict_json import is_json_object, json_entries, json_kind, with_elements
+from axleyard.sources.blocks import plain_elements, with_other_texts
 from axleyard.sources.unzip import SEPARATOR, cut_array
 
 KINDS = {tuple: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -159,3 +160,23 @@ def test_keys_match_ignoring_case_and_the_last_wins(spark):
         (None, None, ["NAME"]),
         ('{"x":[1]}', None, ["ID"]),
     ]
+
+
+def test_plain_elements_bypass_the_parser_and_give_its_records(spark, texts):
+    # Made up for the test, with punctuation and look-alikes of null inside strings.
+    plain = ['{ "a b" : null ,"A B":"null","":"", "{:,}" : " é:,} 🚗", "n":-0.5E+3,"t":true}'] * 3
+    rng = random.Random(11)
+    given = [*plain, *(damaged(rng, plain[0]) for _ in range(2_000)), *filter(None, texts)]
+    rows = [(n, SEPARATOR.join(given[n : n + 99]).encode()) for n in range(0, len(given), 99)]
+    odd = [(-1, None), (-2, b""), (-3, b'{"a":1}\x1e{"a":"\xff"}')]
+    blocks = spark.createDataFrame(odd + rows, "first_element bigint, block binary").coalesce(2)
+    cut = dict(plain_elements(blocks, [], as_text=True).collect())
+    left = dict(with_other_texts(blocks).collect())
+    assert [left.pop(first) for first, _ in odd] == [None, [], None]
+    assert left[0][:3] == [plain[0], None, None] and len(cut) > 500
+    found = [text for first in sorted(left) for text in left[first]]
+    assert {n for n, text in enumerate(found) if text is None} == cut.keys()
+    assert [cut.get(n, t) for n, t in enumerate(found)] == [t.strip(" \t\r\n") for t in given]
+    parsed = decode_objects(spark.createDataFrame(list(cut.items()), ["n", "record_text"]))
+    records = plain_elements(blocks, [], as_text=False)
+    assert dict(records.collect()) == dict(parsed.select("n", "record").collect())
